@@ -1,0 +1,122 @@
+"""Grouping visitors by how they use the site, and search terms by what they lead to."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfpulse.functions import routes
+from shelfpulse.functions.columns import zero_if_null
+from shelfpulse.operators import traffic
+from shelfpulse.operators.catalog import current_versions
+from shelfpulse.operators.joins import join_dimension
+from shelfpulse.operators.ranking import leader
+from shelfpulse.operators.sessions import steps
+from shelfpulse.sources.tables import Tables
+from shelfpulse.sources.workspace import materialize, materialize_measured
+
+SHARES = {f"{section}_share": section for section in ("browse", "detail", "collection")}
+# K-means finds a local optimum, so it is started from several seeds.
+SEEDS = (1, 2, 3)
+# The number of steps in which a topic's weight in a term's profile is expressed.
+PROFILE_STEPS = 20
+
+
+def visitor_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
+    """Each visitor's shares of browse, detail and collection views, and their k-means ``segment``.
+
+    Many visitors have the same shares, so the model is fitted on the distinct points with weights.
+    """
+    log = traffic.with_visitor(Tables(spark, data_dir).read("page_views"))
+    visitors = materialize(
+        traffic.distinct_views(log, "visitor_id", routes.section("url").alias("section"))
+        .groupBy("visitor_id")
+        .agg(
+            *(
+                (F.count_if(F.col("section") == section) / F.count("*")).alias(share)
+                for share, section in SHARES.items()
+            )
+        )
+    )
+    features = array_to_vector(F.array(*SHARES))
+    points, point_count = materialize_measured(visitors.groupBy(*SHARES).count())
+    if not point_count:
+        return visitors.withColumn("segment", F.lit(0))
+    model = _best_clustering(points.withColumn("features", features), "count", segments, "segment")
+    return model.transform(visitors.withColumn("features", features)).drop("features")
+
+
+def search_intent_groups(spark: SparkSession, data_dir: str, *, groups: int = 20) -> DataFrame:
+    """Search terms grouped by need: terms after which visitors open objects of the same topics.
+
+    Each term has its ``searches``, the ``opens`` that followed them, its ``main_topic``, and its
+    ``intent``, which is named after the group's most searched term. The last two are null for a
+    term that never led to an object with a topic.
+    """
+    tables = Tables(spark, data_dir)
+    log = tables.read("page_views")
+    views = log.withColumns({"term": routes.search_term("url"), "cuid": routes.opened_cuid("url")})
+    clicks = materialize(
+        steps(views, "term", "cuid")
+        .where((F.col("term") != "") & F.col("next.cuid").isNotNull())
+        .groupBy("term", F.col("next.cuid").alias("cuid"))
+        .agg(F.count("*").alias("opens"))
+    )
+    terms = materialize(
+        traffic.count_views(traffic.searches(log), "term")
+        .withColumnRenamed("views", "searches")
+        .join(clicks.groupBy("term").agg(F.sum("opens").alias("opens")), "term", "left")
+        .join(_cluster_terms(clicks, tables.read("learning_objects"), groups), "term", "left")
+    )
+    intents = terms.groupBy("group").agg(leader("searches", "term").alias("intent"))
+    return join_dimension(terms, intents, "group", "left").select(
+        "term", "searches", *zero_if_null("opens"), "main_topic", "intent"
+    )
+
+
+def _cluster_terms(clicks: DataFrame, objects: DataFrame, groups: int) -> DataFrame:
+    """The ``group`` and ``main_topic`` of each term that led to an object with a topic.
+
+    Terms are compared by the square roots of their topics' shares (the Hellinger distance), so that
+    the biggest topic does not drown the others.
+    """
+    topic = F.explode(F.array_distinct(F.array_compact("topics")))
+    by_topic = (
+        join_dimension(clicks, current_versions(objects, "topics"), "cuid")
+        .select("term", topic.alias("topic"), "opens")
+        .groupBy("term", "topic")
+        .agg(F.sum("opens").alias("opens"))
+    )
+    totals = by_topic.groupBy("term").agg(F.sum("opens").alias("total"))
+    weight = (PROFILE_STEPS * F.sqrt(F.col("opens") / F.col("total"))).cast("int")
+    profiles, profile_count = materialize_measured(
+        join_dimension(by_topic, totals, "term")
+        .groupBy("term")
+        .agg(
+            F.flatten(F.collect_list(F.when(weight > 0, F.array_repeat("topic", weight)))).alias("bag"),
+            F.sum("opens").alias("evidence"),
+            leader("opens", "topic").alias("main_topic"),
+        )
+    )
+    if not profile_count:
+        return profiles.select("term", F.lit(0).alias("group"), "main_topic")
+    stages = [
+        CountVectorizer(inputCol="bag", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    points = Pipeline(stages=stages).fit(profiles).transform(profiles)
+    grouped = _best_clustering(points, "evidence", groups, "group").transform(points)
+    return grouped.select("term", "group", "main_topic")
+
+
+def _best_clustering(points: DataFrame, weight: str, count: int, column: str) -> KMeansModel:
+    """Of several runs, the one that leaves fewest clusters empty and then has the lowest cost."""
+    kmeans = KMeans(k=count, weightCol=weight, predictionCol=column)
+    return min(
+        (kmeans.setSeed(seed).fit(points) for seed in SEEDS),
+        key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),
+    )
