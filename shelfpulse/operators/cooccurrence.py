@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.ranking import top_per_group
-from shelfpulse.sources.workspace import materialize, materialize_measured
+from shelfpulse.sources.workspace import materialize
 
 # Baskets up to this size are expanded into pairs. Larger ones are counted by profile.
 SMALL_BASKET = 128
@@ -32,9 +32,9 @@ def top_partners(memberships: DataFrame, count: int, small_basket: int = SMALL_B
     size count in full.
     """
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    large, large_count = materialize_measured(sizes.where(F.col("size") > small_basket))
+    large = materialize(sizes.where(F.col("size") > small_basket))
     shared = _count_pairs(memberships.join(large, "basket", "left_anti"))
-    if large_count:
+    if not large.isEmpty():
         profiles = _Profiles(memberships.join(large, "basket"), small_basket)
         shared = (
             profiles.add_shared(shared)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import join_dimension
-from shelfpulse.sources.workspace import materialize, materialize_measured
+from shelfpulse.sources.workspace import materialize, measure
 
 # A search that is still going after this many passes starts to skip along chains.
 PLAIN_PASSES = 8
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     of lowest hash. Any graph, a long chain too, vanishes in a logarithmic number of passes.
     """
-    edges, remaining = materialize_measured(_undirected(edges))
+    edges = materialize(_undirected(edges))
     merges = []
-    while remaining or not merges:
+    while not merges or not edges.isEmpty():
         ends = F.array("src", "dst")
         priority = F.struct(F.xxhash64("neighbour", F.lit(len(merges))), "neighbour")
         merge = materialize(
@@ -36,8 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("neighbour", priority).alias("component"))
         )
         merges.append(merge)
-        contracted = _relabel(_relabel(edges, "src", merge), "dst", merge)
-        edges, remaining = materialize_measured(_undirected(contracted))
+        edges = materialize(_undirected(_relabel(_relabel(edges, "src", merge), "dst", merge)))
     components = merges.pop()
     for merge in reversed(merges):
         components = _relabel(merge, "component", components)
@@ -62,13 +61,12 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
             F.col("dst").alias("node"), (F.col("depth") + F.col("hops")).alias("offer")
         )
         best = F.least(F.min("depth"), F.min("offer"))
-        known, improved = materialize_measured(
+        known = materialize(
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
-            .agg(best.alias("depth"), (~best.eqNullSafe(F.min("depth"))).alias("improved")),
-            F.count_if("improved"),
+            .agg(best.alias("depth"), (~best.eqNullSafe(F.min("depth"))).alias("improved"))
         )
-        if not improved:
+        if known.where("improved").isEmpty():
             return known.select("node", "depth")
 
 
@@ -78,19 +76,18 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     Each pass extends the longest routes known by all routes known, which doubles the reach.
     """
     direct = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("hops"))
-    routes, longest = materialize_measured(direct.distinct(), F.max("hops"))
-    reach = 1
-    while longest == reach:
+    routes, reach = materialize(direct.distinct()), 1
+    while True:
         heads = routes.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
+        if heads.isEmpty():
+            return routes
         extended = (
             heads.join(routes.withColumnRenamed("src", "via"), "via")
             .where(F.col("src") != F.col("dst"))
             .select("src", "dst", (F.col("hops") + reach).alias("hops"))
         )
         shortest = routes.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        routes, longest = materialize_measured(shortest, F.max("hops"))
-        reach *= 2
-    return routes
+        routes, reach = materialize(shortest), 2 * reach
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -99,7 +96,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     A score is what arrives along edges plus a base that is equal for all nodes. The base covers
     both the random jump and the nodes without edges, and follows from scores adding up to 1.
     """
-    nodes, node_count = materialize_measured(nodes)
+    nodes = materialize(nodes)
+    node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
@@ -112,13 +110,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     arrived, base = nodes.limit(0).withColumn("arrived", F.lit(0.0)), 1 / node_count
     along_edges = F.coalesce("arrived", F.lit(0.0))
     for _ in range(iterations):
-        arrived, total = materialize_measured(
+        arrived = materialize(
             edges.join(arrived, "node", "left")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * (along_edges + base)).alias("arrived")),
-            F.sum("arrived"),
+            .agg(F.sum(F.col("share") * (along_edges + base)).alias("arrived"))
         )
-        base = (1 - total) / node_count
+        base = (1 - measure(arrived, F.sum("arrived"))) / node_count
     return nodes.join(arrived, "node", "left").select("node", (along_edges + base).alias("score"))
 
 

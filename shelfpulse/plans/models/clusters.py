@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.ranking import leader
 from shelfpulse.operators.sessions import steps
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize, materialize_measured
+from shelfpulse.sources.workspace import materialize
 
 SHARES = {f"{section}_share": section for section in ("browse", "detail", "collection")}
 # K-means finds a local optimum, so it is started from several seeds.
@@ -42,12 +42,11 @@ def visitor_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -
             )
         )
     )
-    features = array_to_vector(F.array(*SHARES))
-    points, point_count = materialize_measured(visitors.groupBy(*SHARES).count())
-    if not point_count:
-        return visitors.withColumn("segment", F.lit(0))
-    model = _best_clustering(points.withColumn("features", features), "count", segments, "segment")
-    return model.transform(visitors.withColumn("features", features)).drop("features")
+    features = array_to_vector(F.array(*SHARES)).alias("features")
+    points = materialize(visitors.groupBy(*SHARES).agg(F.count("*").alias("weight")))
+    return _cluster(
+        visitors.select("*", features), points.select("weight", features), segments, "segment"
+    ).drop("features")
 
 
 def search_intent_groups(spark: SparkSession, data_dir: str, *, groups: int = 20) -> DataFrame:
@@ -92,31 +91,37 @@ def _cluster_terms(clicks: DataFrame, objects: DataFrame, groups: int) -> DataFr
         .agg(F.sum("opens").alias("opens"))
     )
     totals = by_topic.groupBy("term").agg(F.sum("opens").alias("total"))
-    weight = (PROFILE_STEPS * F.sqrt(F.col("opens") / F.col("total"))).cast("int")
-    profiles, profile_count = materialize_measured(
+    repeats = (PROFILE_STEPS * F.sqrt(F.col("opens") / F.col("total"))).cast("int")
+    bag = F.flatten(F.collect_list(F.when(repeats > 0, F.array_repeat("topic", repeats))))
+    profiles = materialize(
         join_dimension(by_topic, totals, "term")
         .groupBy("term")
         .agg(
-            F.flatten(F.collect_list(F.when(weight > 0, F.array_repeat("topic", weight)))).alias("bag"),
-            F.sum("opens").alias("evidence"),
+            bag.alias("bag"),
+            F.sum("opens").alias("weight"),
             leader("opens", "topic").alias("main_topic"),
         )
     )
-    if not profile_count:
+    if profiles.isEmpty():
         return profiles.select("term", F.lit(0).alias("group"), "main_topic")
     stages = [
-        CountVectorizer(inputCol="bag", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
+        CountVectorizer(inputCol="bag", outputCol="counts"),
+        Normalizer(inputCol="counts", outputCol="features"),
     ]
     points = Pipeline(stages=stages).fit(profiles).transform(profiles)
-    grouped = _best_clustering(points, "evidence", groups, "group").transform(points)
-    return grouped.select("term", "group", "main_topic")
+    return _cluster(points, points, groups, "group").select("term", "group", "main_topic")
 
 
-def _best_clustering(points: DataFrame, weight: str, count: int, column: str) -> KMeansModel:
-    """Of several runs, the one that leaves fewest clusters empty and then has the lowest cost."""
-    kmeans = KMeans(k=count, weightCol=weight, predictionCol=column)
-    return min(
+def _cluster(rows: DataFrame, points: DataFrame, count: int, column: str) -> DataFrame:
+    """Fit k-means to the ``features`` and ``weight`` of the points, and add each row's cluster.
+
+    Of several runs, the one wins that leaves fewest clusters empty and then has the lowest cost.
+    """
+    if len(points.select("features").distinct().take(2)) < 2:
+        return rows.withColumn(column, F.lit(0))
+    kmeans = KMeans(k=count, weightCol="weight", predictionCol=column)
+    best = min(
         (kmeans.setSeed(seed).fit(points) for seed in SEEDS),
         key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),
     )
+    return best.transform(rows)

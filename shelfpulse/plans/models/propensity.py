@@ -19,7 +19,7 @@ from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.sessions import DOWNLOAD_WINDOW, SESSION_GAP, flag_downloaded
 from shelfpulse.operators.timelines import join_latest
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize, materialize_measured
+from shelfpulse.sources.workspace import materialize, measure
 
 FEATURES = ["device", "referred", "came_from", "user_id_rate", "cuid_rate"]
 # A user's or object's rate starts as if it had this many opens at the overall rate.
@@ -36,9 +36,8 @@ def download_propensity(
     """
     is_training = F.col("ts") < midnight(train_before)
     label = F.col("downloaded").cast("double")
-    examples, overall_rate = materialize_measured(
-        _examples(Tables(spark, data_dir)), F.avg(F.when(is_training, label))
-    )
+    examples = materialize(_examples(Tables(spark, data_dir)))
+    overall_rate = measure(examples.where(is_training), F.avg(label))
     if 0 < overall_rate < 1:
         featured = examples.withColumns({"day": utc_day("ts"), "label": label})
         for key in ("user_id", "cuid"):

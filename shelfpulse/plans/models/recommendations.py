@@ -13,7 +13,7 @@ from shelfpulse.operators.cooccurrence import top_partners
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.ranking import top_per_group, with_position
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize, materialize_measured
+from shelfpulse.sources.workspace import materialize
 
 # An object's neighbours count as if it had this many more users, so that thin evidence counts less.
 SHRINKAGE = 10
@@ -34,9 +34,8 @@ def recommend_objects(
     added as a prior, which fills the list of a user whose objects have few neighbours.
     """
     downloads = Tables(spark, data_dir).read("downloads")
-    taken, total = materialize_measured(
-        download_baskets(downloads.where(F.col("timestamp") < midnight(train_before)))
-    )
+    taken = materialize(download_baskets(downloads.where(F.col("timestamp") < midnight(train_before))))
+    total = taken.count()
     audiences = materialize(taken.groupBy("item").agg(F.count("*").alias("users")))
     similar = (
         top_partners(taken, neighbours)

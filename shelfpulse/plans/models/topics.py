@@ -18,7 +18,7 @@ from shelfpulse.operators.catalog import current_versions
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.names import TOPIC
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize_measured
+from shelfpulse.sources.workspace import materialize
 
 # The model keeps one weight per topic for each of this many of the commonest words and tags.
 VOCABULARY_SIZE = 100_000
@@ -31,17 +31,14 @@ def suggest_topics(
 
     Naive Bayes learns from the name, whole description and tags of the objects whose current
     version is older and has a ``label``, which is its first known topic. With no such object
-    there is nothing to learn from, and the result is empty.
+    there is nothing to learn from, and every prediction is null.
     """
     is_example = F.col("label").isNotNull() & (creation_time("_id") < midnight(train_before))
-    objects, example_count = materialize_measured(
-        _labelled_tokens(Tables(spark, data_dir)).withColumn("is_example", is_example.eqNullSafe(True)),
-        F.count_if("is_example"),
-    )
-    if not example_count:
-        blanks = [F.col("label").alias("predicted"), F.lit(0.0).alias("confidence")]
-        return objects.select("cuid", "label", *blanks).limit(0)
-    examples = objects.where("is_example")
+    objects = materialize(_labelled_tokens(Tables(spark, data_dir)))
+    examples, others = objects.where(is_example), objects.where(~is_example.eqNullSafe(True))
+    if examples.isEmpty():
+        blanks = [F.lit(None).cast("string").alias("predicted"), F.lit(0.0).alias("confidence")]
+        return others.select("cuid", "label", *blanks)
     classes = StringIndexer(inputCol="label", outputCol="class").fit(examples)
     stages = [
         classes,
@@ -49,7 +46,7 @@ def suggest_topics(
         NaiveBayes(labelCol="class"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0]),
     ]
-    scored = Pipeline(stages=stages).fit(examples).transform(objects.where(~F.col("is_example")))
+    scored = Pipeline(stages=stages).fit(examples).transform(others)
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select("cuid", "label", "predicted", confidence.alias("confidence"))
 

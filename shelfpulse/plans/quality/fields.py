@@ -12,7 +12,7 @@ from shelfpulse.functions.dates import iso_date
 from shelfpulse.functions.extended_json import json_type, members
 from shelfpulse.sources.documents import parse_objects
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize_measured
+from shelfpulse.sources.workspace import materialize
 
 # The levels of nesting that the first pass over an export takes apart.
 FIRST_PASS_DEPTH = 3
@@ -35,9 +35,8 @@ def infer_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = parse_objects(Tables(spark, data_dir).read("file_exports"), "line", into="value")
     documents = lines.where(F.col("value").isNotNull()).select("line_no", "value")
-    depth, unopened = FIRST_PASS_DEPTH, True
-    while unopened:
-        census, unopened = materialize_measured(_census(documents, depth), F.count_if("unopened"))
+    depth = FIRST_PASS_DEPTH
+    while not (census := materialize(_census(documents, depth))).where("unopened").isEmpty():
         depth *= 2
     total = census.where(F.col("field").isNull()).agg(F.max("documents")).scalar()
     return census.where(F.col("field").isNotNull()).select(

@@ -16,7 +16,7 @@ SETTINGS = {
 
 # On one machine, start-up and planning outweigh the data, so these trim fixed costs.
 LOCAL_SETTINGS = {
-    "spark.driver.memory": "8g",
+    "spark.driver.memory": "4g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

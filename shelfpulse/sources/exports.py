@@ -16,6 +16,7 @@ _CSV = {
     **_JSON,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

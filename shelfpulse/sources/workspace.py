@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,11 +41,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(
-    rows: DataFrame, measure: Column | None = None
-) -> tuple[DataFrame, int | float]:
-    """``materialize``, and take one aggregate (the row count by default) in the same pass."""
-    observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+def measure(rows: DataFrame, aggregate: Column) -> int | float:
+    """One number about the rows, for a job to steer by; zero if there are none."""
+    return rows.agg(aggregate).collect()[0][0] or 0
