@@ -6,6 +6,8 @@ percent signs, all of which occur in a page-view log. These expressions never fa
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,18 +35,12 @@ def last_segment(path: ColumnOrName) -> Column:
 
 def query_string(url: ColumnOrName) -> Column:
     """What follows the first ``?`` once tabs, line breaks and any fragment are removed."""
-    return F.regexp_extract(F.regexp_replace(url, r"[\t\r\n]", ""), r"\A[^?#]*\?([^#]*)", 1)
+    return F.regexp_extract(_on_one_line(url), r"\A[^?#]*+\?([^#]*)", 1)
 
 
 def form_decode(text: ColumnOrName) -> Column:
     """Decode ``+`` and ``%XX``. A stray ``%`` stays and bad UTF-8 becomes U+FFFD."""
-    text = as_column(text)
-    repaired = F.regexp_replace(
-        F.regexp_replace(text, _STRAY_PERCENT, "%25"), _SURROGATE_LEAD, "\ufffd"
-    )
-    return F.when(text.contains("%"), F.url_decode(repaired)).otherwise(
-        F.replace(text, F.lit("+"), F.lit(" "))
-    )
+    return _decode(text, may_have_escapes=as_column(text).contains("%"))
 
 
 def query_pairs(url: ColumnOrName) -> Column:
@@ -77,8 +73,21 @@ def first_param(url: ColumnOrName, name: str) -> Column:
     choice for a whole log.
     """
     spelled = "".join(_spellings(character) for character in name)
-    raw = F.regexp_extract_all(query_string(url), F.lit(rf"(?:\A|&){spelled}=([^&]+)"), 1)
-    return form_decode(F.get(raw, 0))
+    pattern = rf"\A[^?#]*+\?(?:[^#]*?&)??{spelled}=([^&#]+)"
+    raw = F.get(F.regexp_extract_all(_on_one_line(url), F.lit(pattern), 1), 0)
+    return _decode(raw, may_have_escapes=as_column(url).contains("%"))
+
+
+def _on_one_line(url: ColumnOrName) -> Column:
+    return reduce(F.replace, map(F.lit, "\t\r\n"), as_column(url))
+
+
+def _decode(text: ColumnOrName, may_have_escapes: Column) -> Column:
+    """Most text has no escapes, and is spared the regular expressions."""
+    repaired = F.regexp_replace(text, _STRAY_PERCENT, "%25")
+    repaired = F.regexp_replace(repaired, _SURROGATE_LEAD, "\ufffd")
+    spaced = F.replace(text, F.lit("+"), F.lit(" "))
+    return F.when(may_have_escapes, F.url_decode(repaired)).otherwise(spaced)
 
 
 def _spellings(character: str) -> str:

@@ -56,7 +56,9 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     for passes in count(1):
         senders = known.where("improved")
         if passes > PLAIN_PASSES:
-            senders, edges = known, materialize(_skip_along_chains(edges))
+            settled = known.where(F.col("depth") < passes).select(F.col("node").alias("dst"))
+            edges = materialize(_skip_along_chains(edges.join(settled, "dst", "left_anti")))
+            senders = known
         offers = edges.join(senders.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), (F.col("depth") + F.col("hops")).alias("offer")
         )

@@ -2,6 +2,7 @@
 
 The log has one row per delivery, and a view may be delivered more than once. Rows with the same
 ``event_id`` are exact copies, so they can be told apart on just the columns that a job needs.
+A log that ``land_page_views`` has stored is known to be free of copies, and is simply counted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from shelfpulse.functions.dates import DateRange
 from shelfpulse.functions.urls import url_path
 from shelfpulse.operators.catalog import collection_names
 from shelfpulse.operators.joins import join_dimension
+from shelfpulse.sources.tables import ONE_ROW_PER_EVENT
 
 
 def in_date_range(log: DataFrame, days: DateRange) -> DataFrame:
@@ -38,12 +40,14 @@ def with_path(log: DataFrame) -> DataFrame:
 
 def distinct_views(log: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per view, with ``event_id`` and the given columns."""
-    return log.select("event_id", *columns).distinct()
+    views = log.select("event_id", *columns)
+    return views.distinct() if _may_repeat(log) else views
 
 
 def count_views(log: DataFrame, *keys: Column | str) -> DataFrame:
     """``views`` per group. The shuffle is keyed by event, so no page or day can overload a task."""
-    return log.groupBy(*keys).agg(F.count_distinct("event_id").alias("views"))
+    views = F.count_distinct("event_id") if _may_repeat(log) else F.count("*")
+    return log.groupBy(*keys).agg(views.alias("views"))
 
 
 def count_views_and_visitors(log: DataFrame, *keys: str) -> DataFrame:
@@ -91,3 +95,7 @@ def landing_views(log: DataFrame, collections: DataFrame, url: str = "url") -> D
     routed = log.where(routes.is_collection_page(url))
     named = routed.withColumn("collection", routes.after_route(url))
     return join_dimension(named, collection_names(collections), "collection", "left_semi")
+
+
+def _may_repeat(log: DataFrame) -> bool:
+    return ONE_ROW_PER_EVENT not in log.schema["event_id"].metadata

@@ -28,7 +28,7 @@ def topic_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = F.coalesce(*(F.when(F.col("name") == name, facet.kind) for name, facet in FACETS.items()))
     filters = (
         traffic.browse_views(tables.read("page_views"))
-        .select("event_id", "visitor_id", F.inline(query_pairs("url")))
+        .select("event_id", "visitor_id", F.inline(F.array_distinct(query_pairs("url"))))
         .where(F.col("name").isin(*FACETS))
         .withColumns({"kind": kind, "id": F.col("value")})
     )
@@ -82,7 +82,8 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usage = tags.join(tagged.groupBy("id").count(), "id")
     public = catalog.released(index).agg(F.count_distinct("cuid")).scalar()
-    lift = F.col("objects") / F.col("uses_a") * public / F.col("uses_b")
+    by_chance = F.col("uses_a").cast("double") * F.col("uses_b")
+    lift = F.col("objects").cast("double") * public / by_chance
     return (
         pairs.join(usage.toDF("tag_a", "name_a", "uses_a"), "tag_a")
         .join(usage.toDF("tag_b", "name_b", "uses_b"), "tag_b")

@@ -83,7 +83,7 @@ def download_attribution(spark: SparkSession, data_dir: str, *, lookback_days: i
     )
     signed_in = tables.read("page_views").where(F.col("user_id").isNotNull())
     arrivals = signed_in.withColumn("channel", computed_once(channel)).dropna(subset=["channel"])
-    touches = traffic.distinct_views(arrivals, "user_id", "ts", "channel")
+    touches = materialize(traffic.distinct_views(arrivals, "user_id", "ts", "channel"))
     downloads = catalog.download_facts(tables.read("downloads"))
     age = F.unix_micros("timestamp") - F.unix_micros("latest.ts")
     is_recent = age <= timedelta(days=lookback_days) // timedelta(microseconds=1)

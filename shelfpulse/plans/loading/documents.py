@@ -66,15 +66,12 @@ def objects_index_merge(
         store.append(INDEX, tables.read("objects_index"))
         store.commit(_FIRST_COPY)
     plan = materialize(_plan_merge(store.read(INDEX), tables.read("learning_objects")))
-    changes = plan.where(F.col("action") != "keep")
-    if touched := INDEX.partitions_of(changes):
-        kept = store.read(INDEX, touched).dropna(subset=["cuid"]).join(changes, "cuid", "left_anti")
-        written = changes.where(F.col("wanted").isNotNull()).select("wanted.*")
-        store.replace(INDEX, kept.unionByName(written), touched)
+    if touched := INDEX.partitions_of(plan.where(F.col("action") != "keep")):
+        wanted = plan.where(F.col("wanted").isNotNull()).select("wanted.*")
+        store.replace(INDEX, wanted.where(INDEX.partition().cast("string").isin(touched)), touched)
         store.commit()
-    return plan.dropna(subset=["cuid"]).select(
-        "cuid", "action", "old_rows", "wanted._id", "wanted.version", "wanted.status"
-    )
+    merged = store.read(INDEX).select("cuid", "_id", "version", "status")
+    return plan.drop("wanted").dropna(subset=["cuid"]).join(merged, "cuid", "left")
 
 
 def _plan_merge(index: DataFrame, objects: DataFrame) -> DataFrame:

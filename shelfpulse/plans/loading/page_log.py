@@ -14,8 +14,9 @@ from shelfpulse.functions.dates import midnight, utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.plans.defaults import FIRST_TRACKED_DAY
 from shelfpulse.sources.exports import append_new
+from shelfpulse.sources.folders import Location
 from shelfpulse.sources.store import Store, Table
-from shelfpulse.sources.tables import Tables
+from shelfpulse.sources.tables import ONE_ROW_PER_EVENT, Tables
 from shelfpulse.sources.workspace import fresh_folder, materialize
 
 # How far a browser's clock may run ahead of the server's.
@@ -33,8 +34,9 @@ DAILY_VIEWS = Table(
 def land_page_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the log, drop repeated deliveries and store it by day; return a tally per day.
 
-    Good events go to ``page_views.parquet`` in ``output_dir``, where other jobs can read them,
-    and the rest to ``quarantine`` with their outcome. Running again stores no event twice.
+    Good events go to ``page_views.parquet`` in ``output_dir``, and the rest to ``quarantine`` with
+    their outcome. Running again stores no event twice. Jobs that are given this table in place of
+    the raw log read only the days they need and have no copies to remove.
     """
     output_dir = output_dir or fresh_folder(spark, "landed")
     log = Tables(spark, data_dir).read("page_views")
@@ -51,7 +53,10 @@ def land_page_views(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     is_loaded = F.col("outcome") == "loaded"
     loaded = events.where(is_loaded).drop("repeats", "outcome")
-    append_new(loaded, f"{output_dir}/page_views.parquet", "event_id", "day")
+    landed = Location(spark, f"{output_dir}/page_views.parquet")
+    if not landed.exists():
+        (landed / ONE_ROW_PER_EVENT).create_text("")
+    append_new(loaded, landed.path, "event_id", "day")
     rejected = events.where(~is_loaded).drop("repeats")
     append_new(rejected, f"{output_dir}/quarantine", "event_id", "outcome")
     return events.groupBy("day", "outcome").agg(

@@ -58,23 +58,25 @@ def download_propensity(
 
 def _examples(tables: Tables) -> DataFrame:
     """Each signed-in detail view with what was known when it happened, and with its outcome."""
-    log = tables.read("page_views")
-    opened = traffic.distinct_views(
-        traffic.detail_views(log.where(F.col("user_id").isNotNull())),
-        *("ts", "visitor_id", "user_id", "cuid", "device"),
-        null_if_empty("referrer").isNotNull().alias("referred"),
-    )
-    earlier = traffic.distinct_views(
-        traffic.with_visitor(log),
-        "visitor_id",
-        (F.col("ts") + timedelta(microseconds=1)).alias("past_from"),
-        routes.section("url").alias("section"),
+    views = materialize(
+        traffic.distinct_views(
+            tables.read("page_views").where(F.col("user_id").isNotNull()),
+            "user_id",
+            "ts",
+            "device",
+            null_if_empty("referrer").isNotNull().alias("referred"),
+            routes.section("url").alias("section"),
+            routes.opened_cuid("url").alias("cuid"),
+        )
     )
+    opened = views.where(F.col("cuid").isNotNull()).drop("section")
+    past_from = F.col("ts") + timedelta(microseconds=1)
+    earlier = views.select("user_id", "event_id", "section", past_from.alias("past_from"))
     in_session = F.col("latest.past_from") > F.col("ts") - SESSION_GAP
     placed = (
-        join_latest(opened, earlier, "visitor_id", "ts", "past_from", "event_id")
+        join_latest(opened, earlier, "user_id", "ts", "past_from", "event_id")
         .withColumn("came_from", F.when(in_session, F.col("latest.section")).otherwise("outside"))
-        .drop("latest", "visitor_id")
+        .drop("latest")
     )
     return flag_downloaded(placed, tables.read("downloads"))
 

@@ -30,7 +30,9 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return (Location(spark, path) / "_SUCCESS").exists()
 
 
-def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def write_export(
+    rows: DataFrame, path: str, file_format: str = "parquet", **writer_options: str | int
+) -> DataFrame:
     """Write the rows to the folder ``path`` and return what reads back from it.
 
     The files are written beside it, under ``_unfinished``, and moved in once all are complete.
@@ -46,7 +48,7 @@ def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
     unique_name = f"{target.name}-{uuid4().hex}"
     draft = target.parent / f"_unfinished/{unique_name}"
     flat = _nested_as_json(rows) if file_format == "csv" else rows
-    flat.write.format(file_format).options(**FORMATS[file_format]).save(draft.path)
+    flat.write.format(file_format).save(draft.path, **FORMATS[file_format], **writer_options)
     if not is_finished(spark, draft.path):
         (draft / "_SUCCESS").create_text("")
     if target.exists():

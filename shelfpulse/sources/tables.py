@@ -11,6 +11,10 @@ from shelfpulse.sources.documents import decode_documents, infer_schema, read_do
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.schemas import SCHEMAS
 
+# A log whose folder holds a file of this name has no repeated deliveries. The same key in the
+# metadata of ``event_id`` passes that on, and spares every job the shuffle that removes them.
+ONE_ROW_PER_EVENT = "_ONE_ROW_PER_EVENT"
+
 
 class Tables:
     """A folder that holds each table as ``NAME.parquet`` or as an export ``NAME.json``.
@@ -37,7 +41,10 @@ class Tables:
         path, schema = self.path(name), schema or SCHEMAS[name]
         if path.endswith(".json"):
             return read_documents(self.spark, path, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema).parquet(path)
+        if name == "page_views" and Location(self.spark, f"{path}/{ONE_ROW_PER_EVENT}").exists():
+            return rows.withMetadata("event_id", {ONE_ROW_PER_EVENT: True})
+        return rows
 
     def read_whole(self, name: str) -> DataFrame:
         """A table with every stored column, declared or not. A binary ``_id`` becomes hex."""

@@ -41,7 +41,7 @@ def stream_detail_views(
     """Stream the log into a table of daily views per released learning object; return the table."""
     backlog = Backlog(spark, data_dir, output_dir)
     index = backlog.tables.read("objects_index", INDEX_PAGES)
-    return backlog.work_off(live_detail_views(backlog.stream("page_views", "received_at"), index))
+    return backlog.work_off(live_detail_views(backlog.stream("page_views"), index))
 
 
 def stream_collection_views(
@@ -49,7 +49,7 @@ def stream_collection_views(
 ) -> DataFrame:
     """Stream the log into a table of landing-page views per sliding hour; return the table."""
     backlog = Backlog(spark, data_dir, output_dir)
-    log = backlog.stream("page_views", "received_at")
+    log = backlog.stream("page_views")
     return backlog.work_off(live_collection_views(log, backlog.tables.lookups("collection")))
 
 
@@ -58,7 +58,7 @@ def stream_search_terms(
 ) -> DataFrame:
     """Stream the log into a table of search terms with counts and first sightings; return it."""
     backlog = Backlog(spark, data_dir, output_dir)
-    return backlog.work_off(live_search_terms(backlog.stream("page_views", "received_at")))
+    return backlog.work_off(live_search_terms(backlog.stream("page_views")))
 
 
 def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:

@@ -32,7 +32,7 @@ def stream_download_views(
 ) -> DataFrame:
     """Stream views and downloads into a table of the pairs that belong together; return it."""
     backlog = Backlog(spark, data_dir, output_dir)
-    log, downloads = backlog.stream("page_views", "received_at"), backlog.stream("downloads", "_id")
+    log, downloads = backlog.stream("page_views"), backlog.stream("downloads")
     return backlog.work_off(live_download_views(log, downloads))
 
 

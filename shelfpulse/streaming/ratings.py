@@ -23,7 +23,7 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Stream the ratings into a table of each user's latest per version; return the table."""
     backlog = Backlog(spark, data_dir, output_dir)
-    return backlog.work_off(live_latest_ratings(backlog.stream("ratings", "_id")))
+    return backlog.work_off(live_latest_ratings(backlog.stream("ratings")))
 
 
 def live_latest_ratings(ratings: DataFrame) -> LiveTable:

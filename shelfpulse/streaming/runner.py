@@ -23,9 +23,9 @@ from shelfpulse.sources.store import Store, Table
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import fresh_folder
 
-# A backlog is worked off in at least this many batches, each of at most this many files.
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# A backlog is worked off in about this many batches, or in more if one would exceed this many files.
+BATCHES = 3
+MAX_FILES = 10_000
 
 ApplyBatch = Callable[[Store, DataFrame], None]
 
@@ -81,20 +81,20 @@ class Backlog:
         self.tables = Tables(spark, data_dir)
         self._output_dir = output_dir or fresh_folder(spark, "stream")
 
-    def stream(self, table: str, arrival: str) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a stream.
 
         A folder of Parquet files is read where it is, and a later run picks up files added since.
-        Spark cannot stream a lone file or an export, so those are first split by ``arrival``.
+        Spark cannot stream a lone file or an export, so those are first copied into several files.
         """
-        spark, path, rows = self.tables.spark, self.tables.path(table), self.tables.read(table)
-        if path.endswith(".parquet") and Location(spark, path).is_folder():
-            files_per_batch = math.ceil(len(rows.inputFiles()) / MIN_BATCHES)
-            return file_stream(spark, path, table, min(files_per_batch, MAX_FILES_PER_BATCH) or 1)
-        inbox = f"{self._output_dir}/inbox/{table}"
-        if not is_finished(spark, inbox):
-            write_export(rows.repartitionByRange(MIN_BATCHES, arrival), inbox)
-        return file_stream(spark, inbox, table, 1)
+        spark, path = self.tables.spark, self.tables.path(table)
+        if not (path.endswith(".parquet") and Location(spark, path).is_folder()):
+            path = f"{self._output_dir}/inbox/{table}"
+            if not is_finished(spark, path):
+                rows = self.tables.read(table)
+                write_export(rows, path, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
+        files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+        return file_stream(spark, path, table, min(math.ceil(files / BATCHES), MAX_FILES) or 1)
 
     def work_off(self, live: LiveTable) -> DataFrame:
         """Run a job until it has caught up, and return its table."""

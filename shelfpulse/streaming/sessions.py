@@ -25,7 +25,7 @@ def stream_visitor_sessions(
 ) -> DataFrame:
     """Stream the log into a table of sessions, mended as late views come in; return the table."""
     backlog = Backlog(spark, data_dir, output_dir)
-    return backlog.work_off(live_sessions(backlog.stream("page_views", "received_at")))
+    return backlog.work_off(live_sessions(backlog.stream("page_views")))
 
 
 def live_sessions(log: DataFrame) -> LiveTable:
@@ -54,10 +54,11 @@ def _weeks_to_rewrite(store: Store, fresh: DataFrame) -> set[str]:
         .agg(F.unix_micros(F.min("ts") - SESSION_GAP), F.unix_micros(F.max("ts") + SESSION_GAP))
         .collect()
     )
-    in_reach = F.lit(False)
-    for _, earliest, latest in spans:
-        in_reach |= (F.col("ended_at") >= F.timestamp_micros(F.lit(earliest))) & (
-            F.col("started_at") <= F.timestamp_micros(F.lit(latest))
-        )
+    if not spans:
+        return set()
+    in_reach = " OR ".join(
+        f"ended_at >= timestamp_micros({earliest}) AND started_at <= timestamp_micros({latest})"
+        for _, earliest, latest in spans
+    )
     reached = SESSIONS.partitions_of(store.read(SESSIONS).where(in_reach))
     return reached | {week for week, _, _ in spans}
