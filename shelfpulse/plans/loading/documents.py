@@ -15,7 +15,7 @@ from shelfpulse.sources.store import Store, Table, hash_buckets
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import fresh_folder, materialize
 
-INDEX = Table("objects_index", SCHEMAS["objects_index"], hash_buckets(32, "cuid"))
+INDEX = Table("objects_index", SCHEMAS["objects_index"], hash_buckets("cuid"))
 _FIRST_COPY = "first copy"
 
 

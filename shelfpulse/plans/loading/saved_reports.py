@@ -21,7 +21,7 @@ ARCHIVE = Table(
     "archive",
     "report string, report_date date, page string, views bigint, response_id bigint,"
     " fetched_at timestamp, position int",
-    lambda: F.trunc("report_date", "month"),
+    lambda: F.col("report_date"),
 )
 
 

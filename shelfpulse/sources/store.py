@@ -1,13 +1,15 @@
 """Parquet tables that jobs update batch by batch.
 
 Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job stops
-halfway. So changed partitions are written to new folders, and a small commit file then says which
-folders are current. Untouched partitions keep their files.
+halfway. So changed partitions are written to new files, and a small commit file then says which
+files are current for each partition. Untouched partitions keep theirs. Spark sizes the files: a
+large partition is spread over many, and small ones share one.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 
 from shelfpulse.sources.folders import Location
 
-_PART = "part"
+# For each partition, its files as WRITE/NAME within the table's folder.
+Files = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Table:
         return {row[0] for row in values.collect()}
 
 
-def hash_buckets(count: int, *key: str) -> Callable[[], Column]:
+def hash_buckets(*key: str, count: int = 1024) -> Callable[[], Column]:
     """A partitioning for tables whose key has no time in it."""
     return lambda: F.pmod(F.xxhash64(*key), F.lit(count))
 
@@ -73,20 +76,15 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table, or of some of its partitions."""
-        return self._scan(
-            table,
-            {
-                value: writes
-                for value, writes in self._writes(table).items()
-                if partitions is None or value in partitions
-            },
-        )
+        files = self._files(table)
+        wanted = files if partitions is None else files.keys() & partitions
+        return self._scan(table, {partition: files[partition] for partition in wanted})
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
         written = self._write(table, rows)
-        for value, writes in written.items():
-            self._writes(table).setdefault(value, []).extend(writes)
+        for partition, files in written.items():
+            self._files(table).setdefault(partition, []).extend(files)
         return self._scan(table, written)
 
     def insert_new(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
@@ -94,45 +92,49 @@ class Store:
 
         Rows with the same key must be copies, so that only their own partitions need checking.
         """
-        rows = rows.select(*table.columns)
-        fresh = rows.distinct()
-        if self._writes(table):
+        fresh = rows.select(*table.columns).distinct()
+        if self._files(table):
             fresh = fresh.join(self.read(table, table.partitions_of(rows)), key, "left_anti")
         return self.append(table, fresh)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
         """Put the rows in place of everything that the given partitions hold."""
         written = self._write(table, rows)
-        for value in partitions:
-            self._writes(table).pop(value, None)
-        self._writes(table).update(written)
+        for partition in partitions:
+            self._files(table).pop(partition, None)
+        self._files(table).update(written)
 
     def upsert(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Merge changes into a table. ``combine`` reduces old and new rows to one per key."""
-        touched = table.partitions_of(changes) if self._writes(table) else set()
+        touched = table.partitions_of(changes) if self._files(table) else set()
         together = self.read(table, touched).unionByName(changes.select(*table.columns))
         self.replace(table, combine(together), touched)
 
-    def _writes(self, table: Table) -> dict[str, list[str]]:
-        """For each partition of a table, the writes that hold its current rows."""
+    def _files(self, table: Table) -> Files:
         return self._state["tables"].setdefault(table.name, {})
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, table: Table, rows: DataFrame) -> Files:
+        """Write rows to a new folder. Each is marked WRITE/PARTITION in the column ``_origin``."""
         write = uuid4().hex
-        folder = self._root / f"{table.name}/{write}"
-        placed = rows.select(*table.columns, table.partition().alias(_PART))
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.path)
-        return {name.partition("=")[2]: [write] for name in folder.names() if "=" in name}
-
-    def _scan(self, table: Table, partitions: dict[str, list[str]]) -> DataFrame:
-        paths = [
-            f"{self._root.path}/{table.name}/{write}/{_PART}={value}"
-            for value, writes in partitions.items()
-            for write in writes
-        ]
-        if not paths:
+        folder = f"{self._root.path}/{table.name}/{write}"
+        origin = F.concat(F.lit(f"{write}/"), table.partition().cast("string"))
+        marked = rows.select(*table.columns, origin.alias("_origin"))
+        marked.hint("rebalance", "_origin").write.parquet(folder)
+        stored = self.spark.read.schema("_origin string").parquet(folder)
+        files = defaultdict(list)
+        for mark, name in stored.select("_origin", "_metadata.file_name").distinct().collect():
+            files[mark.removeprefix(f"{write}/")].append(f"{write}/{name}")
+        return files
+
+    def _scan(self, table: Table, files: Files) -> DataFrame:
+        """Read partitions, passing over the rows of others that share their files."""
+        if not files:
             nothing = F.lit(None).cast(T.StructType.fromDDL(table.schema)).alias("row")
             return self.spark.range(1).select(nothing).select("row.*").limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        located = [(partition, file) for partition in files for file in files[partition]]
+        paths = {f"{self._root.path}/{table.name}/{file}" for _, file in located}
+        marks = {f"{file.partition('/')[0]}/{partition}" for partition, file in located}
+        stored = self.spark.read.schema(f"{table.schema}, _origin string").parquet(*paths)
+        return stored.where(f"_origin IN ({', '.join(map(repr, marks))})").drop("_origin")

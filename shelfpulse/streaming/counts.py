@@ -5,36 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import utc_day, utc_week
+from shelfpulse.functions.dates import utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import released_pages
 from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.store import Store, Table, hash_buckets
 from shelfpulse.streaming.runner import Backlog, LiveTable
+from shelfpulse.streaming.seen import seen_table
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
 
-DETAIL_VIEWS = Table(
-    "detail_views", "day date, cuid string, views bigint", lambda: F.trunc("day", "week")
-)
+DETAIL_VIEWS = Table("detail_views", "day date, cuid string, views bigint", lambda: F.col("day"))
 COLLECTION_VIEWS = Table(
     "collection_views",
     "collection string, window_start timestamp, window_end timestamp, views bigint",
-    lambda: utc_week("window_start"),
+    lambda: utc_day("window_start"),
 )
 SEARCH_TERMS = Table(
     "search_terms",
     "term string, searches bigint, first_seen timestamp, last_seen timestamp",
-    hash_buckets(16, "term"),
+    hash_buckets("term"),
 )
 
 
-def seen_views(columns: str) -> Table:
-    """The table in which a job remembers its views, with the further columns that it needs."""
-    return Table("seen_views", f"event_id bigint, ts timestamp, {columns}", lambda: utc_week("ts"))
-
-
 def stream_detail_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,7 +57,7 @@ def stream_search_terms(
 
 def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:
     """Daily views of the pages whose author and cuid are exactly those of a released index row."""
-    seen = seen_views("username string, cuid string")
+    seen = seen_table("event_id bigint, username string, cuid string")
     public = released_pages(index).select("username", "cuid").distinct()
 
     def apply_batch(store: Store, views: DataFrame) -> None:
@@ -80,7 +74,7 @@ def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:
 
 def live_collection_views(log: DataFrame, collections: DataFrame) -> LiveTable:
     """Views of each collection's landing pages in windows of an hour, one every quarter hour."""
-    seen = seen_views("collection string")
+    seen = seen_table("event_id bigint, collection string")
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = (
@@ -97,7 +91,7 @@ def live_collection_views(log: DataFrame, collections: DataFrame) -> LiveTable:
 
 def live_search_terms(log: DataFrame) -> LiveTable:
     """Each term's number of searches, with the earliest and the latest."""
-    seen = seen_views("term string")
+    seen = seen_table("event_id bigint, term string")
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = store.insert_new(seen, views, "event_id").withColumns(

@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import utc_week
+from shelfpulse.functions.dates import utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import download_facts
 from shelfpulse.operators.sessions import DOWNLOAD_WINDOW
 from shelfpulse.operators.timelines import join_following
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
+from shelfpulse.streaming.seen import days_within, seen_table
 
 # Views and downloads share one table; each row has the id of its own kind.
-SEEN = Table(
-    "seen_events",
-    "id struct<event_id:bigint,download_id:string>, user_id string, cuid string, ts timestamp",
-    lambda: utc_week("ts"),
-)
+SEEN = seen_table("id struct<event_id:bigint,download_id:string>, user_id string, cuid string")
 PAIRS = Table(
     "download_views",
     "download_id string, event_id bigint, user_id string, cuid string, viewed_at timestamp,"
     " downloaded_at timestamp",
-    lambda: utc_week("downloaded_at"),
+    lambda: utc_day("downloaded_at"),
 )
 
 
@@ -51,8 +48,7 @@ def live_download_views(log: DataFrame, downloads: DataFrame) -> LiveTable:
 
 def _append_pairs(store: Store, events: DataFrame) -> None:
     """Store the pairs whose later arrival is in this batch, so that each is stored once."""
-    reach = F.array(F.col("ts") - DOWNLOAD_WINDOW, F.col("ts") + DOWNLOAD_WINDOW)
-    earlier = store.read(SEEN, SEEN.partitions_of(events.select(F.explode(reach).alias("ts"))))
+    earlier = store.read(SEEN, days_within(SEEN, events, DOWNLOAD_WINDOW))
     fresh = store.insert_new(SEEN, events, "id")
     store.append(PAIRS, _pair(fresh, earlier.union(fresh)).union(_pair(earlier, fresh)))
 

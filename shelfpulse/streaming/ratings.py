@@ -13,7 +13,7 @@ from shelfpulse.streaming.runner import Backlog, LiveTable
 LATEST_RATINGS = Table(
     "latest_ratings",
     "source string, user string, rating_id string, value int, comment string, date timestamp",
-    hash_buckets(16, "source", "user"),
+    hash_buckets("source", "user"),
 )
 QUARANTINE = Table("quarantine", f"{SCHEMAS['ratings']}, reason string", lambda: F.col("reason"))
 

@@ -1,11 +1,4 @@
-"""Reading a table as a stream of files, and applying its batches to a store.
-
-Page views can arrive any time later and any number of times, so a watermark would lose some, and
-Spark's own state without one would grow for ever on the executors. The jobs therefore keep the ids
-they have seen in a table of their store, partitioned by event time, and each batch reads only the
-partitions it touches. Ids and results are committed together. A batch that is replayed after a stop
-then holds nothing new and changes nothing.
-"""
+"""Reading a table as a stream of files, and applying its batches to a store."""
 
 from __future__ import annotations
 
@@ -94,7 +87,7 @@ class Backlog:
                 rows = self.tables.read(table)
                 write_export(rows, path, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
         files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
-        return file_stream(spark, path, table, min(math.ceil(files / BATCHES), MAX_FILES) or 1)
+        return file_stream(spark, path, table, min(files // BATCHES, MAX_FILES) or 1)
 
     def work_off(self, live: LiveTable) -> DataFrame:
         """Run a job until it has caught up, and return its table."""

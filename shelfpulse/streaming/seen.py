@@ -1,0 +1,29 @@
+"""Remembering which events a streaming job has seen.
+
+Page views can arrive any time later and any number of times. A watermark would lose some, and
+without one Spark's own state would grow for ever on the executors. Each job therefore keeps the
+events it has seen in a table of its store, partitioned by day, and a batch reads only the days it
+touches. That table and the results are committed together, so a batch that is replayed after a
+stop holds nothing new and changes nothing.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfpulse.functions.dates import utc_day
+from shelfpulse.sources.store import Table
+
+
+def seen_table(columns: str) -> Table:
+    """A table of seen events: their time ``ts``, and the id and further columns given."""
+    return Table("seen", f"ts timestamp, {columns}", lambda: utc_day("ts"))
+
+
+def days_within(seen: Table, events: DataFrame, reach: timedelta) -> set[str]:
+    """The days that lie within ``reach``, less than half a day, of some event."""
+    ends = F.array(F.col("ts") - reach, F.col("ts") + reach)
+    return seen.partitions_of(events.select(F.explode(ends).alias("ts")))

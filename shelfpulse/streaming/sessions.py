@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import utc_week
+from shelfpulse.functions.dates import DAY, utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.sessions import SESSION_GAP, merge_fragments, session_fragments
 from shelfpulse.sources.store import Store, Table
-from shelfpulse.streaming.counts import seen_views
 from shelfpulse.streaming.runner import Backlog, LiveTable
+from shelfpulse.streaming.seen import days_within, seen_table
 
-SEEN = seen_views("visitor_id bigint")
+SEEN = seen_table("event_id bigint, visitor_id bigint")
 SESSIONS = Table(
     "sessions",
     "visitor_id bigint, started_at timestamp, ended_at timestamp, views bigint",
-    lambda: utc_week("started_at"),
+    lambda: utc_day("started_at"),
 )
 
 
@@ -36,29 +38,22 @@ def live_sessions(log: DataFrame) -> LiveTable:
 def _mend_sessions(store: Store, views: DataFrame) -> None:
     """Treat stored sessions as fragments, and merge them anew with the batch's fragments."""
     fresh = store.insert_new(SEEN, views, "event_id")
-    weeks = _weeks_to_rewrite(store, fresh)
-    if weeks:
+    if nearby := days_within(SEEN, fresh, SESSION_GAP):
+        days = nearby | _starts_of_sessions_entering(store, nearby)
         fragments = session_fragments(fresh, F.count("*").alias("views"))
-        together = store.read(SESSIONS, weeks).unionByName(fragments)
-        store.replace(SESSIONS, merge_fragments(together, F.sum("views").alias("views")), weeks)
+        together = store.read(SESSIONS, days).unionByName(fragments)
+        store.replace(SESSIONS, merge_fragments(together, F.sum("views").alias("views")), days)
 
 
-def _weeks_to_rewrite(store: Store, fresh: DataFrame) -> set[str]:
-    """The weeks of the new views, and those in which a session within reach of them began.
+def _starts_of_sessions_entering(store: Store, days: set[str]) -> set[str]:
+    """The days on which those sessions began that run into the given days from outside.
 
-    A session can last for weeks, so its start must be looked up. The search is a filter on two
-    columns, for which Parquet's statistics rule out nearly every file.
+    A session can last for weeks, so its start must be looked up. It is under way at the midnight
+    that opens a run of the days, and Parquet's statistics rule out nearly every file for that.
     """
-    spans = (
-        fresh.groupBy(SEEN.partition().cast("string"))
-        .agg(F.unix_micros(F.min("ts") - SESSION_GAP), F.unix_micros(F.max("ts") + SESSION_GAP))
-        .collect()
-    )
-    if not spans:
-        return set()
-    in_reach = " OR ".join(
-        f"ended_at >= timestamp_micros({earliest}) AND started_at <= timestamp_micros({latest})"
-        for _, earliest, latest in spans
+    under_way = " OR ".join(
+        f"started_at < TIMESTAMP '{day} 00:00:00Z' AND ended_at >= TIMESTAMP '{day} 00:00:00Z'"
+        for day in days
+        if str(date.fromisoformat(day) - DAY) not in days
     )
-    reached = SESSIONS.partitions_of(store.read(SESSIONS).where(in_reach))
-    return reached | {week for week, _, _ in spans}
+    return SESSIONS.partitions_of(store.read(SESSIONS).where(under_way))

@@ -59,12 +59,11 @@ def test_a_late_event_rewrites_only_its_own_day(spark, tables, output_dir):
     log = Tables(spark, tables(page_views=views)).read("page_views")
     store = Store(spark, output_dir)
     page_log.merge_delivery(store, log, None, cutoff)
-    before = set(store.read(page_log.DAILY_VIEWS).inputFiles())
+    untouched = store.read(page_log.DAILY_VIEWS, ["2024-10-01"]).inputFiles()
     page_log.merge_delivery(store, log, cutoff, None)
     table = store.read(page_log.DAILY_VIEWS)
     assert rows_of(table) == [(old_day.date(), "/a", 2, arrival), (after().date(), "/a", 1, after())]
-    (kept,) = before & set(table.inputFiles())
-    assert "2024-10-01" in kept
+    assert store.read(page_log.DAILY_VIEWS, ["2024-10-01"]).inputFiles() == untouched
     with pytest.raises(ValueError, match="counted already"):
         page_log.merge_delivery(store, log, after(30), after(90))
 

@@ -61,7 +61,7 @@ def test_a_late_view_unites_sessions_that_began_weeks_apart(spark, tmp_path, out
     assert rows_of(live.read(output_dir)) == [(1, after(), after(30 * half_hours), half_hours + 1)]
 
 
-def test_a_download_waits_for_its_view_across_the_end_of_a_week(spark, tmp_path, output_dir):
+def test_a_download_waits_for_its_view_across_midnight(spark, tmp_path, output_dir):
     user, folder = oid(1), tmp_path / "tables"
     taken = download("c1", user, at("2024-09-09T00:20"))
     write_table(folder / "downloads.parquet" / "0.parquet", "downloads", [taken])
