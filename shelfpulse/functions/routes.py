@@ -23,6 +23,10 @@ ERROR_MARK = "/unauthorized"
 AUTHOR_SEGMENT = 2
 CUID_SEGMENT = 3
 
+# The browse report takes URLs that mention the first of these words but not the second.
+BROWSE_WORD = "browse"
+DEVELOPER_MARK = "localhost"
+
 # Marks of URLs that were escaped twice or rewritten by a page translator.
 NOISE_MARKS = ("amp;", "?_x_", "&_x_")
 
@@ -75,7 +79,7 @@ def is_browse_page(url: ColumnOrName) -> Column:
 
 def is_browse_traffic(url: ColumnOrName) -> Column:
     """The browse report's wider net: any mention of browsing, except by developers."""
-    return contains(url, "browse") & ~contains(url, "localhost")
+    return contains(url, BROWSE_WORD) & ~contains(url, DEVELOPER_MARK)
 
 
 def has_clean_query(url: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import ColumnOrName, verbatim
 from shelfpulse.functions.routes import spelled
 from shelfpulse.operators.joins import join_dimension
-from shelfpulse.operators.reshape import normalize_object_ids
+from shelfpulse.sources.documents import normalize_object_ids
 from shelfpulse.sources.tables import Tables
 
 # Spark searches a map entry by entry, so beyond this many names a join is the faster way.

@@ -6,11 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfpulse.functions.columns import verbatim
 from shelfpulse.functions.dates import DateRange
-from shelfpulse.functions.object_ids import to_hex
 
 
 def project_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -23,18 +21,6 @@ def unnest(rows: DataFrame, struct: str) -> DataFrame:
     return rows.select(*(f"{name}.*" if name == struct else verbatim(name) for name in rows.columns))
 
 
-def normalize_object_ids(rows: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
-    """Rewrite binary ids, and lists of them, as hex. Columns that hold text already are kept."""
-    rewritten = {}
-    for name in columns:
-        match rows.schema[name].dataType:
-            case T.BinaryType():
-                rewritten[name] = to_hex(name, strict=strict)
-            case T.ArrayType(elementType=T.BinaryType()):
-                rewritten[name] = F.transform(name, lambda raw: to_hex(raw, strict=strict))
-    return rows.withColumns(rewritten) if rewritten else rows
-
-
 def unique_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     """The wanted column names, numbered where Spark, which ignores case, would confuse them."""
     used = {name.lower() for name in taken}

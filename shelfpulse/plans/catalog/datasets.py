@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.functions.object_ids import creation_time
 from shelfpulse.operators.catalog import released_pages
 from shelfpulse.operators.names import ORGANIZATION, Names, name_table
-from shelfpulse.operators.reshape import normalize_object_ids, project_fields
-from shelfpulse.sources.documents import decode_documents
+from shelfpulse.operators.reshape import project_fields
+from shelfpulse.sources.documents import decode_documents, normalize_object_ids
 from shelfpulse.sources.file_documents import latest_files
 from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.tables import Tables

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.reshape import listed
+from shelfpulse.sources.responses import parse_bodies
 from shelfpulse.sources.tables import Tables
 
 REQUIRED_TABLES = (
@@ -58,3 +59,27 @@ def require_sources(spark: SparkSession, data_dir: str) -> None:
     empty = source_audit(spark, data_dir).where("is_empty").collect()
     if empty:
         raise EmptySourcesError(sorted(row["table_name"] for row in empty))
+
+
+def report_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that must be fetched again because no saved response of a report answers them.
+
+    A report is expected for every day from its first to its last. ``failed_fetches`` counts a day's
+    unreadable and error responses, and is 0 if the day was never asked for.
+    """
+    days = Window.partitionBy("report").orderBy("report_date")
+    until_next = F.coalesce(F.datediff(F.lead("report_date").over(days), "report_date"), F.lit(1))
+    was_fetched = F.col("later") == 0
+    return (
+        parse_bodies(Tables(spark, data_dir).read("report_responses"))
+        .groupBy("report", "report_date")
+        .agg(F.count("*").alias("fetches"), F.count("body_problem").alias("failures"))
+        .withColumn("until_next", until_next)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("until_next") - 1)))
+        .where(~was_fetched | (F.col("failures") == F.col("fetches")))
+        .select(
+            "report",
+            F.date_add("report_date", "later").alias("report_date"),
+            F.when(was_fetched, F.col("failures")).otherwise(0).alias("failed_fetches"),
+        )
+    )

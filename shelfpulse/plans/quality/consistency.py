@@ -1,23 +1,16 @@
-"""Whether the tables agree with each other."""
+"""Whether the ids in the tables point at something."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfpulse.functions import routes
 from shelfpulse.functions.columns import zero_if_null
-from shelfpulse.functions.text import contains
-from shelfpulse.functions.urls import path_segment
-from shelfpulse.operators import traffic
-from shelfpulse.operators.catalog import released_pages
-from shelfpulse.operators.joins import join_dimension
-from shelfpulse.operators.path_matching import flag_matching_paths
 from shelfpulse.operators.reshape import listed
-from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.tables import Tables
 
 # Each column that holds ids, with the column or the kind of lookup row that they point at.
@@ -36,28 +29,14 @@ LINKS = {
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between tables, how many of its ids are null and how many point at nothing."""
-    tables = Tables(spark, data_dir)
-    uses = [
-        _ids(tables, source).withColumns({"reference": F.lit(source), "target": F.lit(target)})
-        for source, target in LINKS.items()
-    ]
-    targets = [
-        _ids(tables, target).withColumn("target", F.lit(target))
-        for target in dict.fromkeys(LINKS.values())
-    ]
-    known = reduce(DataFrame.union, targets).distinct().withColumn("known", F.lit(True))
-    dangles = F.col("id").isNotNull() & F.col("known").isNull()
     counts = (
-        reduce(DataFrame.union, uses)
-        .groupBy("reference", "target", "id")
-        .agg(F.count("*").alias("uses"))
-        .join(known, ["target", "id"], "left")
+        _check_links(Tables(spark, data_dir), LINKS)
         .groupBy("reference")
         .agg(
             F.sum("uses").alias("total"),
             F.sum(F.when(F.col("id").isNull(), F.col("uses"))).alias("missing"),
-            F.sum(F.when(dangles, F.col("uses"))).alias("dangling"),
-            F.count_if(dangles).alias("dangling_ids"),
+            F.sum(F.when(F.col("dangles"), F.col("uses"))).alias("dangling"),
+            F.count_if("dangles").alias("dangling_ids"),
         )
     )
     return (
@@ -67,28 +46,44 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detail_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the object report does with each visited detail path, and why.
+def unresolved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic, tag and organization ids that datasets show as unknown, as a list for repairs.
 
-    A path is lost as ``not_released``, ``error_page`` or ``no_object``. Otherwise it is
-    ``counted_exact``, or ``counted_loose`` if it only contains a released object's path.
+    Where an id merely has the wrong case, padding or kind, the ``likely_`` columns say which lookup
+    row was meant.
     """
     tables = Tables(spark, data_dir)
-    log = traffic.with_path(tables.read("page_views")).where(contains("path", routes.DETAIL_PREFIX))
-    public = released_pages(tables.read("objects_index", INDEX_PAGES))
-    paths = flag_matching_paths(traffic.count_views(log, "path"), public, "loose", "contains")
-    paths = flag_matching_paths(paths, public, "exact", "exact")
-    keyed = paths.withColumn("cuid", path_segment("path", routes.CUID_SEGMENT))
-    cuids = tables.read("learning_objects").select("cuid", F.lit(True).alias("known")).distinct()
-    outcome = (
-        F.when(~F.col("loose"), "not_released")
-        .when(routes.is_error_page("path"), "error_page")
-        .when(F.col("known").isNull(), "no_object")
-        .when(F.col("exact"), "counted_exact")
-        .otherwise("counted_loose")
+    links = {source: target for source, target in LINKS.items() if target.startswith("lookups.")}
+    likely = tables.read_whole("lookups").select("_id", "kind", "name")
+    return (
+        _check_links(tables, links)
+        .where("dangles")
+        .select("reference", "id", "uses")
+        .join(
+            likely.toDF("likely_id", "likely_kind", "likely_name"),
+            F.lower(F.trim("id")) == F.col("likely_id"),
+            "left",
+        )
     )
-    return join_dimension(keyed, cuids, "cuid", "left").select(
-        "path", outcome.alias("outcome"), "views"
+
+
+def _check_links(tables: Tables, links: Mapping[str, str]) -> DataFrame:
+    """Each link's distinct ids, with their number of ``uses`` and whether each ``dangles``."""
+    uses = [
+        _ids(tables, source).withColumns({"reference": F.lit(source), "target": F.lit(target)})
+        for source, target in links.items()
+    ]
+    targets = [
+        _ids(tables, target).withColumn("target", F.lit(target))
+        for target in dict.fromkeys(links.values())
+    ]
+    known = reduce(DataFrame.union, targets).distinct().withColumn("known", F.lit(True))
+    return (
+        reduce(DataFrame.union, uses)
+        .groupBy("reference", "target", "id")
+        .agg(F.count("*").alias("uses"))
+        .join(known, ["target", "id"], "left")
+        .withColumn("dangles", F.col("id").isNotNull() & F.col("known").isNull())
     )
 
 

@@ -1,4 +1,4 @@
-"""Exports of a document database: one Extended JSON document per line."""
+"""Exports of a document database: lines of Extended JSON, and tables with binary ids."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shelfpulse.functions.columns import computed_once
 from shelfpulse.functions.extended_json import decode, field
+from shelfpulse.functions.object_ids import to_hex
 
 # For schema inference, each wrapper of a scalar is replaced by a plain value of the same type.
 _STAND_INS = {"oid": '""', "numberLong|numberInt": "0", "numberDouble|numberDecimal": "0e0"}
@@ -76,6 +77,18 @@ def read_documents(
     return decode_documents(read_lines(spark, path), schema)
 
 
+def normalize_object_ids(rows: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
+    """Rewrite binary ids, and lists of them, as hex. Columns that hold text already are kept."""
+    rewritten = {}
+    for name in columns:
+        match rows.schema[name].dataType:
+            case T.BinaryType():
+                rewritten[name] = to_hex(name, strict=strict)
+            case T.ArrayType(elementType=T.BinaryType()):
+                rewritten[name] = F.transform(name, lambda raw: to_hex(raw, strict=strict))
+    return rows.withColumns(rewritten) if rewritten else rows
+
+
 def _readable(inferred: T.DataType) -> T.DataType:
     """The type as which values of an inferred variant type are decoded."""
     match inferred:

@@ -11,21 +11,25 @@ from shelfpulse.sources.schemas import RESPONSE_BODY
 _RESPONSE = ["response_id", "report", "report_date", "fetched_at"]
 
 
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Each distinct response with its typed ``body``, and a ``body_problem`` if it is no answer."""
+    body = F.col("body")
+    problem = F.when(body.isNull(), "unreadable_body").when(body["error"].isNotNull(), "error_body")
+    return (
+        parse_objects(responses.select(*_RESPONSE, "body").distinct(), "body")
+        .select(*_RESPONSE, F.col("document").try_cast(RESPONSE_BODY).alias("body"))
+        .withColumn("body_problem", problem)
+    )
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """One row per element of each distinct response, and one per body that is unusable.
 
     Good elements have ``position``, ``page`` and ``views``. All other rows have a ``reason``. A
     sound response without elements has no row.
     """
-    body = F.col("body")
-    body_problem = F.when(body.isNull(), "unreadable_body").when(
-        body["error"].isNotNull(), "error_body"
-    )
-    elements = (
-        parse_objects(responses.select(*_RESPONSE, "body").distinct(), "body")
-        .select(*_RESPONSE, F.col("document").try_cast(RESPONSE_BODY).alias("body"))
-        .withColumn("body_problem", body_problem)
-        .select(*_RESPONSE, "body_problem", F.posexplode_outer("body.rows").alias("position", "row"))
+    elements = parse_bodies(responses).select(
+        *_RESPONSE, "body_problem", F.posexplode_outer("body.rows").alias("position", "row")
     )
     metric = _first_value("row.metricValues")
     counted = elements.withColumns(

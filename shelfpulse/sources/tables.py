@@ -1,4 +1,4 @@
-"""The folder of input tables that every job reads."""
+"""The input tables that every job reads."""
 
 from __future__ import annotations
 
@@ -6,20 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfpulse.functions.object_ids import to_hex
-from shelfpulse.sources.documents import decode_documents, infer_schema, read_documents, read_lines
+from shelfpulse.sources.documents import (
+    decode_documents,
+    infer_schema,
+    normalize_object_ids,
+    read_documents,
+    read_lines,
+)
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 # A log whose folder holds a file of this name has no repeated deliveries. The same key in the
 # metadata of ``event_id`` passes that on, and spares every job the shuffle that removes them.
 ONE_ROW_PER_EVENT = "_ONE_ROW_PER_EVENT"
 
 
 class Tables:
-    """A folder that holds each table as ``NAME.parquet`` or as an export ``NAME.json``.
+    """The tables under a ``data_dir``.
 
-    Either may be a single file or a folder of files.
+    That is a folder which holds each table as ``NAME.parquet`` or as an Extended JSON export
+    ``NAME.json``, either being a file or a folder of files. Or it is ``catalog:DATABASE`` for the
+    tables of Spark's catalog, or just ``catalog:`` for the session's temporary views, which is the
+    way to feed jobs from a connector or from any other DataFrame.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -29,40 +39,50 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
 
-    def path(self, name: str) -> str:
-        """Where a table is stored."""
-        path = self._find(name)
-        if path is None:
-            raise FileNotFoundError(f"{self.data_dir} has no {name}.parquet or {name}.json")
-        return path
+    def locate(self, name: str) -> tuple[str, str]:
+        """A table's form, which is ``parquet``, ``json`` or ``catalog``, and its path or name."""
+        found = self._find(name)
+        if found is None:
+            raise FileNotFoundError(f"there is no table {name} in {self.data_dir}")
+        return found
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table under its declared schema, or under a narrower one. Other fields are dropped."""
-        path, schema = self.path(name), schema or SCHEMAS[name]
-        if path.endswith(".json"):
-            return read_documents(self.spark, path, schema)
-        rows = self.spark.read.schema(schema).parquet(path)
-        if name == "page_views" and Location(self.spark, f"{path}/{ONE_ROW_PER_EVENT}").exists():
+        """A table under its declared schema, or under a narrower one.
+
+        Other stored fields are dropped, and declared fields that are not stored are null.
+        """
+        (form, place), schema = self.locate(name), schema or SCHEMAS[name]
+        if form == "catalog":
+            return self.read_whole(name).to(T.StructType.fromDDL(schema))
+        if form == "json":
+            return read_documents(self.spark, place, schema)
+        rows = self.spark.read.schema(schema).parquet(place)
+        if name == "page_views" and Location(self.spark, f"{place}/{ONE_ROW_PER_EVENT}").exists():
             return rows.withMetadata("event_id", {ONE_ROW_PER_EVENT: True})
         return rows
 
     def read_whole(self, name: str) -> DataFrame:
-        """A table with every stored column, declared or not. A binary ``_id`` becomes hex."""
-        path = self.path(name)
-        if path.endswith(".json"):
-            lines = read_lines(self.spark, path)
-            declared = T.StructType.fromDDL(SCHEMAS[name])
+        """A table with every stored column. Ids that are declared as text may be stored as bytes."""
+        form, place = self.locate(name)
+        declared = T.StructType.fromDDL(SCHEMAS[name])
+        if form == "json":
+            lines = read_lines(self.spark, place)
             further = [f for f in infer_schema(lines) if f.name not in declared.names]
             return decode_documents(lines, T.StructType(declared.fields + further))
-        stored = self.spark.read.parquet(path)
-        if ("_id", "binary") in stored.dtypes:
-            return stored.withColumn("_id", to_hex("_id"))
-        return stored
+        stored = self.spark.table(place) if form == "catalog" else self.spark.read.parquet(place)
+        textual = {f.name for f in declared if f.dataType != T.BinaryType()}
+        return normalize_object_ids(stored, *textual.intersection(stored.columns))
 
     def lookups(self, *kinds: str) -> DataFrame:
         """The lookup rows of the given kinds: topic, tag, organization or collection."""
         return self.read_whole("lookups").where(F.col("kind").isin(*kinds))
 
-    def _find(self, name: str) -> str | None:
-        paths = (f"{self.data_dir}/{name}.{suffix}" for suffix in ("parquet", "json"))
-        return next((path for path in paths if Location(self.spark, path).exists()), None)
+    def _find(self, name: str) -> tuple[str, str] | None:
+        if self.data_dir.startswith(CATALOG_PREFIX):
+            table = f"{self.data_dir.removeprefix(CATALOG_PREFIX)}.{name}".lstrip(".")
+            return ("catalog", table) if self.spark.catalog.tableExists(table) else None
+        for form in ("parquet", "json"):
+            path = f"{self.data_dir}/{name}.{form}"
+            if Location(self.spark, path).exists():
+                return form, path
+        return None

@@ -78,10 +78,11 @@ class Backlog:
         """A table as a stream.
 
         A folder of Parquet files is read where it is, and a later run picks up files added since.
-        Spark cannot stream a lone file or an export, so those are first copied into several files.
+        A table in any other form, a lone file included, is first copied into such a folder.
         """
-        spark, path = self.tables.spark, self.tables.path(table)
-        if not (path.endswith(".parquet") and Location(spark, path).is_folder()):
+        spark = self.tables.spark
+        form, path = self.tables.locate(table)
+        if form != "parquet" or not Location(spark, path).is_folder():
             path = f"{self._output_dir}/inbox/{table}"
             if not is_finished(spark, path):
                 rows = self.tables.read(table)

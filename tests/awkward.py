@@ -59,9 +59,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     stale = [{**row, "status": random.choice(STATUSES)} for row in objects[:6]]
     current = {row["cuid"]: row for row in sorted(objects[6:], key=_version_order)}
     index = [{**row, "objectCollection": row["collection"]} for row in [*stale, *current.values()]]
+    responses = [_response(random, response_id) for response_id in range(60)]
+    failed = {**responses[0], "response_id": 60, "report_date": date(2024, 9, 5), "body": None}
     return {
         "page_views": _page_views(random),
-        "report_responses": _with_copies(random, [_response(random, n) for n in range(60)]),
+        "report_responses": _with_copies(random, [*responses, failed, failed]),
         "learning_objects": objects,
         "objects_index": [*index[:-1], {**index[0], "_id": oid(999), "cuid": "deleted"}],
         "lookups": _lookups(random),

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfpulse.plans import catalog, quality
+from shelfpulse.plans import catalog, quality, reports
 from shelfpulse.plans.quality.audit import EmptySourcesError, require_sources
 from tests.awkward import awkward_tables
-from tests.building import oid, write_table
-from tests.comparing import rows_of
+from tests.building import frame, oid, write_table
+from tests.comparing import assert_same, rows_of
 
 
 @pytest.mark.parametrize(
@@ -56,3 +56,14 @@ def test_the_check_names_every_empty_or_missing_source(spark, tmp_path):
         write_table(tmp_path / f"{name}.parquet", name, table)
     with pytest.raises(EmptySourcesError, match="downloads, ratings, tags$"):
         require_sources(spark, str(tmp_path))
+
+
+def test_jobs_run_on_any_dataframe_through_the_catalog(spark, awkward_dir):
+    session = spark.newSession()
+    for name in ("page_views", "learning_objects", "objects_index", "lookups"):
+        session.read.parquet(f"{awkward_dir}/{name}.parquet").createTempView(name)
+    report = reports.detail_page_views(session, "catalog:")
+    assert_same(report, reports.detail_page_views(spark, awkward_dir))
+    sparse = frame(session, "user binary, value tinyint, extra int", [(bytes.fromhex(oid(1)), 5, 0)])
+    sparse.createTempView("ratings")
+    assert rows_of(catalog.ratings_dataset(session, "catalog:")) == [(5, None, oid(1), None, None)]

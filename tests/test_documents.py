@@ -98,5 +98,5 @@ def test_jobs_run_straight_on_json_exports(spark, awkward_dir, tmp_path, job):
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="ratings.parquet"):
+    with pytest.raises(FileNotFoundError, match="no table ratings"):
         Tables(spark, str(tmp_path)).read("ratings")
