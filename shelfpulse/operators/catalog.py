@@ -76,7 +76,8 @@ def count_downloads(downloads: DataFrame, *keys: Column | str) -> DataFrame:
 
 def download_baskets(downloads: DataFrame) -> DataFrame:
     """Who took what, once each: the user as ``basket`` and the cuid as ``item``."""
-    return download_facts(downloads).select("user_id", "cuid").toDF("basket", "item").dropna().distinct()
+    taken = download_facts(downloads).select("user_id", "cuid")
+    return taken.toDF("basket", "item").dropna().distinct()
 
 
 def has_valid_stars() -> Column:

@@ -78,14 +78,14 @@ class Names:
             named, names = self._join_lists(rows, column, vocabulary), F.col("_names")
         else:
             named, names = rows, F.transform(column, lambda id_: self._look_up(id_, vocabulary))
-        when_empty = F.array(F.lit(vocabulary.when_empty)) if vocabulary.when_empty else F.col(column)
-        names = F.when(F.size(column) == 0, when_empty).otherwise(names)
+        placeholder = [F.lit(vocabulary.when_empty)] if vocabulary.when_empty else []
+        names = F.when(F.size(column) == 0, F.array(*placeholder)).otherwise(names)
         return named.select(
             *(names.alias(name) if name == column else verbatim(name) for name in rows.columns)
         )
 
     def _look_up(self, id_: Column, vocabulary: Vocabulary) -> Column:
-        entries = {known_id: name for kind, known_id, name in self._inline if kind == vocabulary.kind}
+        entries = {key: name for kind, key, name in self._inline if kind == vocabulary.kind}
         known = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
         return F.when(F.map_contains_key(known, id_), known[id_]).otherwise(
             vocabulary.unknown_label(id_)
@@ -109,5 +109,6 @@ class Names:
         ids = keyed.select("_list", column).distinct()
         ids = ids.select("_list", F.posexplode(column).alias("place", "id"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "_name")))["_name"]
-        lists = self._with_name(ids, "id", vocabulary).groupBy("_list").agg(in_order.alias("_names"))
+        named = self._with_name(ids, "id", vocabulary)
+        lists = named.groupBy("_list").agg(in_order.alias("_names"))
         return join_dimension(keyed, lists, "_list", "left")

@@ -29,7 +29,7 @@ def flag_matching_paths(
     if match not in ("contains", "exact"):
         raise ValueError(f"match must be 'contains' or 'exact', not {match!r}")
     loose = match == "contains"
-    wanted = targets.select((F.lower("path") if loose else F.col("path")).alias("_piece")).distinct()
+    wanted = targets.select(F.lower("path") if loose else "path").toDF("_piece").distinct()
     shape = F.struct(
         F.regexp_count("_piece", F.lit("/")).alias("slashes"),
         F.length(last_segment("_piece")).alias("tail"),

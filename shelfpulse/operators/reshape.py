@@ -18,7 +18,8 @@ def project_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def unnest(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column, in place, with its fields."""
-    return rows.select(*(f"{name}.*" if name == struct else verbatim(name) for name in rows.columns))
+    columns = [f"{name}.*" if name == struct else verbatim(name) for name in rows.columns]
+    return rows.select(*columns)
 
 
 def unique_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:

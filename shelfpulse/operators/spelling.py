@@ -24,7 +24,8 @@ def commoner_variants(terms: DataFrame, factor: int) -> DataFrame:
     tail, tail_less_one = F.substr("term", place + 1), F.substr("term", place + 2)
     has_character = place < F.length("term")
 
-    filed_as = F.when(has_character, _pattern(head, tail_less_one)).otherwise(_pattern(F.col("term")))
+    itself = _pattern(F.col("term"))
+    filed_as = F.when(has_character, _pattern(head, tail_less_one)).otherwise(itself)
     commonest = (
         places.where(F.col("searches") >= factor)
         .groupBy(filed_as.alias("pattern"))
@@ -40,7 +41,7 @@ def commoner_variants(terms: DataFrame, factor: int) -> DataFrame:
     )
     # A digest stands in for the term, so that a long term's rows do not each repeat it.
     lookups = places.select(
-        _pattern(F.col("term")).alias("digest"),
+        itself.alias("digest"),
         "searches",
         F.explode(F.array_compact(edits)).alias("pattern"),
     )
@@ -53,7 +54,7 @@ def commoner_variants(terms: DataFrame, factor: int) -> DataFrame:
             F.max("suggestion_searches").alias("suggestion_searches"),
         )
     )
-    return terms.withColumn("digest", _pattern(F.col("term"))).join(best, "digest").drop("digest")
+    return terms.withColumn("digest", itself).join(best, "digest").drop("digest")
 
 
 def _pattern(head: Column, tail: Column | None = None) -> Column:

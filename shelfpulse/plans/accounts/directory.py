@@ -23,7 +23,9 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory accounts and resources of each organization, known or only referred to."""
     tables = Tables(spark, data_dir)
     key = "organization_id"
-    known = tables.lookups(ORGANIZATION.kind).select(F.col("_id").alias(key), "kind", "name", "type")
+    known = tables.lookups(ORGANIZATION.kind).select(
+        F.col("_id").alias(key), "kind", "name", "type"
+    )
     users = (
         tables.read("directory_users")
         .where(F.col("organization").isNotNull())
@@ -42,7 +44,7 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("owners") > 1).alias("shared_resources"),
         )
     )
-    name = F.when(F.col("kind").isNotNull(), F.col("name")).otherwise(ORGANIZATION.unknown_label(key))
+    name = F.when(F.col("kind").isNull(), ORGANIZATION.unknown_label(key)).otherwise(F.col("name"))
     counts = zero_if_null("users", "resources", "active_resources", "shared_resources")
     everything = known.join(users, key, "full").join(resources, key, "full")
     return everything.select(key, name.alias("name"), "type", *counts)
@@ -51,7 +53,9 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and cumulative growth of accounts and resources, from the times inside their ids."""
     tables = Tables(spark, data_dir)
-    ids = [tables.read(name).select(F.lit(name).alias("table_name"), "_id") for name in GROWING_TABLES]
+    ids = [
+        tables.read(name).select(F.lit(name).alias("table_name"), "_id") for name in GROWING_TABLES
+    ]
     months = Window.partitionBy("table_name").orderBy("month")
     quiet_months = F.months_between(F.lead("month").over(months), "month").cast("int") - 1
     return (

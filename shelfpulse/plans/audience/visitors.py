@@ -52,10 +52,11 @@ def rolling_active_visitors(
     )
     conditions = {name: F.col("age") < span for name, span in ACTIVITY_SPANS.items()}
     conditions["new_visitors"] = F.col("is_first") & (F.col("age") == 0)
+    sums = [F.sum(F.when(met, F.col("visitors"))).alias(name) for name, met in conditions.items()]
     counts = (
         active_days.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
         .groupBy(F.date_add("day", "age").alias("day"))
-        .agg(*(F.sum(F.when(met, F.col("visitors"))).alias(name) for name, met in conditions.items()))
+        .agg(*sums)
     )
     every_day = calendar(spark, DateRange(start, end))
     return every_day.join(counts, "day", "left").select("day", *zero_if_null(*conditions))
@@ -90,7 +91,7 @@ def crawler_visitors(spark: SparkSession, data_dir: str, *, min_rate: int = 20)
 
 
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of browsers that shared sign-ins link, so that people can be counted across devices."""
+    """Groups of browsers that are linked by shared sign-ins, to count people across devices."""
     log = traffic.with_visitor(Tables(spark, data_dir).read("page_views"))
     seen = materialize(log.select("visitor_id", "user_id").distinct())
     sign_ins = seen.where(F.col("user_id").isNotNull())

@@ -21,7 +21,8 @@ def object_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, downloads and ratings side by side for every learning object, across its versions."""
     tables = Tables(spark, data_dir)
     objects = tables.read("learning_objects")
-    views = traffic.count_views_and_visitors(traffic.detail_views(tables.read("page_views")), "cuid")
+    opened = traffic.detail_views(tables.read("page_views"))
+    views = traffic.count_views_and_visitors(opened, "cuid")
     downloads = (
         catalog.download_facts(tables.read("downloads"))
         .groupBy("cuid")

@@ -41,7 +41,8 @@ def object_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        left_join_all(cuids, "cuid", below, downloads.withColumnRenamed("downloads", "own_downloads"))
+        left_join_all(cuids, "cuid", below, downloads)
+        .withColumnRenamed("downloads", "own_downloads")
         .select("cuid", *zero_if_null("descendants", "depth", "own_downloads", "inherited"))
         .withColumn("total_downloads", F.col("own_downloads") + F.col("inherited"))
         .drop("inherited")

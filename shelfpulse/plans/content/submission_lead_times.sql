@@ -1,5 +1,6 @@
 WITH leads AS (
-    SELECT s.collection, CAST(year(parsed_date) AS INTEGER) AS year, parsed_date - created_on AS days
+    SELECT s.collection, CAST(year(parsed_date) AS INTEGER) AS year,
+        parsed_date - created_on AS days
     FROM submission_dates s
     LEFT JOIN learning_objects o ON o._id = s.learningObjectId
     LEFT JOIN id_times t ON t._id = o._id

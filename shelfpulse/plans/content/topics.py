@@ -19,18 +19,18 @@ from shelfpulse.sources.tables import Tables
 
 
 def topic_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often visitors filter by each topic or tag, against the released objects that carry it."""
+    """How often visitors filter by each topic or tag, against the released objects that have it."""
     tables = Tables(spark, data_dir)
     index = tables.read("objects_index")
     carried = reduce(DataFrame.union, [catalog.released_facets(index, name) for name in FACETS])
     supply = carried.groupBy("kind", "id").agg(F.count("*").alias("released_objects"))
 
-    kind = F.coalesce(*(F.when(F.col("name") == name, facet.kind) for name, facet in FACETS.items()))
+    kinds = [F.when(F.col("name") == name, facet.kind) for name, facet in FACETS.items()]
     filters = (
         traffic.browse_views(tables.read("page_views"))
         .select("event_id", "visitor_id", F.inline(F.array_distinct(query_pairs("url"))))
         .where(F.col("name").isin(*FACETS))
-        .withColumns({"kind": kind, "id": F.col("value")})
+        .withColumns({"kind": F.coalesce(*kinds), "id": F.col("value")})
     )
     demand = traffic.count_views_and_visitors(filters, "kind", "id")
     facets = name_table(tables).where(F.col("kind").isin(TOPIC.kind, TAG.kind))

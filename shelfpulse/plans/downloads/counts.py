@@ -52,10 +52,10 @@ def downloads_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads per version, each credited to the version that was newest at that moment."""
     tables = Tables(spark, data_dir)
     versions = catalog.dated_versions(tables.read("learning_objects"))
-    downloads = catalog.download_facts(tables.read("downloads")).select("cuid", "timestamp").dropna()
+    downloads = catalog.download_facts(tables.read("downloads")).select("cuid", "timestamp")
     history = versions.select("cuid", "created_at", "_id")
     credited = (
-        join_latest(downloads, history, "cuid", "timestamp", "created_at", "_id")
+        join_latest(downloads.dropna(), history, "cuid", "timestamp", "created_at", "_id")
         .groupBy("latest._id")
         .agg(
             F.count("*").alias("downloads"),
@@ -74,8 +74,10 @@ def downloads_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def download_attribution(spark: SparkSession, data_dir: str, *, lookback_days: int = 7) -> DataFrame:
-    """Each download with the campaign or referring site that last brought its user, or ``direct``."""
+def download_attribution(
+    spark: SparkSession, data_dir: str, *, lookback_days: int = 7
+) -> DataFrame:
+    """Each download with the campaign or referring site that last brought its user, if any."""
     tables = Tables(spark, data_dir)
     channel = F.coalesce(
         F.concat(F.lit("campaign:"), F.lower(first_param("url", "utm_campaign"))),

@@ -1,5 +1,6 @@
 WITH campaigns AS (
-    SELECT url, arg_min(value, place) AS campaign FROM params WHERE name = 'utm_campaign' GROUP BY url
+    SELECT url, arg_min(value, place) AS campaign
+    FROM params WHERE name = 'utm_campaign' GROUP BY url
 ),
 touches AS (
     SELECT event_id, user_id, ts,

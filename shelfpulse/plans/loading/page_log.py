@@ -85,7 +85,9 @@ def daily_views_upsert(
     return store.read(DAILY_VIEWS)
 
 
-def merge_delivery(store: Store, log: DataFrame, start: datetime | None, end: datetime | None) -> None:
+def merge_delivery(
+    store: Store, log: DataFrame, start: datetime | None, end: datetime | None
+) -> None:
     """Add the events received from ``start`` until before ``end``, unless that was done already.
 
     Copies of an event share their arrival time and so their delivery. Deliveries must therefore

@@ -35,7 +35,8 @@ def forecast_daily_views(
     """
     days = DateRange(train_from, train_before + (horizon_days - 1) * DAY)
     log = traffic.in_date_range(Tables(spark, data_dir).read("page_views"), days)
-    counts = traffic.count_views(log, routes.section("url").alias("section"), utc_day("ts").alias("day"))
+    placed = log.withColumns({"section": routes.section("url"), "day": utc_day("ts")})
+    counts = traffic.count_views(placed, "section", "day")
     series = (
         calendar(spark, days)
         .withColumn("section", F.explode(F.lit(list(routes.SECTIONS))))

@@ -34,7 +34,8 @@ def recommend_objects(
     added as a prior, which fills the list of a user whose objects have few neighbours.
     """
     downloads = Tables(spark, data_dir).read("downloads")
-    taken = materialize(download_baskets(downloads.where(F.col("timestamp") < midnight(train_before))))
+    training = downloads.where(F.col("timestamp") < midnight(train_before))
+    taken = materialize(download_baskets(training))
     total = taken.count()
     audiences = materialize(taken.groupBy("item").agg(F.count("*").alias("users")))
     similar = (

@@ -55,7 +55,9 @@ def object_traffic_history(
     responses = tables.read("report_responses").where(F.col("report_date") < log_start)
     archived = traffic.detail_views(newest_counts(page_counts(responses, "detail")), url="page")
     from_archive = archived.select(
-        "cuid", F.trunc("report_date", "month").alias("month"), F.col("views").alias("archive_views")
+        "cuid",
+        F.trunc("report_date", "month").alias("month"),
+        F.col("views").alias("archive_views"),
     )
     log = traffic.detail_views(tables.read("page_views").where(F.col("ts") >= midnight(log_start)))
     from_log = traffic.count_views(log, "cuid", utc_month("ts").alias("month"))

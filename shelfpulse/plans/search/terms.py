@@ -24,9 +24,9 @@ SKETCH_GROUPS = 256
 def top_search_terms(spark: SparkSession, data_dir: str, *, top: int = 50) -> DataFrame:
     """Each month's most searched terms, with their visitors and their share of all searches."""
     found = traffic.searches(Tables(spark, data_dir).read("page_views"))
-    counts = materialize(
-        traffic.count_views_and_visitors(found.withColumn("month", utc_month("ts")), "month", "term")
-    ).withColumnRenamed("views", "searches")
+    monthly = found.withColumn("month", utc_month("ts"))
+    counts = traffic.count_views_and_visitors(monthly, "month", "term")
+    counts = materialize(counts.withColumnRenamed("views", "searches"))
     totals = counts.groupBy("month").agg(F.sum("searches").alias("all_searches"))
     share = F.col("searches") / F.col("all_searches")
     return (
@@ -94,9 +94,11 @@ def search_word_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search term, whether visitors next open an object, turn the page, search anew or leave."""
+    """Per search term, whether visitors next open an object, page on, search anew or leave."""
     log = Tables(spark, data_dir).read("page_views")
-    views = log.withColumns({"term": routes.search_term("url"), "opens": routes.is_detail_page("url")})
+    views = log.withColumns(
+        {"term": routes.search_term("url"), "opens": routes.is_detail_page("url")}
+    )
     outcome = (
         F.when(F.col("next").isNull(), "abandoned")
         .when(F.col("next.opens"), "opened")

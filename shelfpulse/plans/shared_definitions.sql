@@ -157,13 +157,14 @@ download_facts AS (
     FROM downloads
 ),
 file_documents AS (
-    SELECT * FROM (SELECT line_no, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM file_exports)
+    SELECT line_no, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM file_exports
     WHERE json_type(doc) = 'OBJECT'
 ),
 files AS (
     SELECT lower(doc ->> '$._id."$oid"') AS _id,
         CASE json_type(doc, '$.name') WHEN 'VARCHAR' THEN doc ->> '$.name' END AS name,
-        CASE json_type(doc, '$.extension') WHEN 'VARCHAR' THEN doc ->> '$.extension' END AS extension,
+        CASE json_type(doc, '$.extension')
+            WHEN 'VARCHAR' THEN doc ->> '$.extension' END AS extension,
         TRY_CAST(regexp_extract(
             CASE WHEN json_type(doc, '$.size') IN ('BIGINT', 'UBIGINT') THEN doc ->> '$.size'
                 ELSE coalesce(doc ->> '$.size."$numberLong"', doc ->> '$.size."$numberInt"') END,

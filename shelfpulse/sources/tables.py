@@ -62,7 +62,7 @@ class Tables:
         return rows
 
     def read_whole(self, name: str) -> DataFrame:
-        """A table with every stored column. Ids that are declared as text may be stored as bytes."""
+        """A table with every stored column. Ids declared as text may be stored as bytes."""
         form, place = self.locate(name)
         declared = T.StructType.fromDDL(SCHEMAS[name])
         if form == "json":

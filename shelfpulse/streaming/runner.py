@@ -16,7 +16,7 @@ from shelfpulse.sources.store import Store, Table
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import fresh_folder
 
-# A backlog is worked off in about this many batches, or in more if one would exceed this many files.
+# A backlog is worked off in about this many batches, each of at most this many files.
 BATCHES = 3
 MAX_FILES = 10_000
 

@@ -35,19 +35,22 @@ EDGES = [
     )
 ]
 PARAMS = [
-    *("text=web", "text=web", "text=web", "text=WEB+", "text=wab", "text=we", "text=webs", "text=wbe"),
+    *("text=web", "text=web", "text=web", "text=WEB+", "text=wab", "text=we", "text=webs"),
+    "text=wbe",
     *("text=w%F0%9F%98%80b", "text=web++%0B%09crypto", "text=+", "text=", "text", "%74ext=web"),
     *("te\txt=na%C3%AFve", "text=100%", "text=%E2%82", "text=%ED%A0%80", "Text=other", "=bare"),
-    *("currPage=1", "currPage=2", "k=a=b", "a.b=1", "url=x", "amp;x=1", "_x_tr_sl=en", "x=1#text=no"),
+    *("currPage=1", "currPage=2", "k=a=b", "a.b=1", "url=x", "amp;x=1", "_x_tr_sl=en"),
+    "x=1#text=no",
     *("from=LocalHost", "utm_campaign=Fall+24", "utm_campaign=", "topics=gone", "tags=gone"),
     *(f"topics={topic}" for topic in TOPICS),
     *(f"tags={tag}" for tag in [*TAGS[:3], TOPICS[0]]),
 ]
 DATE_TEXTS = [
-    *("2021-06-09T01:00:00+05:30Z", "2021-06-09T01:00:00-05:00Z", "2020-366", "2021-366", "2021-000"),
-    *("20240229", "20230229", "2024-02-30", "2024-10-01 23:59", "2024-10-01T24:00", "2024-W01-1"),
-    *("2024-10-01T10:00:00.123456789+18:00", "2024-10-01T10:00+18:01", "2024-10-01\n", " 2024-10-01"),
-    *("2024-10-01T10:00:60", "2024-10-01Z", "1458649801695", "0000-01-01", "2019-01-01", "", None),
+    *("2021-06-09T01:00:00+05:30Z", "2021-06-09T01:00:00-05:00Z", "2020-366", "2021-366"),
+    *("2021-000", "20240229", "20230229", "2024-02-30", "2024-10-01 23:59", "2024-10-01T24:00"),
+    *("2024-W01-1", "2024-10-01T10:00:00.123456789+18:00", "2024-10-01T10:00+18:01"),
+    *("2024-10-01\n", " 2024-10-01", "2024-10-01T10:00:60", "2024-10-01Z", "1458649801695"),
+    *("0000-01-01", "2019-01-01", "", None),
 ]
 
 
@@ -93,7 +96,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for serial, text in enumerate(DATE_TEXTS * 4)
         ],
         "file_exports": [
-            {"line_no": 3 * serial, "line": _file_line(random, version_ids)} for serial in range(150)
+            {"line_no": 3 * n, "line": _file_line(random, version_ids)} for n in range(150)
         ],
         "directory_users": [
             {
@@ -123,7 +126,8 @@ def _some(random: Random, ids: list) -> list | None:
 
 def _moment(random: Random) -> datetime:
     minutes = random.choice([-90, -60, -30, -10, 0, 0, 1, 30, 60, 180])
-    return random.choice(EDGES) + timedelta(minutes=minutes, microseconds=random.choice([-1, 0, 0, 1]))
+    edge, micros = random.choice(EDGES), random.choice([-1, 0, 0, 1])
+    return edge + timedelta(minutes=minutes, microseconds=micros)
 
 
 def _any_id(random: Random, serial: int) -> str:
@@ -167,8 +171,8 @@ def _lookups(random: Random) -> list[dict]:
         for place, id_ in enumerate(ids)
     ]
     return named + [
-        {"_id": oid(130 + place), "kind": "collection", "abvName": name, "name": random.choice(TEXTS)}
-        for place, name in enumerate([*COLLECTIONS, "net"])
+        {"_id": oid(130 + n), "kind": "collection", "abvName": name, "name": random.choice(TEXTS)}
+        for n, name in enumerate([*COLLECTIONS, "net"])
     ]
 
 
@@ -216,7 +220,7 @@ def _download(random: Random, serial: int) -> dict:
         "_id": oid(serial),
         "timestamp": random.choice([_moment(random)] * 9 + [None]),
         "learningObject": random.choice([{"cuid": random.choice([*CUIDS, "gone"])}] * 9 + [None]),
-        "downloadedBy": random.choice([*map(bytes.fromhex, USERS), b"\x01" * 12, b"", b"short", None]),
+        "downloadedBy": random.choice([*map(bytes.fromhex, USERS), bytes(12), b"", b"short", None]),
     }
 
 
@@ -232,7 +236,8 @@ def _response(random: Random, response_id: int) -> dict:
     broken = [None, 3, {}, {"dimensionValues": [], "metricValues": [{"value": "1"}]}]
     elements.insert(len(elements) // 2, random.choice(broken))
     body = json.dumps({"rows": elements, "rowCount": len(elements)})
-    bad = [None, "", body[:-1], body + "x", f"[{body}]", '{"error":{"code":429}}', "{}", '{"rows":1}']
+    unreadable = [None, "", body[:-1], body + "x", f"[{body}]"]
+    bad = [*unreadable, '{"error":{"code":429}}', "{}", '{"rows":1}']
     day = random.choice([date(2024, 8, 31), date(2024, 9, 1), date(2024, 9, 2)])
     return {
         "response_id": response_id,
@@ -251,13 +256,13 @@ def _file_line(random: Random, version_ids: list) -> str:
         "_id": [{"$oid": file_id}] * 8 + [{"$oid": file_id.upper()}, {"$oid": "abc"}, file_id],
         "name": [random.choice(TEXTS), 5, {"a": {"b": {"c": {"d": [1]}}}}],
         "extension": [".pdf", "PDF", "..pdf", ".", "", None, 7, True, ["x"]],
-        "size": [12, -3, 1.5, 2.0, "12", {"$numberLong": "8589934592"}, {"$numberInt": "7"}, 10**20],
+        "size": [12, -3, 1.5, 2.0, "12", {"$numberLong": str(2**33)}, {"$numberInt": "7"}, 10**20],
         "learningObjectId": [owner, {"$oid": str(owner).upper()}, 3],
         "uploaded": [{"at": {"$date": instant}, "by": {"$oid": USERS[0].upper()}}] * 4
         + [{"at": instants[0], "by": "Someone"}, {}, "never"],
         "uploaded.by": ["dotted", {"$oid": file_id, "note": "no wrapper"}],
     }
-    document = {key: random.choice(values) for key, values in shapes.items() if random.random() < 0.9}
+    document = {key: random.choice(shapes[key]) for key in shapes if random.random() < 0.9}
     line = json.dumps(document, ensure_ascii=random.random() < 0.5)
     bad = ["", "null", line[:-1], line + "}", line + line, f"[{line}]", line.replace('"', "'")]
     return random.choice([line] * 25 + [f" {line} "] + bad)

@@ -52,7 +52,8 @@ def download(cuid: str | None, user: str | None, timestamp: datetime | None = NO
 def version(cuid: str | None, username: str | None = "ann", **fields: object) -> dict:
     """A released row, with a new id, that fits both the catalogue and its index."""
     author = {"username": username, "name": None}
-    return {"_id": oid(next(_serials)), "cuid": cuid, "status": "released", "author": author, **fields}
+    row = {"_id": oid(next(_serials)), "cuid": cuid, "status": "released", "author": author}
+    return row | fields
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

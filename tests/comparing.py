@@ -40,7 +40,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Fail unless both have the same columns, types and rows."""
-    schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
+    schema = expected.schema
+    if isinstance(schema, pa.Schema):
+        schema = from_arrow_schema(schema)
     assert result.schema.simpleString() == schema.simpleString(), (result.dtypes, schema)
     ours, theirs = rows_of(result), rows_of(expected)
     for our_row, their_row in zip(ours, theirs):
@@ -54,7 +56,7 @@ def _in_utc(value: object) -> object:
 
 def _sort_key(row: tuple) -> list:
     exact = [value for value in row if not isinstance(value, float)]
-    return [(0, value) if isinstance(value, int) else (1, str(value), value is None) for value in exact]
+    return [(0, cell) if isinstance(cell, int) else (1, str(cell), cell is None) for cell in exact]
 
 
 def _agree(ours: object, theirs: object) -> bool:

@@ -18,7 +18,10 @@ from tests.building import write_tables
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
     """A session in an unusual time zone, on which no result may depend."""
-    settings = {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.shuffle.partitions": "4"}
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.shuffle.partitions": "4",
+    }
     session = build_session(min(8, os.cpu_count()), settings)
     session.sparkContext.setLogLevel("OFF")
     return session

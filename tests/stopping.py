@@ -21,6 +21,6 @@ def stopped_at(owner: object, name: str, call: int, *, afterwards: bool = False)
             original(*args, **kwargs)
         raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(owner, name, stopping)
         yield

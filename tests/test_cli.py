@@ -1,6 +1,5 @@
 """The command line."""
 
-import csv
 from datetime import date
 
 import pytest
@@ -16,9 +15,10 @@ def test_every_job_is_listed_with_its_purpose():
 
 
 def test_options_follow_the_parameters_of_the_job():
-    arguments = "views_in_date_ranges in --date-ranges today..today 1daysAgo..today --today 2024-01-02"
-    options = cli.build_parser().parse_args(arguments.split())
-    assert (options.date_ranges, options.today) == (["today..today", "1daysAgo..today"], date(2024, 1, 2))
+    ranges = ["today..today", "1daysAgo..today"]
+    arguments = ["views_in_date_ranges", "in", "--date-ranges", *ranges, "--today", "2024-01-02"]
+    options = cli.build_parser().parse_args(arguments)
+    assert (options.date_ranges, options.today) == (ranges, date(2024, 1, 2))
     assert cli.build_parser().parse_args(["detail_page_views", "in"]).today is None
 
 
@@ -31,7 +31,7 @@ def test_a_result_is_exported(spark, tables, tmp_path, monkeypatch):
     export = ["--export", str(tmp_path / "out"), "--format", "csv"]
     cli.main(["collection_page_views", folder, "--merge-routes", *export])
     (file,) = (tmp_path / "out").glob("*.csv")
-    assert list(csv.reader(file.read_text().splitlines())) == [["collection", "views"], ["net", "2"]]
+    assert file.read_text() == "collection,views\nnet,2\n"
 
 
 def test_an_unknown_option_is_refused():

@@ -64,6 +64,6 @@ def test_jobs_run_on_any_dataframe_through_the_catalog(spark, awkward_dir):
         session.read.parquet(f"{awkward_dir}/{name}.parquet").createTempView(name)
     report = reports.detail_page_views(session, "catalog:")
     assert_same(report, reports.detail_page_views(spark, awkward_dir))
-    sparse = frame(session, "user binary, value tinyint, extra int", [(bytes.fromhex(oid(1)), 5, 0)])
-    sparse.createTempView("ratings")
+    rating = (bytes.fromhex(oid(1)), 5, 0)
+    frame(session, "user binary, value tinyint, extra int", [rating]).createTempView("ratings")
     assert rows_of(catalog.ratings_dataset(session, "catalog:")) == [(5, None, oid(1), None, None)]

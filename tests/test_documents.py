@@ -57,7 +57,7 @@ def test_inference_unwraps_at_any_depth(spark):
 
 
 def test_a_declared_schema_drops_other_fields_and_fills_missing_ones(spark, tmp_path):
-    (tmp_path / "index.json").write_text('{"cuid": "c1", "author": {"username": "ann", "age": 3}}\n')
+    (tmp_path / "index.json").write_text('{"cuid": "c1", "author": {"username": "ann", "age": 3}}')
     schema = "author struct<username:string>, status string"
     assert rows_of(read_documents(spark, str(tmp_path), schema)) == [({"username": "ann"}, None)]
 
@@ -70,7 +70,8 @@ def test_only_complete_objects_are_documents(spark):
 def test_a_repeated_key_counts_by_its_last_value(spark, tables):
     line = '{"a": 1, "a": {"b": "x", "b": null}, "c": {"$oid": "x", "$oid": "y"}}'
     census = quality.infer_export_fields(spark, tables(file_exports=[{"line_no": 1, "line": line}]))
-    assert [row[:2] for row in rows_of(census)] == [("a", "object"), ("a.b", "null"), ("c", "objectId")]
+    types = dict(rows_of(census.select("field", "type")))
+    assert types == {"a": "object", "a.b": "null", "c": "objectId"} and census.count() == 3
 
 
 def test_fields_are_found_at_any_depth(spark, tables):

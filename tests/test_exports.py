@@ -57,7 +57,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.upsert(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1), (2, "a", 1)]), add_up)
     untouched = store.read(COUNTS, ["1"]).inputFiles()
-    store.upsert(COUNTS, frame(spark, COUNTS.schema, [(2, "a", 5), (2, "b", 1), (3, "a", 1)]), add_up)
+    changes = frame(spark, COUNTS.schema, [(2, "a", 5), (2, "b", 1), (3, "a", 1)])
+    store.upsert(COUNTS, changes, add_up)
     assert rows_of(store.read(COUNTS)) == [(1, "a", 1), (2, "a", 6), (2, "b", 1), (3, "a", 1)]
     assert store.read(COUNTS, ["1"]).inputFiles() == untouched
 

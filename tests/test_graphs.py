@@ -10,6 +10,8 @@ from shelfpulse.operators import graphs
 from tests.building import frame
 from tests.comparing import rows_of
 
+EDGE = "src int, dst int"
+
 
 def tangled(nodes, extra_edges, chain):
     """Random edges, loops and repeats among some nodes, and a long chain out of node 0 and back."""
@@ -47,7 +49,7 @@ def passes(monkeypatch):
 def test_components_of_a_long_chain_take_few_passes(spark, passes):
     edges = tangled(nodes=200, extra_edges=90, chain=500)
     groups = defaultdict(set)
-    for node, component in rows_of(graphs.connected_components(frame(spark, "src int, dst int", edges))):
+    for node, component in rows_of(graphs.connected_components(frame(spark, EDGE, edges))):
         groups[component].add(node)
     both_ways = edges + [edge[::-1] for edge in edges]
     assert set().union(*groups.values()) == {a for a, b in both_ways if a != b}
@@ -58,7 +60,7 @@ def test_components_of_a_long_chain_take_few_passes(spark, passes):
 def test_distances_along_a_long_chain_take_few_passes(spark, passes):
     edges = tangled(nodes=60, extra_edges=70, chain=500)
     starts = frame(spark, "node int", [(0,), (999,)])
-    depths = graphs.hop_distances(frame(spark, "src int, dst int", edges), starts)
+    depths = graphs.hop_distances(frame(spark, EDGE, edges), starts)
     assert dict(rows_of(depths)) == distances(edges, [0, 999])
     assert len(passes) < 50
 
@@ -71,7 +73,7 @@ def test_reachable_pairs_have_their_shortest_distance(spark):
         for target, hops in distances(edges, [source]).items()
         if hops
     ]
-    assert rows_of(graphs.reachable_pairs(frame(spark, "src int, dst int", edges))) == sorted(expected)
+    assert rows_of(graphs.reachable_pairs(frame(spark, EDGE, edges))) == sorted(expected)
 
 
 def test_page_rank_without_edges_is_even(spark):

@@ -58,7 +58,7 @@ def test_strict_dates_name_the_bad_text(spark):
 
 
 def test_days_and_weeks_are_utc(spark):
-    instants = [at("2024-09-01T23:59:59.999999"), at("2024-09-02T00:00"), at("1969-12-31T23:59:59.5")]
+    instants = [at("2024-09-01T23:59:59.999999"), at("2024-09-02"), at("1969-12-31T23:59:59.5")]
     days = evaluate(spark, utc_day("value"), instants, "timestamp")
     weeks = evaluate(spark, utc_week("value"), instants, "timestamp")
     assert days == [date(2024, 9, 1), date(2024, 9, 2), date(1969, 12, 31)]

@@ -12,7 +12,7 @@ from shelfpulse.plans.statements import statement_for
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.tables import Tables
-from tests.building import after, at, oid, view
+from tests.building import NOON, after, at, oid, view
 from tests.comparing import ask, assert_same, rows_of, run_sql
 from tests.stopping import stopped_at
 
@@ -62,7 +62,7 @@ def test_a_late_event_rewrites_only_its_own_day(spark, tables, output_dir):
     untouched = store.read(page_log.DAILY_VIEWS, ["2024-10-01"]).inputFiles()
     page_log.merge_delivery(store, log, cutoff, None)
     table = store.read(page_log.DAILY_VIEWS)
-    assert rows_of(table) == [(old_day.date(), "/a", 2, arrival), (after().date(), "/a", 1, after())]
+    assert rows_of(table) == [(old_day.date(), "/a", 2, arrival), (NOON.date(), "/a", 1, NOON)]
     assert store.read(page_log.DAILY_VIEWS, ["2024-10-01"]).inputFiles() == untouched
     with pytest.raises(ValueError, match="counted already"):
         page_log.merge_delivery(store, log, after(30), after(90))
@@ -71,7 +71,8 @@ def test_a_late_event_rewrites_only_its_own_day(spark, tables, output_dir):
 def test_a_stopped_merge_leaves_the_earlier_archive_readable(spark, awkward_dir, output_dir):
     with stopped_at(Store, "commit", call=2):
         loading.report_archive_merge(spark, awkward_dir, output_dir)
-    early = Store(spark, output_dir).read(saved_reports.ARCHIVE).select("report", "report_date", "page")
+    archive = Store(spark, output_dir).read(saved_reports.ARCHIVE)
+    early = archive.select("report", "report_date", "page")
     first_fetches = """
         SELECT DISTINCT report, report_date, page FROM response_counts
         WHERE fetched_at < report_date + INTERVAL 72 HOUR"""
@@ -88,7 +89,8 @@ def test_the_merged_index_holds_exactly_the_current_rows(spark, awkward_dir, out
     assert rows_of(merged) == ask(current, awkward_dir)
     again = loading.objects_index_merge(spark, awkward_dir, output_dir)
     assert rows_of(again.select("action", "old_rows").distinct()) == [("keep", 1)]
-    assert set(Store(spark, output_dir).read(documents.INDEX).inputFiles()) == set(merged.inputFiles())
+    files = Store(spark, output_dir).read(documents.INDEX).inputFiles()
+    assert set(files) == set(merged.inputFiles())
 
 
 def test_bad_responses_are_quarantined_with_a_reason(spark, tables, output_dir):
@@ -96,7 +98,7 @@ def test_bad_responses_are_quarantined_with_a_reason(spark, tables, output_dir):
     element = '{"dimensionValues":[{"value":"/c/x"}],"metricValues":[{"value":"%s"}]}'
     mixed = '{"rows":[%s,{},%s]}' % (element % "n/a", element % "7")
     bodies = [None, '{"rows":[', '{"error":{"code":429}}', '{"rowCount":0}', mixed]
-    responses = [{"response_id": n, "report": "detail", "body": body} for n, body in enumerate(bodies)]
+    responses = [{"response_id": n, "body": body} for n, body in enumerate(bodies)]
     flat = loading.report_rows_flatten(spark, tables(report_responses=responses * 2), output_dir)
     assert rows_of(flat.select("response_id", "position", "views")) == [(4, 2, 7)]
     assert rows_of(spark.read.parquet(f"{output_dir}/quarantine").drop("page")) == [
@@ -111,13 +113,14 @@ def test_bad_responses_are_quarantined_with_a_reason(spark, tables, output_dir):
 def test_every_export_line_is_loaded_superseded_or_quarantined(spark, tables, output_dir):
     # The lines are made up, and corrupted on purpose.
     document = '{"_id":{"$oid":"%s"},"name":"%s"}'
-    lines = [document % (oid(10), "old"), document % (oid(10).upper(), "new"), document % ("1", "x")]
+    lines = [document % file for file in [(oid(10), "old"), (oid(10).upper(), "new"), ("1", "x")]]
     export = [{"line_no": n, "line": line} for n, line in enumerate([*lines, "{}", "{", ""])]
     folder = tables(file_exports=export)
     for _ in range(2):
         files = loading.import_file_documents(spark, folder, output_dir)
         assert rows_of(files.select("_id", "name")) == [(oid(10), "new")]
-        reasons = Counter(row["reason"] for row in spark.read.parquet(f"{output_dir}/quarantine").collect())
+        quarantine = spark.read.parquet(f"{output_dir}/quarantine")
+        reasons = Counter(row["reason"] for row in quarantine.collect())
         assert reasons == {"malformed_id": 1, "missing_id": 1, "not_a_json_object": 2}
 
 

@@ -67,7 +67,8 @@ def test_users_who_took_nearly_everything_get_the_rest(spark, tables):
 
 def test_recommendations_ignore_later_downloads(spark, sample_dir, tmp_path):
     earlier = cut_off(sample_dir, tmp_path, at("2024-12-01"))
-    assert_same(models.recommend_objects(spark, earlier), models.recommend_objects(spark, sample_dir))
+    whole = models.recommend_objects(spark, sample_dir)
+    assert_same(models.recommend_objects(spark, earlier), whole)
 
 
 @pytest.mark.parametrize(("folder", "accuracy"), [("sample_dir", 0.5), ("large_sample_dir", 0.7)])
@@ -116,7 +117,8 @@ def test_download_propensity_scores_every_later_signed_in_view(spark, awkward_di
 
 
 def test_download_propensity_does_not_see_the_future(spark, sample_dir, tmp_path):
-    earlier = models.download_propensity(spark, cut_off(sample_dir, tmp_path, at("2025-02-04T15:00")))
+    shortened = cut_off(sample_dir, tmp_path, at("2025-02-04T15:00"))
+    earlier = models.download_propensity(spark, shortened)
     whole = models.download_propensity(spark, sample_dir).join(earlier, "event_id", "left_semi")
     assert_same(earlier.select("event_id", "probability"), whole.select("event_id", "probability"))
 
@@ -168,8 +170,8 @@ def test_terms_that_lead_to_the_same_topic_share_an_intent(spark, tables):
         log.append(view(f"/browse?text={term}", visitor_id=visitor))
         log.append(view(f"/details/ann/{cuid}", after(1), visitor_id=visitor))
     objects = [version(cuid, topics=[cuid[0], None]) for cuid in ("c1", "c2", "n1", "n2")]
-    groups = models.search_intent_groups(spark, tables(page_views=log * 2, learning_objects=objects))
-    assert rows_of(groups) == [
+    folder = tables(page_views=log * 2, learning_objects=objects)
+    assert rows_of(models.search_intent_groups(spark, folder)) == [
         ("cipher", 2, 1, "c", "cipher"),
         ("idle", 1, 0, None, None),
         ("lost", 1, 1, None, None),

@@ -65,7 +65,8 @@ def test_spelling_variants_are_one_edit_away(spark):
     counts |= {"x" * 1500: 1, "x" * 700 + "y" + "x" * 800: 3}
     expected = {}
     for term, n in counts.items():
-        if found := [(-m, other) for other, m in counts.items() if m >= 3 * n and one_edit(term, other)]:
+        found = [(-m, other) for other, m in counts.items() if m >= 3 * n and one_edit(term, other)]
+        if found:
             expected[term] = min(found)[1]
     variants = commoner_variants(frame(spark, "term string, searches int", list(counts.items())), 3)
     assert dict(rows_of(variants.select("term", "suggestion"))) == expected
@@ -106,11 +107,14 @@ def test_the_as_of_join_keeps_every_row(spark):
 
 def test_events_are_flagged_and_paired_with_outcomes_within_the_gap(spark):
     rows, outcomes = events(5, 300), events(6, 80)
-    pairs = [(a, b) for a, k, t in rows for b, key, ts in outcomes if k == key and t <= ts <= t + GAP]
+    pairs = [
+        (a, b) for a, k, t in rows for b, key, ts in outcomes if k == key and t <= ts <= t + GAP
+    ]
     left, right = frame(spark, EVENT, rows), frame(spark, EVENT, outcomes)
     flagged = timelines.flag_followed(left, right, ["key"], "ts", GAP, "hit")
     assert rows_of(flagged.select("id", "hit")) == [(n, n in dict(pairs)) for n, _, _ in rows]
-    joined = timelines.join_following(left, right.toDF("other", "key", "end"), ["key"], "ts", "end", GAP)
+    renamed = right.toDF("other", "key", "end")
+    joined = timelines.join_following(left, renamed, ["key"], "ts", "end", GAP)
     assert rows_of(joined.select("id", "other")) == pairs
 
 
@@ -125,6 +129,7 @@ def test_trailing_counts_exclude_the_start_of_their_span(spark):
 
 def test_positions_have_no_gaps_even_among_ties(spark):
     rows = spark.range(5000).selectExpr("id", "IF(id < 50, id, 1) AS tally")
-    positions, tallies = zip(*rows_of(with_position(rows, "tally", "id").select("position", "tally")))
+    numbered = with_position(rows, "tally", "id")
+    positions, tallies = zip(*rows_of(numbered.select("position", "tally")))
     assert positions == tuple(range(1, 5001))
     assert list(tallies) == sorted(tallies, reverse=True)

@@ -49,7 +49,7 @@ def scans_of(rows, table):
 
 
 @pytest.mark.parametrize("report", LOG_REPORTS)
-def test_reports_scan_three_columns_of_the_log_once_with_the_dates_pushed(spark, awkward_dir, report):
+def test_reports_scan_the_log_once_pruned_and_filtered(spark, awkward_dir, report):
     (scan,) = scans_of(report(spark, awkward_dir), "page_views")
     assert "ReadSchema: struct<event_id:bigint,ts:timestamp,url:string>" in scan
     assert "GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan
@@ -78,7 +78,8 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", ["search_outcomes", "approx_time_on_page", "crawler_visitors"])
 def test_no_window_holds_all_views_of_a_visitor(spark, awkward_dir, name):
-    keys = re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)", plan_of(JOBS[name](spark, awkward_dir)))
+    plan = plan_of(JOBS[name](spark, awkward_dir))
+    keys = re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)", plan)
     assert keys and set(keys) <= {("visitor_id", "_slice"), ("visitor_id", "_slot")}
 
 
@@ -102,6 +103,8 @@ def test_a_landed_log_is_counted_with_one_shuffle(spark, awkward_dir, landed_dir
     assert plan_of(reports.browse_page_views(spark, landed_dir)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["detail_page_views", "topic_demand_and_supply", "visitor_sessions"])
+@pytest.mark.parametrize(
+    "name", ["detail_page_views", "topic_demand_and_supply", "visitor_sessions"]
+)
 def test_a_landed_log_gives_the_same_results(spark, awkward_dir, landed_dir, name):
     assert_same(JOBS[name](spark, landed_dir), run_sql(statement_for(JOBS[name]), awkward_dir))

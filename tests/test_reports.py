@@ -81,7 +81,8 @@ def test_path_matching_equals_testing_every_pair(spark, match, rule):
     random = Random(1)
 
     def text(most):
-        return "".join(random.choices(["/details/", "/", "a", "A", "b", "😀"], k=random.randrange(most)))
+        pieces = ["/details/", "/", "a", "A", "b", "😀"]
+        return "".join(random.choices(pieces, k=random.randrange(most)))
 
     targets = [f"/details/{text(3)}/{text(4)}b" for _ in range(30)] + ["/details/b/"]
     paths = {text(2) + "/details/" + text(9) for _ in range(3000)}
@@ -99,7 +100,8 @@ def test_path_matching_equals_testing_every_pair(spark, match, rule):
 def test_a_catalogue_column_named_like_a_total_is_kept_apart(spark):
     totals = frame(spark, "lo_cuid string, views bigint", [("c1", 5), (None, 1)])
     joined = join_objects(totals, frame(spark, "cuid string, views int", [("c1", 9), (None, 9)]))
-    assert (joined.columns, rows_of(joined)) == (["lo_cuid", "views", "views_right"], [("c1", 5, 9)])
+    assert joined.columns == ["lo_cuid", "views", "views_right"]
+    assert rows_of(joined) == [("c1", 5, 9)]
 
 
 def test_the_wide_report_has_every_parameter_of_every_url(spark, sample_dir):
@@ -130,7 +132,8 @@ def test_the_wide_report_numbers_clashing_names(spark, tables):
 
 
 def test_parameters_beyond_the_widest_table_are_kept_in_one_column(spark, tables):
-    folder = tables(page_views=[view("/browse?text=a&text=b&level=1&rare=x"), view("/browse?level=2")])
+    urls = ["/browse?text=a&text=b&level=1&rare=x", "/browse?level=2"]
+    folder = tables(page_views=[view(url) for url in urls])
     wide = reports.browse_page_views_wide(spark, folder, max_columns=1, explode_searches=True)
     assert rows_of(wide.select("level", "text", "other_params")) == [
         (["1"], "a", ["rare=x"]),
