@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_dimension(
@@ -23,3 +24,12 @@ def left_join_all(base: DataFrame, on: str | list[str], *others: DataFrame) -> D
     for other in others:
         base = base.join(other, on, "left")
     return base
+
+
+def with_share(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """Add each row's ``share`` of its group's total amount, without a window over the group."""
+    # Inside a struct, the null group finds its total like any other.
+    keyed = rows.withColumn("_group", F.struct(group))
+    totals = keyed.groupBy("_group").agg(F.sum(amount).alias("_total"))
+    share = F.col(amount) / F.col("_total")
+    return join_dimension(keyed, totals, "_group").select(*rows.columns, share.alias("share"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,17 +23,22 @@ def widen_params(pages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a list column for each named parameter of ``url``, null where the URL lacks it.
 
     All remaining parameters go to ``other_params`` as ``name=value``, so none is lost. Visitors
-    choose the names, so a column is numbered if its name is empty or would clash with another.
+    choose the names, so in a column's name punctuation becomes ``_``, and a name that is empty or
+    taken gets a number. The column's metadata keeps the ``parameter`` as it was written.
     """
-    columns = {}
-    for name, column in zip(names, unique_names(names, [*pages.columns, "other_params", "_pairs"])):
-        has_name = F.array_contains(F.col("_pairs.name"), name)
-        columns[column] = F.when(has_name, values_of("_pairs", name))
-    others = F.filter("_pairs", lambda pair: ~pair["name"].isin(list(names)))
-    columns["other_params"] = F.transform(
-        others, lambda pair: F.concat_ws("=", pair["name"], pair["value"])
+    plain = [re.sub(r"\W", "_", name) for name in names]
+    lists = [
+        F.when(F.array_contains("_pairs.name", name), values_of("_pairs", name)).alias(
+            column, metadata={"parameter": name}
+        )
+        for name, column in zip(names, unique_names(plain, [*pages.columns, "other_params"]))
+    ]
+    others = F.transform(
+        F.filter("_pairs", lambda pair: ~pair["name"].isin(list(names))),
+        lambda pair: F.concat_ws("=", pair["name"], pair["value"]),
     )
-    return pages.withColumn("_pairs", query_pairs("url")).withColumns(columns).drop("_pairs")
+    parsed = pages.withColumn("_pairs", query_pairs("url"))
+    return parsed.select(*pages.columns, *lists, others.alias("other_params"))
 
 
 def explode_params(pages: DataFrame, *columns: str) -> DataFrame:

@@ -90,6 +90,11 @@ def searches(log: DataFrame) -> DataFrame:
     return termed.where(F.col("term") != "")
 
 
+def searches_by_term(log: DataFrame) -> DataFrame:
+    """``searches`` per ``term``."""
+    return count_views(searches(log), "term").withColumnRenamed("views", "searches")
+
+
 def landing_views(log: DataFrame, collections: DataFrame, url: str = "url") -> DataFrame:
     """The rows that show a known collection's landing page, with the ``collection``."""
     routed = log.where(routes.is_collection_page(url))

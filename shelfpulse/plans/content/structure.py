@@ -11,7 +11,7 @@ from shelfpulse.functions.object_ids import creation_time
 from shelfpulse.functions.text import null_if_empty
 from shelfpulse.operators import catalog
 from shelfpulse.operators.graphs import reachable_pairs
-from shelfpulse.operators.joins import join_dimension, left_join_all
+from shelfpulse.operators.joins import join_dimension, left_join_all, with_share
 from shelfpulse.operators.ranking import with_median
 from shelfpulse.sources.file_documents import latest_files
 from shelfpulse.sources.tables import Tables
@@ -61,14 +61,8 @@ def file_types_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
         join_dimension(files, homes, "learningObjectId", "left")
         .groupBy("collection", file_type.alias("file_type"))
         .agg(F.count("*").alias("files"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"))
-        # Inside a struct, the null collection finds its total like any other.
-        .withColumn("group", F.struct("collection"))
-    )
-    totals = counts.groupBy("group").agg(F.sum("files").alias("all_files"))
-    share = F.col("files") / F.col("all_files")
-    return join_dimension(counts, totals, "group").select(
-        "collection", "file_type", "files", "bytes", share.alias("share")
     )
+    return with_share(counts, "collection", "files")
 
 
 def submission_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

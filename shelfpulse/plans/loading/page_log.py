@@ -46,23 +46,23 @@ def land_page_views(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when(F.col("ts") > F.col("received_at") + CLOCK_TOLERANCE, "from_future")
         .otherwise("loaded")
     )
-    events = materialize(
-        log.groupBy(*log.columns)
-        .agg((F.count("*") - 1).alias("repeats"))
-        .withColumns({"outcome": outcome, "day": utc_day("ts")})
-    )
+    checked = log.withColumns({"outcome": outcome, "day": utc_day("ts")})
     is_loaded = F.col("outcome") == "loaded"
-    loaded = events.where(is_loaded).drop("repeats", "outcome")
     landed = Location(spark, f"{output_dir}/page_views.parquet")
-    if not landed.exists():
+    append_new(checked.where(is_loaded).drop("outcome"), landed.path, "event_id", "day")
+    append_new(checked.where(~is_loaded), f"{output_dir}/quarantine", "event_id", "outcome")
+    if not (landed / ONE_ROW_PER_EVENT).exists():
         (landed / ONE_ROW_PER_EVENT).create_text("")
-    append_new(loaded, landed.path, "event_id", "day")
-    rejected = events.where(~is_loaded).drop("repeats")
-    append_new(rejected, f"{output_dir}/quarantine", "event_id", "outcome")
-    return events.groupBy("day", "outcome").agg(
-        F.count("*").alias("events"),
-        F.sum("repeats").alias("repeats"),
-        F.count_if(utc_day("received_at") > F.col("day")).alias("late_events"),
+    is_late = utc_day("received_at") > F.col("day")
+    return (
+        checked.groupBy("event_id", "day", "outcome", is_late.alias("is_late"))
+        .count()
+        .groupBy("day", "outcome")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(F.col("count") - 1).alias("repeats"),
+            F.count_if("is_late").alias("late_events"),
+        )
     )
 
 

@@ -1,9 +1,10 @@
 """Jobs that learn from the data: recommendations, predictions, clusters and forecasts."""
 
-from shelfpulse.plans.models.clusters import search_intent_groups, visitor_segments
 from shelfpulse.plans.models.forecast import forecast_daily_views
+from shelfpulse.plans.models.intents import search_intent_groups
 from shelfpulse.plans.models.propensity import download_propensity
 from shelfpulse.plans.models.recommendations import recommend_objects
+from shelfpulse.plans.models.segments import visitor_segments
 from shelfpulse.plans.models.topics import suggest_topics
 
 __all__ = [

@@ -93,8 +93,7 @@ def browse_page_views_wide(
     tables = Tables(spark, data_dir)
     urls = materialize(traffic.views_by_url(_browse_log(tables, days)))
     found = commonest_params(urls, max_columns + 1)
-    further = sorted(set(found[:max_columns]) - set(reports.BROWSE_PARAMS))
-    params = [*reports.BROWSE_PARAMS, *further]
+    params = list(dict.fromkeys([*reports.BROWSE_PARAMS, *found[:max_columns]]))
     report = reports.wide_browse_report(urls, Names(name_table(tables)), params)
     if len(found) <= max_columns:
         report = report.drop("other_params")

@@ -72,7 +72,7 @@ def search_word_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each searched word with the released objects that mention it, to reveal missing content."""
     tables = Tables(spark, data_dir)
     searched = materialize(
-        _term_counts(tables)
+        traffic.searches_by_term(tables.read("page_views"))
         .select(F.explode(F.array_distinct(words("term"))).alias("word"), "searches")
         .groupBy("word")
         .agg(F.sum("searches").alias("searches"))
@@ -122,9 +122,5 @@ def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_spelling_variants(spark: SparkSession, data_dir: str, *, factor: int = 3) -> DataFrame:
     """Likely misspelled search terms, each with the far more common term one edit away."""
-    return commoner_variants(materialize(_term_counts(Tables(spark, data_dir))), factor)
-
-
-def _term_counts(tables: Tables) -> DataFrame:
-    counts = traffic.count_views(traffic.searches(tables.read("page_views")), "term")
-    return counts.withColumnRenamed("views", "searches")
+    terms = traffic.searches_by_term(Tables(spark, data_dir).read("page_views"))
+    return commoner_variants(materialize(terms), factor)

@@ -76,18 +76,18 @@ def read_export(
 
 
 def append_new(rows: DataFrame, path: str, key: str, partition: str) -> None:
-    """Append to a partitioned Parquet table those rows whose key it does not hold yet.
+    """Append to a partitioned Parquet table, once each, the rows whose key it does not hold yet.
 
-    A key must always fall into the same partition, of which there must be few, as with days.
-    Only the partitions that the rows fall into are read. Repeating the call, even after it was
-    stopped halfway, stores nothing twice.
+    Rows with the same key must be copies, and partitions must be few, as days are. Only those that
+    the rows fall into are read. Repeating the call, even after it was stopped halfway, stores
+    nothing twice.
     """
-    spark = rows.sparkSession
+    spark, fresh = rows.sparkSession, rows.distinct()
     if Location(spark, path).exists():
         touched = [row[0] for row in rows.select(partition).distinct().collect()]
         stored = spark.read.schema(rows.schema).parquet(path)
-        rows = rows.join(stored.where(F.col(partition).isin(touched)), key, "left_anti")
-    rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+        fresh = fresh.join(stored.where(F.col(partition).isin(touched)), key, "left_anti")
+    fresh.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def _nested_as_json(rows: DataFrame) -> DataFrame:

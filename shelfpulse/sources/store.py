@@ -112,6 +112,15 @@ class Store:
         together = self.read(table, touched).unionByName(changes.select(*table.columns))
         self.replace(table, combine(together), touched)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current rows. Their owner may remove them while no job runs."""
+        unused = []
+        for name, partitions in self._state["tables"].items():
+            used = {file.partition("/")[0] for files in partitions.values() for file in files}
+            folder = self._root / name
+            unused += [f"{folder.path}/{write}" for write in folder.names() if write not in used]
+        return unused
+
     def _files(self, table: Table) -> Files:
         return self._state["tables"].setdefault(table.name, {})
 

@@ -74,6 +74,16 @@ def test_changes_are_invisible_until_committed(spark, tmp_path):
     assert (reopened.read(COUNTS).count(), reopened.batches) == (0, ["first"])
 
 
+def test_a_folder_is_unused_once_all_its_partitions_are_replaced(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.append(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1), (2, "a", 1)]))
+    (first_write,) = (tmp_path / "counts").iterdir()
+    store.upsert(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1)]), add_up)
+    assert store.unused_folders() == []
+    store.upsert(COUNTS, frame(spark, COUNTS.schema, [(2, "a", 1)]), add_up)
+    assert store.unused_folders() == [str(first_write)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit()

@@ -1,5 +1,6 @@
 """The models beat simple baselines on held-out data, and learn nothing from that data."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
@@ -181,6 +182,26 @@ def test_terms_that_lead_to_the_same_topic_share_an_intent(spark, tables):
     ]
 
 
+def test_intents_predict_the_topics_opened_after_later_searches(spark, large_sample_dir, tmp_path):
+    # The job sees the later searches, but not what was opened after them.
+    visible = (pc.field("ts") < at("2025-01-15")) | pc.starts_with(pc.field("url"), "/browse")
+    log = pq.read_table(Path(large_sample_dir, "page_views.parquet"), filters=visible)
+    pq.write_table(log, tmp_path / "page_views.parquet")
+    shutil.copy(Path(large_sample_dir, "learning_objects.parquet"), tmp_path)
+    terms = models.search_intent_groups(spark, str(tmp_path)).toPandas().dropna().set_index("term")
+    topic_of_intent = terms.intent.map(terms.main_topic).to_dict()
+    later = """
+        SELECT term, topics FROM searches JOIN session_views s USING (event_id)
+        JOIN session_views n
+            ON n.visitor_id = s.visitor_id AND n.session_no = s.session_no AND n.step = s.step + 1
+        JOIN current_objects o ON o.cuid = n.cuid
+        WHERE s.day >= DATE '2025-01-15' AND len(topics) > 0"""
+    opened = ask(later, large_sample_dir)
+    hits = sum(topic_of_intent.get(term, "none") in topics for term, topics in opened)
+    best_single_topic = max(Counter(t for _, topics in opened for t in set(topics)).values())
+    assert hits > 1.3 * best_single_topic
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_models_run_on_empty_tables(spark, empty_dir, name):
     rows = rows_of(getattr(models, name)(spark, empty_dir))

@@ -115,18 +115,20 @@ def test_the_wide_report_has_every_parameter_of_every_url(spark, sample_dir):
         assert sorted(filter(None, lists)) == sorted(expected), url
 
 
-def test_the_wide_report_numbers_clashing_names(spark, tables):
+def test_the_wide_report_gives_odd_and_clashing_names_usable_columns(spark, tables):
     folder = tables(page_views=[view("/browse?Text=a&text=b&url=c&a.b=d&=e&visits=f&Tags=g&`=h")])
-    (row,) = reports.browse_page_views_wide(spark, folder).drop("url").collect()
+    wide = reports.browse_page_views_wide(spark, folder)
+    assert wide.schema["a_b"].metadata == {"parameter": "a.b"}
+    (row,) = wide.drop("url").collect()
     assert {name: value for name, value in row.asDict().items() if value} == {
         "Text_2": ["a"],
         "text": ["b"],
         "url_2": ["c"],
-        "a.b": ["d"],
+        "a_b": ["d"],
         "_2": ["e"],
         "visits_2": ["f"],
         "Tags_2": ["g"],
-        "`": ["h"],
+        "_": ["h"],
         "visits": 1,
     }
 
