@@ -47,7 +47,10 @@ def top_partners(memberships: DataFrame, count: int, small_basket: int = SMALL_B
 
 
 def _count_pairs(small: DataFrame) -> DataFrame:
-    baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    # Grouping by the bare key would rely on the partitions of the join before, and Spark could then
+    # not split that join where a large basket overloads it.
+    items = F.sort_array(F.collect_list("item"))
+    baskets = small.groupBy(F.struct("basket")).agg(items.alias("items"))
     both_ways = F.array(
         F.struct(F.col("low").alias("item"), F.col("high").alias("other")),
         F.struct(F.col("high").alias("item"), F.col("low").alias("other")),

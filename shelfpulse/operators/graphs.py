@@ -49,6 +49,7 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     A breadth-first search takes one pass per level. If the graph turns out deep, as when a crawler
     pages through an archive, each further pass also halves the length of all chains.
     """
+    starts = materialize(starts)
     into_start = starts.select(F.col("node").alias("dst"))
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     edges = materialize(edges.join(into_start, "dst", "left_anti").withColumn("hops", F.lit(1)))

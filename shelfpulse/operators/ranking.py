@@ -17,8 +17,8 @@ def top_per_group(
 ) -> DataFrame:
     """The ``count`` rows of highest score in each group, with a ``rank`` from 1 without ties.
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so a huge group arrives as at
-    most ``count`` rows per input partition.
+    Spark applies a limit of up to 1,000 on ``row_number`` before the shuffle too, so a huge group
+    arrives as at most ``count`` rows per input partition.
     """
     order = Window.partitionBy(*groups).orderBy(F.desc(score), tiebreak)
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

@@ -16,6 +16,9 @@ from shelfpulse.sources.workspace import materialize
 
 # The levels of nesting that the first pass over an export takes apart.
 FIRST_PASS_DEPTH = 3
+# Only with a dot in a key can a document have a field twice, as "a.b" and as "b" inside "a". Such
+# lines need a distinct count; all others are counted before the shuffle.
+_MAY_HAVE_DOTTED_KEY = r'\\|\.[^".]*+"\s*:'
 
 
 def clean_iso_dates(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -34,7 +37,10 @@ def infer_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated with twice the depth.
     """
     lines = parse_objects(Tables(spark, data_dir).read("file_exports"), "line", into="value")
-    documents = lines.where(F.col("value").isNotNull()).select("line_no", "value")
+    ambiguous_line = F.when(F.col("line").rlike(_MAY_HAVE_DOTTED_KEY), F.col("line_no"))
+    documents = lines.where(F.col("value").isNotNull()).select(
+        ambiguous_line.alias("ambiguous_line"), "value"
+    )
     depth = FIRST_PASS_DEPTH
     while not (census := materialize(_census(documents, depth))).where("unopened").isEmpty():
         depth *= 2
@@ -48,8 +54,9 @@ def _census(documents: DataFrame, depth: int) -> DataFrame:
     """Documents per field and type down to a depth. The null field stands for the documents."""
     roots = documents.withColumns({"field": F.lit(None).cast("string"), "type": F.lit("object")})
     fields = reduce(lambda opened, _: _open_objects(opened), range(depth), roots)
+    plain_lines = F.count_if(F.col("ambiguous_line").isNull())
     return fields.groupBy("field", "type").agg(
-        F.count_distinct("line_no").alias("documents"),
+        (plain_lines + F.count_distinct("ambiguous_line")).alias("documents"),
         F.bool_or(F.col("value").isNotNull()).alias("unopened"),
     )
 
@@ -62,6 +69,8 @@ def _open_objects(fields: DataFrame) -> DataFrame:
     kind = F.when(is_member, json_type(F.col("member.value"))).otherwise(F.col("type"))
     return (
         fields.withColumn("member", F.explode(F.array_prepend(entries, F.lit(None))))
-        .select("line_no", name.alias("field"), "member.value", computed_once(kind).alias("type"))
+        .select(
+            "ambiguous_line", name.alias("field"), "member.value", computed_once(kind).alias("type")
+        )
         .withColumn("value", F.when(F.col("type") == "object", F.col("value")))
     )

@@ -10,6 +10,7 @@ from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import released_pages
 from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.store import Store, Table, hash_buckets
+from shelfpulse.sources.workspace import materialize
 from shelfpulse.streaming.runner import Backlog, LiveTable
 from shelfpulse.streaming.seen import seen_table
 
@@ -56,9 +57,12 @@ def stream_search_terms(
 
 
 def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:
-    """Daily views of the pages whose author and cuid are exactly those of a released index row."""
+    """Daily views of the pages whose author and cuid are exactly those of a released index row.
+
+    The index is read once, now.
+    """
     seen = seen_table("event_id bigint, username string, cuid string")
-    public = released_pages(index).select("username", "cuid").distinct()
+    public = materialize(released_pages(index).select("username", "cuid").distinct())
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = (
