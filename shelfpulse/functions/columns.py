@@ -36,3 +36,9 @@ def required(parsed: Column, raw: Column, problem: str) -> Column:
 def zero_if_null(*names: str) -> list[Column]:
     """The named counts, with the nulls that an outer join left turned into zeros."""
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
+
+
+def set_fingerprint(distinct_values: ColumnOrName) -> Column:
+    """An aggregate: a 128-bit digest of a group's set of values, made without gathering them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), distinct_values)) for seed in (1, 2)]
+    return F.concat_ws(":", *halves)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import set_fingerprint
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.workspace import materialize
@@ -73,10 +74,9 @@ class _Profiles:
     """
 
     def __init__(self, large: DataFrame, tile_size: int) -> None:
-        fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
         self._items = materialize(
             large.groupBy("item").agg(
-                F.concat_ws(":", *fingerprint).alias("profile"),
+                set_fingerprint("basket").alias("profile"),
                 F.max_by("basket", F.struct("size", "basket")).alias("biggest"),
             )
         )

@@ -11,7 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import join_dimension
+from shelfpulse.functions.columns import set_fingerprint
+from shelfpulse.operators.joins import join_dimension, left_join_all
 from shelfpulse.sources.workspace import materialize, measure
 
 # A search that is still going after this many passes starts to skip along chains.
@@ -93,6 +94,34 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
         routes, reach = materialize(shortest), 2 * reach
 
 
+def totals_below(edges: DataFrame, amounts: DataFrame) -> DataFrame:
+    """For each ``node`` with children: its ``descendants``, their ``amount``, and its ``depth``.
+
+    The edges must be distinct, and ``amounts`` has one ``amount`` per ``node``. Leaves with the
+    same parents are always reached together, so one stands in for all, and a hub's leaves are not
+    listed for each of its ancestors.
+    """
+    edges = materialize(edges.where(F.col("src") != F.col("dst")))
+    children = edges.groupBy("dst").agg(set_fingerprint("src").alias("parents"))
+    inner = edges.select(F.col("src").alias("dst"), F.col("src").alias("inner_node")).distinct()
+    stand_ins = materialize(
+        left_join_all(children, "dst", inner, amounts.withColumnRenamed("node", "dst"))
+        .groupBy("parents", "inner_node")
+        .agg(F.min("dst"), F.count("*"), F.sum("amount"))
+        .toDF("parents", "inner_node", "dst", "nodes", "amount")
+    )
+    routes = reachable_pairs(edges.join(stand_ins, "dst", "left_semi"))
+    return (
+        routes.join(stand_ins, "dst")
+        .groupBy(F.col("src").alias("node"))
+        .agg(
+            F.sum("nodes").alias("descendants"),
+            F.sum("amount").alias("amount"),
+            F.max("hops").alias("depth"),
+        )
+    )
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The PageRank ``score`` of each distinct ``node``, over distinct edges with a ``weight``.
 

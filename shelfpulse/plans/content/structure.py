@@ -10,7 +10,7 @@ from shelfpulse.functions.dates import iso_date, utc_day
 from shelfpulse.functions.object_ids import creation_time
 from shelfpulse.functions.text import null_if_empty
 from shelfpulse.operators import catalog
-from shelfpulse.operators.graphs import reachable_pairs
+from shelfpulse.operators.graphs import totals_below
 from shelfpulse.operators.joins import join_dimension, left_join_all, with_share
 from shelfpulse.operators.ranking import with_median
 from shelfpulse.sources.file_documents import latest_files
@@ -27,25 +27,16 @@ def object_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = tables.read("learning_objects")
     cuids = objects.select("cuid").dropna().distinct()
     listed = catalog.current_versions(objects, "children").select(
-        F.col("cuid").alias("src"), F.explode("children").alias("dst")
-    )
-    routes = reachable_pairs(join_dimension(listed, cuids.toDF("dst"), "dst", "left_semi"))
-    downloads = catalog.count_downloads(tables.read("downloads"), "cuid")
-    below = (
-        join_dimension(routes, downloads.withColumnRenamed("cuid", "dst"), "dst", "left")
-        .groupBy(F.col("src").alias("cuid"))
-        .agg(
-            F.count("*").alias("descendants"),
-            F.max("hops").alias("depth"),
-            F.sum("downloads").alias("inherited"),
-        )
+        F.col("cuid").alias("src"), F.explode(F.array_distinct("children")).alias("dst")
     )
+    edges = join_dimension(listed, cuids.toDF("dst"), "dst", "left_semi")
+    own = catalog.count_downloads(tables.read("downloads"), "cuid").toDF("cuid", "own_downloads")
+    below = totals_below(edges, own.toDF("node", "amount")).withColumnRenamed("node", "cuid")
     return (
-        left_join_all(cuids, "cuid", below, downloads)
-        .withColumnRenamed("downloads", "own_downloads")
-        .select("cuid", *zero_if_null("descendants", "depth", "own_downloads", "inherited"))
-        .withColumn("total_downloads", F.col("own_downloads") + F.col("inherited"))
-        .drop("inherited")
+        left_join_all(cuids, "cuid", below, own)
+        .select("cuid", *zero_if_null("descendants", "depth", "own_downloads", "amount"))
+        .withColumn("total_downloads", F.col("own_downloads") + F.col("amount"))
+        .drop("amount")
     )
 
 

@@ -1,23 +1,15 @@
-"""Downloads by collection, version, campaign and cohort, and what is downloaded together."""
+"""Downloads over time, by collection and by cohort of users."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import computed_once, zero_if_null
 from shelfpulse.functions.dates import utc_day, utc_month
 from shelfpulse.functions.object_ids import creation_time, is_object_id
-from shelfpulse.functions.text import null_if_empty
-from shelfpulse.functions.urls import first_param
-from shelfpulse.operators import catalog, traffic
-from shelfpulse.operators.cooccurrence import top_partners
+from shelfpulse.operators import catalog
 from shelfpulse.operators.joins import join_dimension
-from shelfpulse.operators.timelines import join_latest
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize
 
 
 def downloads_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,55 +40,6 @@ def downloads_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def downloads_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downloads per version, each credited to the version that was newest at that moment."""
-    tables = Tables(spark, data_dir)
-    versions = catalog.dated_versions(tables.read("learning_objects"))
-    downloads = catalog.download_facts(tables.read("downloads")).select("cuid", "timestamp")
-    history = versions.select("cuid", "created_at", "_id")
-    credited = (
-        join_latest(downloads.dropna(), history, "cuid", "timestamp", "created_at", "_id")
-        .groupBy("latest._id")
-        .agg(
-            F.count("*").alias("downloads"),
-            F.min("timestamp").alias("first_download"),
-            F.max("timestamp").alias("last_download"),
-        )
-    )
-    return versions.join(credited, "_id", "left").select(
-        "_id",
-        "cuid",
-        "version",
-        "created_at",
-        *zero_if_null("downloads"),
-        "first_download",
-        "last_download",
-    )
-
-
-def download_attribution(
-    spark: SparkSession, data_dir: str, *, lookback_days: int = 7
-) -> DataFrame:
-    """Each download with the campaign or referring site that last brought its user, if any."""
-    tables = Tables(spark, data_dir)
-    channel = F.coalesce(
-        F.concat(F.lit("campaign:"), F.lower(first_param("url", "utm_campaign"))),
-        F.concat(F.lit("referrer:"), F.lower(null_if_empty("referrer"))),
-    )
-    signed_in = tables.read("page_views").where(F.col("user_id").isNotNull())
-    arrivals = signed_in.withColumn("channel", computed_once(channel)).dropna(subset=["channel"])
-    touches = materialize(traffic.distinct_views(arrivals, "user_id", "ts", "channel"))
-    downloads = catalog.download_facts(tables.read("downloads"))
-    age = F.unix_micros("timestamp") - F.unix_micros("latest.ts")
-    is_recent = age <= timedelta(days=lookback_days) // timedelta(microseconds=1)
-    return join_latest(downloads, touches, "user_id", "timestamp", "ts", "event_id").select(
-        "_id",
-        "cuid",
-        F.when(is_recent, F.col("latest.event_id")).alias("event_id"),
-        F.when(is_recent, F.col("latest.channel")).otherwise("direct").alias("channel"),
-    )
-
-
 def download_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new accounts that downloads something in each later month."""
     tables = Tables(spark, data_dir)
@@ -118,21 +61,3 @@ def download_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sizes, "cohort")
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
-
-
-def co_downloaded_objects(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
-    """For each learning object, the objects that most of its downloaders also took.
-
-    The counts are exact and include the most active users; see ``operators.cooccurrence``.
-    """
-    taken = materialize(catalog.download_baskets(Tables(spark, data_dir).read("downloads")))
-    audiences = taken.groupBy("item").count()
-    partners = top_partners(taken, top).join(audiences.toDF("item", "users"), "item")
-    either = F.col("users") + F.col("other_users") - F.col("shared")
-    return join_dimension(partners, audiences.toDF("other", "other_users"), "other").select(
-        F.col("item").alias("cuid"),
-        F.col("other").alias("other_cuid"),
-        F.col("shared").alias("shared_users"),
-        (F.col("shared") / either).alias("jaccard"),
-        "rank",
-    )

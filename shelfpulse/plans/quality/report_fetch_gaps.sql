@@ -11,5 +11,4 @@ fetches AS (
 SELECT report, report_date, count(response_id) AS failed_fetches
 FROM days LEFT JOIN fetches USING (report, report_date)
 GROUP BY report, report_date
-HAVING count(*) FILTER (
-    json_type(doc) = 'OBJECT' AND json_type(doc, '$.error') IS DISTINCT FROM 'OBJECT') = 0
+HAVING count(*) FILTER (json_type(doc) = 'OBJECT' AND (doc ->> '$.error') IS NULL) = 0

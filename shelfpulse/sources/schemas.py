@@ -43,7 +43,6 @@ INDEX_PAGES = "cuid string, status string, author struct<username:string>"
 
 # The part of an analytics response that the jobs read.
 RESPONSE_BODY = (
-    "struct<error:struct<message:string>,"
-    "rows:array<struct<dimensionValues:array<struct<value:string>>,"
+    "struct<error:string,rows:array<struct<dimensionValues:array<struct<value:string>>,"
     "metricValues:array<struct<value:string>>>>>"
 )

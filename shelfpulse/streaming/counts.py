@@ -12,7 +12,7 @@ from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.store import Store, Table, hash_buckets
 from shelfpulse.sources.workspace import materialize
 from shelfpulse.streaming.runner import Backlog, LiveTable
-from shelfpulse.streaming.seen import seen_table
+from shelfpulse.streaming.seen import seen_views
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
@@ -61,7 +61,7 @@ def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:
 
     The index is read once, now.
     """
-    seen = seen_table("event_id bigint, username string, cuid string")
+    seen = seen_views("username string, cuid string")
     public = materialize(released_pages(index).select("username", "cuid").distinct())
 
     def apply_batch(store: Store, views: DataFrame) -> None:
@@ -78,7 +78,7 @@ def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:
 
 def live_collection_views(log: DataFrame, collections: DataFrame) -> LiveTable:
     """Views of each collection's landing pages in windows of an hour, one every quarter hour."""
-    seen = seen_table("event_id bigint, collection string")
+    seen = seen_views("collection string")
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = (
@@ -95,7 +95,7 @@ def live_collection_views(log: DataFrame, collections: DataFrame) -> LiveTable:
 
 def live_search_terms(log: DataFrame) -> LiveTable:
     """Each term's number of searches, with the earliest and the latest."""
-    seen = seen_table("event_id bigint, term string")
+    seen = seen_views("term string")
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = store.insert_new(seen, views, "event_id").withColumns(

@@ -12,10 +12,14 @@ from shelfpulse.operators.sessions import DOWNLOAD_WINDOW
 from shelfpulse.operators.timelines import join_following
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
-from shelfpulse.streaming.seen import days_within, seen_table
+from shelfpulse.streaming.seen import days_within
 
-# Views and downloads share one table; each row has the id of its own kind.
-SEEN = seen_table("id struct<event_id:bigint,download_id:string>, user_id string, cuid string")
+# Views and downloads share one table, in which each waits for partners; see ``streaming.seen``.
+SEEN = Table(
+    "seen",
+    "id struct<event_id:bigint,download_id:string>, user_id string, cuid string, ts timestamp",
+    lambda: utc_day("ts"),
+)
 PAIRS = Table(
     "download_views",
     "download_id string, event_id bigint, user_id string, cuid string, viewed_at timestamp,"
@@ -48,7 +52,7 @@ def live_download_views(log: DataFrame, downloads: DataFrame) -> LiveTable:
 
 def _append_pairs(store: Store, events: DataFrame) -> None:
     """Store the pairs whose later arrival is in this batch, so that each is stored once."""
-    earlier = store.read(SEEN, days_within(SEEN, events, DOWNLOAD_WINDOW))
+    earlier = store.read(SEEN, days_within(events, DOWNLOAD_WINDOW))
     fresh = store.insert_new(SEEN, events, "id")
     store.append(PAIRS, _pair(fresh, earlier.union(fresh)).union(_pair(earlier, fresh)))
 

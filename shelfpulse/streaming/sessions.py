@@ -12,9 +12,9 @@ from shelfpulse.operators import traffic
 from shelfpulse.operators.sessions import SESSION_GAP, merge_fragments, session_fragments
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
-from shelfpulse.streaming.seen import days_within, seen_table
+from shelfpulse.streaming.seen import days_within, seen_views
 
-SEEN = seen_table("event_id bigint, visitor_id bigint")
+SEEN = seen_views("visitor_id bigint")
 SESSIONS = Table(
     "sessions",
     "visitor_id bigint, started_at timestamp, ended_at timestamp, views bigint",
@@ -38,7 +38,7 @@ def live_sessions(log: DataFrame) -> LiveTable:
 def _mend_sessions(store: Store, views: DataFrame) -> None:
     """Treat stored sessions as fragments, and merge them anew with the batch's fragments."""
     fresh = store.insert_new(SEEN, views, "event_id")
-    if nearby := days_within(SEEN, fresh, SESSION_GAP):
+    if nearby := days_within(fresh, SESSION_GAP):
         days = nearby | _starts_of_sessions_entering(store, nearby)
         fragments = session_fragments(fresh, F.count("*").alias("views"))
         together = store.read(SESSIONS, days).unionByName(fragments)

@@ -80,3 +80,23 @@ def test_page_rank_without_edges_is_even(spark):
     nodes = frame(spark, "node int", [(1,), (2,)])
     scores = graphs.page_rank(nodes, frame(spark, "src int, dst int, weight int", []), 2, 0.85)
     assert rows_of(scores) == [(1, 0.5), (2, 0.5)]
+
+
+def test_totals_count_each_descendant_once(spark):
+    edges = sorted({*tangled(nodes=80, extra_edges=70, chain=25), (2, 90), (2, 91), (3, 91)})
+    amounts = frame(spark, "node int, amount bigint", [(n, n) for n in {*sum(edges, ())}])
+    expected = []
+    for source in sorted({source for source, target in edges if source != target}):
+        below = {node: hops for node, hops in distances(edges, [source]).items() if hops}
+        expected.append((source, len(below), sum(below), max(below.values())))
+    assert rows_of(graphs.totals_below(frame(spark, EDGE, edges), amounts)) == expected
+
+
+def test_a_hub_is_not_expanded_for_each_of_its_parents(spark):
+    edges = spark.range(1, 200_001).selectExpr("id % 2 * id AS src", "(1 - id % 2) * id AS dst")
+    amounts = spark.range(200_001).selectExpr("id AS node", "2 AS amount")
+    totals = graphs.totals_below(edges, amounts)
+    assert rows_of(totals.groupBy("descendants", "amount", "depth").count()) == [
+        (100_000, 200_000, 1, 1),
+        (100_001, 200_002, 2, 100_000),
+    ]
