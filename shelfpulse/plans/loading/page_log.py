@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +13,17 @@ from shelfpulse.operators import traffic
 from shelfpulse.plans.defaults import FIRST_TRACKED_DAY
 from shelfpulse.sources.exports import append_new
 from shelfpulse.sources.folders import Location
+from shelfpulse.sources.seen import seen_views
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.sources.tables import ONE_ROW_PER_EVENT, Tables
-from shelfpulse.sources.workspace import fresh_folder, materialize
+from shelfpulse.sources.workspace import fresh_folder
 
 # How far a browser's clock may run ahead of the server's.
 CLOCK_TOLERANCE = timedelta(minutes=5)
-# The arrival times at which one delivery of the log ends and the next begins.
+# The arrival times at which one batch of the log ends and the next begins.
 BATCH_CUTOFFS = (datetime(2024, 10, 16, 18, tzinfo=UTC), datetime(2025, 1, 15, 18, tzinfo=UTC))
 
+SEEN = seen_views("path string")
 DAILY_VIEWS = Table(
     "daily_views",
     "day date, path string, views bigint, last_received_at timestamp",
@@ -73,44 +73,33 @@ def daily_views_upsert(
     *,
     cutoffs: Sequence[datetime] = BATCH_CUTOFFS,
 ) -> DataFrame:
-    """Merge the log, delivery by delivery, into a table of daily views per path; return the table.
+    """Merge the log, batch by batch, into a table of daily views per path; return the table.
 
-    A late event raises the day on which it happened. A run that was stopped resumes at the first
-    delivery that it had not finished.
+    The ``cutoffs`` divide the log by arrival time. A run that was stopped resumes at the first
+    batch that it had not finished. The batch after the last cutoff is never finished, so a later
+    run adds what has arrived since.
     """
     store = Store(spark, output_dir or fresh_folder(spark, "daily-views"))
-    log = Tables(spark, data_dir).read("page_views")
-    for start, end in pairwise([None, *sorted(cutoffs), None]):
-        merge_delivery(store, log, start, end)
+    log = rest = Tables(spark, data_dir).read("page_views")
+    for cutoff in sorted(cutoffs):
+        name = f"received before {cutoff.isoformat()}"
+        if name not in store.batches:
+            merge_views(store, rest.where(F.col("received_at") < cutoff), name)
+        rest = log.where(F.col("received_at") >= cutoff)
+    merge_views(store, rest)
     return store.read(DAILY_VIEWS)
 
 
-def merge_delivery(
-    store: Store, log: DataFrame, start: datetime | None, end: datetime | None
-) -> None:
-    """Add the events received from ``start`` until before ``end``, unless that was done already.
+def merge_views(store: Store, batch: DataFrame, name: str | None = None) -> None:
+    """Add a batch's views to the days on which they happened, however long ago that was.
 
-    Copies of an event share their arrival time and so their delivery. Deliveries must therefore
-    not overlap; one that overlaps an applied delivery without being it raises ``ValueError``.
+    Views that any earlier batch held are passed over, so batches may repeat or overlap.
     """
-    since = start.timestamp() if start else -math.inf
-    until = end.timestamp() if end else math.inf
-    name = f"{since}/{until}"
-    if name in store.batches:
-        return
-    for applied in store.batches:
-        applied_since, applied_until = map(float, applied.split("/"))
-        if since < applied_until and applied_since < until:
-            raise ValueError(f"events received from {start} until {end} are partly counted already")
-    if start:
-        log = log.where(F.col("received_at") >= start)
-    if end:
-        log = log.where(F.col("received_at") < end)
-    events = traffic.with_path(log.dropna(subset=["url"])).withColumn("day", utc_day("ts"))
-    changes = events.groupBy("day", "path").agg(
-        F.count_distinct("event_id").alias("views"), F.max("received_at").alias("last_received_at")
+    fresh = store.insert_new(SEEN, traffic.with_path(batch.dropna(subset=["url"])), "event_id")
+    changes = fresh.withColumns(
+        {"day": utc_day("ts"), "views": F.lit(1), "last_received_at": F.col("received_at")}
     )
-    store.upsert(DAILY_VIEWS, materialize(changes), _add_up)
+    store.upsert(DAILY_VIEWS, changes, _add_up)
     store.commit(name)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,11 @@ from shelfpulse.sources.documents import parse_objects
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import materialize
 
-# The levels of nesting that the first pass over an export takes apart.
-FIRST_PASS_DEPTH = 3
+# The levels of nesting that one pass over an export takes apart.
+LEVELS_PER_PASS = 4
 # Only with a dot in a key can a document have a field twice, as "a.b" and as "b" inside "a". Such
 # lines need a distinct count; all others are counted before the shuffle.
-_MAY_HAVE_DOTTED_KEY = r'\\|\.[^".]*+"\s*:'
+_MAY_HAVE_DOTTED_KEY = r'\\"|\\u002[eE]|\.[^".]*+"\s*:'
 
 
 def clean_iso_dates(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -33,32 +31,39 @@ def clean_iso_dates(spark: SparkSession, data_dir: str, *, strict: bool = False)
 def infer_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the raw file export, at any depth, with the types it takes and how often.
 
-    One pass usually suffices. If it finds objects nested deeper than it looked, the pass is
-    repeated with twice the depth.
+    One pass usually suffices. Objects that are nested deeper than it looks are kept as text in its
+    result, and further passes take only those apart.
     """
-    lines = parse_objects(Tables(spark, data_dir).read("file_exports"), "line", into="value")
     ambiguous_line = F.when(F.col("line").rlike(_MAY_HAVE_DOTTED_KEY), F.col("line_no"))
-    documents = lines.where(F.col("value").isNotNull()).select(
-        ambiguous_line.alias("ambiguous_line"), "value"
+    export = Tables(spark, data_dir).read("file_exports")
+    census = export.select(
+        F.lit(None).cast("string").alias("field"),
+        F.lit("object").alias("type"),
+        ambiguous_line.alias("ambiguous_line"),
+        F.col("line").alias("unopened"),
+        F.lit(1).alias("found"),
     )
-    depth = FIRST_PASS_DEPTH
-    while not (census := materialize(_census(documents, depth))).where("unopened").isEmpty():
-        depth *= 2
-    total = census.where(F.col("field").isNull()).agg(F.max("documents")).scalar()
-    return census.where(F.col("field").isNotNull()).select(
-        "field", "type", "documents", (F.col("documents") / total).alias("share")
+    while not census.where(F.col("unopened").isNotNull()).isEmpty():
+        census = materialize(_take_apart(census))
+    documents = F.when(F.col("ambiguous_line").isNull(), F.col("found")).otherwise(1)
+    total = census.where(F.col("field").isNull()).agg(F.sum(documents)).scalar()
+    return (
+        census.where(F.col("field").isNotNull())
+        .groupBy("field", "type")
+        .agg(F.sum(documents).alias("documents"))
+        .withColumn("share", F.col("documents") / total)
     )
 
 
-def _census(documents: DataFrame, depth: int) -> DataFrame:
-    """Documents per field and type down to a depth. The null field stands for the documents."""
-    roots = documents.withColumns({"field": F.lit(None).cast("string"), "type": F.lit("object")})
-    fields = reduce(lambda opened, _: _open_objects(opened), range(depth), roots)
-    plain_lines = F.count_if(F.col("ambiguous_line").isNull())
-    return fields.groupBy("field", "type").agg(
-        (plain_lines + F.count_distinct("ambiguous_line")).alias("documents"),
-        F.bool_or(F.col("value").isNotNull()).alias("unopened"),
-    )
+def _take_apart(census: DataFrame) -> DataFrame:
+    """Count the next levels of the ``unopened`` objects. The null field stands for a whole line."""
+    fields = parse_objects(census, "unopened", into="value")
+    fields = fields.where(F.col("unopened").isNull() | F.col("value").isNotNull())
+    for _ in range(LEVELS_PER_PASS):
+        fields = _open_objects(fields)
+    unopened = F.to_json("value").alias("unopened")
+    groups = fields.groupBy("field", "type", "ambiguous_line", unopened)
+    return groups.agg(F.sum("found").alias("found"))
 
 
 def _open_objects(fields: DataFrame) -> DataFrame:
@@ -69,8 +74,7 @@ def _open_objects(fields: DataFrame) -> DataFrame:
     kind = F.when(is_member, json_type(F.col("member.value"))).otherwise(F.col("type"))
     return (
         fields.withColumn("member", F.explode(F.array_prepend(entries, F.lit(None))))
-        .select(
-            "ambiguous_line", name.alias("field"), "member.value", computed_once(kind).alias("type")
-        )
+        .withColumn("type", computed_once(kind))
+        .select(name.alias("field"), "type", "ambiguous_line", "found", "member.value")
         .withColumn("value", F.when(F.col("type") == "object", F.col("value")))
     )

@@ -1,4 +1,4 @@
-"""Remembering which events a streaming job has seen.
+"""Remembering which events an incremental job has seen.
 
 Page views can arrive any time later and any number of times. A watermark would lose some, and
 without one Spark's own state would grow for ever on the executors. Each job therefore keeps the

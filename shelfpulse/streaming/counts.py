@@ -9,10 +9,10 @@ from shelfpulse.functions.dates import utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import released_pages
 from shelfpulse.sources.schemas import INDEX_PAGES
+from shelfpulse.sources.seen import seen_views
 from shelfpulse.sources.store import Store, Table, hash_buckets
 from shelfpulse.sources.workspace import materialize
 from shelfpulse.streaming.runner import Backlog, LiveTable
-from shelfpulse.streaming.seen import seen_views
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"

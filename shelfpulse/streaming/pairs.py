@@ -10,11 +10,11 @@ from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import download_facts
 from shelfpulse.operators.sessions import DOWNLOAD_WINDOW
 from shelfpulse.operators.timelines import join_following
+from shelfpulse.sources.seen import days_within
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
-from shelfpulse.streaming.seen import days_within
 
-# Views and downloads share one table, in which each waits for partners; see ``streaming.seen``.
+# Views and downloads share one table, in which each waits for partners; see ``sources.seen``.
 SEEN = Table(
     "seen",
     "id struct<event_id:bigint,download_id:string>, user_id string, cuid string, ts timestamp",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import DAY, utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.sessions import SESSION_GAP, merge_fragments, session_fragments
+from shelfpulse.sources.seen import days_within, seen_views
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
-from shelfpulse.streaming.seen import days_within, seen_views
 
 SEEN = seen_views("visitor_id bigint")
 SESSIONS = Table(

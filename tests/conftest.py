@@ -50,7 +50,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Realistic tables with 200,000 page views, enough to judge models and estimates by."""
+    """Realistic tables with 200,000 page views, enough to assess models and estimates."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -74,6 +74,13 @@ def test_a_repeated_key_counts_by_its_last_value(spark, tables):
     assert types == {"a": "object", "a.b": "null", "c": "objectId"} and census.count() == 3
 
 
+def test_a_field_that_is_spelled_in_two_ways_counts_once(spark, tables):
+    texts = [r'{"a.b": 1, "a": {"b": 2}}', r'{"a\u002eb": 1, "a": {"b": 2}}', '{"a": {"b": 3}}']
+    export = [{"line_no": n, "line": line} for n, line in enumerate(texts * 2)]
+    census = quality.infer_export_fields(spark, tables(file_exports=export))
+    assert rows_of(census) == [("a", "object", 6, 1.0), ("a.b", "number", 6, 1.0)]
+
+
 def test_fields_are_found_at_any_depth(spark, tables):
     line = '{"a":' * 40 + "1" + "}" * 40
     census = quality.infer_export_fields(spark, tables(file_exports=[{"line_no": 1, "line": line}]))

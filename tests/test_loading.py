@@ -10,9 +10,9 @@ from shelfpulse.plans.loading import documents, exporting, page_log, saved_repor
 from shelfpulse.plans.quality.audit import EmptySourcesError
 from shelfpulse.plans.statements import statement_for
 from shelfpulse.sources.folders import Location
+from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.store import Store
-from shelfpulse.sources.tables import Tables
-from tests.building import NOON, after, at, oid, view
+from tests.building import NOON, after, at, frame, oid, view
 from tests.comparing import ask, assert_same, rows_of, run_sql
 from tests.stopping import stopped_at
 
@@ -45,7 +45,7 @@ def test_reports_read_only_their_days_of_the_landed_log(spark, tables, output_di
     assert rows_of(counts.select("path", "views")) == [("/a", 2)]
 
 
-def test_daily_views_resume_at_the_first_unfinished_delivery(spark, awkward_dir, output_dir):
+def test_daily_views_resume_at_the_first_unfinished_batch(spark, awkward_dir, output_dir):
     with stopped_at(Store, "commit", call=2):
         loading.daily_views_upsert(spark, awkward_dir, output_dir)
     assert len(Store(spark, output_dir).batches) == 1
@@ -54,18 +54,22 @@ def test_daily_views_resume_at_the_first_unfinished_delivery(spark, awkward_dir,
 
 
 def test_a_late_event_rewrites_only_its_own_day(spark, tables, output_dir):
-    old_day, cutoff, arrival = at("2024-09-03T10:00"), after(60), after(120)
+    old_day, arrival = at("2024-09-03T10:00"), after(120)
     views = [view("/a", old_day), view("/a"), view("/a?late", old_day, received_at=arrival)]
-    log = Tables(spark, tables(page_views=views)).read("page_views")
-    store = Store(spark, output_dir)
-    page_log.merge_delivery(store, log, None, cutoff)
-    untouched = store.read(page_log.DAILY_VIEWS, ["2024-10-01"]).inputFiles()
-    page_log.merge_delivery(store, log, cutoff, None)
-    table = store.read(page_log.DAILY_VIEWS)
+    loading.daily_views_upsert(spark, tables(page_views=views[:2]), output_dir, cutoffs=())
+    untouched = Store(spark, output_dir).read(page_log.DAILY_VIEWS, ["2024-10-01"])
+    table = loading.daily_views_upsert(spark, tables(page_views=views), output_dir, cutoffs=())
     assert rows_of(table) == [(old_day.date(), "/a", 2, arrival), (NOON.date(), "/a", 1, NOON)]
-    assert store.read(page_log.DAILY_VIEWS, ["2024-10-01"]).inputFiles() == untouched
-    with pytest.raises(ValueError, match="counted already"):
-        page_log.merge_delivery(store, log, after(30), after(90))
+    kept = Store(spark, output_dir).read(page_log.DAILY_VIEWS, ["2024-10-01"])
+    assert kept.inputFiles() == untouched.inputFiles()
+
+
+def test_overlapping_batches_count_each_view_once(spark, output_dir):
+    views = [view("/a", after(minutes)) for minutes in (0, 90, 180)]
+    store = Store(spark, output_dir)
+    for batch in (views[1:], views[:2], views[:2]):
+        page_log.merge_views(store, frame(spark, SCHEMAS["page_views"], batch))
+    assert rows_of(store.read(page_log.DAILY_VIEWS)) == [(NOON.date(), "/a", 3, after(180))]
 
 
 def test_a_stopped_merge_leaves_the_earlier_archive_readable(spark, awkward_dir, output_dir):
