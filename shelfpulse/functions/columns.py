@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def verbatim(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant_map(entries: dict[str, str | None]) -> Column:
+    """A small dictionary as one constant. Spark decodes it while planning, not for each row."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+
+
 def computed_once(column: Column) -> Column:
     """The same value, for ``select`` or ``withColumn``, evaluated only once per row.
 

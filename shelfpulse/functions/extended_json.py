@@ -10,10 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfpulse.functions.columns import constant_map
+from shelfpulse.functions.dates import iso_date, utc_day
 from shelfpulse.functions.object_ids import is_object_id
 
 # The wrappers that a field census tells apart, with the names of their types.
 WRAPPER_TYPES = {"$oid": "objectId", "$date": "date", "$numberLong": "long", "$numberInt": "int"}
+# The JSON type behind each type that Spark finds in a parsed variant.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
 
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
@@ -68,18 +81,9 @@ def as_instant(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The name of a value's type: one of JSON's six, or one of ``WRAPPER_TYPES``."""
-    keys = F.map_keys(members(value))
-    wrappers = F.create_map(*(F.lit(text) for pair in WRAPPER_TYPES.items() for text in pair))
-    wrapper = F.when(F.size(keys) == 1, F.try_element_at(wrappers, F.get(keys, 0)))
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(keys.isNotNull(), F.coalesce(wrapper, F.lit("object")))
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema.isNotNull(), "number")
-    )
+    keys = F.array_join(F.map_keys(members(value)), ",")
+    spark_type = F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0)
+    return F.coalesce(constant_map(WRAPPER_TYPES)[keys], constant_map(_JSON_TYPES)[spark_type])
 
 
 def decode(value: Column, data_type: T.DataType) -> Column:
@@ -104,6 +108,8 @@ def decode(value: Column, data_type: T.DataType) -> Column:
             return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
         case T.TimestampType():
             return as_instant(value)
+        case T.DateType():
+            return F.coalesce(iso_date(as_text(value)), utc_day(as_instant(value)))
     raise TypeError(f"Extended JSON cannot be read as {data_type.simpleString()}")
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import ColumnOrName, verbatim
+from shelfpulse.functions.columns import ColumnOrName, constant_map, verbatim
 from shelfpulse.functions.routes import spelled
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.sources.documents import normalize_object_ids
@@ -86,7 +85,7 @@ class Names:
 
     def _look_up(self, id_: Column, vocabulary: Vocabulary) -> Column:
         entries = {key: name for kind, key, name in self._inline if kind == vocabulary.kind}
-        known = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+        known = constant_map(entries)
         return F.when(F.map_contains_key(known, id_), known[id_]).otherwise(
             vocabulary.unknown_label(id_)
         )

@@ -5,8 +5,10 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from shelfpulse import streaming
 from shelfpulse.plans import catalog, quality, reports
 from shelfpulse.sources.documents import decode_documents, read_documents
+from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.tables import Tables
 from tests.building import at, frame, oid
 from tests.comparing import ask, assert_same, rows_of
@@ -95,10 +97,17 @@ def test_the_file_export_is_scanned_under_its_inferred_schema(spark, sample_dir)
 
 
 @pytest.mark.parametrize(
-    "job", [reports.detail_page_views, catalog.downloads_dataset, catalog.learning_objects_indexed]
+    "job",
+    [
+        reports.detail_page_views,
+        reports.object_traffic_history,
+        catalog.downloads_dataset,
+        catalog.learning_objects_indexed,
+        streaming.stream_latest_ratings,
+    ],
 )
 def test_jobs_run_straight_on_json_exports(spark, awkward_dir, tmp_path, job):
-    for name in ("page_views", "learning_objects", "objects_index", "lookups", "downloads"):
+    for name in SCHEMAS:
         rows = pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist()
         export = "\n".join(json.dumps(row, default=wrapped) for row in rows)
         (tmp_path / f"{name}.json").write_text(export)
