@@ -109,7 +109,8 @@ def decode(value: Column, data_type: T.DataType) -> Column:
         case T.TimestampType():
             return as_instant(value)
         case T.DateType():
-            return F.coalesce(iso_date(as_text(value)), utc_day(as_instant(value)))
+            written = as_text(F.coalesce(field(value, "$date"), value))
+            return F.coalesce(utc_day(as_instant(value)), iso_date(written))
     raise TypeError(f"Extended JSON cannot be read as {data_type.simpleString()}")
 
 
