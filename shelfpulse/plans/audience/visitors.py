@@ -12,10 +12,10 @@ from shelfpulse.functions.columns import zero_if_null
 from shelfpulse.functions.dates import DAY, DateRange, midnight, time_slot, utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.graphs import connected_components
+from shelfpulse.operators.intervals import trailing_counts
 from shelfpulse.operators.joins import join_dimension, left_join_all
 from shelfpulse.operators.ranking import leader
 from shelfpulse.operators.reshape import calendar
-from shelfpulse.operators.timelines import trailing_counts
 from shelfpulse.plans.defaults import LOG_PERIOD
 from shelfpulse.sources.exports import write_export
 from shelfpulse.sources.tables import Tables

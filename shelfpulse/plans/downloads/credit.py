@@ -20,7 +20,7 @@ def downloads_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads per version, each credited to the version that was newest at that moment."""
     tables = Tables(spark, data_dir)
     versions = catalog.dated_versions(tables.read("learning_objects"))
-    downloads = catalog.download_facts(tables.read("downloads")).select("cuid", "timestamp")
+    downloads = catalog.download_facts(tables.read("downloads")).drop("user_id")
     history = versions.select("cuid", "created_at", "_id")
     credited = (
         join_latest(downloads.dropna(), history, "cuid", "timestamp", "created_at", "_id")

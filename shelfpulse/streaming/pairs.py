@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import download_facts
+from shelfpulse.operators.intervals import join_following
 from shelfpulse.operators.sessions import DOWNLOAD_WINDOW
-from shelfpulse.operators.timelines import join_following
 from shelfpulse.sources.seen import days_within
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
