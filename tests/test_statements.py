@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfpulse.jobs import JOBS
@@ -12,14 +14,18 @@ NEEDS_SOURCES = "export_all_datasets"
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_statement(spark, request, folder, name):
-    job, data_dir = JOBS[name], request.getfixturevalue(folder)
-    expected = run_sql(statement_for(job), data_dir)
-    assert expected.num_rows > 0
-    assert_same(job(spark, data_dir), expected)
-
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, subtests, name):
+    def compare(data_dir):
+        expected = run_sql(statement_for(JOBS[name]), data_dir)
+        assert expected.num_rows > 0 or data_dir == empty_dir
+        assert_same(JOBS[name](spark, data_dir), expected)
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != NEEDS_SOURCES])
-def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_same(JOBS[name](spark, empty_dir), run_sql(statement_for(JOBS[name]), empty_dir))
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    if name != NEEDS_SOURCES:
+        folders["empty"] = empty_dir
+    # Jobs this small leave most cores idle, so the folders are compared side by side.
+    with ThreadPoolExecutor() as pool:
+        comparisons = {kind: pool.submit(compare, folder) for kind, folder in folders.items()}
+    for kind, comparison in comparisons.items():
+        with subtests.test(tables=kind):
+            comparison.result()
