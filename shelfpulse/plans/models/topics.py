@@ -62,5 +62,6 @@ def _labelled_tokens(tables: Tables) -> DataFrame:
         .groupBy("cuid")
         .agg(F.min_by("_id", "place").alias("label"))
     )
-    tokens = F.array_distinct(words(F.concat_ws(" ", "name", "description", "tags")))
+    # Every object also gets the empty token, because the model cannot be fitted to no words at all.
+    tokens = F.array_union(words(F.concat_ws(" ", "name", "description", "tags")), F.lit([""]))
     return current_versions(objects, "_id", tokens.alias("tokens")).join(labels, "cuid", "left")

@@ -2,7 +2,7 @@
 
 import shutil
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +91,16 @@ def test_topics_are_suggested_for_all_objects_outside_the_training_set(spark, aw
     assert all(predicted in trained and 0 <= sure <= 1 for *_, predicted, sure in suggested)
 
 
+def test_without_any_text_the_commonest_topic_is_suggested(spark, tables):
+    topics = [{"_id": name, "kind": "topic"} for name in "ab"]
+    old = [
+        version(f"c{n}", _id=oid(n, at("2020-01-01")), topics=["gone", None, topic])
+        for n, topic in enumerate("abb")
+    ]
+    folder = tables(learning_objects=[*old, version("new")], lookups=topics)
+    assert rows_of(models.suggest_topics(spark, folder).drop("confidence")) == [("new", None, "b")]
+
+
 def test_without_training_data_no_topic_is_suggested(spark, tables):
     folder = tables(learning_objects=[version("c1")])
     assert rows_of(models.suggest_topics(spark, folder)) == [("c1", None, None, 0.0)]
@@ -159,6 +169,16 @@ def test_the_forecast_beats_the_mean(spark, request, folder, error):
     assert (days.actual - days.forecast).abs().sum() <= error * mean_error
 
 
+def test_the_forecast_follows_the_week_despite_odd_rows(spark, tables):
+    days = [at("2024-09-02") + timedelta(days=n) for n in range(182)]
+    steady = [view("/browse", day) for day in days for _ in range(20 if day.weekday() < 5 else 5)]
+    spike = [view("/browse", at("2025-01-29")) for _ in range(2000)]
+    odd = [view("/browse", at("1970-01-01")), view(None, days[-1]), *steady[:500]]
+    forecast = rows_of(models.forecast_daily_views(spark, tables(page_views=steady + spike + odd)))
+    assert sum(actual for _, _, actual, _ in forecast) == 4 * (5 * 20 + 2 * 5) + 1
+    assert all(abs(actual - predicted) <= 1 for _, _, actual, predicted in forecast)
+
+
 def test_the_forecast_does_not_see_the_future(spark, sample_dir, tmp_path):
     blind = models.forecast_daily_views(spark, cut_off(sample_dir, tmp_path, at("2025-02-03")))
     assert_same(blind.drop("actual"), models.forecast_daily_views(spark, sample_dir).drop("actual"))
