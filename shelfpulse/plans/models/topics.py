@@ -62,6 +62,7 @@ def _labelled_tokens(tables: Tables) -> DataFrame:
         .groupBy("cuid")
         .agg(F.min_by("_id", "place").alias("label"))
     )
-    # Every object also gets the empty token, because the model cannot be fitted to no words at all.
-    tokens = F.array_union(words(F.concat_ws(" ", "name", "description", "tags")), F.lit([""]))
+    found = F.array_distinct(words(F.concat_ws(" ", "name", "description", "tags")))
+    # An object without text gets the empty token, as the model cannot be fitted to no words at all.
+    tokens = F.when(F.size(found) > 0, found).otherwise(F.lit([""]))
     return current_versions(objects, "_id", tokens.alias("tokens")).join(labels, "cuid", "left")
