@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import set_fingerprint
-from shelfpulse.operators.joins import join_dimension
+from shelfpulse.operators.joins import filter_by_key, join_dimension
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ def top_partners(memberships: DataFrame, count: int, small_basket: int = SMALL_B
     """
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > small_basket))
-    shared = _count_pairs(memberships.join(large, "basket", "left_anti"))
+    shared = _count_pairs(filter_by_key(memberships, large, "basket", "left_anti"))
     if not large.isEmpty():
         profiles = _Profiles(memberships.join(large, "basket"), small_basket)
         shared = (
@@ -48,10 +48,7 @@ def top_partners(memberships: DataFrame, count: int, small_basket: int = SMALL_B
 
 
 def _count_pairs(small: DataFrame) -> DataFrame:
-    # Grouping by the bare key would rely on the partitions of the join before, and Spark could then
-    # not split that join where a large basket overloads it.
-    items = F.sort_array(F.collect_list("item"))
-    baskets = small.groupBy(F.struct("basket")).agg(items.alias("items"))
+    baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     both_ways = F.array(
         F.struct(F.col("low").alias("item"), F.col("high").alias("other")),
         F.struct(F.col("high").alias("item"), F.col("low").alias("other")),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import set_fingerprint
-from shelfpulse.operators.joins import join_dimension, left_join_all
+from shelfpulse.operators.joins import filter_by_key, join_dimension, left_join_all
 from shelfpulse.sources.workspace import materialize, measure
 
 # A search that is still going after this many passes starts to skip along chains.
@@ -59,8 +59,8 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         senders = known.where("improved")
         if passes > PLAIN_PASSES:
             settled = known.where(F.col("depth") < passes).select(F.col("node").alias("dst"))
-            edges = materialize(_skip_along_chains(edges.join(settled, "dst", "left_anti")))
-            senders = known
+            unsettled = filter_by_key(edges, settled, "dst", "left_anti")
+            senders, edges = known, materialize(_skip_along_chains(unsettled))
         offers = edges.join(senders.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), (F.col("depth") + F.col("hops")).alias("offer")
         )
@@ -110,7 +110,7 @@ def totals_below(edges: DataFrame, amounts: DataFrame) -> DataFrame:
         .agg(F.min("dst"), F.count("*"), F.sum("amount"))
         .toDF("parents", "inner_node", "dst", "nodes", "amount")
     )
-    routes = reachable_pairs(edges.join(stand_ins, "dst", "left_semi"))
+    routes = reachable_pairs(filter_by_key(edges, stand_ins, "dst"))
     return (
         routes.join(stand_ins, "dst")
         .groupBy(F.col("src").alias("node"))

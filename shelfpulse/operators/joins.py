@@ -19,6 +19,16 @@ def join_dimension(
     return facts.join(dimension.hint("rebalance"), on, how)
 
 
+def filter_by_key(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join for rows that are grouped by the same key afterwards.
+
+    After a plain join, Spark would reuse the join's partitions for the grouping, and a hot key
+    would stay in one task. Joining on the key inside a struct leaves it free to split the join.
+    """
+    wrapped = keys.dropna(subset=[key]).select(F.struct(key).alias("_key"))
+    return rows.join(wrapped, F.struct(key) == F.col("_key"), how)
+
+
 def left_join_all(base: DataFrame, on: str | list[str], *others: DataFrame) -> DataFrame:
     """Put several summaries, each with one row per key, beside the rows of ``base``."""
     for other in others:

@@ -15,7 +15,7 @@ from shelfpulse.functions.columns import computed_once
 from shelfpulse.functions.dates import DateRange
 from shelfpulse.functions.urls import url_path
 from shelfpulse.operators.catalog import collection_names
-from shelfpulse.operators.joins import join_dimension
+from shelfpulse.operators.joins import filter_by_key
 from shelfpulse.sources.tables import ONE_ROW_PER_EVENT
 
 
@@ -99,7 +99,7 @@ def landing_views(log: DataFrame, collections: DataFrame, url: str = "url") -> D
     """The rows that show a known collection's landing page, with the ``collection``."""
     routed = log.where(routes.is_collection_page(url))
     named = routed.withColumn("collection", routes.after_route(url))
-    return join_dimension(named, collection_names(collections), "collection", "left_semi")
+    return filter_by_key(named, collection_names(collections), "collection")
 
 
 def _may_repeat(log: DataFrame) -> bool:

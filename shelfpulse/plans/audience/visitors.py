@@ -13,7 +13,7 @@ from shelfpulse.functions.dates import DAY, DateRange, midnight, time_slot, utc_
 from shelfpulse.operators import traffic
 from shelfpulse.operators.graphs import connected_components
 from shelfpulse.operators.intervals import trailing_counts
-from shelfpulse.operators.joins import join_dimension, left_join_all
+from shelfpulse.operators.joins import filter_by_key, join_dimension, left_join_all
 from shelfpulse.operators.ranking import leader
 from shelfpulse.operators.reshape import calendar
 from shelfpulse.plans.defaults import LOG_PERIOD
@@ -76,7 +76,7 @@ def crawler_visitors(spark: SparkSession, data_dir: str, *, min_rate: int = 20)
         .select("visitor_id")
         .distinct()
     )
-    suspicious = log.join(suspects, "visitor_id", "left_semi")
+    suspicious = filter_by_key(log, suspects, "visitor_id")
     views = traffic.distinct_views(suspicious, "visitor_id", "ts", "path")
     peaks = (
         trailing_counts(views, "visitor_id", "ts", RATE_SPAN)

@@ -12,7 +12,7 @@ from shelfpulse.functions.dates import utc_day
 from shelfpulse.functions.urls import query_pairs
 from shelfpulse.operators import catalog, traffic
 from shelfpulse.operators.cooccurrence import pairs_in_lists
-from shelfpulse.operators.joins import join_dimension, left_join_all
+from shelfpulse.operators.joins import filter_by_key, left_join_all
 from shelfpulse.operators.names import FACETS, TAG, TOPIC, name_table
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.tables import Tables
@@ -68,7 +68,7 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     index = tables.read("objects_index")
     tags = name_table(tables).where(F.col("kind") == TAG.kind).select("id", "name")
-    tagged = join_dimension(catalog.released_facets(index, "tags"), tags, "id", "left_semi")
+    tagged = filter_by_key(catalog.released_facets(index, "tags"), tags, "id")
     lists = (
         tagged.groupBy("cuid")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))

@@ -10,7 +10,7 @@ from shelfpulse.functions.columns import zero_if_null
 from shelfpulse.functions.dates import utc_month
 from shelfpulse.functions.text import words
 from shelfpulse.operators import catalog, traffic
-from shelfpulse.operators.joins import join_dimension
+from shelfpulse.operators.joins import filter_by_key
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.sessions import steps
 from shelfpulse.operators.spelling import commoner_variants
@@ -82,7 +82,7 @@ def search_word_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "cuid", F.explode(vocabulary).alias("word")
     )
     supply = (
-        join_dimension(mentions, searched, "word", "left_semi")
+        filter_by_key(mentions, searched, "word")
         .groupBy("word")
         .agg(F.count_distinct("cuid").alias("released_objects"))
     )

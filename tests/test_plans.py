@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs import JOBS
-from shelfpulse.operators.joins import join_dimension
+from shelfpulse.operators.joins import filter_by_key, join_dimension
 from shelfpulse.plans import catalog, reports
 from shelfpulse.plans.statements import statement_for
 from shelfpulse.sources.tables import ONE_ROW_PER_EVENT
 from tests.awkward import awkward_tables
 from tests.building import write_table, write_tables
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, rows_of, run_sql
 
 LOG_REPORTS = [reports.detail_page_views, reports.browse_page_views, reports.collection_page_views]
 
@@ -83,21 +83,34 @@ def test_no_window_holds_all_views_of_a_visitor(spark, awkward_dir, name):
     assert keys and set(keys) <= {("visitor_id", "_slice"), ("visitor_id", "_slot")}
 
 
-def test_a_hot_key_is_split_when_joined_to_a_grouped_dimension(spark, configure):
+@pytest.fixture
+def skewed(spark, configure):
+    """Rows of which one key holds a third, in a session that treats them as large."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         }
     )
-    facts = spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    joined = join_dimension(facts, facts.groupBy("key").agg(F.count("*")), "key")
+    return spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+
+
+def test_a_hot_key_is_split_when_joined_to_a_grouped_dimension(skewed):
+    joined = join_dimension(skewed, skewed.groupBy("key").agg(F.count("*")), "key")
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_is_split_when_filtered_before_grouping(skewed):
+    kept = filter_by_key(skewed, skewed.where("key < 3").select("key").distinct(), "key")
+    counts = kept.groupBy("key").agg(F.count_distinct("id"))
+    assert rows_of(counts) == [(0, 30_000), (1, 1), (2, 1)]
+    assert "skew=true" in plan_of(counts)
+
+
 def test_a_landed_log_is_counted_with_one_shuffle(spark, awkward_dir, landed_dir):
     assert plan_of(reports.browse_page_views(spark, awkward_dir)).count("Exchange") == 2
     assert plan_of(reports.browse_page_views(spark, landed_dir)).count("Exchange") == 1
