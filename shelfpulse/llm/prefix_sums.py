@@ -1,0 +1,36 @@
+"""Running totals over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfpulse.llm.corpus import unused_name
+from shelfpulse.sources.workspace import materialize
+
+
+def with_total_before(
+    rows: DataFrame, name: str, amount: Column, groups: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` over the earlier rows of the row's group.
+
+    The rows are dealt into ranges of the sort order, so a large group spans many tasks. Each range
+    is summed by itself, and only one subtotal per range and group meets the others. Finding the
+    ranges reads ``rows`` twice, so they should be stored or cheap.
+    """
+    cell, lead = unused_name(rows, "cell"), unused_name(rows, "lead")
+    ranged = materialize(
+        rows.repartitionByRange(*groups, *order).withColumn(
+            cell, F.struct(*groups, F.spark_partition_id().alias("_range"))
+        )
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*(F.col(cell)[group] for group in groups))
+    across = across.orderBy(F.col(cell)["_range"]).rowsBetween(*earlier)
+    within = Window.partitionBy(cell).orderBy(*order).rowsBetween(*earlier)
+    subtotals = ranged.groupBy(cell).agg(F.sum(amount).alias(lead))
+    leads = subtotals.withColumn(lead, F.sum(lead).over(across))
+    total = F.coalesce(lead, F.lit(0)) + F.coalesce(F.sum(amount).over(within), F.lit(0))
+    return ranged.join(leads, cell).withColumn(name, total).drop(cell, lead)
