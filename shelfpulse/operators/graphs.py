@@ -18,6 +18,9 @@ from shelfpulse.sources.workspace import materialize, measure
 # A search that is still going after this many passes starts to skip along chains.
 PLAIN_PASSES = 8
 
+# In this many first passes nodes merge into their lowest neighbour, which settles stars at once.
+ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that is linked to another a ``component``: one of its group's nodes.
@@ -29,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         ends = F.array("src", "dst")
-        priority = F.struct(F.xxhash64("neighbour", F.lit(len(merges))), "neighbour")
+        priority = F.col("neighbour")
+        if len(merges) >= ORDERED_PASSES:
+            priority = F.struct(F.xxhash64(priority, F.lit(len(merges))), priority)
         merge = materialize(
             edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
             .select("node", F.explode("ends").alias("neighbour"))

@@ -24,6 +24,11 @@ class Location:
     def name(self) -> str:
         return self._hadoop_path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     @property
     def parent(self) -> Location:
         absolute = self._fs.makeQualified(self._hadoop_path)

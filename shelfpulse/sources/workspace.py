@@ -30,14 +30,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shelfpulse-{run}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, store them in the shared folder and read them from there.
 
     This cuts the lineage, and it gives Spark the rows' true size to choose joins by.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
