@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.corpus import in_fold, read_table, texts_of
 from shelfpulse.llm.exact_dedup import find_exact_duplicates
+from shelfpulse.llm.lm_scoring import score_texts
+from shelfpulse.llm.minhash import Likeness
 from shelfpulse.llm.mixing import Recipe, plan_mix, prose_share
+from shelfpulse.llm.near_dedup import find_near_duplicates
+from shelfpulse.llm.packing import cut_into_pieces, pack_pieces
+from shelfpulse.llm.search import build_index, search
 from shelfpulse.llm.secret_scan import BASE_RULES, scan_secrets
+from shelfpulse.llm.substring_dedup import remove_repeated_passages
+from shelfpulse.llm.tokenizing import tokenizer_path
 from shelfpulse.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
+from shelfpulse.llm.training_order import write_training_shards
+from shelfpulse.sources.workspace import fresh_folder
 
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 TOXIC_FROM = 0.7
+TOKENIZER = "word_bpe_49k.json"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +34,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_documents(spark, data_dir), RECIPE, prose_share())
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, where a similarity of 0.85 in three-word shingles is a link."""
+    return find_near_duplicates(_documents(spark, data_dir), Likeness(shingle_words=3, percent=85))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model learnt from two thirds of ``labels``. The other third is kept for assessing it."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(3, 1))
@@ -59,10 +74,63 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 token ids, and list where each lies.
+
+    The shards go to a new folder, by default one inside the session's shared folder.
+    """
+    return write_training_shards(
+        _documents(spark, data_dir),
+        output_dir or fresh_folder(spark, "training-shards"),
+        tokenizer_path(TOKENIZER, tokenizer_dir),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that differ only in the case of A to Z. The last id stays."""
     return find_exact_duplicates(_documents(spark, data_dir), keep="largest", fold_case=True)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under models learnt from six sevenths of the corpus."""
+    return score_texts(_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Search all documents by BM25 with the whole text of each one whose id is divisible by 50."""
+    docs = _documents(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), queries, k)
+
+
+def place_in_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of some documents with their places, and a checksum in place of their ids."""
+    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into as few sequences of 2,048 tokens as it can; one row per piece."""
+    return place_in_sequences(_documents(spark, data_dir), tokenizer_dir)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to earlier ones in passages of 50 bytes, and a digest of the rest."""
+    return remove_repeated_passages(_documents(spark, data_dir), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
