@@ -37,6 +37,7 @@ from shelfpulse.llm.arrays import (
     ranges,
     run_bounds,
     scramble,
+    sums,
     text_slices,
 )
 from shelfpulse.llm.corpus import texts_of
@@ -198,12 +199,12 @@ def _repeated_anchors(blocks: DataFrame, length: int, buckets: int, crowd: int)
         counts = np.bincount(same, tallies["count"])[same]
         anchors = rows["bucket"][0].as_py() << 32 | tallies["tag"].astype(np.int64)
         columns, load = {"block": rows["block"]}, 0
-        # A stretch is about 1.25 windows long, and a crowded one is sent as length / 4 windows.
-        for name, least, size in (("repeated", 2, 5 * length), ("crowded", crowd, length**2)):
+        # A stretch spans up to 1.5 lengths, and a crowded one goes as up to length / 2 windows.
+        for name, least, size in (("repeated", 2, 3 * length), ("crowded", crowd, length**2)):
             chosen = np.flatnonzero(counts >= least)
             limits = np.searchsorted(chosen, bounds)
             columns[name] = pa.array(map(_pack, pieces(anchors[chosen], limits)), pa.binary())
-            load += np.diff(limits) * size // 4
+            load += sums(tallies["count"][chosen].astype(np.int64), limits) * size // 2
         return pa.table({**columns, "load": load}).filter(load > 0)
 
     tallied = blocks.mapInArrow(tally, "bucket long, block long, tallies binary")
