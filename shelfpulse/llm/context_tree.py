@@ -120,7 +120,9 @@ def _parents(children: _Level, depth: int) -> tuple[_Level, np.ndarray]:
     zeros, ones = np.bincount(parent, children.zeros), np.bincount(parent, children.ones)
     own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
     own -= math.log(math.pi)
-    split = own if children.weighted is None else np.bincount(parent, children.weighted)
+    if children.weighted is None:
+        return _Level(keys, zeros, ones, own, np.ones(len(keys))), parent
+    split = np.bincount(parent, children.weighted)
     both = np.logaddexp(own, split)
     own_share = np.exp(-np.logaddexp(0, split - own))
     return _Level(keys, zeros, ones, both - math.log(2), own_share), parent
