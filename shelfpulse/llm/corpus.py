@@ -35,9 +35,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or used twice. Repeated rows share it."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("version")
-    )
+    # The cast gives it the very type of a stored key, or joins would convert it and shuffle again.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id:long,version:long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
