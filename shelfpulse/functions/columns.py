@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +21,25 @@ def verbatim(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unique_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The wanted column names, numbered where Spark, which ignores case, would confuse them."""
+    used = {name.lower() for name in taken}
+    names = []
+    for name in wanted:
+        candidate, number = name, 1
+        while not candidate or candidate.lower() in used:
+            number += 1
+            candidate = f"{name}_{number}"
+        used.add(candidate.lower())
+        names.append(candidate)
+    return names
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the table's own."""
+    return unique_names([name], rows.columns)[0]
+
+
 def constant_map(entries: dict[str, str | None]) -> Column:
     """A small dictionary as one constant. Spark decodes it while planning, not for each row."""
     return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")

@@ -68,6 +68,27 @@ def iso_date(text: ColumnOrName, *, strict: bool = False) -> Column:
     return required(parsed, text, "not an ISO-8601 date") if strict else parsed
 
 
+def iso_instant(text: ColumnOrName) -> Column:
+    """The instant of the text that ``iso_date`` accepts, cut to microseconds.
+
+    Without an offset it is in UTC, and without a time it is midnight.
+    """
+
+    def number(pattern: str, digits: int = 2) -> Column:
+        return F.rpad(F.regexp_extract(text, pattern, 1), digits, "0").cast("bigint")
+
+    clock = 3600 * number(r"[T ](\d\d)") + 60 * number(r":(\d\d)") + number(r":\d\d:(\d\d)")
+    offset = 3600 * number(r"[+-](\d\d):") + 60 * number(r"[+-]\d\d:(\d\d)")
+    to_utc = F.when(as_column(text).contains("+"), -offset).otherwise(offset)
+    seconds = F.unix_date(iso_date(text)).cast("bigint") * 86_400 + clock + to_utc
+    return F.timestamp_micros(seconds * 1_000_000 + number(r"\.(\d+)", digits=6))
+
+
+def current_day(time_zone: str = "UTC") -> date:
+    """Today's date by the clock."""
+    return datetime.now(ZoneInfo(time_zone)).date()
+
+
 def resolve_day(bound: str, today: date) -> date:
     """The day meant by ``YYYY-MM-DD``, ``today``, ``yesterday`` or ``NdaysAgo``."""
     problem = f"{bound!r} is not a date: use YYYY-MM-DD, today, yesterday or NdaysAgo"
@@ -99,7 +120,7 @@ class DateRange:
         cls, start: str, end: str, today: date | None = None, time_zone: str = "UTC"
     ) -> DateRange:
         """The range between two absolute or relative bounds; ``today`` defaults to the clock."""
-        today = today or datetime.now(ZoneInfo(time_zone)).date()
+        today = today or current_day(time_zone)
         return cls(resolve_day(start, today), resolve_day(end, today), time_zone)
 
     def __len__(self) -> int:

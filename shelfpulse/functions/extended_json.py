@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfpulse.functions.columns import constant_map
-from shelfpulse.functions.dates import iso_date, utc_day
+from shelfpulse.functions.columns import constant_map, required
+from shelfpulse.functions.dates import iso_date, iso_instant, utc_day
 from shelfpulse.functions.object_ids import is_object_id
 
 # The wrappers that a field census tells apart, with the names of their types.
@@ -32,6 +32,15 @@ _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
+# The wrappers around text, as Spark prints them, with what is left of each.
+_UNWRAPPINGS = (
+    (r'\{"\$number(?:Long|Int|Double|Decimal)":"(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)"\}', "$1"),
+    (r'\{"\$(?:oid|date|number(?:Long|Int|Double|Decimal))":("[^"\\]*")\}', "$1"),
+)
+
+# A field whose key could not be its name, because of a clash, has the key in this metadata entry.
+KEY = "key"
+
 
 def field(value: Column, *path: str) -> Column:
     """The variant under the given keys, whatever characters they hold."""
@@ -74,8 +83,36 @@ def as_instant(value: Column) -> Column:
     text = field(value, "$date").try_cast("string")
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
     millis = _digits(field(value, "$date", "$numberLong"))
-    return F.when(millis.between(*_MILLIS_RANGE), F.timestamp_millis(millis)).when(
-        text.rlike(_INSTANT), with_seconds.try_cast("timestamp")
+    written = F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.coalesce(_from_millis(millis), written)
+
+
+def as_time(value: Column) -> Column:
+    """Any ``$date``, also one around a bare number of milliseconds, or plain ISO-8601 text."""
+    millis = as_integer(field(value, "$date"))
+    text = as_text(F.coalesce(field(value, "$date"), value))
+    # Inside a list, the text is extracted once for all the patterns that are tried on it.
+    written = F.transform(F.array(text), iso_instant)[0]
+    return F.coalesce(as_instant(value), _from_millis(millis), written)
+
+
+def as_plain_text(value: Column) -> Column:
+    """Any value as text without wrappers: a scalar bare, and an object or list as plain JSON."""
+    text = F.to_json(value)
+    for wrapped, plain in _UNWRAPPINGS:
+        text = F.regexp_replace(text, wrapped, plain)
+
+    def dated(part: Column, place: Column) -> Column:
+        millis = F.substring_index(part, "}", 1)
+        instant = F.to_json(F.array(_from_millis(millis.try_cast("bigint"))), {"timeZone": "UTC"})
+        rest = F.substr(part, F.length(millis) + 2)
+        return F.when(place == 0, part).otherwise(F.concat(F.btrim(instant, F.lit("[]")), rest))
+
+    text = F.array_join(F.transform(F.split(text, r'\{"\$date":(?=-?\d+\})'), dated), "")
+    return F.coalesce(
+        as_text(value),
+        F.lower(as_text(field(value, "$oid"))),
+        F.when(~F.is_variant_null(value), F.regexp_replace(text, r'\A"(.*)"\z', "$1")),
     )
 
 
@@ -86,17 +123,26 @@ def json_type(value: Column) -> Column:
     return F.coalesce(constant_map(WRAPPER_TYPES)[keys], constant_map(_JSON_TYPES)[spark_type])
 
 
-def decode(value: Column, data_type: T.DataType) -> Column:
-    """The value as the given Spark type, with wrappers removed at any depth."""
+def decode_field(document: Column, wanted: T.StructField, strict: bool = False) -> Column:
+    """One field of an object, under its name."""
+    value = field(document, wanted.metadata.get(KEY, wanted.name))
+    return decode(value, wanted.dataType, strict).alias(wanted.name)
+
+
+def decode(value: Column, data_type: T.DataType, strict: bool = False) -> Column:
+    """The value as the given Spark type, with wrappers removed at any depth.
+
+    If ``strict``, a timestamp that is there but cannot be read fails the job.
+    """
     match data_type:
         case T.StructType(fields=fields):
-            parts = [decode(field(value, f.name), f.dataType).alias(f.name) for f in fields]
+            parts = [decode_field(value, wanted, strict) for wanted in fields]
             return F.when(members(value).isNotNull(), F.struct(*parts))
         case T.ArrayType(elementType=element_type):
             elements = value.try_cast("array<variant>")
-            return F.transform(elements, lambda element: decode(element, element_type))
+            return F.transform(elements, lambda element: decode(element, element_type, strict))
         case T.StringType():
-            return F.coalesce(F.lower(as_text(field(value, "$oid"))), value.try_cast("string"))
+            return as_plain_text(value)
         case T.BinaryType():
             object_id = as_object_id(value)
             return F.when(is_object_id(object_id), F.unhex(object_id))
@@ -107,13 +153,17 @@ def decode(value: Column, data_type: T.DataType) -> Column:
         case T.BooleanType():
             return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
         case T.TimestampType():
-            return as_instant(value)
+            time = as_time(value)
+            return required(time, value.try_cast("string"), "not a date") if strict else time
         case T.DateType():
-            written = as_text(F.coalesce(field(value, "$date"), value))
-            return F.coalesce(utc_day(as_instant(value)), iso_date(written))
+            return F.coalesce(iso_date(as_text(value)), utc_day(as_time(value)))
     raise TypeError(f"Extended JSON cannot be read as {data_type.simpleString()}")
 
 
+def _from_millis(millis: Column) -> Column:
+    return F.when(millis.between(*_MILLIS_RANGE), F.timestamp_millis(millis))
+
+
 def _digits(value: Column) -> Column:
     text = value.try_cast("string")
     return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("bigint"))

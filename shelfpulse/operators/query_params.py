@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfpulse.functions.urls import query_pairs, values_of
-from shelfpulse.operators.reshape import unique_names
+from shelfpulse.functions.columns import unique_names
+from shelfpulse.functions.urls import pairs_to_map, query_pairs
 
 
-def commonest_params(pages: DataFrame, count: int) -> list[str]:
-    """The parameter names that most of the rows' ``url`` have, at most ``count`` of them."""
+def param_names(pages: DataFrame) -> list[str]:
+    """All parameter names in the rows' ``url``, those that most rows have first."""
     names = pages.select(F.explode(F.array_distinct(query_pairs("url")["name"])).alias("name"))
-    ranked = names.groupBy("name").count().orderBy(F.desc("count"), "name")
-    return [row["name"] for row in ranked.take(count)]
+    counts = names.groupBy("name").count().collect()
+    return [name for name, _ in sorted(counts, key=lambda row: (-row["count"], row["name"]))]
 
 
 def widen_params(pages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,18 +29,24 @@ def widen_params(pages: DataFrame, names: Sequence[str]) -> DataFrame:
     taken gets a number. The column's metadata keeps the ``parameter`` as it was written.
     """
     plain = [re.sub(r"\W", "_", name) for name in names]
-    lists = [
-        F.when(F.array_contains("_pairs.name", name), values_of("_pairs", name)).alias(
-            column, metadata={"parameter": name}
-        )
-        for name, column in zip(names, unique_names(plain, [*pages.columns, "other_params"]))
-    ]
+    columns = unique_names(plain, [*pages.columns, "other_params", "_params"])
+    named = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
     others = F.transform(
-        F.filter("_pairs", lambda pair: ~pair["name"].isin(list(names))),
+        F.filter("_pairs", lambda pair: ~F.array_contains(named, pair["name"])),
         lambda pair: F.concat_ws("=", pair["name"], pair["value"]),
     )
-    parsed = pages.withColumn("_pairs", query_pairs("url"))
-    return parsed.select(*pages.columns, *lists, others.alias("other_params"))
+    parsed = pages.withColumn("_pairs", query_pairs("url")).select(
+        *pages.columns, pairs_to_map("_pairs").alias("_params"), others.alias("other_params")
+    )
+    # Written as SQL, thousands of columns take one call to build. Hex spares the names any quoting.
+    lookups = [f"_params[string(X'{n.encode().hex()}')] AS `{c}`" for n, c in zip(names, columns)]
+    wide = parsed.selectExpr(*pages.columns, *lookups, "other_params")
+    notes = {column: {"parameter": name} for column, name in zip(columns, names)}
+    return wide.to(
+        T.StructType(
+            [T.StructField(f.name, f.dataType, True, notes.get(f.name)) for f in wide.schema]
+        )
+    )
 
 
 def explode_params(pages: DataFrame, *columns: str) -> DataFrame:

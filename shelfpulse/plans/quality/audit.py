@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.reshape import listed
 from shelfpulse.sources.responses import parse_bodies
+from shelfpulse.sources.schemas import LOOKUP_TABLES
 from shelfpulse.sources.tables import Tables
 
 REQUIRED_TABLES = (
@@ -19,13 +20,6 @@ REQUIRED_TABLES = (
     "submissions",
     "directory_users",
 )
-# The sources that are stored together in ``lookups``, with their kinds.
-REQUIRED_LOOKUPS = {
-    "topics": "topic",
-    "tags": "tag",
-    "organizations": "organization",
-    "collections": "collection",
-}
 
 
 class EmptySourcesError(RuntimeError):
@@ -42,9 +36,9 @@ def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {name: tables.read(name) for name in REQUIRED_TABLES if name in tables}
     if "lookups" in tables:
         lookups = tables.read("lookups")
-        for name, kind in REQUIRED_LOOKUPS.items():
+        for name, kind in LOOKUP_TABLES.items():
             sources[name] = lookups.where(F.col("kind") == kind)
-    required = listed(spark, "table_name", [*REQUIRED_TABLES, *REQUIRED_LOOKUPS])
+    required = listed(spark, "table_name", [*REQUIRED_TABLES, *LOOKUP_TABLES])
     marks = [rows.select(F.lit(name), F.lit(1)) for name, rows in sources.items()]
     return (
         reduce(DataFrame.union, marks, required.withColumn("n_rows", F.lit(0)))

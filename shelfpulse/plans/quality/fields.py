@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import computed_once
 from shelfpulse.functions.dates import iso_date
 from shelfpulse.functions.extended_json import json_type, members
-from shelfpulse.sources.documents import parse_objects
+from shelfpulse.sources.documents import LEVELS_PER_PASS, parse_objects
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import materialize
 
-# The levels of nesting that one pass over an export takes apart.
-LEVELS_PER_PASS = 4
 # Only with a dot in a key can a document have a field twice, as "a.b" and as "b" inside "a". Such
 # lines need a distinct count; all others are counted before the shuffle.
 _MAY_HAVE_DOTTED_KEY = r'\\"|\\u002[eE]|\.[^".]*+"\s*:'

@@ -20,7 +20,6 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 

@@ -2,66 +2,115 @@
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfpulse.functions.columns import computed_once
-from shelfpulse.functions.extended_json import decode, field
+from shelfpulse.functions.columns import computed_once, unique_names
+from shelfpulse.functions.extended_json import KEY, decode_field, json_type, members
+from shelfpulse.functions.json_text import without_repeated_keys
 from shelfpulse.functions.object_ids import to_hex
 
-# For schema inference, each wrapper of a scalar is replaced by a plain value of the same type.
-_STAND_INS = {"oid": '""', "numberLong|numberInt": "0", "numberDouble|numberDecimal": "0e0"}
+# The levels of nesting that one pass over an export takes apart.
+LEVELS_PER_PASS = 4
+
+# The column type of a field whose values all have these types. Any other mixture becomes text.
+_SCALARS = (
+    ({"integer", "int", "long"}, T.LongType()),
+    ({"integer", "int", "long", "number"}, T.DoubleType()),
+    ({"boolean"}, T.BooleanType()),
+    ({"date"}, T.TimestampType()),
+)
 
 
 def parse_objects(rows: DataFrame, text: str, into: str = "document") -> DataFrame:
     """Add the column ``text`` parsed as a variant; null unless it is one complete JSON object.
 
-    A key that an object repeats counts by its last value. Spark offers that only as a session
-    setting, which is turned on here.
+    A key that an object repeats counts by its last value.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows a complete value. Inside an array, and followed by a number
     # that the text cannot have guessed, trailing junk becomes an error.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def parse(json: Column) -> Column:
+        return F.try_parse_json(
+            F.concat(F.lit("["), json, F.lit(","), seal.cast("string"), F.lit("]"))
+        )
+
+    mended = F.when(F.json_object_keys(text).isNotNull(), parse(without_repeated_keys(text)))
     is_complete = F.try_variant_get(into, "$[1]", "bigint") == seal
     is_object = F.col(text).rlike(r"\A\s*\{")
     document = F.when(is_complete & is_object, F.try_variant_get(into, "$[0]", "variant"))
-    parsed = rows.withColumn(into, computed_once(F.try_parse_json(sealed)))
+    parsed = rows.withColumn(into, computed_once(F.coalesce(parse(F.col(text)), mended)))
     return parsed.withColumn(into, computed_once(document))
 
 
-def infer_schema(lines: DataFrame, text: str = "line") -> T.StructType:
-    """The schema that fits every document. Fields whose types conflict become strings."""
-    plain = F.col(text)
-    for wrappers, stand_in in _STAND_INS.items():
-        plain = F.regexp_replace(plain, rf'\{{\s*"\$(?:{wrappers})"\s*:\s*"[^"]*"\s*\}}', stand_in)
-    documents = parse_objects(lines.select(computed_once(plain).alias(text)), text)
-    merged = documents.agg(F.schema_of_variant_agg("document")).first()[0]
-    declaration = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged)
-    schema = _readable(T.DataType.fromDDL(declaration))
-    return schema if isinstance(schema, T.StructType) else T.StructType()
+def infer_schema(
+    lines: DataFrame, reserved: Sequence[str] = (), text: str = "line"
+) -> T.StructType:
+    """The schema that fits every document. Fields whose types conflict become strings.
+
+    Of keys that differ only in case, the later get a number. Those in ``reserved`` come first.
+    """
+    values = parse_objects(lines.select(text), text, "value").where(F.col("value").isNotNull())
+    values = values.select(F.array().cast("array<string>").alias("path"), "value")
+    values = values.withColumn("type", F.lit("object"))
+    while True:
+        for _ in range(LEVELS_PER_PASS):
+            values = _open_values(values)
+        # There is one row per field and type, so this is as large as the schema itself.
+        census = values.select("path", "type", F.col("value").isNotNull()).distinct().collect()
+        if not any(unopened for *_, unopened in census):
+            break
+    types, keys = defaultdict(set), defaultdict(set)
+    for path, kind, _ in census:
+        types[tuple(path)].add(kind)
+        keys[tuple(path[:-1])].update(path[-1:])
+
+    def struct_at(path: tuple, first: Sequence[str] = ()) -> T.StructType:
+        found = sorted(keys[path].union(first), key=lambda key: (key not in first, key.swapcase()))
+        return T.StructType(
+            [
+                T.StructField(name, type_at((*path, key)), metadata={KEY: key})
+                for name, key in sorted(zip(unique_names(found, []), found))
+            ]
+        )
+
+    def type_at(path: tuple) -> T.DataType:
+        found = types[path] - {"null"} or {"string"}
+        if found == {"object"} and keys[path]:
+            return struct_at(path)
+        if found == {"array"}:
+            return T.ArrayType(type_at((*path, None)))
+        return next((column for kinds, column in _SCALARS if found <= kinds), T.StringType())
+
+    return struct_at((), reserved)
 
 
 def decode_documents(
-    lines: DataFrame, schema: T.StructType | str | None = None, text: str = "line"
+    lines: DataFrame,
+    schema: T.StructType | str | None = None,
+    text: str = "line",
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """One typed row per line that holds a document.
 
-    A declared ``schema`` drops all other fields. Without one, a first pass infers it.
+    A declared ``schema`` drops all other fields. Without one, a first pass infers it. A date that
+    cannot be read gives null, or fails the job if ``strict``.
     """
     if schema is None:
-        schema = infer_schema(lines, text)
+        schema = infer_schema(lines, text=text)
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     document = F.col("document")
     return (
         parse_objects(lines.select(text), text)
         .where(document.isNotNull())
-        .select(*(decode(field(document, f.name), f.dataType).alias(f.name) for f in schema))
+        .select(*(decode_field(document, wanted, strict) for wanted in schema))
     )
 
 
@@ -71,10 +120,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Read an export under a declared or an inferred schema."""
-    return decode_documents(read_lines(spark, path), schema)
+    return decode_documents(read_lines(spark, path), schema, strict=strict)
 
 
 def normalize_object_ids(rows: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
@@ -89,17 +138,25 @@ def normalize_object_ids(rows: DataFrame, *columns: str, strict: bool = False) -
     return rows.withColumns(rewritten) if rewritten else rows
 
 
-def _readable(inferred: T.DataType) -> T.DataType:
-    """The type as which values of an inferred variant type are decoded."""
-    match inferred:
-        case T.StructType(names=["$date"]):
-            return T.TimestampType()
-        case T.StructType(fields=fields) if fields:
-            return T.StructType([T.StructField(f.name, _readable(f.dataType)) for f in fields])
-        case T.ArrayType(elementType=element_type):
-            return T.ArrayType(_readable(element_type))
-        case T.FractionalType():
-            return T.DoubleType()
-        case T.LongType() | T.BooleanType():
-            return inferred
-    return T.StringType()
+def _open_values(values: DataFrame) -> DataFrame:
+    """Add a row for each member or element of ``value``. In a path, null stands for an element."""
+    elements = F.transform(
+        F.col("value").try_cast("array<variant>"),
+        lambda element: F.struct(F.lit(None).cast("string").alias("key"), element.alias("value")),
+    )
+    parts = F.coalesce(F.map_entries(members(F.col("value"))), elements, F.array())
+    value, is_part = F.col("part.value"), F.col("part").isNotNull()
+    wrapper = F.array_join(F.map_keys(members(value)), ",")
+    kind = (
+        F.when(~is_part, F.col("type"))
+        .when(F.schema_of_variant(value) == "BIGINT", "integer")
+        .when(wrapper.isin("$numberDouble", "$numberDecimal"), "number")
+        .otherwise(json_type(value))
+    )
+    path = F.when(is_part, F.array_append("path", F.col("part.key"))).otherwise(F.col("path"))
+    unopened = F.when(F.col("type").isin("object", "array"), value)
+    return (
+        values.withColumn("part", F.explode(F.array_prepend(parts, F.lit(None))))
+        .withColumn("type", computed_once(kind))
+        .select(path.alias("path"), unopened.alias("value"), "type")
+    )

@@ -38,6 +38,28 @@ SCHEMAS = {
     ),
 }
 
+# The tables that ``lookups`` brings together, with their kinds. They may be stored apart.
+LOOKUP_TABLES = {
+    "topics": "topic",
+    "tags": "tag",
+    "organizations": "organization",
+    "collections": "collection",
+}
+
+# The columns, in whichever table, that hold document ids or lists of them.
+ID_COLUMNS = (
+    "_id",
+    "topics",
+    "tags",
+    "organization",
+    "organizations",
+    "user",
+    "user_id",
+    "source",
+    "learningObjectId",
+    "downloadedBy",
+)
+
 # The part of the search index that says where an object's page is and whether it is public.
 INDEX_PAGES = "cuid string, status string, author struct<username:string>"
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
+from shelfpulse.functions.object_ids import is_object_id
 from shelfpulse.sources.documents import (
     decode_documents,
     infer_schema,
@@ -14,7 +19,8 @@ from shelfpulse.sources.documents import (
     read_lines,
 )
 from shelfpulse.sources.folders import Location
-from shelfpulse.sources.schemas import SCHEMAS
+from shelfpulse.sources.schemas import ID_COLUMNS, LOOKUP_TABLES, SCHEMAS
+from shelfpulse.sources.workspace import no_rows
 
 CATALOG_PREFIX = "catalog:"
 
@@ -22,6 +28,8 @@ CATALOG_PREFIX = "catalog:"
 # metadata of ``event_id`` passes that on, and spares every job the shuffle that removes them.
 ONE_ROW_PER_EVENT = "_ONE_ROW_PER_EVENT"
 
+_NAMED = "_id string, name string"
+
 
 class Tables:
     """The tables under a ``data_dir``.
@@ -30,14 +38,19 @@ class Tables:
     ``NAME.json``, either being a file or a folder of files. Or it is ``catalog:DATABASE`` for the
     tables of Spark's catalog, or just ``catalog:`` for the session's temporary views, which is the
     way to feed jobs from a connector or from any other DataFrame.
+
+    Ids may be stored as hex or as twelve bytes, also inside lists. Bytes of another length read as
+    null, as does an export's unreadable date; if ``strict``, either fails the job. In place of
+    ``lookups`` there may be the tables ``topics``, ``tags``, ``organizations`` and ``collections``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, *, strict: bool = False) -> None:
         self.spark = spark
+        self.strict = strict
         self.data_dir = str(data_dir).rstrip("/")
 
     def __contains__(self, name: str) -> bool:
-        return self._find(name) is not None
+        return self._find(name) is not None or self._is_split(name)
 
     def locate(self, name: str) -> tuple[str, str]:
         """A table's form, which is ``parquet``, ``json`` or ``catalog``, and its path or name."""
@@ -51,31 +64,48 @@ class Tables:
 
         Other stored fields are dropped, and declared fields that are not stored are null.
         """
-        (form, place), schema = self.locate(name), schema or SCHEMAS[name]
-        if form == "catalog":
-            return self.read_whole(name).to(T.StructType.fromDDL(schema))
+        schema = schema or SCHEMAS[name]
+        form, place = ("split", "") if self._is_split(name) else self.locate(name)
         if form == "json":
-            return read_documents(self.spark, place, schema)
-        rows = self.spark.read.schema(schema).parquet(place)
+            return read_documents(self.spark, place, schema, strict=self.strict)
+        if form != "parquet":
+            return self.read_whole(name).to(T.StructType.fromDDL(schema))
+        rows = read_declared(self.spark, self.spark.read, place, schema, strict=self.strict)
         if name == "page_views" and Location(self.spark, f"{place}/{ONE_ROW_PER_EVENT}").exists():
             return rows.withMetadata("event_id", {ONE_ROW_PER_EVENT: True})
         return rows
 
     def read_whole(self, name: str) -> DataFrame:
-        """A table with every stored column. Ids declared as text may be stored as bytes."""
+        """A table with every stored column, and its ids in their declared form."""
+        if self._is_split(name):
+            return self.lookups(*LOOKUP_TABLES.values())
         form, place = self.locate(name)
-        declared = T.StructType.fromDDL(SCHEMAS[name])
+        declared = T.StructType.fromDDL(_NAMED if name in LOOKUP_TABLES else SCHEMAS[name])
         if form == "json":
             lines = read_lines(self.spark, place)
-            further = [f for f in infer_schema(lines) if f.name not in declared.names]
-            return decode_documents(lines, T.StructType(declared.fields + further))
+            further = [
+                f for f in infer_schema(lines, declared.names) if f.name not in declared.names
+            ]
+            return decode_documents(
+                lines, T.StructType(declared.fields + further), strict=self.strict
+            )
         stored = self.spark.table(place) if form == "catalog" else self.spark.read.parquet(place)
-        textual = {f.name for f in declared if f.dataType != T.BinaryType()}
-        return normalize_object_ids(stored, *textual.intersection(stored.columns))
+        return _with_declared_ids(stored, declared, self.strict)
 
     def lookups(self, *kinds: str) -> DataFrame:
         """The lookup rows of the given kinds: topic, tag, organization or collection."""
-        return self.read_whole("lookups").where(F.col("kind").isin(*kinds))
+        if not self._is_split("lookups"):
+            return self.read_whole("lookups").where(F.col("kind").isin(*kinds))
+        parts = [
+            self.read_whole(name).withColumn("kind", F.lit(kind))
+            for name, kind in LOOKUP_TABLES.items()
+            if kind in kinds and name in self
+        ]
+        nothing = no_rows(self.spark, SCHEMAS["lookups"])
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, nothing)
+
+    def _is_split(self, name: str) -> bool:
+        return name == "lookups" and not self._find(name) and any(map(self._find, LOOKUP_TABLES))
 
     def _find(self, name: str) -> tuple[str, str] | None:
         if self.data_dir.startswith(CATALOG_PREFIX):
@@ -86,3 +116,46 @@ class Tables:
             if Location(self.spark, path).exists():
                 return form, path
         return None
+
+
+def read_declared(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    *,
+    strict: bool = False,
+) -> DataFrame:
+    """Parquet files under a declared schema, in whichever form the first of them stores its ids."""
+    declared = T.StructType.fromDDL(schema)
+    ids = set(declared.names).intersection(ID_COLUMNS)
+    stored = _stored_types(spark, path) if ids else {}
+    forms = [T.StringType(), T.BinaryType()]
+    forms += [T.ArrayType(form) for form in forms]
+    fields = [
+        T.StructField(
+            f.name, stored[f.name]
+        ) if f.name in ids and stored.get(f.name) in forms else f
+        for f in declared
+    ]
+    rows = reader.schema(T.StructType(fields)).parquet(path)
+    return rows if fields == declared.fields else _with_declared_ids(rows, declared, strict)
+
+
+def _stored_types(spark: SparkSession, path: str) -> dict[str, T.DataType]:
+    """The columns of a Parquet table; none if it has no file yet."""
+    try:
+        return {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+
+
+def _with_declared_ids(rows: DataFrame, declared: T.StructType, strict: bool) -> DataFrame:
+    for name in set(ID_COLUMNS).intersection(declared.names, rows.columns):
+        if declared[name].dataType != T.BinaryType():
+            rows = normalize_object_ids(rows, name, strict=strict)
+        elif rows.schema[name].dataType == T.StringType():
+            rows = rows.withColumn(name, F.when(is_object_id(name), F.unhex(name)))
+    return rows

@@ -6,6 +6,8 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,3 +46,9 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 def measure(rows: DataFrame, aggregate: Column) -> int | float:
     """One number about the rows, for a job to steer by; zero if there are none."""
     return rows.agg(aggregate).collect()[0][0] or 0
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that Spark knows to be empty while planning, so that joins with it cost nothing."""
+    nothing = F.lit(None).cast(T.StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(nothing).select("row.*").limit(0)

@@ -45,13 +45,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with 20,000 page views."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Realistic tables with 200,000 page views, enough to assess models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +73,9 @@ def output_dir(tmp_path: Path) -> str:
 def tables(tmp_path: Path) -> Callable[..., str]:
     """Write the given tables, and all others empty, and return their folder."""
     return partial(write_tables, tmp_path / "tables")
+
+
+def _sample(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, name))

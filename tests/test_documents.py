@@ -7,7 +7,7 @@ import pytest
 
 from shelfpulse import streaming
 from shelfpulse.plans import catalog, quality, reports
-from shelfpulse.sources.documents import decode_documents, read_documents
+from shelfpulse.sources.documents import decode_documents, parse_objects, read_documents
 from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.tables import Tables
 from tests.building import at, frame, oid
@@ -58,6 +58,62 @@ def test_inference_unwraps_at_any_depth(spark):
     ]
 
 
+def test_a_field_of_mixed_type_keeps_no_wrapper(spark):
+    values = {
+        "12 KB": "12 KB",
+        '{"$oid":"quoted"}': '{"$oid":"quoted"}',
+        "723259": {"$numberLong": "723259"},
+        "0.5": {"$numberDouble": "0.5"},
+        "NaN": {"$numberDouble": "NaN"},
+        ID: {"$oid": ID.upper()},
+        "2020-01-01T00:00:00Z": {"$date": "2020-01-01T00:00:00Z"},
+        "1970-01-01T00:00:01.500Z": {"$date": {"$numberLong": "1500"}},
+        f'[7,{{"by":"{ID}"}}]': [{"$numberInt": "7"}, {"by": {"$oid": ID}}],
+        '{"at":["1970-01-01T00:00:00.000Z"]}': {"at": [{"$date": 0}]},
+        "true": True,
+        None: None,
+    }
+    typed = decode_documents(
+        lines(spark, *({"n": n, "v": v} for n, v in enumerate(values.values())))
+    )
+    assert rows_of(typed) == list(enumerate(values))
+
+
+def test_a_timestamp_may_be_a_bare_number_in_a_wrapper_or_plain_text(spark):
+    forms = [
+        {"$date": 1_600_000_000_000}, "2020-09-13T12:26:40+00:00Z", "2020-09-13 07:26:40-05:00"
+    ]
+    export = lines(spark, *({"at": form} for form in [*forms, "soon", None]))
+    expected = [(at("2020-09-13T12:26:40"),)] * 3 + [(None,)] * 2
+    assert rows_of(decode_documents(export, "at timestamp")) == expected
+    with pytest.raises(Exception, match="not a date: soon"):
+        decode_documents(export, "at timestamp", strict=True).collect()
+
+
+def test_keys_that_differ_in_case_get_a_column_each(spark):
+    typed = decode_documents(
+        lines(spark, {"name": "a", "in": {"x": 1}}, {"Name": "b", "in": {"X": 2}})
+    )
+    assert typed.dtypes == [
+        ("Name_2", "string"), ("in", "struct<X_2:bigint,x:bigint>"), ("name", "string")
+    ]
+    assert rows_of(typed.select("name", "Name_2", "in.*")) == [
+        (None, "b", 2, None), ("a", None, None, 1)
+    ]
+
+
+def test_repeated_keys_are_mended_without_a_session_setting(spark):
+    texts = [
+        r'{"a": 1, "b": "}{\"a\":", "\u0061" : [{"c": 1, "c": {"c": 2}}, {"c": 3}], "ab": {}}',
+        '{"b": {"a": [1, {"b": 2}]}, "b": "x:", "b": "y"}',
+    ]
+    parsed = parse_objects(lines(spark, *texts), "line").selectExpr("to_json(document)")
+    assert [json.loads(text) for (text,) in parsed.collect()] == [
+        json.loads(text) for text in texts
+    ]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_a_declared_schema_drops_other_fields_and_fills_missing_ones(spark, tmp_path):
     (tmp_path / "index.json").write_text('{"cuid": "c1", "author": {"username": "ann", "age": 3}}')
     schema = "author struct<username:string>, status string"
@@ -96,6 +152,13 @@ def test_the_file_export_is_scanned_under_its_inferred_schema(spark, sample_dir)
     assert scanned >= set(ask("SELECT _id, name, uploaded_at, uploaded_by FROM files", sample_dir))
 
 
+def test_no_wrapper_is_left_in_the_scanned_export(spark, large_sample_dir):
+    documents = catalog.scan_documents(spark, large_sample_dir)
+    assert documents.where("to_json(struct(*)) RLIKE '[$](oid|date|number)'").isEmpty()
+    sizes = ask("SELECT _id, size::VARCHAR FROM files WHERE size IS NOT NULL", large_sample_dir)
+    assert set(rows_of(documents.select("_id", "size"))) >= set(sizes)
+
+
 @pytest.mark.parametrize(
     "job",
     [
