@@ -11,12 +11,20 @@ from shelfpulse.operators.timelines import with_neighbours
 from shelfpulse.sources.exports import write_export
 from shelfpulse.sources.file_documents import latest_files, rejected_lines
 from shelfpulse.sources.schemas import SCHEMAS
-from shelfpulse.sources.store import Store, Table, hash_buckets
+from shelfpulse.sources.store import Store, Table
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import fresh_folder, materialize
 
-INDEX = Table("objects_index", SCHEMAS["objects_index"], hash_buckets("cuid"))
-_FIRST_COPY = "first copy"
+
+def _latest_merge(entries: DataFrame) -> DataFrame:
+    """Per cuid, the null one too, the entries of the last merge that touched it."""
+    marked = entries.withColumn("_mark", F.struct("cuid", "merge"))
+    last = F.struct("cuid", F.max("merge").alias("merge"))
+    return marked.join(entries.groupBy("cuid").agg(last.alias("_mark")), "_mark", "left_semi")
+
+
+# A merge stores only the rows that it changes. A row without an id marks a deleted cuid.
+INDEX = Table("objects_index", f"{SCHEMAS['objects_index']}, merge int", _latest_merge)
 
 
 def import_file_documents(
@@ -62,21 +70,27 @@ def objects_index_merge(
     """
     tables = Tables(spark, data_dir)
     store = Store(spark, output_dir or fresh_folder(spark, "index"))
-    if _FIRST_COPY not in store.batches:
-        store.append(INDEX, tables.read("objects_index"))
-        store.commit(_FIRST_COPY)
-    plan = materialize(_plan_merge(store.read(INDEX), tables.read("learning_objects")))
-    if touched := INDEX.partitions_of(plan.where(F.col("action") != "keep")):
-        wanted = plan.where(F.col("wanted").isNotNull()).select("wanted.*")
-        store.replace(INDEX, wanted.where(INDEX.partition().cast("string").isin(touched)), touched)
-        store.commit()
-    merged = store.read(INDEX).select("cuid", "_id", "version", "status")
+    if store.progress is None:
+        store.add(INDEX, tables.read("objects_index").withColumn("merge", F.lit(0)))
+        store.commit("0")
+    plan = materialize(_plan_merge(merged_index(store), tables.read("learning_objects")))
+    if not (changes := plan.where(F.col("action") != "keep")).isEmpty():
+        merge = int(store.progress) + 1
+        rows = changes.select(F.col("cuid").alias("changed"), "wanted.*")
+        store.add(INDEX, rows.withColumns({"cuid": F.col("changed"), "merge": F.lit(merge)}))
+        store.commit(str(merge))
+    merged = merged_index(store).select("cuid", "_id", "version", "status")
     return plan.drop("wanted").dropna(subset=["cuid"]).join(merged, "cuid", "left")
 
 
+def merged_index(store: Store) -> DataFrame:
+    """The copy of the search index that ``objects_index_merge`` keeps in a store."""
+    return store.read(INDEX).where(F.col("_id").isNotNull()).drop("merge")
+
+
 def _plan_merge(index: DataFrame, objects: DataFrame) -> DataFrame:
     """Per cuid: the ``action``, the number of ``old_rows`` and the ``wanted`` index row."""
-    row = F.struct(*INDEX.columns)
+    row = F.struct(*index.columns)
     objects = objects.withColumnRenamed("collection", "objectCollection")
     wanted = current_versions(objects, row.alias("wanted"))
     stored = index.groupBy("cuid").agg(F.count("*").alias("old_rows"), F.first(row).alias("stored"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,17 @@ from shelfpulse.sources.workspace import fresh_folder
 
 # How far a browser's clock may run ahead of the server's.
 CLOCK_TOLERANCE = timedelta(minutes=5)
-# The arrival times at which one batch of the log ends and the next begins.
-BATCH_CUTOFFS = (datetime(2024, 10, 16, 18, tzinfo=UTC), datetime(2025, 1, 15, 18, tzinfo=UTC))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "path").agg(
+        F.sum("views").alias("views"), F.max("last_received_at").alias("last_received_at")
+    )
+
 
 SEEN = seen_views("path string")
 DAILY_VIEWS = Table(
-    "daily_views",
-    "day date, path string, views bigint, last_received_at timestamp",
-    lambda: F.col("day"),
+    "daily_views", "day date, path string, views bigint, last_received_at timestamp", _add_up
 )
 
 
@@ -71,7 +74,7 @@ def daily_views_upsert(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    cutoffs: Sequence[datetime] = BATCH_CUTOFFS,
+    cutoffs: Sequence[datetime] = (),
 ) -> DataFrame:
     """Merge the log, batch by batch, into a table of daily views per path; return the table.
 
@@ -82,28 +85,21 @@ def daily_views_upsert(
     store = Store(spark, output_dir or fresh_folder(spark, "daily-views"))
     log = rest = Tables(spark, data_dir).read("page_views")
     for cutoff in sorted(cutoffs):
-        name = f"received before {cutoff.isoformat()}"
-        if name not in store.batches:
-            merge_views(store, rest.where(F.col("received_at") < cutoff), name)
+        if not store.progress or cutoff > datetime.fromisoformat(store.progress):
+            merge_views(store, rest.where(F.col("received_at") < cutoff), cutoff.isoformat())
         rest = log.where(F.col("received_at") >= cutoff)
     merge_views(store, rest)
     return store.read(DAILY_VIEWS)
 
 
-def merge_views(store: Store, batch: DataFrame, name: str | None = None) -> None:
+def merge_views(store: Store, batch: DataFrame, progress: str | None = None) -> None:
     """Add a batch's views to the days on which they happened, however long ago that was.
 
     Views that any earlier batch held are passed over, so batches may repeat or overlap.
     """
-    fresh = store.insert_new(SEEN, traffic.with_path(batch.dropna(subset=["url"])), "event_id")
+    fresh = store.add_new(SEEN, traffic.with_path(batch.dropna(subset=["url"])), "event_id")
     changes = fresh.withColumns(
         {"day": utc_day("ts"), "views": F.lit(1), "last_received_at": F.col("received_at")}
     )
-    store.upsert(DAILY_VIEWS, changes, _add_up)
-    store.commit(name)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("day", "path").agg(
-        F.sum("views").alias("views"), F.max("last_received_at").alias("last_received_at")
-    )
+    store.add(DAILY_VIEWS, changes)
+    store.commit(progress)

@@ -21,7 +21,7 @@ ARCHIVE = Table(
     "archive",
     "report string, report_date date, page string, views bigint, response_id bigint,"
     " fetched_at timestamp, position int",
-    lambda: F.col("report_date"),
+    newest_counts,
 )
 
 
@@ -60,5 +60,5 @@ def report_archive_merge(
 
 def merge_responses(store: Store, responses: DataFrame) -> None:
     """Upsert one batch of responses into the archive. Applying it again changes nothing."""
-    store.upsert(ARCHIVE, materialize(page_counts(responses)), newest_counts)
+    store.add(ARCHIVE, page_counts(responses))
     store.commit()

@@ -24,10 +24,13 @@ _CSV = {
 }
 FORMATS = {"csv": _CSV, "json": _JSON, "parquet": {}}
 
+_MARKER = "_SUCCESS"
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a complete export stands at this path."""
-    return (Location(spark, path) / "_SUCCESS").exists()
+    return (Location(spark, path) / _MARKER).exists()
 
 
 def write_export(
@@ -48,12 +51,16 @@ def write_export(
     unique_name = f"{target.name}-{uuid4().hex}"
     draft = target.parent / f"_unfinished/{unique_name}"
     flat = _nested_as_json(rows) if file_format == "csv" else rows
-    flat.write.format(file_format).save(draft.path, **FORMATS[file_format], **writer_options)
-    if not is_finished(spark, draft.path):
-        (draft / "_SUCCESS").create_text("")
+    options = {**FORMATS[file_format], **writer_options, _WRITE_MARKER: "false"}
+    flat.write.format(file_format).save(draft.path, **options)
+    # An object store moves a folder file by file, so the marker leaves first and arrives last.
     if target.exists():
-        target.move_to(target.parent / f"_replaced/{unique_name}")
+        replaced = target.parent / f"_replaced/{unique_name}"
+        if is_finished(spark, path):
+            (target / _MARKER).move_to(target / "_REPLACED")
+        target.move_to(replaced)
     draft.move_to(target)
+    (target / _MARKER).create_text("")
     return read_export(spark, path, rows.schema, file_format)
 
 

@@ -2,35 +2,21 @@
 
 Page views can arrive any time later and any number of times. A watermark would lose some, and
 without one Spark's own state would grow for ever on the executors. Each job therefore keeps the
-events it has seen in a table of its store, of which a batch reads only the partitions it touches.
+events it has seen in a table of its store, of which a batch reads only its own stretch of time.
 That table and the results are committed together, so a batch that is replayed after a stop holds
 nothing new and changes nothing.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from shelfpulse.functions.dates import time_slot, utc_day
 from shelfpulse.sources.store import Table
 
-ARRIVAL_SLOT = timedelta(hours=1)
-
 
 def seen_views(columns: str) -> Table:
     """A table of seen views, with the further columns that a job needs of them.
 
-    Copies share the time of the view's first arrival. Partitioned by that, a batch is checked
-    against about an hour of ids, however old its events are.
+    Copies share the time of the view's first arrival. So a batch is checked only against the views
+    that arrived with its own, however long ago they happened.
     """
     schema = f"event_id bigint, received_at timestamp, ts timestamp, {columns}"
-    return Table("seen", schema, lambda: time_slot("received_at", ARRIVAL_SLOT))
-
-
-def days_within(events: DataFrame, reach: timedelta) -> set[str]:
-    """The UTC days that lie within ``reach``, less than half a day, of some event's ``ts``."""
-    ends = F.array(utc_day(F.col("ts") - reach), utc_day(F.col("ts") + reach))
-    return {day.isoformat() for (day,) in events.select(F.explode(ends)).distinct().collect()}
+    return Table("seen", schema, time="received_at")

@@ -1,50 +1,52 @@
 """Parquet tables that jobs update batch by batch.
 
-Plain Parquet has no ``MERGE``, and overwriting a partition in place loses it if the job stops
-halfway. So changed partitions are written to new files, and a small commit file then says which
-files are current for each partition. Untouched partitions keep theirs. Spark sizes the files: a
-large partition is spread over many, and small ones share one.
+Plain Parquet has no ``MERGE``, and overwriting in place loses data if the job stops halfway. So a
+batch only adds a segment, a new folder with its own changes, and a small commit file names the
+current segments. Rows of one key are combined when the table is read.
+
+Whenever ``FOLD`` segments of one level have gathered, they are folded into one of the next level.
+A table thus has a logarithmic number of segments, and a row is rewritten that many times at most.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfpulse.functions.dates import utc_day
 from shelfpulse.sources.folders import Location
+from shelfpulse.sources.workspace import no_rows
 
-# For each partition, its files as WRITE/NAME within the table's folder.
-Files = dict[str, list[str]]
+FOLD = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition`` gives each row one of a bounded set of non-null values."""
+    """A stored table.
+
+    ``combine`` reduces rows to one per key, and must give the same in whatever portions it gets
+    them. If ``time`` names a timestamp column, folded segments have a folder for each of its days.
+    """
 
     name: str
     schema: str
-    partition: Callable[[], Column]
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    time: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return T.StructType.fromDDL(self.schema).names
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions into which the rows fall."""
-        values = rows.select(self.partition().cast("string")).distinct()
-        return {row[0] for row in values.collect()}
-
-
-def hash_buckets(*key: str, count: int = 1024) -> Callable[[], Column]:
-    """A partitioning for tables whose key has no time in it."""
-    return lambda: F.pmod(F.xxhash64(*key), F.lit(count))
+    def combined(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.columns)
+        return self.combine(rows).select(*self.columns) if self.combine else rows
 
 
 class Store:
@@ -57,93 +59,95 @@ class Store:
         self.spark = spark
         self._root = Location(spark, path)
         commits = [name for name in (self._root / "commits").names() if name.endswith(".json")]
-        self._state = {"number": 0, "batches": [], "tables": {}}
+        self._state = {"number": 0, "progress": None, "segments": {}}
         if commits:
             self._state = json.loads((self._root / f"commits/{commits[-1]}").read_text())
 
     @property
-    def batches(self) -> list[str]:
-        """The names of the batches that have been committed."""
-        return self._state["batches"]
-
-    def commit(self, batch: str | None = None) -> None:
-        """Publish all changes made so far, optionally noting a named batch as applied."""
-        self._state["number"] += 1
-        if batch is not None:
-            self.batches.append(batch)
+    def progress(self) -> str | None:
+        """The last note that the job committed about how far it has come."""
+        return self._state["progress"]
+
+    def commit(self, progress: str | None = None) -> None:
+        """Publish all changes made so far."""
+        self._state.update(number=self._state["number"] + 1, progress=progress or self.progress)
         commit_file = self._root / f"commits/{self._state['number']:012d}.json"
         commit_file.create_text(json.dumps(self._state))
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of a table, or of some of its partitions."""
-        files = self._files(table)
-        wanted = files if partitions is None else files.keys() & partitions
-        return self._scan(table, {partition: files[partition] for partition in wanted})
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table."""
+        segments = self._segments(table)
+        rows = self._scan(table, segments)
+        return table.combined(rows) if len(segments) > 1 else rows
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        written = self._write(table, rows)
-        for partition, files in written.items():
-            self._files(table).setdefault(partition, []).extend(files)
-        return self._scan(table, written)
+    def read_near(self, table: Table, rows: DataFrame, reach: timedelta = timedelta()) -> DataFrame:
+        """At least the stored rows within ``reach``, under half a day, of the ``time`` of ``rows``.
 
-    def insert_new(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        Only the newest few segments and the folders of the days in question are opened.
+        """
+        if not (segments := self._segments(table)):
+            return self._scan(table, [])
+        time = F.col(table.time)
+        ends = rows.select(F.explode(F.array(time - reach, time + reach)).alias(table.time))
+        micros = F.unix_micros(time)
+        spans = ends.dropna().groupBy(utc_day(time)).agg(F.min(micros), F.max(micros)).collect()
+        if not spans:
+            return self._scan(table, [])
+        days, firsts, lasts = zip(*spans)
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts)))
+        return self._scan(table, segments, days).where(time.between(first, last))
+
+    def add(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append rows or, if the table combines them, upsert them. Return them as stored."""
+        segments = self._segments(table)
+        segments.append(added := self._write(table, rows, level=0))
+        while len(segments) >= FOLD and (level := _level(segments[-FOLD])) == _level(segments[-1]):
+            segments[-FOLD:] = [self._write(table, self._scan(table, segments[-FOLD:]), level + 1)]
+        return self._scan(table, [added])
+
+    def add_new(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
         """Add, once each, the rows whose key is not stored yet, and return just those.
 
-        Rows with the same key must be copies, so that only their own partitions need checking.
+        Rows with the same key must be copies, so that only their own time needs checking.
         """
         fresh = rows.select(*table.columns).distinct()
-        if self._files(table):
-            fresh = fresh.join(self.read(table, table.partitions_of(rows)), key, "left_anti")
-        return self.append(table, fresh)
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Put the rows in place of everything that the given partitions hold."""
-        written = self._write(table, rows)
-        for partition in partitions:
-            self._files(table).pop(partition, None)
-        self._files(table).update(written)
-
-    def upsert(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge changes into a table. ``combine`` reduces old and new rows to one per key."""
-        touched = table.partitions_of(changes) if self._files(table) else set()
-        together = self.read(table, touched).unionByName(changes.select(*table.columns))
-        self.replace(table, combine(together), touched)
+        return self.add(table, fresh.join(self.read_near(table, rows), key, "left_anti"))
 
     def unused_folders(self) -> list[str]:
         """The folders that hold no current rows. Their owner may remove them while no job runs."""
-        unused = []
-        for name, partitions in self._state["tables"].items():
-            used = {file.partition("/")[0] for files in partitions.values() for file in files}
-            folder = self._root / name
-            unused += [f"{folder.path}/{write}" for write in folder.names() if write not in used]
-        return unused
-
-    def _files(self, table: Table) -> Files:
-        return self._state["tables"].setdefault(table.name, {})
-
-    def _write(self, table: Table, rows: DataFrame) -> Files:
-        """Write rows to a new folder. Each is marked WRITE/PARTITION in the column ``_origin``."""
-        write = uuid4().hex
-        folder = f"{self._root.path}/{table.name}/{write}"
-        origin = F.concat(F.lit(f"{write}/"), table.partition().cast("string"))
-        marked = rows.select(*table.columns, origin.alias("_origin"))
-        marked.hint("rebalance", "_origin").write.parquet(folder)
-        stored = self.spark.read.schema("_origin string").parquet(folder)
-        files = defaultdict(list)
-        for mark, name in stored.select("_origin", "_metadata.file_name").distinct().collect():
-            files[mark.removeprefix(f"{write}/")].append(f"{write}/{name}")
-        return files
-
-    def _scan(self, table: Table, files: Files) -> DataFrame:
-        """Read partitions, passing over the rows of others that share their files."""
-        if not files:
-            nothing = F.lit(None).cast(T.StructType.fromDDL(table.schema)).alias("row")
-            return self.spark.range(1).select(nothing).select("row.*").limit(0)
-        located = [(partition, file) for partition in files for file in files[partition]]
-        paths = {f"{self._root.path}/{table.name}/{file}" for _, file in located}
-        marks = {f"{file.partition('/')[0]}/{partition}" for partition, file in located}
-        stored = self.spark.read.schema(f"{table.schema}, _origin string").parquet(*paths)
-        return stored.where(f"_origin IN ({', '.join(map(repr, marks))})").drop("_origin")
+        return [
+            f"{self._root.path}/{name}/{folder}"
+            for name, segments in self._state["segments"].items()
+            for folder in (self._root / name).names()
+            if folder not in segments
+        ]
+
+    def _segments(self, table: Table) -> list[str]:
+        return self._state["segments"].setdefault(table.name, [])
+
+    def _write(self, table: Table, rows: DataFrame, level: int) -> str:
+        segment, rows, by = f"{level}-{uuid4().hex}", table.combined(rows), []
+        if level and table.time:
+            rows, by = rows.withColumn("_day", utc_day(table.time)), ["_day"]
+            rows = rows.hint("rebalance", "_day").sortWithinPartitions("_day", table.time)
+        rows.write.parquet(f"{self._root.path}/{table.name}/{segment}", partitionBy=by)
+        return segment
+
+    def _scan(
+        self, table: Table, segments: list[str], days: Collection[date] | None = None
+    ) -> DataFrame:
+        paths = []
+        for segment in segments:
+            folder = f"{self._root.path}/{table.name}/{segment}"
+            if days is not None and _level(segment):
+                stored = set(Location(self.spark, folder).names())
+                paths += [f"{folder}/_day={day}" for day in days if f"_day={day}" in stored]
+            else:
+                paths.append(folder)
+        if not paths:
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _level(segment: str) -> int:
+    return int(segment.partition("-")[0])

@@ -10,23 +10,36 @@ from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import released_pages
 from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.seen import seen_views
-from shelfpulse.sources.store import Store, Table, hash_buckets
+from shelfpulse.sources.store import Store, Table
 from shelfpulse.sources.workspace import materialize
 from shelfpulse.streaming.runner import Backlog, LiveTable
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
 
-DETAIL_VIEWS = Table("detail_views", "day date, cuid string, views bigint", lambda: F.col("day"))
+
+def _add_views(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*counts.drop("views").columns).agg(F.sum("views").alias("views"))
+
+
+def _add_searches(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("term").agg(
+        F.sum("searches").alias("searches"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+DETAIL_VIEWS = Table("detail_views", "day date, cuid string, views bigint", _add_views)
 COLLECTION_VIEWS = Table(
     "collection_views",
     "collection string, window_start timestamp, window_end timestamp, views bigint",
-    lambda: utc_day("window_start"),
+    _add_views,
 )
 SEARCH_TERMS = Table(
     "search_terms",
     "term string, searches bigint, first_seen timestamp, last_seen timestamp",
-    hash_buckets("term"),
+    _add_searches,
 )
 
 
@@ -66,12 +79,12 @@ def live_detail_views(log: DataFrame, index: DataFrame) -> LiveTable:
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = (
-            store.insert_new(seen, views, "event_id")
+            store.add_new(seen, views, "event_id")
             .groupBy(utc_day("ts").alias("day"), "username", "cuid")
             .agg(F.count("*").alias("views"))
             .join(public, ["username", "cuid"])
         )
-        store.upsert(DETAIL_VIEWS, changes, _add_views)
+        store.add(DETAIL_VIEWS, changes)
 
     return LiveTable(traffic.detail_views(log).select(*seen.columns), apply_batch, DETAIL_VIEWS)
 
@@ -82,12 +95,12 @@ def live_collection_views(log: DataFrame, collections: DataFrame) -> LiveTable:
 
     def apply_batch(store: Store, views: DataFrame) -> None:
         changes = (
-            store.insert_new(seen, views, "event_id")
+            store.add_new(seen, views, "event_id")
             .groupBy("collection", F.window("ts", WINDOW_LENGTH, WINDOW_STEP))
             .count()
             .select("collection", "window.start", "window.end", "count")
         )
-        store.upsert(COLLECTION_VIEWS, changes.toDF(*COLLECTION_VIEWS.columns), _add_views)
+        store.add(COLLECTION_VIEWS, changes.toDF(*COLLECTION_VIEWS.columns))
 
     landings = traffic.landing_views(log, collections).select(*seen.columns)
     return LiveTable(landings, apply_batch, COLLECTION_VIEWS)
@@ -98,21 +111,9 @@ def live_search_terms(log: DataFrame) -> LiveTable:
     seen = seen_views("term string")
 
     def apply_batch(store: Store, views: DataFrame) -> None:
-        changes = store.insert_new(seen, views, "event_id").withColumns(
+        changes = store.add_new(seen, views, "event_id").withColumns(
             {"searches": F.lit(1), "first_seen": F.col("ts"), "last_seen": F.col("ts")}
         )
-        store.upsert(SEARCH_TERMS, changes, _add_searches)
+        store.add(SEARCH_TERMS, changes)
 
     return LiveTable(traffic.searches(log).select(*seen.columns), apply_batch, SEARCH_TERMS)
-
-
-def _add_views(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*counts.drop("views").columns).agg(F.sum("views").alias("views"))
-
-
-def _add_searches(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("term").agg(
-        F.sum("searches").alias("searches"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.catalog import download_facts
 from shelfpulse.operators.intervals import join_following
 from shelfpulse.operators.sessions import DOWNLOAD_WINDOW
-from shelfpulse.sources.seen import days_within
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
 
@@ -18,13 +16,13 @@ from shelfpulse.streaming.runner import Backlog, LiveTable
 SEEN = Table(
     "seen",
     "id struct<event_id:bigint,download_id:string>, user_id string, cuid string, ts timestamp",
-    lambda: utc_day("ts"),
+    time="ts",
 )
 PAIRS = Table(
     "download_views",
     "download_id string, event_id bigint, user_id string, cuid string, viewed_at timestamp,"
     " downloaded_at timestamp",
-    lambda: utc_day("downloaded_at"),
+    time="downloaded_at",
 )
 
 
@@ -52,9 +50,9 @@ def live_download_views(log: DataFrame, downloads: DataFrame) -> LiveTable:
 
 def _append_pairs(store: Store, events: DataFrame) -> None:
     """Store the pairs whose later arrival is in this batch, so that each is stored once."""
-    earlier = store.read(SEEN, days_within(events, DOWNLOAD_WINDOW))
-    fresh = store.insert_new(SEEN, events, "id")
-    store.append(PAIRS, _pair(fresh, earlier.union(fresh)).union(_pair(earlier, fresh)))
+    earlier = store.read_near(SEEN, events, DOWNLOAD_WINDOW)
+    fresh = store.add_new(SEEN, events, "id")
+    store.add(PAIRS, _pair(fresh, earlier.union(fresh)).union(_pair(earlier, fresh)))
 
 
 def _pair(view_events: DataFrame, download_events: DataFrame) -> DataFrame:

@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.catalog import has_valid_stars
 from shelfpulse.sources.schemas import SCHEMAS
-from shelfpulse.sources.store import Store, Table, hash_buckets
+from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
 
+
+def _keep_latest(ratings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("date", "rating_id", "value", "comment")).alias("latest")
+    return ratings.groupBy("source", "user").agg(latest).select("source", "user", "latest.*")
+
+
 LATEST_RATINGS = Table(
     "latest_ratings",
     "source string, user string, rating_id string, value int, comment string, date timestamp",
-    hash_buckets("source", "user"),
+    _keep_latest,
 )
-QUARANTINE = Table("quarantine", f"{SCHEMAS['ratings']}, reason string", lambda: F.col("reason"))
+QUARANTINE = Table("quarantine", f"{SCHEMAS['ratings']}, reason string", lambda r: r.distinct())
 
 
 def stream_latest_ratings(
@@ -38,11 +44,6 @@ def live_latest_ratings(ratings: DataFrame) -> LiveTable:
 
 def _apply_ratings(store: Store, ratings: DataFrame) -> None:
     is_valid = F.col("reason").isNull()
-    store.insert_new(QUARANTINE, ratings.where(~is_valid), "_id")
+    store.add(QUARANTINE, ratings.where(~is_valid))
     valid = ratings.where(is_valid).withColumnRenamed("_id", "rating_id")
-    store.upsert(LATEST_RATINGS, valid, _keep_latest)
-
-
-def _keep_latest(ratings: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("date", "rating_id", "value", "comment")).alias("latest")
-    return ratings.groupBy("source", "user").agg(latest).select("source", "user", "latest.*")
+    store.add(LATEST_RATINGS, valid)

@@ -9,16 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.sources.exports import is_finished, write_export
+from shelfpulse.sources.documents import decode_documents
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.store import Store, Table
-from shelfpulse.sources.tables import Tables
+from shelfpulse.sources.tables import Tables, read_declared
 from shelfpulse.sources.workspace import fresh_folder
 
 # A backlog is worked off in about this many batches, each of at most this many files.
 BATCHES = 3
 MAX_FILES = 10_000
+# Spark skips files that are this much older than the newest; its own default is one week.
+FOR_EVER = "3650000d"
 
 ApplyBatch = Callable[[Store, DataFrame], None]
 
@@ -61,10 +63,17 @@ class LiveTable:
         return Store(self.stream.sparkSession, f"{output_dir}/tables")
 
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
-    """A folder of Parquet files as a stream, under the declared schema of an input table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def file_stream(
+    spark: SparkSession, path: str, table: str, files_per_batch: int, form: str = "parquet"
+) -> DataFrame:
+    """A folder of ``parquet`` or ``json`` files as a stream, under an input table's schema.
+
+    Every new file is read, however old its modification time is.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=FOR_EVER)
+    if form == "json":
+        return decode_documents(reader.text(path).toDF("line"), SCHEMAS[table])
+    return read_declared(spark, reader, path, SCHEMAS[table])
 
 
 class Backlog:
@@ -77,20 +86,29 @@ class Backlog:
     def stream(self, table: str) -> DataFrame:
         """A table as a stream.
 
-        A folder of Parquet files is read where it is, and a later run picks up files added since.
-        A table in any other form, a lone file included, is first copied into such a folder.
+        A folder of files is read where it is, and a later run picks up the files added since. Of a
+        lone file or a catalog table, each run first copies the new rows into such a folder.
         """
         spark = self.tables.spark
         form, path = self.tables.locate(table)
-        if form != "parquet" or not Location(spark, path).is_folder():
-            path = f"{self._output_dir}/inbox/{table}"
-            if not is_finished(spark, path):
-                rows = self.tables.read(table)
-                write_export(rows, path, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
-        files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
-        return file_stream(spark, path, table, min(files // BATCHES, MAX_FILES) or 1)
+        if form == "catalog" or not Location(spark, path).is_folder():
+            form, path = "parquet", self._stage(table)
+        files = len(spark.read.text(path).inputFiles())
+        return file_stream(spark, path, table, min(files // BATCHES, MAX_FILES) or 1, form)
 
     def work_off(self, live: LiveTable) -> DataFrame:
         """Run a job until it has caught up, and return its table."""
         live.start(self._output_dir).awaitTermination()
         return live.read(self._output_dir)
+
+    def _stage(self, table: str) -> str:
+        """Add to the table's inbox the rows whose id, its first column, is not there yet."""
+        inbox = Location(self.tables.spark, f"{self._output_dir}/inbox/{table}")
+        rows = self.tables.read(table)
+        if inbox.exists():
+            staged = rows.sparkSession.read.schema(rows.schema).parquet(inbox.path)
+            rows = rows.join(staged, rows.columns[0], "left_anti")
+        if (count := rows.count()) or not inbox.exists():
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(count / BATCHES))
+            writer.parquet(inbox.path, mode="append")
+        return inbox.path

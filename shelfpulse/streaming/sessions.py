@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import DAY, utc_day
 from shelfpulse.operators import traffic
-from shelfpulse.operators.sessions import SESSION_GAP, merge_fragments, session_fragments
-from shelfpulse.sources.seen import days_within, seen_views
+from shelfpulse.operators.sessions import merge_fragments, session_fragments
+from shelfpulse.sources.seen import seen_views
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import Backlog, LiveTable
 
@@ -18,7 +15,7 @@ SEEN = seen_views("visitor_id bigint")
 SESSIONS = Table(
     "sessions",
     "visitor_id bigint, started_at timestamp, ended_at timestamp, views bigint",
-    lambda: utc_day("started_at"),
+    lambda fragments: merge_fragments(fragments, F.sum("views").alias("views")),
 )
 
 
@@ -36,24 +33,6 @@ def live_sessions(log: DataFrame) -> LiveTable:
 
 
 def _mend_sessions(store: Store, views: DataFrame) -> None:
-    """Treat stored sessions as fragments, and merge them anew with the batch's fragments."""
-    fresh = store.insert_new(SEEN, views, "event_id")
-    if nearby := days_within(fresh, SESSION_GAP):
-        days = nearby | _starts_of_sessions_entering(store, nearby)
-        fragments = session_fragments(fresh, F.count("*").alias("views"))
-        together = store.read(SESSIONS, days).unionByName(fragments)
-        store.replace(SESSIONS, merge_fragments(together, F.sum("views").alias("views")), days)
-
-
-def _starts_of_sessions_entering(store: Store, days: set[str]) -> set[str]:
-    """The days on which those sessions began that run into the given days from outside.
-
-    A session can last for weeks, so its start must be looked up. It is under way at the midnight
-    that opens a run of the days, and Parquet's statistics rule out nearly every file for that.
-    """
-    under_way = " OR ".join(
-        f"started_at < TIMESTAMP '{day} 00:00:00Z' AND ended_at >= TIMESTAMP '{day} 00:00:00Z'"
-        for day in days
-        if str(date.fromisoformat(day) - DAY) not in days
-    )
-    return SESSIONS.partitions_of(store.read(SESSIONS).where(under_way))
+    """Add the batch's fragments. The table joins them with the stored sessions that they touch."""
+    fresh = store.add_new(SEEN, views, "event_id")
+    store.add(SESSIONS, session_fragments(fresh, F.count("*").alias("views")))

@@ -8,14 +8,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfpulse.sources import store as store_module
 from shelfpulse.sources.exports import FORMATS, is_finished, write_export
+from shelfpulse.sources.folders import Location
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.sources.workspace import materialize, shared_folder
-from tests.building import frame
+from tests.building import after, frame
 from tests.comparing import assert_same, rows_of
+from tests.stopping import stopped_at
 
 TRICKY = [*"a ,'\\\n\r\t#\0\ufeff\u2028é😀", '"', ""]
-COUNTS = Table("counts", "shelf int, item string, n bigint", lambda: F.col("shelf"))
+COUNTS = Table(
+    "counts", "item string, n bigint", lambda rows: rows.groupBy("item").agg(F.sum("n").alias("n"))
+)
+EVENTS = Table("events", "id int, ts timestamp", time="ts")
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -49,39 +55,63 @@ def test_an_export_does_not_take_the_place_of_other_files(spark, tmp_path):
         write_export(spark.range(1), str(tmp_path))
 
 
-def add_up(rows):
-    return rows.groupBy("shelf", "item").agg(F.sum("n").alias("n"))
+def test_a_folder_on_the_move_never_looks_finished(spark, tmp_path, monkeypatch):
+    def move(source, target, plain=Location.move_to):
+        assert not Path(source.path.removeprefix("file:"), "_SUCCESS").exists()
+        plain(source, target)
 
+    monkeypatch.setattr(Location, "move_to", move)
+    path = str(tmp_path / "numbers")
+    write_export(spark.range(5), path)
+    with stopped_at(Location, "create_text", call=1):
+        write_export(spark.range(2), path)
+    assert not is_finished(spark, path)
+    assert write_export(spark.range(3), path).count() == 3 and is_finished(spark, path)
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+
+def test_an_upsert_writes_only_its_changes(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.upsert(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1), (2, "a", 1)]), add_up)
-    untouched = store.read(COUNTS, ["1"]).inputFiles()
-    changes = frame(spark, COUNTS.schema, [(2, "a", 5), (2, "b", 1), (3, "a", 1)])
-    store.upsert(COUNTS, changes, add_up)
-    assert rows_of(store.read(COUNTS)) == [(1, "a", 1), (2, "a", 6), (2, "b", 1), (3, "a", 1)]
-    assert store.read(COUNTS, ["1"]).inputFiles() == untouched
+    first = store.add(COUNTS, frame(spark, COUNTS.schema, [("a", 1), ("b", 1)]))
+    second = store.add(COUNTS, frame(spark, COUNTS.schema, [("b", 2), ("b", 3), ("c", 1)]))
+    assert rows_of(second) == [("b", 5), ("c", 1)]
+    assert rows_of(store.read(COUNTS)) == [("a", 1), ("b", 6), ("c", 1)]
+    assert set(store.read(COUNTS).inputFiles()) == {*first.inputFiles(), *second.inputFiles()}
 
 
 def test_changes_are_invisible_until_committed(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.append(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1)]))
+    store.add(COUNTS, frame(spark, COUNTS.schema, [("a", 1)]))
     store.commit("first")
-    store.replace(COUNTS, frame(spark, COUNTS.schema, []), ["1"])
-    assert Store(spark, str(tmp_path)).read(COUNTS).count() == 1
+    store.add(COUNTS, frame(spark, COUNTS.schema, [("a", 1)]))
+    assert rows_of(Store(spark, str(tmp_path)).read(COUNTS)) == [("a", 1)]
     store.commit()
     reopened = Store(spark, str(tmp_path))
-    assert (reopened.read(COUNTS).count(), reopened.batches) == (0, ["first"])
+    assert (rows_of(reopened.read(COUNTS)), reopened.progress) == ([("a", 2)], "first")
 
 
-def test_a_folder_is_unused_once_all_its_partitions_are_replaced(spark, tmp_path):
+def test_folding_keeps_the_rows_and_frees_the_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD", 3)
     store = Store(spark, str(tmp_path))
-    store.append(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1), (2, "a", 1)]))
-    (first_write,) = (tmp_path / "counts").iterdir()
-    store.upsert(COUNTS, frame(spark, COUNTS.schema, [(1, "a", 1)]), add_up)
-    assert store.unused_folders() == []
-    store.upsert(COUNTS, frame(spark, COUNTS.schema, [(2, "a", 1)]), add_up)
-    assert store.unused_folders() == [str(first_write)]
+    for _ in range(3):
+        assert store.unused_folders() == []
+        store.add(COUNTS, frame(spark, COUNTS.schema, [("a", 1)]))
+    assert len(store.unused_folders()) == 3
+    assert rows_of(spark.read.parquet(*store.read(COUNTS).inputFiles())) == [("a", 3)]
+
+
+def test_the_work_of_a_batch_does_not_follow_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD", 3)
+    store, batches = Store(spark, str(tmp_path)), 26
+    for day in range(batches):
+        # Each batch has a new event, and repeats the very first.
+        rows = frame(spark, EVENTS.schema, [(day, after(day * 24 * 60)), (0, after())])
+        assert len(store.read_near(EVENTS, rows).inputFiles()) <= 3
+        assert rows_of(store.add_new(EVENTS, rows, "id").select("id")) == [(day,)]
+        store.commit()
+    assert rows_of(store.read(EVENTS).select("id")) == [(day,) for day in range(batches)]
+    assert max(commit.stat().st_size for commit in (tmp_path / "commits").iterdir()) < 350
+    ever_written = spark.read.parquet(str(tmp_path / "events"), recursiveFileLookup=True)
+    assert ever_written.count() < 3 * batches
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfpulse.plans import loading, reports
+from shelfpulse.plans import half_year, loading, reports
 from shelfpulse.plans.loading import documents, exporting, page_log, saved_reports
 from shelfpulse.plans.quality.audit import EmptySourcesError
 from shelfpulse.plans.statements import statement_for
@@ -47,21 +47,22 @@ def test_reports_read_only_their_days_of_the_landed_log(spark, tables, output_di
 
 def test_daily_views_resume_at_the_first_unfinished_batch(spark, awkward_dir, output_dir):
     with stopped_at(Store, "commit", call=2):
-        loading.daily_views_upsert(spark, awkward_dir, output_dir)
-    assert len(Store(spark, output_dir).batches) == 1
+        half_year.daily_views_upsert(spark, awkward_dir, output_dir)
+    assert Store(spark, output_dir).progress == "2024-10-16T18:00:00+00:00"
     for _ in range(2):
-        assert_as_stated(loading.daily_views_upsert, spark, awkward_dir, output_dir)
+        assert_as_stated(half_year.daily_views_upsert, spark, awkward_dir, output_dir)
 
 
-def test_a_late_event_rewrites_only_its_own_day(spark, tables, output_dir):
+def test_a_late_event_writes_only_its_own_row(spark, tables, output_dir):
     old_day, arrival = at("2024-09-03T10:00"), after(120)
     views = [view("/a", old_day), view("/a"), view("/a?late", old_day, received_at=arrival)]
-    loading.daily_views_upsert(spark, tables(page_views=views[:2]), output_dir, cutoffs=())
-    untouched = Store(spark, output_dir).read(page_log.DAILY_VIEWS, ["2024-10-01"])
-    table = loading.daily_views_upsert(spark, tables(page_views=views), output_dir, cutoffs=())
+    before = loading.daily_views_upsert(
+        spark, tables(page_views=views[:2]), output_dir
+    ).inputFiles()
+    table = loading.daily_views_upsert(spark, tables(page_views=views), output_dir)
     assert rows_of(table) == [(old_day.date(), "/a", 2, arrival), (NOON.date(), "/a", 1, NOON)]
-    kept = Store(spark, output_dir).read(page_log.DAILY_VIEWS, ["2024-10-01"])
-    assert kept.inputFiles() == untouched.inputFiles()
+    assert set(before) < set(table.inputFiles())
+    assert spark.read.parquet(*set(table.inputFiles()).difference(before)).count() == 1
 
 
 def test_overlapping_batches_count_each_view_once(spark, output_dir):
@@ -88,7 +89,7 @@ def test_a_stopped_merge_leaves_the_earlier_archive_readable(spark, awkward_dir,
 def test_the_merged_index_holds_exactly_the_current_rows(spark, awkward_dir, output_dir):
     first = loading.objects_index_merge(spark, awkward_dir, output_dir)
     assert {row["action"] for row in first.collect()} == {"insert", "update", "delete", "keep"}
-    merged = Store(spark, output_dir).read(documents.INDEX)
+    merged = documents.merged_index(Store(spark, output_dir))
     current = "SELECT * EXCLUDE (description, children) FROM current_objects"
     assert rows_of(merged) == ask(current, awkward_dir)
     again = loading.objects_index_merge(spark, awkward_dir, output_dir)
@@ -135,9 +136,10 @@ def test_nothing_is_exported_from_empty_sources(spark, empty_dir, output_dir):
 
 
 def test_a_restarted_export_keeps_the_finished_datasets(spark, awkward_dir, output_dir):
-    with stopped_at(Location, "move_to", call=4):
+    with stopped_at(Location, "create_text", call=4):
         loading.export_all_datasets(spark, awkward_dir, output_dir)
-    finished = set(Path(output_dir).glob("*/*.parquet"))
+    stored = Path(output_dir).glob("*/*.parquet")
+    finished = {file for file in stored if file.with_name("_SUCCESS").exists()}
     assert len({file.parent for file in finished}) == 3
     assert_as_stated(loading.export_all_datasets, spark, awkward_dir, output_dir)
     assert all(file.exists() for file in finished)

@@ -1,5 +1,7 @@
 """Streaming jobs give the exact result whatever the order of arrival, and across restarts."""
 
+import os
+import time
 from random import Random
 
 import pytest
@@ -15,6 +17,8 @@ from tests.building import after, at, download, oid, view, write_table
 from tests.comparing import ask, assert_same, rows_of, run_sql
 from tests.stopping import stopped_at
 
+STREAMED = ("page_views", "downloads", "ratings")
+
 
 @pytest.fixture(scope="module")
 def shuffled_dir(tmp_path_factory):
@@ -37,6 +41,37 @@ def test_restarts_lose_nothing_and_count_nothing_twice(spark, shuffled_dir, outp
     assert_same(job(spark, shuffled_dir, output_dir), run_sql(statement_for(job), shuffled_dir))
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_month_old_file_that_arrives_later_is_counted(spark, tmp_path, output_dir, name):
+    job, tables, month_ago = getattr(streaming, name), awkward_tables(), time.time() - 30 * 86_400
+    for table, rows in tables.items():
+        first = rows[::2] if table in STREAMED else rows
+        write_table(tmp_path / f"{table}.parquet" / "first.parquet", table, first)
+    before = rows_of(job(spark, str(tmp_path), output_dir))
+    for table in STREAMED:
+        write_table(
+            late := tmp_path / f"{table}.parquet" / "late.parquet", table, tables[table][1::2]
+        )
+        os.utime(late, (month_ago, month_ago))
+    result = job(spark, str(tmp_path), output_dir)
+    assert_same(result, run_sql(statement_for(job), tmp_path))
+    assert rows_of(result) != before
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_rerun_sees_the_new_rows_of_a_lone_file_or_table(spark, tables, output_dir, in_catalog):
+    views = [view("/browse?text=a"), view("/browse?text=a"), view("/browse?text=b")]
+    for log, expected in (([], []), (views[:1], [("a", 1)]), (views, [("a", 2), ("b", 1)])):
+        folder = tables(page_views=log)
+        spark.read.parquet(f"{folder}/page_views.parquet").createOrReplaceTempView("page_views")
+        terms = streaming.stream_search_terms(
+            spark, "catalog:" if in_catalog else folder, output_dir
+        )
+        spark.catalog.dropTempView("page_views")
+        assert rows_of(terms.select("term", "searches")) == expected
+        assert spark.read.parquet(f"{output_dir}/inbox/page_views").count() == len(log)
+
+
 def test_invalid_ratings_are_quarantined_once(spark, shuffled_dir, output_dir):
     with stopped_at(Store, "commit", call=2, afterwards=True):
         streaming.stream_latest_ratings(spark, shuffled_dir, output_dir)
