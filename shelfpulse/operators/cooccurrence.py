@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import set_fingerprint
 from shelfpulse.operators.joins import filter_by_key, join_dimension
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.workspace import materialize
 
-# Baskets up to this size are expanded into pairs. Larger ones are counted by profile.
+# Baskets up to this size are expanded into pairs. Of larger ones, the biggest become bits.
 SMALL_BASKET = 128
+GIANT_BASKETS = 1024
+# One task compares the bit sets of about this many items with as many others.
+TILE_ITEMS = 2048
 # Sharing one basket says little, and pairs that do are too many to list.
 MIN_SHARED = 2
 
@@ -25,117 +29,155 @@ def pairs_in_lists(rows: DataFrame, items: str, first: str, second: str) -> Data
     )
 
 
-def top_partners(memberships: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+def top_partners(
+    memberships: DataFrame,
+    count: int,
+    small_basket: int = SMALL_BASKET,
+    giant_baskets: int = GIANT_BASKETS,
+) -> DataFrame:
     """Per ``item``, the ``count`` others with which it has most baskets ``shared``, two at least.
 
     ``memberships`` holds distinct pairs of ``basket`` and ``item``, and is read several times.
     Partners come in the column ``other`` with a ``rank``; ties go to the lowest. Baskets of every
-    size count in full.
+    size count in full, and nothing that is stored has more rows than ``memberships``.
     """
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > small_basket))
-    shared = _count_pairs(filter_by_key(memberships, large, "basket", "left_anti"))
-    if not large.isEmpty():
-        profiles = _Profiles(memberships.join(large, "basket"), small_basket)
+    small = _lists(filter_by_key(memberships, large, "basket", "left_anti"))
+    pairs = pairs_in_lists(small.select("items"), "items", "low", "high")
+    if large_count := large.count():
+        biggest_first = [F.desc("size"), "basket"]
+        bit = F.row_number().over(Window.orderBy(*biggest_first)) - 1
+        giants = F.broadcast(
+            large.orderBy(*biggest_first).limit(giant_baskets).withColumn("bit", bit)
+        )
+        if large_count > giant_baskets:
+            middling = memberships.join(large.join(giants, "basket", "left_anti"), "basket")
+            pairs = pairs.union(_pairs_by_chunk(middling, small_basket))
+        profiles = _Profiles(memberships.join(giants, "basket"), min(large_count, giant_baskets))
         shared = (
-            profiles.add_shared(shared)
+            profiles.add_shared(_count_both_ways(pairs))
             .unionByName(profiles.best_partners(count))
             .groupBy("item", "other")
             .agg(F.max("shared").alias("shared"))
         )
+    else:
+        shared = _count_both_ways(pairs)
     frequent = shared.where(F.col("shared") >= MIN_SHARED)
     return top_per_group(frequent, ["item"], "shared", "other", count)
 
 
-def _count_pairs(small: DataFrame) -> DataFrame:
-    baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _lists(memberships: DataFrame, *part: Column) -> DataFrame:
+    items = F.sort_array(F.collect_list("item"))
+    return memberships.groupBy("basket", *part).agg(items.alias("items"))
+
+
+def _pairs_by_chunk(memberships: DataFrame, chunk_size: int) -> DataFrame:
+    """The pairs of large baskets, made in many tasks, two chunks of a basket at a time."""
+    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_size))
+    chunks = _lists(memberships, chunk).select("basket", "items")
+    return (
+        chunks.toDF("basket", "lows")
+        .join(chunks.toDF("basket", "highs"), "basket")
+        .repartition("lows", "highs")
+        .select(F.explode("lows").alias("low"), "highs")
+        .select("low", F.explode("highs").alias("high"))
+        .where(F.col("low") < F.col("high"))
+    )
+
+
+def _count_both_ways(pairs: DataFrame) -> DataFrame:
     both_ways = F.array(
         F.struct(F.col("low").alias("item"), F.col("high").alias("other")),
         F.struct(F.col("high").alias("item"), F.col("low").alias("other")),
     )
-    return (
-        pairs_in_lists(baskets, "items", "low", "high")
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared"))
-        .select(F.inline(both_ways), "shared")
-    )
+    counted = pairs.groupBy("low", "high").agg(F.count("*").alias("shared"))
+    return counted.select(F.inline(both_ways), "shared")
 
 
 class _Profiles:
-    """What items share through large baskets, found without pairing those baskets' items.
+    """What items share through giant baskets, found without pairing those baskets' items.
 
-    An item's profile is the set of large baskets that hold it. Items of one profile are
+    An item's profile is the set of giant baskets that hold it, as bits. Items of one profile are
     interchangeable here, so a mirror that takes the whole catalogue adds one profile, not a pair
-    for every two objects. Each profile's biggest basket is left out of the comparison and checked
-    afterwards, since two profiles that share two baskets also share one besides the biggest.
+    for every two objects.
     """
 
-    def __init__(self, large: DataFrame, tile_size: int) -> None:
+    def __init__(self, giants: DataFrame, width: int) -> None:
+        own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
+        words = [
+            F.bit_or(F.when(F.shiftright("bit", 6) == word, own_bit).otherwise(0))
+            for word in range(-(-width // 64))
+        ]
         self._items = materialize(
-            large.groupBy("item").agg(
-                set_fingerprint("basket").alias("profile"),
-                F.max_by("basket", F.struct("size", "basket")).alias("biggest"),
+            giants.groupBy("item").agg(
+                F.array(*words).alias("profile"), F.sort_array(F.collect_list("bit")).alias("bits")
             )
         )
-        self._baskets = materialize(
-            large.join(self._items, "item").select("profile", "biggest", "basket").distinct()
-        )
-        self._overlaps = materialize(self._compare_profiles(tile_size))
 
     def add_shared(self, pairs: DataFrame) -> DataFrame:
-        """Raise ``shared`` of the given pairs by the large baskets that hold both items."""
-        others = self._items.select(F.col("item").alias("other"), F.col("profile").alias("peer"))
-        profiled = (
-            pairs.join(self._items, "item", "left")
-            .join(others, "other", "left")
-            .join(self._overlaps.drop("biggest"), ["profile", "peer"], "left")
-        )
-        return self._with_biggest(profiled).select(
-            "item", "other", (F.col("shared") + F.col("overlap")).alias("shared")
+        """Raise ``shared`` of the given pairs by the giant baskets that hold both items."""
+        profiles = self._items.select("item", "profile")
+        common = F.zip_with("profile", "peer", lambda a, b: F.bit_count(a.bitwiseAND(b)))
+        overlap = F.coalesce(F.aggregate(common, F.lit(0), lambda a, b: a + b), F.lit(0))
+        return (
+            pairs.join(profiles, "item", "left")
+            .join(profiles.toDF("other", "peer"), "other", "left")
+            .select("item", "other", (F.col("shared") + overlap).alias("shared"))
         )
 
     def best_partners(self, count: int) -> DataFrame:
-        """The pairs that could make a top list on the strength of large baskets alone."""
+        """The pairs that could make a top list on the strength of giant baskets alone."""
         # One more than wanted, because an item may find itself among them.
         places = count + 1
-        peers = self._items.select(
-            F.col("profile").alias("peer"), F.col("item").alias("other"), F.lit(0).alias("tie")
-        )
-        lowest = top_per_group(peers, ["peer"], "tie", "other", places).select("peer", "other")
-        close = self._with_biggest(self._overlaps).where(F.col("overlap") >= MIN_SHARED)
-        offers = join_dimension(close, lowest, "peer").select("profile", "other", "overlap")
-        best = top_per_group(offers, ["profile"], "overlap", "other", places)
+        hopeful = self._items.where(F.size("bits") >= MIN_SHARED).withColumn("tie", F.lit(0))
+        delegates = materialize(top_per_group(hopeful, ["profile"], "tie", "item", places))
+
+        def best_in_tile(tile: pa.Table) -> pa.Table:
+            def as_matrix(rows: pa.Table) -> np.ndarray:
+                words = np.array(rows["profile"].to_pylist(), np.int64)
+                bits = np.unpackbits(words.view(np.uint8)).astype(np.float32)
+                return bits.reshape(len(rows), 64 * len(tile["profile"][0]))
+
+            probes = tile.filter(tile["probes"])
+            peers = tile.filter(~np.asarray(tile["probes"])).sort_by("item")
+            overlaps = (as_matrix(probes) @ as_matrix(peers).T).astype(np.int32)
+            order = np.arange(len(peers), dtype=np.int32) - overlaps * len(peers)
+            best = np.sort(order, axis=1)[:, :places]
+            rows, columns = np.arange(len(probes)).repeat(best.shape[1]), best.ravel() % len(peers)
+            pairs = [probes["profile"].take(rows), peers["item"].take(columns)]
+            return pa.table([*pairs, overlaps[rows, columns]], names=["profile", "other", "shared"])
+
+        schema = delegates.select("profile", F.col("item").alias("other"), F.lit(0).alias("shared"))
+        tiles = self._tiles(delegates).groupBy("bit", "tile")
+        offers = tiles.applyInArrow(best_in_tile, schema.schema)
+        # Two items meet in each basket that they share. A dense rank lets those repeats tie.
+        standing = Window.partitionBy("profile").orderBy(F.desc("shared"), "other")
+        ranked = offers.withColumn("place", F.dense_rank().over(standing))
+        best = ranked.where(F.col("place") <= places).distinct()
         return (
             join_dimension(self._items, best, "profile")
             .where(F.col("item") != F.col("other"))
-            .select("item", "other", F.col("overlap").alias("shared"))
+            .select("item", "other", "shared")
         )
 
-    def _compare_profiles(self, tile_size: int) -> DataFrame:
-        """The ``overlap`` of each profile and ``peer``, the profile's biggest basket aside.
+    @staticmethod
+    def _tiles(delegates: DataFrame) -> DataFrame:
+        """Deal each basket's delegates into square tiles, where one side probes and one answers.
 
-        A basket's profiles are salted into tiles, so that many tasks share its comparisons.
+        A profile probes once, and not in its biggest basket: two profiles that share two baskets
+        also share one besides that.
         """
-        probes = self._baskets.where(F.col("basket") != F.col("biggest"))
-        tiles = probes.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-        probes = join_dimension(probes, tiles, "basket").withColumn(
-            "tile", F.pmod(F.xxhash64("profile"), "tiles")
-        )
-        peers = join_dimension(self._baskets, tiles, "basket").select(
-            "basket",
-            F.col("profile").alias("peer"),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        held = delegates.select("item", "profile", "rank", F.posexplode("bits").alias("nth", "bit"))
+        sides = held.groupBy("bit").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("side"))
+        own, across = F.pmod(F.xxhash64("item"), "side"), F.col("across")
+        roles = F.array(
+            F.struct(F.array(own, across).alias("tile"), F.lit(True).alias("probes")),
+            F.struct(F.array(across, own).alias("tile"), F.lit(False).alias("probes")),
         )
         return (
-            probes.join(peers, ["basket", "tile"])
-            .groupBy("profile", "biggest", "peer")
-            .agg(F.count("*").alias("overlap"))
-        )
-
-    def _with_biggest(self, overlaps: DataFrame) -> DataFrame:
-        """Complete ``overlap`` by one where the peer is in the profile's biggest basket."""
-        holders = self._baskets.select(
-            F.col("basket").alias("biggest"), F.col("profile").alias("peer"), F.lit(1).alias("held")
+            held.join(F.broadcast(sides), "bit")
+            .withColumn("across", F.explode(F.sequence(F.lit(0), F.col("side") - 1)))
+            .select("item", "profile", "rank", "nth", "bit", F.inline(roles))
+            .where(~F.col("probes") | (F.col("rank") == 1) & (F.col("nth") > 0))
         )
-        total = F.coalesce("overlap", F.lit(0)) + F.coalesce("held", F.lit(0))
-        return overlaps.join(holders, ["biggest", "peer"], "left").withColumn("overlap", total)

@@ -6,16 +6,17 @@ stay short, a lost executor costs at most one pass, and no node's neighbours are
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import set_fingerprint
+from shelfpulse.functions.columns import set_fingerprint, zero_if_null
 from shelfpulse.operators.joins import filter_by_key, join_dimension, left_join_all
 from shelfpulse.sources.workspace import materialize, measure
 
-# A search that is still going after this many passes starts to skip along chains.
+# Whenever a search has taken this many more passes, it shortens the chains that lie ahead.
 PLAIN_PASSES = 8
 
 # In this many first passes nodes merge into their lowest neighbour, which settles stars at once.
@@ -52,79 +53,90 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The ``depth`` of every ``node`` that can be reached from the distinct start nodes.
 
-    A breadth-first search takes one pass per level. If the graph turns out deep, as when a crawler
-    pages through an archive, each further pass also halves the length of all chains.
+    A breadth-first search takes one pass per level, and stores only the nodes that the pass found.
+    If the graph turns out deep, as when a crawler pages through an archive, its chains are cut
+    short, whether they run one way or both.
     """
-    starts = materialize(starts)
-    into_start = starts.select(F.col("node").alias("dst"))
+    starts = materialize(starts.select("node", F.lit(0).alias("depth")))
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    edges = materialize(edges.join(into_start, "dst", "left_anti").withColumn("hops", F.lit(1)))
-    known = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("improved"))
+    edges = materialize(edges.withColumn("hops", F.lit(1)))
+    known = frontier = starts
     for passes in count(1):
-        senders = known.where("improved")
-        if passes > PLAIN_PASSES:
-            settled = known.where(F.col("depth") < passes).select(F.col("node").alias("dst"))
-            unsettled = filter_by_key(edges, settled, "dst", "left_anti")
-            senders, edges = known, materialize(_skip_along_chains(unsettled))
-        offers = edges.join(senders.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("depth") + F.col("hops")).alias("offer")
+        offers = edges.join(frontier.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("depth") + F.col("hops")).alias("depth")
         )
-        best = F.least(F.min("depth"), F.min("offer"))
-        known = materialize(
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(best.alias("depth"), (~best.eqNullSafe(F.min("depth"))).alias("improved"))
+        is_no_better = (F.col("node") == F.col("found")) & (F.col("depth") >= F.col("found_at"))
+        frontier = materialize(
+            _nearest(offers).join(known.toDF("found", "found_at"), is_no_better, "left_anti")
         )
-        if known.where("improved").isEmpty():
-            return known.select("node", "depth")
+        if frontier.isEmpty():
+            return _nearest(known)
+        known = known.union(frontier)
+        if passes % PLAIN_PASSES == 0:
+            known = frontier = materialize(_nearest(known))
+            settled = known.where(F.col("depth") <= passes).select(F.col("node").alias("dst"))
+            edges = _shorten_chains(materialize(filter_by_key(edges, settled, "dst", "left_anti")))
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """Every ``src`` with each other node ``dst`` that it reaches, and the fewest ``hops`` there.
+    """Every ``src`` with each ``dst`` that it reaches, and the fewest ``hops`` there.
 
-    Each pass extends the longest routes known by all routes known, which doubles the reach.
+    A node reaches itself only around a cycle. Each pass extends the longest routes by the edges,
+    and stores only the new ones. Where that is cheap, as along chains, it extends them by longer
+    routes too, which can double the reach.
     """
-    direct = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("hops"))
-    routes, reach = materialize(direct.distinct()), 1
-    while True:
-        heads = routes.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
-        if heads.isEmpty():
-            return routes
+    layers = [materialize(edges.select("src", "dst", F.lit(1).alias("hops")).distinct())]
+    reach = 1
+    while not (frontier := layers[-1].where(F.col("hops") == reach)).isEmpty():
+        routes, heads = reduce(DataFrame.union, layers), frontier.drop("hops").toDF("src", "via")
+        onward = routes.withColumnRenamed("src", "via")
+        stride = _affordable_stride(heads, onward) if reach > 1 else 1
         extended = (
-            heads.join(routes.withColumnRenamed("src", "via"), "via")
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst", (F.col("hops") + reach).alias("hops"))
+            heads.join(onward.where(F.col("hops") <= stride), "via")
+            .groupBy("src", "dst")
+            .agg((F.min("hops") + reach).alias("hops"))
         )
-        shortest = routes.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        routes, reach = materialize(shortest), 2 * reach
+        layers.append(materialize(extended.join(routes, ["src", "dst"], "left_anti")))
+        reach += stride
+    return reduce(DataFrame.union, layers)
 
 
 def totals_below(edges: DataFrame, amounts: DataFrame) -> DataFrame:
     """For each ``node`` with children: its ``descendants``, their ``amount``, and its ``depth``.
 
-    The edges must be distinct, and ``amounts`` has one ``amount`` per ``node``. Leaves with the
-    same parents are always reached together, so one stands in for all, and a hub's leaves are not
-    listed for each of its ancestors.
+    The edges must be distinct, and ``amounts`` has one ``amount`` per ``node``. Twins, which have
+    the same parents and the same children, reach the same nodes and are reached together. One of
+    them stands in for all, so a hub's children are one node, even if each lists the hub in turn.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")))
-    children = edges.groupBy("dst").agg(set_fingerprint("src").alias("parents"))
-    inner = edges.select(F.col("src").alias("dst"), F.col("src").alias("inner_node")).distinct()
-    stand_ins = materialize(
-        left_join_all(children, "dst", inner, amounts.withColumnRenamed("node", "dst"))
-        .groupBy("parents", "inner_node")
-        .agg(F.min("dst"), F.count("*"), F.sum("amount"))
-        .toDF("parents", "inner_node", "dst", "nodes", "amount")
+    parents = edges.groupBy(F.col("dst").alias("node")).agg(set_fingerprint("src").alias("above"))
+    children = edges.groupBy(F.col("src").alias("node")).agg(set_fingerprint("dst").alias("below"))
+    nodes = materialize(
+        left_join_all(parents.join(children, "node", "full"), "node", amounts).select(
+            "node", F.struct("above", "below").alias("family"), *zero_if_null("amount")
+        )
     )
-    routes = reachable_pairs(filter_by_key(edges, stand_ins, "dst"))
-    return (
-        routes.join(stand_ins, "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(
-            F.sum("nodes").alias("descendants"),
-            F.sum("amount").alias("amount"),
-            F.max("hops").alias("depth"),
+    families = materialize(
+        nodes.groupBy("family").agg(
+            F.min("node").alias("dst"), F.count("*").alias("twins"), F.sum("amount").alias("total")
         )
     )
+    stand_ins = families.select("family", F.col("dst").alias("src"))
+    routes = reachable_pairs(filter_by_key(filter_by_key(edges, families, "dst"), stand_ins, "src"))
+    is_cycle = F.col("src") == F.col("dst")
+    reached = routes.join(families, "dst").groupBy("src")
+    reached = reached.agg(
+        F.sum("twins").alias("twins"),
+        F.sum("total").alias("total"),
+        F.max(F.when(~is_cycle | (F.col("twins") > 1), F.col("hops"))).alias("depth"),
+        F.count_if(is_cycle).alias("itself"),
+    )
+    return join_dimension(nodes, reached.join(stand_ins, "src"), "family").select(
+        "node",
+        (F.col("twins") - F.col("itself")).alias("descendants"),
+        (F.col("total") - F.col("itself") * F.col("amount")).alias("amount"),
+        "depth",
+    )
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -170,17 +182,46 @@ def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _skip_along_chains(edges: DataFrame) -> DataFrame:
-    """Let the edges out of a node with one way in start at its predecessor. Distances stay."""
-    only_way_in = (
-        edges.groupBy(F.col("dst").alias("node"))
-        .agg(F.count("*").alias("ways"), F.min("src").alias("origin"), F.min("hops").alias("lead"))
-        .where(F.col("ways") == 1)
-        .withColumnRenamed("node", "src")
+def _nearest(depths: DataFrame) -> DataFrame:
+    return depths.groupBy("node").agg(F.min("depth").alias("depth"))
+
+
+def _affordable_stride(heads: DataFrame, onward: DataFrame) -> int:
+    """The most hops by which to extend the heads in a join no larger than the routes known."""
+    so_far = F.sum("joined").over(Window.orderBy("hops"))
+    budget = F.sum("routes").over(Window.partitionBy())
+    by_hops = (
+        join_dimension(onward, heads.groupBy("via").count(), "via", "left")
+        .groupBy("hops")
+        .agg(F.sum("count").alias("joined"), F.count("*").alias("routes"))
+        .withColumn("fits", so_far <= budget)
     )
-    return (
-        join_dimension(edges, only_way_in, "src", "left")
-        .groupBy(F.coalesce("origin", "src").alias("src"), "dst")
-        .agg(F.min(F.col("hops") + F.coalesce("lead", F.lit(0))).alias("hops"))
-        .where(F.col("src") != F.col("dst"))
+    return max(1, measure(by_hops.where("fits"), F.max("hops")))
+
+
+def _shorten_chains(edges: DataFrame) -> DataFrame:
+    """Let each edge start as far back as there is only one way to it. Distances stay.
+
+    A shortest route never turns straight back, so the way in from the edge's own target does not
+    count. Each pass doubles the length that is skipped. Edges that never find a start lie on a ring
+    without a way in.
+    """
+    way = F.struct("src", "dst")
+    ways_in = edges.groupBy(F.col("dst").alias("node")).agg(
+        F.count("*").alias("ways"), F.array_distinct(F.array(F.min(way), F.max(way))).alias("ends")
     )
+    ways_in = ways_in.where(F.col("ways") <= 2).select(F.col("node").alias("src"), "ends")
+    useful = F.filter("ends", lambda end: end["src"] != F.col("dst"))
+    before = F.when(F.size(useful) == 1, useful[0])
+    jumps = join_dimension(edges, ways_in, "src", "left")
+    jumps = materialize(jumps.select(way.alias("edge"), "src", "hops", before.alias("before")))
+    for _ in range(edges.count().bit_length()):
+        if jumps.where(F.col("before").isNotNull()).isEmpty():
+            break
+        earlier = jumps.toDF("before", "start", "lead", "next_before")
+        longer = jumps.join(earlier, "before").select(
+            "edge", "start", F.col("hops") + F.col("lead"), "next_before"
+        )
+        jumps = materialize(jumps.where(F.col("before").isNull()).union(longer))
+    started = jumps.where(F.col("before").isNull())
+    return materialize(started.groupBy("src", "edge.dst").agg(F.min("hops").alias("hops")))

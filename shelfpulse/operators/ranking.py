@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import join_dimension
-
-TIE_CELLS = 1024
+from shelfpulse.operators.prefix_sums import with_total_before
+from shelfpulse.sources.workspace import materialize
 
 
 def top_per_group(
@@ -27,13 +27,13 @@ def top_per_group(
 def top_rows(rows: DataFrame, tally: str, tiebreak: str, count: int) -> DataFrame:
     """The ``count`` rows of highest tally overall, with a ``rank`` from 1 without ties.
 
-    A plain limit sends ``count`` rows of every partition to one task. Finding the lowest tally
-    that makes the list first leaves only the real contenders.
+    A plain limit sends ``count`` rows of every partition to one task. Here the lowest tally that
+    makes the list is found first, and the contenders, however many tie, are numbered in ranges.
     """
     lowest = _rows_above(rows, tally).where(F.col("_above") < count).agg(F.min(tally)).scalar()
-    order = [F.desc(tally), tiebreak]
-    kept = rows.where(F.col(tally) >= lowest).orderBy(*order).limit(count)
-    return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    contenders = materialize(rows.where(F.col(tally) >= lowest))
+    placed = with_total_before(contenders, "rank", F.lit(1), [], [F.desc(tally), tiebreak])
+    return placed.where(F.col("rank") < count).withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def with_shared_rank(rows: DataFrame, tally: str) -> DataFrame:
@@ -42,17 +42,6 @@ def with_shared_rank(rows: DataFrame, tally: str) -> DataFrame:
     return join_dimension(rows, ranks, tally).select(*rows.columns, "rank")
 
 
-def with_position(rows: DataFrame, tally: str, key: str) -> DataFrame:
-    """Number all rows from 1 in ``position``, by falling tally and with ties in a fixed order.
-
-    Rows of one tally, which may be most of them, are salted into cells that are numbered apart.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(TIE_CELLS)))
-    within = F.row_number().over(Window.partitionBy(tally, "_salt").orderBy(key))
-    placed = salted.join(_rows_above(salted, tally, "_salt"), [tally, "_salt"])
-    return placed.select(*rows.columns, (F.col("_above") + within).alias("position"))
-
-
 def leader(tally: Column | str, label: Column | str) -> Column:
     """An aggregate: the label of the row with the highest tally, ties going to the lowest."""
     return F.min_by(label, F.struct(F.negative(tally), label))
@@ -77,11 +66,11 @@ def with_median(histogram: DataFrame, groups: Sequence[str], value: str, weight:
     return running.select(*histogram.columns, ((low + high) / 2).alias("median"))
 
 
-def _rows_above(rows: DataFrame, *cell: str) -> DataFrame:
-    """For each distinct tally, or cell of one, the number of rows ``_above`` it.
+def _rows_above(rows: DataFrame, tally: str) -> DataFrame:
+    """For each distinct tally, the number of rows ``_above`` it.
 
     Tallies that add up to N take at most sqrt(2N) + 1 distinct values, so one task can sort them.
     """
-    higher = Window.orderBy(*map(F.desc, cell)).rowsBetween(Window.unboundedPreceding, -1)
+    higher = Window.orderBy(F.desc(tally)).rowsBetween(Window.unboundedPreceding, -1)
     above = F.coalesce(F.sum("_rows").over(higher), F.lit(0))
-    return rows.groupBy(*cell).agg(F.count("*").alias("_rows")).select(*cell, above.alias("_above"))
+    return rows.groupBy(tally).agg(F.count("*").alias("_rows")).select(tally, above.alias("_above"))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import computed_once, zero_if_null
 from shelfpulse.functions.text import null_if_empty
 from shelfpulse.functions.urls import first_param
-from shelfpulse.operators import catalog, traffic
+from shelfpulse.operators import catalog
 from shelfpulse.operators.timelines import join_latest
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize
 
 
 def downloads_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,8 @@ def download_attribution(
     )
     signed_in = tables.read("page_views").where(F.col("user_id").isNotNull())
     arrivals = signed_in.withColumn("channel", computed_once(channel)).dropna(subset=["channel"])
-    touches = materialize(traffic.distinct_views(arrivals, "user_id", "ts", "channel"))
+    # Repeated deliveries can stay, since only the latest touch is taken.
+    touches = arrivals.select("event_id", "user_id", "ts", "channel")
     downloads = catalog.download_facts(tables.read("downloads"))
     age = F.unix_micros("timestamp") - F.unix_micros("latest.ts")
     is_recent = age <= timedelta(days=lookback_days) // timedelta(microseconds=1)

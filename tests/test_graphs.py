@@ -39,8 +39,8 @@ def passes(monkeypatch):
     stored, materialize = [], graphs.materialize
 
     def counting(rows):
-        stored.append(rows)
-        return materialize(rows)
+        stored.append(materialize(rows))
+        return stored[-1]
 
     monkeypatch.setattr(graphs, "materialize", counting)
     return stored
@@ -65,6 +65,16 @@ def test_distances_along_a_long_chain_take_few_passes(spark, passes):
     assert len(passes) < 50
 
 
+def test_paging_forwards_and_backwards_takes_few_passes(spark, passes):
+    pages = Random(1).sample(range(1, 5001), 5000)
+    ring = [(-1, -2), (-2, -3), (-3, -1)]
+    edges = [*pairwise([0, *pages]), *pairwise(pages[::-1]), *((page, 0) for page in pages), *ring]
+    edges += [(pages[100], pages[4000]), (-1, pages[2500])]
+    depths = graphs.hop_distances(frame(spark, EDGE, edges), frame(spark, "node int", [(0,)]))
+    assert dict(rows_of(depths)) == distances(edges, [0])
+    assert len(passes) < 35
+
+
 def test_reachable_pairs_have_their_shortest_distance(spark):
     edges = tangled(nodes=30, extra_edges=45, chain=40)
     expected = [
@@ -73,7 +83,8 @@ def test_reachable_pairs_have_their_shortest_distance(spark):
         for target, hops in distances(edges, [source]).items()
         if hops
     ]
-    assert rows_of(graphs.reachable_pairs(frame(spark, EDGE, edges))) == sorted(expected)
+    routes = graphs.reachable_pairs(frame(spark, EDGE, edges))
+    assert rows_of(routes.where("src <> dst")) == sorted(expected)
 
 
 def test_page_rank_without_edges_is_even(spark):
@@ -84,6 +95,7 @@ def test_page_rank_without_edges_is_even(spark):
 
 def test_totals_count_each_descendant_once(spark):
     edges = sorted({*tangled(nodes=80, extra_edges=70, chain=25), (2, 90), (2, 91), (3, 91)})
+    edges += [edge for twin in (95, 96) for edge in ((94, twin), (twin, 97))] + [(97, 94)]
     amounts = frame(spark, "node int, amount bigint", [(n, n) for n in {*sum(edges, ())}])
     expected = []
     for source in sorted({source for source, target in edges if source != target}):
@@ -100,3 +112,21 @@ def test_a_hub_is_not_expanded_for_each_of_its_parents(spark):
         (100_000, 200_000, 1, 1),
         (100_001, 200_002, 2, 100_000),
     ]
+
+
+def test_children_that_list_their_hub_are_not_paired(spark, passes):
+    down = spark.range(1, 50_001).selectExpr("0L AS src", "id AS dst")
+    amounts = spark.range(50_001).selectExpr("id AS node", "2 AS amount")
+    totals = graphs.totals_below(down.union(down.select("dst", "src")), amounts)
+    assert rows_of(totals.groupBy("descendants", "amount", "depth").count()) == [
+        (50_000, 100_000, 1, 1),
+        (50_000, 100_000, 2, 50_000),
+    ]
+    assert sum(stored.count() for stored in passes) < 160_000
+
+
+def test_a_deep_hierarchy_takes_few_passes(spark, passes):
+    chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
+    totals = graphs.totals_below(chain, spark.range(301).selectExpr("id AS node", "1 AS amount"))
+    assert rows_of(totals) == [(node, *[300 - node] * 3) for node in range(300)]
+    assert len(passes) < 16

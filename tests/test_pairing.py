@@ -4,17 +4,19 @@ from collections import Counter
 from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 
+from shelfpulse.operators import cooccurrence
 from shelfpulse.operators.cooccurrence import top_partners
-from shelfpulse.operators.ranking import with_position
+from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.spelling import commoner_variants
 from tests.building import frame
 from tests.comparing import rows_of
 
 
-@pytest.mark.parametrize("small_basket", [2, 8, 1000])
-def test_top_partners_are_exact_whatever_counts_as_large(spark, small_basket):
+@pytest.mark.parametrize(("small_basket", "giants"), [(2, 1024), (8, 1024), (8, 2), (1000, 1024)])
+def test_top_partners_are_exact_whatever_counts_as_large(spark, small_basket, giants):
     random = Random(5)
     sizes = [90, 70, 40, 12, 12, *random.choices(range(1, 7), k=120)]
     baskets = [random.sample(range(100 if size > 6 else 40), size) for size in sizes]
@@ -24,7 +26,7 @@ def test_top_partners_are_exact_whatever_counts_as_large(spark, small_basket):
         best = sorted((-n, other) for (one, other), n in shared.items() if one == item and n > 1)
         expected += [(item, other, -n, rank) for rank, (n, other) in enumerate(best[:3], 1)]
     rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    partners = top_partners(frame(spark, "basket int, item int", rows), 3, small_basket)
+    partners = top_partners(frame(spark, "basket int, item int", rows), 3, small_basket, giants)
     assert rows_of(partners) == sorted(expected)
 
 
@@ -34,6 +36,24 @@ def test_mirrors_of_a_large_catalogue_are_not_expanded_into_pairs(spark):
     assert rows_of(summary) == [(200_000, 3, 2)]
 
 
+def test_unrelated_giant_baskets_are_exact_and_store_no_pairs(spark, monkeypatch):
+    stored, store = [], cooccurrence.materialize
+    monkeypatch.setattr(
+        cooccurrence, "materialize", lambda r: stored.append(store(r)) or stored[-1]
+    )
+    holds = np.random.default_rng(1).random((20, 20_000)) < 0.5
+    profiles, expected = (holds.T @ (1 << np.arange(20))).astype(np.int32), []
+    for item, profile in enumerate(profiles):
+        shared = np.bitwise_count(profiles & profile)
+        for rank in (1, 2, 3):
+            shared[item] = 0
+            expected.append((item, other := int(shared.argmax()), int(shared[other]), rank))
+            shared[other] = 0
+    partners = top_partners(frame(spark, "basket int, item int", np.argwhere(holds).tolist()), 3)
+    assert rows_of(partners) == sorted(row for row in expected if row[2] > 1)
+    assert sum(rows.count() for rows in stored) <= 2 * 20_000 + 20
+
+
 def test_spelling_variants_are_one_edit_away(spark):
     def one_edit(a, b):
         if len(a) == len(b):
@@ -54,9 +74,8 @@ def test_spelling_variants_are_one_edit_away(spark):
     assert dict(rows_of(variants.select("term", "suggestion"))) == expected
 
 
-def test_positions_have_no_gaps_even_among_ties(spark):
-    rows = spark.range(5000).selectExpr("id", "IF(id < 50, id, 1) AS tally")
-    numbered = with_position(rows, "tally", "id")
-    positions, tallies = zip(*rows_of(numbered.select("position", "tally")))
-    assert positions == tuple(range(1, 5001))
-    assert list(tallies) == sorted(tallies, reverse=True)
+def test_top_rows_are_ranked_across_ranges_even_among_ties(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(5000).selectExpr("id", "IF(id < 50, id + 2, 1) AS tally")
+    ranked = top_rows(rows, "tally", "id", 4000).select("rank", "id")
+    assert rows_of(ranked) == list(enumerate([*range(49, -1, -1), *range(50, 4000)], 1))

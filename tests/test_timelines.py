@@ -13,6 +13,11 @@ GAP = timedelta(minutes=30)
 EVENT = "id int, key int, ts timestamp"
 
 
+@pytest.fixture(autouse=True)
+def small_pieces(monkeypatch):
+    monkeypatch.setattr(timelines, "PIECE_ROWS", 20)
+
+
 def events(seed, count, stuck=0):
     """Events of a few keys on a ten-minute grid, or a microsecond beside it, over two days.
 
