@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import routes
-from shelfpulse.functions.dates import DAY, DateRange, utc_day
+from shelfpulse.functions.dates import DAY, DateRange, current_day, utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.reshape import calendar
-from shelfpulse.plans.defaults import LOG_PERIOD
+from shelfpulse.plans.defaults import LOG_START
 from shelfpulse.sources.tables import Tables
 
 # A day counts with at most this multiple of its weekday's median, which tames crawls and campaigns.
@@ -24,15 +24,16 @@ def forecast_daily_views(
     spark: SparkSession,
     data_dir: str,
     *,
-    train_from: date = LOG_PERIOD.start,
-    train_before: date = date(2025, 2, 3),
+    train_from: date = LOG_START,
+    train_before: date | None = None,
     horizon_days: int = 28,
 ) -> DataFrame:
     """A ``forecast`` of each site section's daily views, beside the ``actual`` views.
 
-    The forecast is the section's recent level times the site's weekly rhythm. Once the log is
-    counted, there is one row per section and day, whatever the traffic.
+    The forecast starts on ``train_before``, by default today. It is the section's recent level
+    times the site's weekly rhythm. Once the log is counted, there is one row per section and day.
     """
+    train_before = train_before or current_day()
     days = DateRange(train_from, train_before + (horizon_days - 1) * DAY)
     log = traffic.in_date_range(Tables(spark, data_dir).read("page_views"), days)
     placed = log.withColumns({"section": routes.section("url"), "day": utc_day("ts")})

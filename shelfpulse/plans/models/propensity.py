@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions import routes
-from shelfpulse.functions.dates import midnight, utc_day
+from shelfpulse.functions.dates import current_day, midnight, utc_day
 from shelfpulse.functions.text import null_if_empty
 from shelfpulse.operators import traffic
 from shelfpulse.operators.joins import join_dimension
@@ -24,17 +24,19 @@ from shelfpulse.sources.workspace import materialize, measure
 FEATURES = ["device", "referred", "came_from", "user_id_rate", "cuid_rate"]
 # A user's or object's rate starts as if it had this many opens at the overall rate.
 PRIOR_OPENS = 10
+# Unless the caller names a day, the views of this recent span are scored.
+SCORED_SPAN = timedelta(days=7)
 
 
 def download_propensity(
-    spark: SparkSession, data_dir: str, *, train_before: date = date(2025, 1, 15)
+    spark: SparkSession, data_dir: str, *, train_before: date | None = None
 ) -> DataFrame:
     """The ``probability`` of a download for each signed-in detail view from ``train_before`` on.
 
     A logistic regression learns from the earlier views. It sees the device, the page before, and
     how often the user and the object led to downloads on earlier days, never anything later.
     """
-    is_training = F.col("ts") < midnight(train_before)
+    is_training = F.col("ts") < midnight(train_before or current_day() - SCORED_SPAN)
     label = F.col("downloaded").cast("double")
     examples = materialize(_examples(Tables(spark, data_dir)))
     overall_rate = measure(examples.where(is_training), F.avg(label))

@@ -7,64 +7,116 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import computed_once
 from shelfpulse.functions.dates import midnight
 from shelfpulse.operators.catalog import download_baskets
-from shelfpulse.operators.cooccurrence import top_partners
-from shelfpulse.operators.joins import join_dimension
-from shelfpulse.operators.ranking import top_per_group, with_position
+from shelfpulse.operators.prefix_sums import with_total_before
+from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import materialize
 
-# An object's neighbours count as if it had this many more users, so that thin evidence counts less.
-SHRINKAGE = 10
+# Each taste counts as if it had this many more users of every object.
+SMOOTHING = 0.5
+# The weight of an object's share of all downloads, beside its share within the user's taste.
+POPULARITY_WEIGHT = 0.3
+# Nearly all users need only this many places of their taste's ranking, so those are broadcast.
+SHARED_PLACES = 1024
+
+# Fractions are summed as whole multiples of its inverse, which add up alike in any order.
+_UNITS = 2**20
 
 
 def recommend_objects(
     spark: SparkSession,
     data_dir: str,
     *,
-    train_before: date = date(2024, 12, 1),
+    train_before: date | None = None,
     top: int = 10,
-    neighbours: int = 20,
+    tastes: int = 24,
+    rounds: int = 5,
 ) -> DataFrame:
     """For each user, the learning objects that they lack and are most likely to want next.
 
-    An item-based nearest-neighbour model (Deshpande and Karypis, 2004): each of a user's objects
-    votes for its neighbours, by the share of its users who also took them. Overall popularity is
-    added as a prior, which fills the list of a user whose objects have few neighbours.
+    Users are taken to be of several ``tastes``, each with its own chances of taking every object (a
+    mixture of multinomials; Breese, Heckerman and Kadie, 1998). Every download counts in fitting
+    it, or every one before ``train_before``, and each list is the model's exact best.
     """
     downloads = Tables(spark, data_dir).read("downloads")
-    training = downloads.where(F.col("timestamp") < midnight(train_before))
-    taken = materialize(download_baskets(training))
-    total = taken.count()
-    audiences = materialize(taken.groupBy("item").agg(F.count("*").alias("users")))
-    similar = (
-        top_partners(taken, neighbours)
-        .join(audiences, "item")
-        .select("item", "other", (F.col("shared") / (F.col("users") + SHRINKAGE)).alias("score"))
+    if train_before:
+        downloads = downloads.where(F.col("timestamp") < midnight(train_before))
+    taken = materialize(download_baskets(downloads))
+    users = materialize(_fit_tastes(taken, tastes, rounds))
+    ranking = materialize(_rankings(taken, users, tastes))
+
+    # However many of the best objects a user has already, this many places hold enough new ones.
+    needed = users.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("size") + top - 1)))
+    key, is_shared = ["taste", "place"], F.col("place") < SHARED_PLACES
+    candidates = needed.join(F.broadcast(ranking.where(is_shared)), key).union(
+        needed.where(~is_shared).join(ranking, key)
     )
-    votes = join_dimension(taken, similar, "item").select("basket", "other", "score")
-    prior = _popular_enough(taken, audiences, top).select("basket", "item", F.col("users") / total)
-    scores = (
-        votes.union(prior)
-        .groupBy(F.col("basket").alias("user_id"), F.col("other").alias("cuid"))
-        # Decimals add up alike in any order, so equal scores stay equal from run to run.
-        .agg(F.sum(F.col("score").cast("decimal(18,15)")).cast("double").alias("score"))
-        .join(taken.toDF("user_id", "cuid"), ["user_id", "cuid"], "left_anti")
+    new = candidates.join(taken, ["basket", "item"], "left_anti").select(
+        F.col("basket").alias("user_id"), F.col("item").alias("cuid"), "score"
     )
-    return top_per_group(scores, ["user_id"], "score", "cuid", top)
+    return top_per_group(new, ["user_id"], "score", "cuid", top)
 
 
-def _popular_enough(taken: DataFrame, audiences: DataFrame, top: int) -> DataFrame:
-    """For each user, enough of the most popular objects that ``top`` of them must be new.
+def _fit_tastes(taken: DataFrame, tastes: int, rounds: int) -> DataFrame:
+    """Each ``basket`` with its ``size`` and likeliest ``taste``, by expectation-maximization.
 
-    Objects are put into tiers that double in size, and a user takes only the tiers that they need.
-    The result therefore grows with the downloads, not with users times objects.
+    A user's own part is left out of an object's counts, or rare objects would pin them in place.
     """
 
-    def tier(position: Column) -> Column:
-        return F.length(F.bin(position))
+    def summed(column: str) -> Column:
+        return F.array(*(F.sum(F.col(column)[taste]) for taste in range(tastes)))
+
+    def log_chance(weight: Column, taste: Column) -> Column:
+        others = weight - F.col("shares")[taste] + SMOOTHING * _UNITS
+        return F.floor(_UNITS * F.log(others / F.col("totals")[taste]))
+
+    odds = F.transform("fit", lambda fit: F.exp((fit - F.col("best")) / _UNITS))
+    all_odds = F.aggregate("odds", F.lit(0.0), lambda total, own: total + own)
+    shares = F.transform("odds", lambda own: F.floor(_UNITS * own / F.col("all_odds")))
+    sum_of_shares, sum_of_weights, sum_of_fits = summed("shares"), summed("weights"), summed("fit")
+    guess = F.transform(
+        F.lit(list(range(tastes))), lambda n: F.xxhash64("basket", n) % (2 * _UNITS)
+    )
+    users = taken.groupBy("basket").agg(F.count("*").alias("size"), guess.alias("fit"))
+    for _ in range(rounds):
+        beliefs = (
+            users.withColumn("best", computed_once(F.array_max("fit")))
+            .withColumn("odds", odds)
+            .withColumn("all_odds", computed_once(all_odds))
+            .select("basket", shares.alias("shares"))
+        )
+        votes = taken.join(materialize(beliefs), "basket")
+        items = materialize(votes.groupBy("item").agg(sum_of_shares.alias("weights")))
+        weights, count = items.agg(sum_of_weights, F.count("*")).first()
+        totals = F.lit([(weight or 0) + SMOOTHING * _UNITS * count for weight in weights])
+        users = (
+            votes.join(items, "item")
+            .withColumn("totals", totals)
+            .select("basket", computed_once(F.transform("weights", log_chance)).alias("fit"))
+            .groupBy("basket")
+            .agg(F.count("*").alias("size"), sum_of_fits.alias("fit"))
+        )
+    return users.select(
+        "basket", "size", F.array_position("fit", F.array_max("fit")).alias("taste")
+    )
+
 
-    ranked = with_position(audiences, "users", "item").withColumn("tier", tier(F.col("position")))
-    needed = F.explode(F.sequence(F.lit(1), tier(F.col("count") + top)))
-    return taken.groupBy("basket").count().withColumn("tier", needed).join(ranked, "tier")
+def _rankings(taken: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
+    """Every ``item`` with its ``score`` and its ``place`` from 0, in each ``taste``."""
+    totals = users.groupBy("taste").agg(F.sum("size").alias("total"))
+    within = taken.join(users, "basket").groupBy("item", "taste").agg(F.count("*").alias("own"))
+    score = F.coalesce(F.col("own") / F.col("total"), F.lit(0.0))
+    score += POPULARITY_WEIGHT * F.col("count") / max(taken.count(), 1)
+    scores = (
+        taken.groupBy("item")
+        .count()
+        .withColumn("taste", F.explode(F.sequence(F.lit(1), F.lit(tastes).cast("long"))))
+        .join(F.broadcast(totals), "taste")
+        .join(within, ["item", "taste"], "left")
+        .select("taste", "item", score.alias("score"))
+    )
+    order = [F.desc("score"), "item"]
+    return with_total_before(materialize(scores), "place", F.lit(1), ["taste"], order)

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,38 +13,67 @@ from shelfpulse.functions.text import words
 from shelfpulse.operators.catalog import current_versions
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.names import TOPIC
+from shelfpulse.operators.ranking import leader
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import materialize
 
-# The model keeps one weight per topic for each of this many of the commonest words and tags.
-VOCABULARY_SIZE = 100_000
-
 
 def suggest_topics(
-    spark: SparkSession, data_dir: str, *, train_before: date = date(2024, 1, 1)
+    spark: SparkSession, data_dir: str, *, train_before: date | None = None
 ) -> DataFrame:
-    """A ``predicted`` topic and its ``confidence`` for new objects and for those without a topic.
+    """A ``predicted`` topic and its ``confidence`` for the objects that have none, and new ones.
 
-    Naive Bayes learns from the name, whole description and tags of the objects whose current
-    version is older and has a ``label``, which is its first known topic. With no such object
-    there is nothing to learn from, and every prediction is null.
+    Naive Bayes learns from every word of the name, description and tags of the objects that have a
+    ``label``, which is their first known topic. Those whose current version dates from
+    ``train_before`` on are new, and are predicted instead. With nothing to learn from, every
+    prediction is null.
     """
-    is_example = F.col("label").isNotNull() & (creation_time("_id") < midnight(train_before))
+    is_example = F.col("label").isNotNull()
+    if train_before:
+        is_example &= creation_time("_id") < midnight(train_before)
     objects = materialize(_labelled_tokens(Tables(spark, data_dir)))
     examples, others = objects.where(is_example), objects.where(~is_example.eqNullSafe(True))
     if examples.isEmpty():
         blanks = [F.lit(None).cast("string").alias("predicted"), F.lit(0.0).alias("confidence")]
         return others.select("cuid", "label", *blanks)
-    classes = StringIndexer(inputCol="label", outputCol="class").fit(examples)
-    stages = [
-        classes,
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(labelCol="class"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0]),
-    ]
-    scored = Pipeline(stages=stages).fit(examples).transform(others)
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select("cuid", "label", "predicted", confidence.alias("confidence"))
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return (
+        _log_posteriors(examples, others)
+        .groupBy("cuid", "label")
+        .agg(
+            leader(F.round("score", 9), "topic").alias("predicted"),
+            F.sort_array(F.collect_list("score")).alias("scores"),
+        )
+        .select("cuid", "label", "predicted", (1 / odds).alias("confidence"))
+    )
+
+
+def _log_posteriors(examples: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``score`` of each object for each ``topic``, with add-one smoothing.
+
+    The model is a table of counts, so the vocabulary can have any size. Smoothing gives every known
+    token the same weight within a topic, so only the counts that are not zero need joining.
+    """
+    token, topic = F.explode("tokens").alias("token"), F.col("label").alias("topic")
+    counts = materialize(examples.select(topic, token).groupBy("token", "topic").count())
+    vocabulary = materialize(counts.select("token").distinct())
+    unseen = -F.log(F.sum(F.size("tokens")) + max(vocabulary.count(), 1))
+    topics = examples.groupBy(topic).agg(F.log(F.count("*")).alias("prior"), unseen.alias("unseen"))
+    every_topic = topics.agg(F.collect_list(F.struct(*topics.columns))).scalar()
+
+    found = others.select("cuid", token)
+    known = found.join(vocabulary, "token").groupBy("cuid").agg(F.count("*").alias("known"))
+    gains = found.join(counts, "token").groupBy("cuid", "topic")
+    gains = gains.agg(F.sum(F.log1p("count")).alias("gain"))
+    return (
+        others.select("cuid", "label", every_topic.alias("topics"))
+        .join(known, "cuid", "left")
+        .select("cuid", "label", "known", F.inline("topics"))
+        .join(gains, ["cuid", "topic"], "left")
+        .fillna(0, ["known", "gain"])
+        .withColumn("score", F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain"))
+    )
 
 
 def _labelled_tokens(tables: Tables) -> DataFrame:
@@ -62,7 +87,5 @@ def _labelled_tokens(tables: Tables) -> DataFrame:
         .groupBy("cuid")
         .agg(F.min_by("_id", "place").alias("label"))
     )
-    found = F.array_distinct(words(F.concat_ws(" ", "name", "description", "tags")))
-    # An object without text gets the empty token, as the model cannot be fitted to no words at all.
-    tokens = F.when(F.size(found) > 0, found).otherwise(F.lit([""]))
+    tokens = F.array_distinct(words(F.concat_ws(" ", "name", "description", "tags")))
     return current_versions(objects, "_id", tokens.alias("tokens")).join(labels, "cuid", "left")

@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from shelfpulse.plans import models
+from shelfpulse.plans import half_year, models
+from shelfpulse.plans.models import intents, recommendations
 from tests.building import after, at, download, oid, version, view
 from tests.comparing import ask, assert_same, rows_of
 
@@ -33,7 +35,7 @@ def checked_recommendations(spark, data_dir):
     past, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, cuid, is_past in ask(TAKEN, data_dir):
         (past if is_past else later)[user].add(cuid)
-    for user, cuid, score, rank in rows_of(models.recommend_objects(spark, data_dir)):
+    for user, cuid, score, rank in rows_of(half_year.recommend_objects(spark, data_dir)):
         lists[user].append((-score, cuid, rank))
     known = set().union(*past.values())
     assert lists.keys() <= past.keys()
@@ -58,7 +60,8 @@ def test_recommendations_beat_popularity(spark, request, folder):
     assert hits > 1.3 * popular_hits
 
 
-def test_users_who_took_nearly_everything_get_the_rest(spark, tables):
+def test_users_who_took_nearly_everything_get_the_rest(spark, tables, monkeypatch):
+    monkeypatch.setattr(recommendations, "SHARED_PLACES", 50)
     taken = {oid(1): range(200), oid(2): range(197), oid(3): range(150), oid(4): [199]}
     rows = [download(f"c{n:03}", user) for user, numbers in taken.items() for n in numbers]
     odd = [download(None, oid(5)), download("c000", None), download("undated", oid(4), None)]
@@ -66,15 +69,26 @@ def test_users_who_took_nearly_everything_get_the_rest(spark, tables):
     assert recommended[oid(2)] == {"c197", "c198", "c199"}
 
 
+def test_objects_that_share_a_single_user_inform_recommendations(spark, tables):
+    # Within each of two circles, every two objects have just one user in common.
+    pairs = [
+        pair for circle in "ab" for pair in combinations([f"{circle}{n}" for n in range(25)], 2)
+    ]
+    rows = [download(cuid, oid(user)) for user, pair in enumerate(pairs) for cuid in pair]
+    lists = models.recommend_objects(spark, tables(downloads=rows), tastes=2, rounds=10).collect()
+    assert len(lists) == 10 * len(pairs)
+    assert all(row.cuid[0] == pairs[int(row.user_id[8:], 16)][0][0] for row in lists)
+
+
 def test_recommendations_ignore_later_downloads(spark, sample_dir, tmp_path):
     earlier = cut_off(sample_dir, tmp_path, at("2024-12-01"))
-    whole = models.recommend_objects(spark, sample_dir)
-    assert_same(models.recommend_objects(spark, earlier), whole)
+    whole = half_year.recommend_objects(spark, sample_dir)
+    assert_same(half_year.recommend_objects(spark, earlier), whole)
 
 
 @pytest.mark.parametrize(("folder", "accuracy"), [("sample_dir", 0.5), ("large_sample_dir", 0.7)])
 def test_suggested_topics_are_mostly_right(spark, request, folder, accuracy):
-    labelled = models.suggest_topics(spark, request.getfixturevalue(folder)).toPandas().dropna()
+    labelled = half_year.suggest_topics(spark, request.getfixturevalue(folder)).toPandas().dropna()
     assert (labelled.label == labelled.predicted).mean() >= accuracy
     assert labelled.label.value_counts(normalize=True).max() < accuracy
 
@@ -85,7 +99,7 @@ def test_topics_are_suggested_for_all_objects_outside_the_training_set(spark, aw
             (label IS NOT NULL AND created_on < DATE '2025-01-01') IS TRUE
         FROM current_objects LEFT JOIN id_times USING (_id), names"""
     objects = ask(labelled, awkward_dir)
-    suggested = rows_of(models.suggest_topics(spark, awkward_dir, train_before=date(2025, 1, 1)))
+    suggested = rows_of(half_year.suggest_topics(spark, awkward_dir, train_before=date(2025, 1, 1)))
     assert [row[:2] for row in suggested] == [row[:2] for row in objects if not row[2]]
     trained = {label for _, label, is_example in objects if is_example}
     assert all(predicted in trained and 0 <= sure <= 1 for *_, predicted, sure in suggested)
@@ -98,17 +112,28 @@ def test_without_any_text_the_commonest_topic_is_suggested(spark, tables):
         for n, topic in enumerate("abb")
     ]
     folder = tables(learning_objects=[*old, version("new")], lookups=topics)
-    assert rows_of(models.suggest_topics(spark, folder).drop("confidence")) == [("new", None, "b")]
+    assert rows_of(half_year.suggest_topics(spark, folder).drop("confidence")) == [
+        ("new", None, "b")
+    ]
+
+
+def test_the_rarest_word_of_a_huge_vocabulary_counts(spark, tables):
+    common = " ".join(f"w{n}" for n in range(120_000))
+    old = [version(t, topics=[t], description=f"{common} only{t}") for t in "ab"]
+    new = [version(f"new-{t}", name=f"only{t}") for t in "ab"]
+    folder = tables(learning_objects=old + new, lookups=[{"_id": t, "kind": "topic"} for t in "ab"])
+    suggested = rows_of(models.suggest_topics(spark, folder).drop("label"))
+    assert suggested == [(f"new-{t}", t, pytest.approx(2 / 3)) for t in "ab"]
 
 
 def test_without_training_data_no_topic_is_suggested(spark, tables):
     folder = tables(learning_objects=[version("c1")])
-    assert rows_of(models.suggest_topics(spark, folder)) == [("c1", None, None, 0.0)]
+    assert rows_of(half_year.suggest_topics(spark, folder)) == [("c1", None, None, 0.0)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_download_propensity_ranks_and_is_calibrated(spark, request, folder):
-    scored = models.download_propensity(spark, request.getfixturevalue(folder)).toPandas()
+    scored = half_year.download_propensity(spark, request.getfixturevalue(folder)).toPandas()
     taken, passed = scored.downloaded.sum(), (~scored.downloaded).sum()
     rank_sum = scored.probability.rank()[scored.downloaded].sum()
     area_under_curve = (rank_sum - taken * (taken + 1) / 2) / (taken * passed)
@@ -122,15 +147,15 @@ def test_download_propensity_scores_every_later_signed_in_view(spark, awkward_di
             FROM download_facts d WHERE d.user_id = v.user_id AND d.cuid = v.cuid
                 AND timestamp BETWEEN ts AND ts + INTERVAL 30 MINUTE)
         FROM views v WHERE cuid IS NOT NULL AND user_id IS NOT NULL AND day >= DATE '2025-01-15'"""
-    scored = rows_of(models.download_propensity(spark, awkward_dir))
+    scored = rows_of(half_year.download_propensity(spark, awkward_dir))
     assert [row[:3] for row in scored] == ask(examples, awkward_dir)
     assert all(0 <= row[3] <= 1 for row in scored)
 
 
 def test_download_propensity_does_not_see_the_future(spark, sample_dir, tmp_path):
     shortened = cut_off(sample_dir, tmp_path, at("2025-02-04T15:00"))
-    earlier = models.download_propensity(spark, shortened)
-    whole = models.download_propensity(spark, sample_dir).join(earlier, "event_id", "left_semi")
+    earlier = half_year.download_propensity(spark, shortened)
+    whole = half_year.download_propensity(spark, sample_dir).join(earlier, "event_id", "left_semi")
     assert_same(earlier.select("event_id", "probability"), whole.select("event_id", "probability"))
 
 
@@ -160,7 +185,7 @@ def test_few_kinds_of_visitors_get_a_segment_each(spark, tables, kinds):
 @pytest.mark.parametrize(("folder", "error"), [("sample_dir", 0.95), ("large_sample_dir", 0.6)])
 def test_the_forecast_beats_the_mean(spark, request, folder, error):
     data_dir = request.getfixturevalue(folder)
-    days = models.forecast_daily_views(spark, data_dir).toPandas()
+    days = half_year.forecast_daily_views(spark, data_dir).toPandas()
     period = "SELECT section, count(*) FROM views WHERE day BETWEEN '{}' AND '{}' GROUP BY section"
     trained = dict(ask(period.format("2024-09-02", "2025-02-02"), data_dir))
     actual = dict(ask(period.format("2025-02-03", "2025-03-02"), data_dir))
@@ -174,14 +199,17 @@ def test_the_forecast_follows_the_week_despite_odd_rows(spark, tables):
     steady = [view("/browse", day) for day in days for _ in range(20 if day.weekday() < 5 else 5)]
     spike = [view("/browse", at("2025-01-29")) for _ in range(2000)]
     odd = [view("/browse", at("1970-01-01")), view(None, days[-1]), *steady[:500]]
-    forecast = rows_of(models.forecast_daily_views(spark, tables(page_views=steady + spike + odd)))
+    forecast = rows_of(
+        half_year.forecast_daily_views(spark, tables(page_views=steady + spike + odd))
+    )
     assert sum(actual for _, _, actual, _ in forecast) == 4 * (5 * 20 + 2 * 5) + 1
     assert all(abs(actual - predicted) <= 1 for _, _, actual, predicted in forecast)
 
 
 def test_the_forecast_does_not_see_the_future(spark, sample_dir, tmp_path):
-    blind = models.forecast_daily_views(spark, cut_off(sample_dir, tmp_path, at("2025-02-03")))
-    assert_same(blind.drop("actual"), models.forecast_daily_views(spark, sample_dir).drop("actual"))
+    blind = half_year.forecast_daily_views(spark, cut_off(sample_dir, tmp_path, at("2025-02-03")))
+    whole = half_year.forecast_daily_views(spark, sample_dir)
+    assert_same(blind.drop("actual"), whole.drop("actual"))
 
 
 def test_terms_that_lead_to_the_same_topic_share_an_intent(spark, tables):
@@ -202,6 +230,14 @@ def test_terms_that_lead_to_the_same_topic_share_an_intent(spark, tables):
     ]
 
 
+def test_terms_whose_topics_all_have_tiny_shares_are_told_apart(spark):
+    evidence = spark.range(2000).selectExpr(
+        "string(id DIV 500) AS term", "string(id % 1000) AS topic", "1D AS evidence"
+    )
+    groups = dict(rows_of(intents._group_terms(evidence, 2).select("term", "group")))
+    assert groups["0"] == groups["2"] != groups["1"] == groups["3"]
+
+
 def test_intents_predict_the_topics_opened_after_later_searches(spark, large_sample_dir, tmp_path):
     # The job sees the later searches, but not what was opened after them.
     visible = (pc.field("ts") < at("2025-01-15")) | pc.starts_with(pc.field("url"), "/browse")
