@@ -7,7 +7,7 @@ import inspect
 import os
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from shelfpulse.jobs import JOBS
@@ -23,10 +23,10 @@ _READERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     target, file_format, cores = (options.pop(name) for name in ("export", "format", "local_cores"))
     # spark-submit has started the JVM already, and it decides where the job runs.
     if cores is None and "PYSPARK_GATEWAY_PORT" not in os.environ:
@@ -38,11 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand for every job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="shelfpulse", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("%", "%%").replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -58,7 +58,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     annotations = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if reading := _reading(annotations[name]):
-            default = None if name == "today" else parameter.default
+            default = parameter.default
             shown = "the current date" if name == "today" else default
             flag = "--" + name.replace("_", "-")
             command.add_argument(flag, default=default, help=f"default: {shown}", **reading)

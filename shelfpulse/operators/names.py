@@ -79,9 +79,8 @@ class Names:
             named, names = rows, F.transform(column, lambda id_: self._look_up(id_, vocabulary))
         placeholder = [F.lit(vocabulary.when_empty)] if vocabulary.when_empty else []
         names = F.when(F.size(column) == 0, F.array(*placeholder)).otherwise(names)
-        return named.select(
-            *(names.alias(name) if name == column else verbatim(name) for name in rows.columns)
-        )
+        resolved = named.withColumn(column, names)
+        return resolved if named is rows else resolved.drop("_list", "_names")
 
     def _look_up(self, id_: Column, vocabulary: Vocabulary) -> Column:
         entries = {key: name for kind, key, name in self._inline if kind == vocabulary.kind}

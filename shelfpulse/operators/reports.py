@@ -16,7 +16,8 @@ from shelfpulse.functions.columns import verbatim
 from shelfpulse.functions.urls import last_segment, path_segment
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.names import FACETS, Names
-from shelfpulse.operators.query_params import explode_params, widen_params
+from shelfpulse.operators.query_params import explode_params, param_names, widen_params
+from shelfpulse.sources.workspace import materialize
 
 # The browse page's parameters for the search text and the page of results.
 SEARCH_PARAMS = ("text", "currPage")
@@ -53,8 +54,14 @@ def wide_browse_report(
     """From ``url`` and ``views``: the ``visits`` of each clean URL, with a list per parameter."""
     clean = urls.where(routes.has_clean_query("url"))
     wide = widen_params(clean.select(*by, "url", F.col("views").alias("visits")), params)
-    leading = [verbatim(name) for name in wide.columns if name != "visits"]
-    return names.resolve_facets(wide.select(*leading, "visits"))
+    return names.resolve_facets(wide.selectExpr("* EXCEPT (visits)", "visits"))
+
+
+def full_browse_report(urls: DataFrame, names: Names) -> DataFrame:
+    """The wide report with a column for every parameter that occurs, and for the usual ones."""
+    urls = materialize(urls.where(routes.has_clean_query("url")))
+    params = dict.fromkeys([*BROWSE_PARAMS, *param_names(urls)])
+    return wide_browse_report(urls, names, list(params)).drop("other_params")
 
 
 def browse_report(urls: DataFrame, names: Names, by: Sequence[str] = ()) -> DataFrame:

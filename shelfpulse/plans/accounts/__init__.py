@@ -3,11 +3,13 @@
 from shelfpulse.plans.accounts.directory import (
     account_matching,
     organization_activity,
+    organization_downloads,
     signup_growth,
 )
 
 __all__ = [
     "account_matching",
     "organization_activity",
+    "organization_downloads",
     "signup_growth",
 ]

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import zero_if_null
-from shelfpulse.functions.dates import utc_month
+from shelfpulse.functions.dates import utc_day, utc_month
 from shelfpulse.functions.object_ids import creation_time, is_object_id
 from shelfpulse.functions.text import null_if_empty
-from shelfpulse.operators.catalog import count_downloads
+from shelfpulse.operators.catalog import count_downloads, download_facts
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.operators.names import ORGANIZATION
 from shelfpulse.sources.tables import Tables
@@ -23,9 +23,6 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory accounts and resources of each organization, known or only referred to."""
     tables = Tables(spark, data_dir)
     key = "organization_id"
-    known = tables.lookups(ORGANIZATION.kind).select(
-        F.col("_id").alias(key), "kind", "name", "type"
-    )
     users = (
         tables.read("directory_users")
         .where(F.col("organization").isNotNull())
@@ -44,10 +41,9 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("owners") > 1).alias("shared_resources"),
         )
     )
-    name = F.when(F.col("kind").isNull(), ORGANIZATION.unknown_label(key)).otherwise(F.col("name"))
     counts = zero_if_null("users", "resources", "active_resources", "shared_resources")
-    everything = known.join(users, key, "full").join(resources, key, "full")
-    return everything.select(key, name.alias("name"), "type", *counts)
+    everything = _organizations(tables).join(users, key, "full").join(resources, key, "full")
+    return everything.select(key, _name(), "type", *counts)
 
 
 def signup_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +77,7 @@ def account_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     that the directory has, so a placeholder that many catalogue accounts share costs nothing.
     """
     tables = Tables(spark, data_dir)
-    address = null_if_empty(F.lower(F.trim("email"))).alias("address")
+    address = _address()
     directory = tables.read("directory_users").select("_id", "organization", address)
     accounts = tables.read("platform_users").select(F.col("_id").alias("user_id"), address)
     matches = (
@@ -99,3 +95,44 @@ def account_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("platform_ids", F.array()).alias("platform_ids"),
         *zero_if_null("downloads"),
     )
+
+
+def organization_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly downloads of each organization's people, to show who uses the catalogue.
+
+    A catalogue account belongs to the organizations of all directory accounts with its e-mail
+    address, and its downloads count for each. All other downloads fall under a null organization.
+    """
+    tables, key = Tables(spark, data_dir), "organization_id"
+    directory = tables.read("directory_users").select(_address(), F.col("organization").alias(key))
+    accounts = tables.read("platform_users").select(F.col("_id").alias("user_id"), _address())
+    members = join_dimension(accounts, directory.dropna().distinct(), "address")
+    counts = (
+        download_facts(tables.read("downloads"))
+        .join(members, "user_id", "left")
+        .groupBy(key, F.year(utc_day("timestamp")).alias("year"))
+        .agg(
+            F.count("*").alias("downloads"),
+            F.count_distinct("user_id").alias("downloaders"),
+            F.count_distinct("cuid").alias("objects"),
+        )
+    )
+    return counts.join(_organizations(tables), key, "left").select(
+        key, "year", _name(), "type", "downloads", "downloaders", "objects"
+    )
+
+
+def _address() -> Column:
+    return null_if_empty(F.lower(F.trim("email"))).alias("address")
+
+
+def _organizations(tables: Tables) -> DataFrame:
+    known = tables.lookups(ORGANIZATION.kind)
+    return known.select(F.col("_id").alias("organization_id"), "kind", "name", "type")
+
+
+def _name() -> Column:
+    """The name of an organization that was joined to ``_organizations``, be it known or not."""
+    is_unknown = F.col("kind").isNull() & F.col("organization_id").isNotNull()
+    label = ORGANIZATION.unknown_label("organization_id")
+    return F.when(is_unknown, label).otherwise(F.col("name")).alias("name")

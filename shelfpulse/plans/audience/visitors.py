@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions import routes
 from shelfpulse.functions.columns import zero_if_null
-from shelfpulse.functions.dates import DAY, DateRange, midnight, time_slot, utc_day
+from shelfpulse.functions.dates import DAY, DateRange, current_day, midnight, time_slot, utc_day
 from shelfpulse.operators import traffic
 from shelfpulse.operators.graphs import connected_components
 from shelfpulse.operators.intervals import trailing_counts
 from shelfpulse.operators.joins import filter_by_key, join_dimension, left_join_all
 from shelfpulse.operators.ranking import leader
 from shelfpulse.operators.reshape import calendar
-from shelfpulse.plans.defaults import LOG_PERIOD
+from shelfpulse.plans.defaults import LOG_START
 from shelfpulse.sources.exports import write_export
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import fresh_folder, materialize
@@ -28,13 +28,15 @@ SKETCH_BITS = 14
 
 
 def rolling_active_visitors(
-    spark: SparkSession, data_dir: str, start: date = LOG_PERIOD.start, end: date = LOG_PERIOD.end
+    spark: SparkSession, data_dir: str, start: date = LOG_START, end: date | None = None
 ) -> DataFrame:
     """Exact distinct visitors per day and over the trailing 7 and 28 days, and new visitors.
 
-    On any day a visitor is represented by their most recent active day. So it is enough to count
-    active days by how long they stay the most recent, and no window needs a distinct count.
+    The days run until today unless there is an ``end``. On any day a visitor is represented by
+    their most recent active day. So it is enough to count active days by how long they stay the
+    most recent, and no window needs a distinct count.
     """
+    end = end or current_day()
     longest = max(ACTIVITY_SPANS.values())
     log = traffic.with_visitor(Tables(spark, data_dir).read("page_views"))
     days = Window.partitionBy("visitor_id").orderBy("day")

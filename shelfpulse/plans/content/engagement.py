@@ -12,7 +12,6 @@ from shelfpulse.functions.dates import DAY, midnight, utc_week
 from shelfpulse.operators import catalog, traffic
 from shelfpulse.operators.joins import join_dimension, left_join_all
 from shelfpulse.operators.ranking import leader, top_per_group, with_median, with_shared_rank
-from shelfpulse.plans.defaults import REPORTING_DAY
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import materialize
 
@@ -121,7 +120,7 @@ def trending_objects(spark: SparkSession, data_dir: str, *, top: int = 20) -> Da
 
 
 def dormant_released_objects(
-    spark: SparkSession, data_dir: str, *, today: date | None = REPORTING_DAY, idle_days: int = 90
+    spark: SparkSession, data_dir: str, *, today: date | None = None, idle_days: int = 90
 ) -> DataFrame:
     """Released learning objects that nobody viewed or downloaded in the days before today."""
     tables = Tables(spark, data_dir)

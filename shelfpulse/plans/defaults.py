@@ -1,15 +1,9 @@
-"""The dates that jobs use unless the caller names others."""
+"""The days on which the site's sources of traffic begin. Jobs that use them take others too."""
 
 from datetime import date
 
-from shelfpulse.functions.dates import DateRange
-
 # The analytics service has no data before this day.
 FIRST_TRACKED_DAY = date(2015, 8, 14)
 
-# The day that "today" means. It is fixed so that a rerun gives the same figures. Jobs take
-# ``today=None`` to follow the clock instead, as the command line does.
-REPORTING_DAY = date(2025, 3, 1)
-
-# The weeks that the raw page-view log covers. Before them there are only saved reports.
-LOG_PERIOD = DateRange(date(2024, 9, 2), date(2025, 3, 2))
+# The raw page-view log begins on this day. Before it there are only saved reports.
+LOG_START = date(2024, 9, 2)

@@ -10,6 +10,7 @@ from shelfpulse.plans.loading.documents import (
     objects_index_merge,
 )
 from shelfpulse.plans.loading.exporting import export_all_datasets, export_catalog_formats
+from shelfpulse.plans.loading.importing import import_binary_id_tables, import_catalog_exports
 from shelfpulse.plans.loading.page_log import daily_views_upsert, land_page_views
 from shelfpulse.plans.loading.saved_reports import report_archive_merge, report_rows_flatten
 
@@ -17,6 +18,8 @@ __all__ = [
     "daily_views_upsert",
     "export_all_datasets",
     "export_catalog_formats",
+    "import_binary_id_tables",
+    "import_catalog_exports",
     "import_file_documents",
     "land_page_views",
     "object_version_history",

@@ -19,6 +19,7 @@ from shelfpulse.plans.reports.pages import (
     views_by_page,
     views_in_date_ranges,
 )
+from shelfpulse.plans.reports.publishing import publish_traffic_reports
 
 __all__ = [
     "browse_page_views",
@@ -31,6 +32,7 @@ __all__ = [
     "filter_pages",
     "limit_report_rows",
     "object_traffic_history",
+    "publish_traffic_reports",
     "traffic_spikes",
     "views_by_page",
     "views_in_date_ranges",

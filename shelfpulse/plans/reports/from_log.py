@@ -2,11 +2,13 @@
 
 Each covers the days from ``start_date`` through ``end_date`` in ``time_zone``. A bound is
 ``YYYY-MM-DD``, ``today``, ``yesterday`` or ``NdaysAgo``; anything else raises ``ValueError``.
-Reports are never cut off, and a range without views gives no rows but all columns.
+Today is the clock's date unless the caller fixes it. Reports are never cut off, and a range without
+views gives no rows but all columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,10 @@ from shelfpulse.operators import reports, traffic
 from shelfpulse.operators.catalog import released_pages
 from shelfpulse.operators.names import Names, name_table
 from shelfpulse.operators.path_matching import Match, flag_matching_paths
-from shelfpulse.operators.query_params import commonest_params, explode_params
-from shelfpulse.plans.defaults import FIRST_TRACKED_DAY, REPORTING_DAY
+from shelfpulse.operators.query_params import explode_params
+from shelfpulse.plans.defaults import FIRST_TRACKED_DAY
 from shelfpulse.sources.schemas import INDEX_PAGES
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize
 
 ALL_TIME = FIRST_TRACKED_DAY.isoformat()
 
@@ -33,7 +34,7 @@ def detail_page_views(
     start_date: str = ALL_TIME,
     end_date: str = "today",
     *,
-    today: date | None = REPORTING_DAY,
+    today: date | None = None,
     time_zone: str = "UTC",
     match: Match = "contains",
 ) -> DataFrame:
@@ -59,7 +60,7 @@ def browse_page_views(
     start_date: str = ALL_TIME,
     end_date: str = "today",
     *,
-    today: date | None = REPORTING_DAY,
+    today: date | None = None,
     time_zone: str = "UTC",
 ) -> DataFrame:
     """What visitors search and filter for: visits per browse URL, with its decoded parameters.
@@ -78,25 +79,25 @@ def browse_page_views_wide(
     start_date: str = ALL_TIME,
     end_date: str = "today",
     *,
-    today: date | None = REPORTING_DAY,
+    today: date | None = None,
     time_zone: str = "UTC",
     explode_searches: bool = False,
-    max_columns: int = 1_000,
+    params: Sequence[str] = (),
 ) -> DataFrame:
     """The browse report with one list column for every parameter that occurs in the data.
 
     There is one row per URL, or with ``explode_searches`` one per ``text`` and ``currPage`` value.
-    Visitors can invent any number of names. Should there be more than ``max_columns``, the rarest
-    share the column ``other_params``, which is otherwise left out.
+    Visitors can invent any number of names. For a fixed set of columns, name the ``params`` wanted
+    besides the usual four; all others then share the column ``other_params``.
     """
     days = DateRange.resolve(start_date, end_date, today, time_zone)
     tables = Tables(spark, data_dir)
-    urls = materialize(traffic.views_by_url(_browse_log(tables, days)))
-    found = commonest_params(urls, max_columns + 1)
-    params = list(dict.fromkeys([*reports.BROWSE_PARAMS, *found[:max_columns]]))
-    report = reports.wide_browse_report(urls, Names(name_table(tables)), params)
-    if len(found) <= max_columns:
-        report = report.drop("other_params")
+    urls, names = traffic.views_by_url(_browse_log(tables, days)), Names(name_table(tables))
+    if params:
+        wanted = dict.fromkeys([*reports.BROWSE_PARAMS, *params])
+        report = reports.wide_browse_report(urls, names, list(wanted))
+    else:
+        report = reports.full_browse_report(urls, names)
     return explode_params(report, *reports.SEARCH_PARAMS) if explode_searches else report
 
 
@@ -106,7 +107,7 @@ def collection_page_views(
     start_date: str = ALL_TIME,
     end_date: str = "today",
     *,
-    today: date | None = REPORTING_DAY,
+    today: date | None = None,
     time_zone: str = "UTC",
     merge_routes: bool = False,
 ) -> DataFrame:

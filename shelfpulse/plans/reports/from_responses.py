@@ -15,7 +15,7 @@ from shelfpulse.functions.columns import zero_if_null
 from shelfpulse.functions.dates import midnight, utc_month
 from shelfpulse.operators import reports, traffic
 from shelfpulse.operators.names import Names, name_table
-from shelfpulse.plans.defaults import LOG_PERIOD
+from shelfpulse.plans.defaults import LOG_START
 from shelfpulse.sources.responses import newest_counts, page_counts
 from shelfpulse.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def collection_views_from_responses(spark: SparkSession, data_dir: str) -> DataF
 
 
 def object_traffic_history(
-    spark: SparkSession, data_dir: str, *, log_start: date = LOG_PERIOD.start
+    spark: SparkSession, data_dir: str, *, log_start: date = LOG_START
 ) -> DataFrame:
     """One monthly series of views per learning object, across saved reports and the raw log.
 

@@ -14,17 +14,16 @@ from shelfpulse.functions.text import matches
 from shelfpulse.functions.urls import url_path
 from shelfpulse.operators import traffic
 from shelfpulse.operators.ranking import top_rows
-from shelfpulse.plans.defaults import FIRST_TRACKED_DAY, LOG_PERIOD, REPORTING_DAY
+from shelfpulse.plans.defaults import FIRST_TRACKED_DAY, LOG_START
 from shelfpulse.sources.tables import Tables
 
 SITE_TIME_ZONE = "America/New_York"
-# All time, the usual dashboard ranges, and the 25-hour day on which daylight saving ended.
+# All time and the usual dashboard ranges.
 DATE_RANGES = (
     f"{FIRST_TRACKED_DAY}..today",
     "30daysAgo..yesterday",
     "7daysAgo..today",
     "yesterday..yesterday",
-    "2024-11-03..2024-11-03",
 )
 
 
@@ -52,7 +51,7 @@ def views_in_date_ranges(
     data_dir: str,
     date_ranges: Sequence[str] = DATE_RANGES,
     *,
-    today: date | None = REPORTING_DAY,
+    today: date | None = None,
     time_zone: str = SITE_TIME_ZONE,
 ) -> DataFrame:
     """Views per path in several ranges ``START..END`` of the site's own days, in one pass.
@@ -107,7 +106,7 @@ def traffic_spikes(
     spark: SparkSession,
     data_dir: str,
     *,
-    log_start: date = LOG_PERIOD.start,
+    log_start: date = LOG_START,
     baseline_days: int = 28,
     factor: int = 3,
     min_views: int = 5,

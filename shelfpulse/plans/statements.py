@@ -15,7 +15,7 @@ _DEFINITIONS = Path(__file__).with_name("shared_definitions.sql")
 
 def statement_for(job: Callable) -> str | None:
     """A job's statement with the shared definitions in scope; ``None`` if it has none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return with_definitions(path.read_text()) if path.exists() else None
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.jobs import JOBS
 from shelfpulse.operators.joins import filter_by_key, join_dimension
-from shelfpulse.plans import catalog, reports
+from shelfpulse.plans import catalog, half_year, reports
 from shelfpulse.plans.statements import statement_for
 from shelfpulse.sources.tables import ONE_ROW_PER_EVENT
 from tests.awkward import awkward_tables
@@ -120,4 +120,5 @@ def test_a_landed_log_is_counted_with_one_shuffle(spark, awkward_dir, landed_dir
     "name", ["detail_page_views", "topic_demand_and_supply", "visitor_sessions"]
 )
 def test_a_landed_log_gives_the_same_results(spark, awkward_dir, landed_dir, name):
-    assert_same(JOBS[name](spark, landed_dir), run_sql(statement_for(JOBS[name]), awkward_dir))
+    job = getattr(half_year, name, JOBS[name])
+    assert_same(job(spark, landed_dir), run_sql(statement_for(job), awkward_dir))

@@ -1,6 +1,6 @@
 """The traffic reports' options and corner cases."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from random import Random
 from urllib.parse import parse_qs, urlsplit
 
@@ -52,6 +52,14 @@ def test_relative_dates_follow_today_and_the_time_zone(spark, tables):
         assert rows_of(report) == [("net", views)]
 
 
+def test_today_follows_the_clock(spark, tables):
+    now = datetime.now(UTC)
+    log = [view("/c/net", now), view("/c/net", now + timedelta(days=2))]
+    assert rows_of(
+        reports.collection_page_views(spark, tables(page_views=log, lookups=[NET]))
+    ) == [("net", 1)]
+
+
 def test_routes_of_a_collection_can_be_merged(spark, tables):
     urls = ["/c/net", "/c/net?x=1", "/collections/net", "/c/NET", "/c/net/about"]
     folder = tables(page_views=[view(url) for url in urls], lookups=[NET])
@@ -133,10 +141,20 @@ def test_the_wide_report_gives_odd_and_clashing_names_usable_columns(spark, tabl
     }
 
 
-def test_parameters_beyond_the_widest_table_are_kept_in_one_column(spark, tables):
+def test_thousands_of_parameters_each_get_a_column(spark, tables):
+    folder = tables(page_views=[view(f"/browse?p{n}={n}") for n in range(1500)])
+    wide = reports.browse_page_views_wide(spark, folder)
+    assert len(wide.columns) == 1506
+    (row,) = wide.where("url = '/browse?p999=999'").drop("url").collect()
+    assert {name: value for name, value in row.asDict().items() if value} == {
+        "p999": ["999"], "visits": 1
+    }
+
+
+def test_parameters_that_the_caller_does_not_name_share_a_column(spark, tables):
     urls = ["/browse?text=a&text=b&level=1&rare=x", "/browse?level=2"]
     folder = tables(page_views=[view(url) for url in urls])
-    wide = reports.browse_page_views_wide(spark, folder, max_columns=1, explode_searches=True)
+    wide = reports.browse_page_views_wide(spark, folder, params=["level"], explode_searches=True)
     assert rows_of(wide.select("level", "text", "other_params")) == [
         (["1"], "a", ["rare=x"]),
         (["1"], "b", ["rare=x"]),

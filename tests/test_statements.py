@@ -1,10 +1,14 @@
-"""Every job that has an SQL statement returns exactly what the statement says."""
+"""Every job that has an SQL statement returns exactly what the statement says.
+
+The statements of jobs that follow the clock have the dates of ``half_year``.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfpulse.jobs import JOBS
+from shelfpulse.plans import half_year
 from shelfpulse.plans.statements import statement_for
 from tests.comparing import assert_same, run_sql
 
@@ -18,7 +22,7 @@ def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, su
     def compare(data_dir):
         expected = run_sql(statement_for(JOBS[name]), data_dir)
         assert expected.num_rows > 0 or data_dir == empty_dir
-        assert_same(JOBS[name](spark, data_dir), expected)
+        assert_same(getattr(half_year, name, JOBS[name])(spark, data_dir), expected)
 
     folders = {"sample": sample_dir, "awkward": awkward_dir}
     if name != NEEDS_SOURCES:
