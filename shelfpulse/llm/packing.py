@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import verbatim
 from shelfpulse.llm.arrays import binaries, ranges, text_slices
 from shelfpulse.llm.corpus import texts_of, unused_name
 from shelfpulse.llm.patterns import Plan, plan_sequences
 from shelfpulse.llm.prefix_sums import with_total_before
-from shelfpulse.llm.tokenizing import Encoder, share_tokenizer
+from shelfpulse.llm.tokenizing import shared_encoder
 from shelfpulse.sources.workspace import materialize
 
 _SLOT_FIELDS = ("first_rank", "end_rank", "each", "first_sequence", "offset")
@@ -36,13 +37,11 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(tokenizer.value)
-            ids, bounds = encoder.encode(batch["text"], end_id)
+            ids, bounds = encoder().encode(batch["text"], end_id)
             counts = -(-np.diff(bounds) // capacity)
             owners = np.repeat(np.arange(len(batch)), counts)
             numbers = ranges(np.zeros_like(counts), counts)
@@ -87,9 +86,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return (
         ranked.join(slots, "length")
         .where((place >= 0) & (F.col(rank) < end_rank))
-        .withColumn("sequence_id", first_sequence + F.call_function("div", place, each))
-        .withColumn("offset", offset + place % each * length)
-        .drop(rank, slot)
+        .select(
+            *map(verbatim, pieces.drop("sequence_id", "offset").columns),
+            (first_sequence + F.call_function("div", place, each)).alias("sequence_id"),
+            (offset + place % each * length).alias("offset"),
+        )
     )
 
 

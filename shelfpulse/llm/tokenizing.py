@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfpulse.llm.arrays import bounds_of, chunks, ranges, split_words
 
-# The ids of up to this many distinct words are remembered in a task.
-REMEMBERED_WORDS = 1 << 20
+# The ids of up to this many distinct words are remembered, in some 40 bytes each.
+REMEMBERED_WORDS = 1 << 21
 _CALL_BYTES = 1 << 13
 
-# The normalizing and splitting steps under which white space only separates words.
+# The normalizing and splitting steps under which white space only separates words, and under which
+# a closing mark after a letter is a word of its own.
+_CLOSING_MARK = r"([a-z])([.,;:!?])$"
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -27,7 +30,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _WORDWISE_SPLITS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -44,9 +46,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send the tokenizer's definition, a few megabytes, to the executors. They need no copy."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """A function that gives tasks the encoder of their worker process, which outlives them.
+
+    The tokenizer's definition, a few megabytes, is broadcast, so executors need no copy of the file.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
@@ -79,10 +91,10 @@ class Encoder:
 
     def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        entries = self._entries(words.vocabulary.cast(pa.string()))
-        starts, sizes = self.bounds[entries], self.bounds[entries + 1] - self.bounds[entries]
-        sizes = sizes[words.codes]
-        return self.ids[ranges(starts[words.codes], sizes)], bounds_of(sizes)[words.bounds]
+        parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARK, r"\1 \2"))
+        entries = self._entries(parts.vocabulary.cast(pa.string()))
+        ids, bounds = _joined(self.ids, self.bounds, entries[parts.codes], parts.bounds)
+        return _joined(ids, bounds, words.codes, words.bounds)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, after encoding those that are new."""
@@ -106,12 +118,21 @@ class Encoder:
         return entries
 
 
+def _joined(
+    ids: np.ndarray, bounds: np.ndarray, entries: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the chosen entries end to end, and the bounds of each group of entries."""
+    starts = bounds[entries]
+    sizes = bounds[entries + 1] - starts
+    return ids[ranges(starts, sizes)], bounds_of(sizes)[groups]
+
+
 def _treats_words_alone(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and splitter.get("pretokenizers", [splitter])[0] in _WORDWISE_SPLITS
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and not any(re.search(r"[\s.,;:!?]", added["content"]) for added in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )

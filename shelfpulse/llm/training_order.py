@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from shelfpulse.llm.arrays import binaries, scramble, text_slices
 from shelfpulse.llm.corpus import whole_text
-from shelfpulse.llm.tokenizing import Encoder, share_tokenizer
+from shelfpulse.llm.tokenizing import shared_encoder
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.workspace import materialize, measure
 
@@ -141,13 +141,12 @@ def _shard_name(shard: int) -> str:
 
 def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str) -> DataFrame:
     """Each input partition's tokens, in blocks that know their ``start`` within that ``part``."""
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = None, 0
+        start = 0
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(tokenizer.value)
-            ids, _ = encoder.encode(batch["text"], end_id)
+            ids, _ = encoder().encode(batch["text"], end_id)
             cuts = np.append(np.arange(0, len(ids), _BLOCK_TOKENS), len(ids))
             yield pa.record_batch(
                 {
