@@ -1,21 +1,20 @@
 """Removing passages that an earlier document already has (after Lee et al., 2022).
 
-A window is a string of ``min_length`` bytes. Its anchor is the least hash among its substrings of
-half that length, so equal windows have equal anchors wherever they occur. The corpus is sharded by
-anchor, and a suffix array of each shard brings equal windows together. No match is lost between
-shards, and hashes only route: every match is decided on bytes.
+A window is a string of ``min_length`` bytes. The corpus is sharded by the windows' anchors, so that
+equal windows always share a shard, and a suffix array of each shard brings them together. No match
+is lost between shards, and hashes only route: every match is decided on bytes.
 
 1. The texts are stored in compressed blocks, and the blocks' anchors are counted.
 2. Stretches of windows whose anchor occurs more than once go to the anchor's shard. Where an anchor
    is too frequent for one shard, its windows are spread one by one, by a hash of all their bytes.
-   A block sends each distinct stretch once, so a passage in every document overloads nothing.
+   A block sends each distinct stretch once, however many of its documents have it.
 3. Each shard sorts its suffixes and tells the blocks which of their windows came earlier.
 4. The blocks cut those bytes out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.anchors import rolling_hashes, stretches
 from shelfpulse.llm.arrays import (
     binaries,
     bounds_of,
@@ -33,7 +33,6 @@ from shelfpulse.llm.arrays import (
     group_by,
     lists,
     owners_of,
-    pieces,
     ranges,
     run_bounds,
     scramble,
@@ -41,16 +40,17 @@ from shelfpulse.llm.arrays import (
     text_slices,
 )
 from shelfpulse.llm.corpus import texts_of
+from shelfpulse.llm.records import PACKED, pack, unpack
 from shelfpulse.llm.suffix_array import permuted_lcp, suffix_array
 from shelfpulse.sources.workspace import materialize, measure
 
 SHARD_BYTES = 4 << 20
 
-_STRETCH_WINDOWS = 64
 _NO_DOCUMENT = np.iinfo(np.int64).max
+_PARCELS = f"shard long, block long, stretches {PACKED}, data {PACKED}, settled {PACKED}"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
-# The records that tasks exchange, packed into binary columns. Places count bytes within a block.
+# The records that tasks exchange. Places count bytes within a block.
 _TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
 _STRETCH = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
 _SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
@@ -59,6 +59,7 @@ _SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 class _Block(NamedTuple):
     """Some documents' bytes, end to end."""
 
+    number: int
     doc_ids: pa.Array
     bounds: np.ndarray
     data: np.ndarray
@@ -66,7 +67,21 @@ class _Block(NamedTuple):
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> _Block:
         data = np.frombuffer(zstandard.decompress(row["data"][0].as_buffer()), np.uint8)
-        return cls(row["doc_ids"][0].values, bounds_of(flat(row["sizes"])), data)
+        bounds = bounds_of(flat(row["sizes"]))
+        return cls(row["block"][0].as_py(), row["doc_ids"][0].values, bounds, data)
+
+    def ids_at(self, places: np.ndarray) -> pa.Array:
+        return self.doc_ids.take(np.searchsorted(self.bounds, places, "right") - 1)
+
+    def strings(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        text, spans = self.data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+        return pa.array((text[start:end] for start, end in spans), pa.binary(), size=len(starts))
+
+    def stretches(self, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the documents with an id. An anchor becomes a bucket above a 32-bit tag."""
+        starts, windows, anchors = stretches(self.data, self.bounds, length)
+        named = np.asarray(self.ids_at(starts).is_valid())
+        return starts[named], windows[named], (anchors[named] % (buckets << 32)).astype(np.int64)
 
 
 def remove_repeated_passages(
@@ -86,115 +101,55 @@ def remove_repeated_passages(
     if min_length < 2:
         raise ValueError("a passage has at least two bytes")
     blocks = materialize(_blocks(docs, shard_bytes), compression="none")
-    # A text has about four anchors per window length, and counting one takes some 50 bytes.
+    # A text has about four anchors per window length. A bucket counts shard_bytes / 4 of them.
     anchors = 4 * measure(blocks.select(F.explode("sizes").alias("n")), F.sum("n")) // min_length
     buckets = 1 + 4 * anchors // shard_bytes
     crowd = max(2, shard_bytes // (8 * min_length))
-    repeated = materialize(_repeated_anchors(blocks, min_length, buckets, crowd), compression="none")
+    repeated = materialize(_repeated_anchors(blocks, min_length, buckets, crowd))
     shards = 1 + measure(repeated, F.sum("load")) // shard_bytes
 
     def send(row: pa.Table, marks: pa.Table) -> pa.Table:
-        parcels = _parcels(_Block.of(row), marks, min_length, buckets, shards)
-        return parcels.append_column("block", pa.repeat(row["block"][0], len(parcels)))
+        return _parcels(_Block.of(row), marks, min_length, buckets, shards)
 
     def match(parcels: pa.Table) -> pa.Table:
         return _match_shard(parcels, min_length)
 
     by_block = blocks.groupBy("block")
-    parcel_schema = "shard long, stretches binary, data binary, settled binary, block long"
-    parcels = by_block.cogroup(repeated.groupBy("block")).applyInArrow(send, parcel_schema)
-    spans = parcels.groupBy("shard").applyInArrow(match, "block long, spans binary")
+    parcels = by_block.cogroup(repeated.groupBy("block")).applyInArrow(send, _PARCELS)
+    spans = parcels.groupBy("shard").applyInArrow(match, f"block long, spans {PACKED}")
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(_cut_out, _RESULT)
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, block_bytes):
             data, bounds = bytes_of(batch["text"])
             columns = [lists(batch["doc_id"]), lists(np.diff(bounds)), [zstandard.compress(data)]]
             yield pa.record_batch(columns, names=["doc_ids", "sizes", "data"])
 
-    packed = texts_of(docs).mapInArrow(pack, "doc_ids array<long>, sizes array<long>, data binary")
-    return packed.withColumn("block", F.monotonically_increasing_id())
-
-
-def _pack(records: np.ndarray) -> bytes:
-    """Records as compressed bytes. Like bytes of all records go together, which compresses best."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1) if len(records) else b""
-
-
-def _unpack(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in a column that ``_pack`` made, and the bounds of each row's."""
-    decompress, width = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
-    rows = [b"", *(packed and decompress(packed) for packed in column.to_pylist())]
-    planes = [np.frombuffer(row, np.uint8).reshape(width, -1) for row in rows]
-    records = np.frombuffer(np.hstack(planes).T.tobytes(), dtype)
-    return records, np.cumsum([plane.shape[1] for plane in planes])
-
-
-def _fold(values: np.ndarray, span: int, combine: Callable) -> np.ndarray:
-    """Combine every ``span`` consecutive values, in a logarithmic number of passes."""
-    covered = 1
-    while covered < span:
-        step = min(covered, span - covered)
-        values, covered = combine(values[:-step], values[step:], covered), covered + step
-    return values
-
-
-def _hashes(data: np.ndarray, span: int) -> np.ndarray:
-    """A hash of every ``span`` consecutive bytes."""
-
-    def join(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
-        return left * np.uint64(pow(0x9E3779B97F4A7C15, covered, 1 << 64)) + right
-
-    return _fold(data.astype(np.uint64), span, join) * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _stretches(block: _Block, length: int, buckets: int) -> tuple[np.ndarray, ...]:
-    """The start, number of windows and anchor of each run of windows with one anchor.
-
-    An anchor is given as its bucket in the upper 32 bits and a tag in the lower ones.
-    """
-    least = np.zeros(len(block.data), np.uint64)
-    for start in range(0, len(least) - length + 1, 1 << 15):
-        hashes = _hashes(block.data[start : start + (1 << 15) + length - 1], length // 2)
-        part = _fold(hashes, length - length // 2 + 1, lambda a, b, _: np.minimum(a, b))
-        least[start : start + len(part)] = part
-    ends = np.maximum(block.bounds[1:] - length + 1, block.bounds[:-1])
-    ends = np.where(block.doc_ids.is_valid(), ends, block.bounds[:-1])
-    cuts = np.sort(np.concatenate([run_bounds(least), block.bounds, ends]))
-    inside = cuts[:-1] < ends[np.searchsorted(block.bounds[1:-1], cuts[:-1], "right")]
-    starts, windows = _shortened(cuts[:-1][inside], np.diff(cuts)[inside], _STRETCH_WINDOWS)
-    return starts, windows, (scramble(least[starts]) % (buckets << 32)).astype(np.int64)
-
-
-def _shortened(starts: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut ranges, from their start, into ranges of ``most`` or less."""
-    parts = -(-sizes // most)
-    skipped = ranges(np.zeros_like(parts), parts) * most
-    return np.repeat(starts, parts) + skipped, np.minimum(np.repeat(sizes, parts) - skipped, most)
+    stored = texts_of(docs).mapInArrow(store, "doc_ids array<long>, sizes array<long>, data binary")
+    return stored.withColumn("block", F.monotonically_increasing_id())
 
 
 def _repeated_anchors(blocks: DataFrame, length: int, buckets: int, crowd: int) -> DataFrame:
-    """For each block, its anchors that occur twice or more, and those that occur ``crowd`` times."""
+    """For each block, its anchors that occur twice or more, and ``crowd`` times or more."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-            *_, anchors = _stretches(_Block.of(row), length, buckets)
+        for block in (_Block.of(batch.slice(n, 1)) for batch in batches for n in range(len(batch))):
+            *_, anchors = block.stretches(length, buckets)
             anchors, counts = np.unique(anchors, return_counts=True)
             tallies = np.rec.fromarrays([anchors.astype("<u4"), counts], _TALLY)
             bounds = run_bounds(anchors >> 32)
             yield pa.record_batch(
                 {
                     "bucket": anchors[bounds[:-1]] >> 32,
-                    "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                    "tallies": pa.array(map(_pack, pieces(tallies, bounds)), pa.binary()),
+                    "block": np.full(len(bounds) - 1, block.number),
+                    "tallies": pack(tallies, bounds),
                 }
             )
 
     def total(rows: pa.Table) -> pa.Table:
-        tallies, bounds = _unpack(rows["tallies"], _TALLY)
+        tallies, bounds = unpack(rows["tallies"], _TALLY)
         _, same = np.unique(tallies["tag"], return_inverse=True)
         counts = np.bincount(same, tallies["count"])[same]
         anchors = rows["bucket"][0].as_py() << 32 | tallies["tag"].astype(np.int64)
@@ -203,56 +158,58 @@ def _repeated_anchors(blocks: DataFrame, length: int, buckets: int, crowd: int)
         for name, least, size in (("repeated", 2, 3 * length), ("crowded", crowd, length**2)):
             chosen = np.flatnonzero(counts >= least)
             limits = np.searchsorted(chosen, bounds)
-            columns[name] = pa.array(map(_pack, pieces(anchors[chosen], limits)), pa.binary())
+            columns[name] = pack(anchors[chosen], limits)
             load += sums(tallies["count"][chosen].astype(np.int64), limits) * size // 2
         return pa.table({**columns, "load": load}).filter(load > 0)
 
-    tallied = blocks.mapInArrow(tally, "bucket long, block long, tallies binary")
-    schema = "block long, repeated binary, crowded binary, load long"
+    tallied = blocks.mapInArrow(tally, f"bucket long, block long, tallies {PACKED}")
+    schema = f"block long, repeated {PACKED}, crowded {PACKED}, load long"
     return tallied.groupBy("bucket").applyInArrow(total, schema)
 
 
 def _parcels(block: _Block, marks: pa.Table, length: int, buckets: int, shards: int) -> pa.Table:
     """The block's stretches that may have a match, as one row for each shard."""
-    starts, windows, anchors = _stretches(block, length, buckets)
+    starts, windows, anchors = block.stretches(length, buckets)
     repeated, crowded = (
-        np.asarray(pc.is_in(anchors, pa.array(_unpack(marks[name], np.int64)[0])))
+        np.asarray(pc.is_in(anchors, pa.array(unpack(marks[name], np.int64)[0])))
         for name in ("repeated", "crowded")
     )
-    settled = []
-
-    def distinct(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Which of these ranges to send. A copy of an earlier document's range is settled here."""
-        owners, text = doc_ids(starts), block.data.tobytes()
-        strings = [text[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
-        _, kinds, earliest = _kinds(pa.array(strings, pa.binary()), owners)
-        later = owners > earliest[kinds]
-        settled.append(np.rec.fromarrays([starts[later], (starts + sizes)[later]], _SPAN))
-        return ~later
-
-    def doc_ids(starts: np.ndarray) -> np.ndarray:
-        return np.asarray(block.doc_ids.take(np.searchsorted(block.bounds, starts, "right") - 1))
-
-    sizes = windows + length - 1
-    sent = np.flatnonzero(repeated)
-    sent = sent[distinct(starts[sent], sizes[sent])]
-    whole, spread = sent[~crowded[sent]], sent[crowded[sent]]
+    sizes, sent = windows + length - 1, np.flatnonzero(repeated)
+    first, copies = _first_in_block(block, starts[sent], sizes[sent])
+    whole, spread = sent[first & ~crowded[sent]], sent[first & crowded[sent]]
     singles = ranges(starts[spread], windows[spread])
-    singles = singles[distinct(singles, np.full(len(singles), length))]
-    routes = scramble(_hashes(block.data, length)[singles]) >> 1 if len(singles) else singles
+    first, single_copies = _first_in_block(block, singles, np.full(len(singles), length))
+    routes = singles = singles[first]
+    if len(singles):
+        routes = (scramble(rolling_hashes(block.data, length)[singles]) >> 1).astype(np.int64)
 
-    targets, order, bounds = group_by(np.append(anchors[whole], routes.astype(np.int64)) % shards)
+    targets, order, bounds = group_by(np.append(anchors[whole], routes) % shards)
     starts = np.append(starts[whole], singles)[order]
     sizes = np.append(sizes[whole], np.full(len(singles), length))[order]
-    records = list(pieces(np.rec.fromarrays([doc_ids(starts), starts, sizes], _STRETCH), bounds))
-    # What the block settled itself rides along with its first parcel and comes back with the reply.
-    riders = [_pack(_merged(np.concatenate(settled))), *[b""] * len(records)]
-    columns = {
-        "stretches": [_pack(own) for own in records],
-        "data": [_pack(block.data[ranges(own["start"], own["size"])]) for own in records],
-        "settled": riders[: len(records)],
-    }
-    return pa.table({"shard": targets} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
+    records = np.rec.fromarrays([np.asarray(block.ids_at(starts)), starts, sizes], _STRETCH)
+    data, limits = bytes_of(block.strings(starts, sizes))
+    # What the block settled itself goes in one more parcel, to come back among the replies.
+    settled = np.rec.fromarrays(_merged(*np.hstack([copies, single_copies])), _SPAN)
+    bounds = np.append(bounds, bounds[-1])
+    return pa.table(
+        {
+            "shard": np.append(targets, -1 - block.number),
+            "block": np.full(len(targets) + 1, block.number),
+            "stretches": pack(records, bounds),
+            "data": pack(data, limits[bounds]),
+            "settled": pack(settled, np.append(np.zeros(len(targets) + 1, int), len(settled))),
+        }
+    )
+
+
+def _first_in_block(
+    block: _Block, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which ranges no earlier document of the block has, and the starts and ends of the others."""
+    doc_ids, ends = np.asarray(block.ids_at(starts)), starts + sizes
+    _, kinds, earliest = _kinds(block.strings(starts, sizes), doc_ids)
+    first = doc_ids == earliest[kinds]
+    return first, np.array([starts[~first], ends[~first]])
 
 
 def _kinds(strings: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -265,21 +222,22 @@ def _kinds(strings: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray
 
 def _match_shard(parcels: pa.Table, length: int) -> pa.Table:
     """For each parcel, the spans of its block that windows of earlier documents cover."""
-    stretches, bounds = _unpack(parcels["stretches"], _STRETCH)
-    strings = binaries(_unpack(parcels["data"], np.uint8)[0], bounds_of(stretches["size"]))
-    distinct, kinds, owners = _kinds(strings, stretches["doc_id"])
+    sent, bounds = unpack(parcels["stretches"], _STRETCH)
+    if not len(sent):
+        return pa.table({"block": parcels["block"], "spans": parcels["settled"]})
+    strings = binaries(unpack(parcels["data"], np.uint8)[0], bounds_of(sent["size"]))
+    distinct, kinds, owners = _kinds(strings, sent["doc_id"])
     data, limits = bytes_of(distinct)
     earliest = _earliest_holders(data, limits, owners, length)
 
-    settled = pieces(*_unpack(parcels["settled"], _SPAN))
-    replies = []
-    for own, own_kinds, known in zip(pieces(stretches, bounds), pieces(kinds, bounds), settled):
-        windows = own["size"] - length + 1
-        later = np.repeat(own["doc_id"], windows) > earliest[ranges(limits[own_kinds], windows)]
-        starts = ranges(own["start"], windows)[later]
-        spans = np.concatenate([np.rec.fromarrays([starts, starts + length], _SPAN), known])
-        replies.append(_pack(_merged(spans)))
-    return pa.table({"block": parcels["block"], "spans": pa.array(replies, pa.binary())})
+    windows = sent["size"] - length + 1
+    later = np.repeat(sent["doc_id"], windows) > earliest[ranges(limits[kinds], windows)]
+    # With the parcel's number above each place, the spans of all parcels merge in one go.
+    places = ranges(owners_of(bounds) << 32 | sent["start"], windows)[later]
+    starts, ends = _merged(places, places + length)
+    replies = run_bounds(starts >> 32)
+    spans = pack(np.rec.fromarrays([starts.astype("<i4"), ends.astype("<i4")], _SPAN), replies)
+    return pa.table({"block": parcels["block"].take(starts[replies[:-1]] >> 32), "spans": spans})
 
 
 def _earliest_holders(
@@ -300,31 +258,31 @@ def _earliest_holders(
     return holders
 
 
-def _merged(spans: np.ndarray) -> np.ndarray:
-    """The maximal runs that some spans cover."""
-    starts, ends = np.sort(spans["start"]), np.sort(spans["end"])
-    apart = np.ones(len(spans) + 1, bool)
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that some spans cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = starts[1:] > ends[:-1]
-    return np.rec.fromarrays([starts[apart[:-1]], ends[apart[1:]]], _SPAN)
+    return starts[apart[:-1]], ends[apart[1:]]
 
 
 def _cut_out(row: pa.Table, replies: pa.Table) -> pa.Table:
-    block = _Block.of(row)
-    runs = _merged(_unpack(replies["spans"], _SPAN)[0])
+    block, (spans, _) = _Block.of(row), unpack(replies["spans"], _SPAN)
+    starts, ends = _merged(spans["start"], spans["end"])
     # A run that goes on into the next document is two runs.
-    begun = np.searchsorted(runs["start"], block.bounds)
-    crossed = np.unique(block.bounds[begun > np.searchsorted(runs["end"], block.bounds, "right")])
-    starts, ends = (np.sort(np.append(runs[side], crossed)) for side in ("start", "end"))
+    begun = np.searchsorted(starts, block.bounds)
+    crossed = np.unique(block.bounds[begun > np.searchsorted(ends, block.bounds, "right")])
+    starts, ends = (np.sort(np.append(side, crossed)) for side in (starts, ends))
     limits = np.searchsorted(starts, block.bounds)
-    owners = owners_of(limits)
 
-    within = [starts - block.bounds[owners], ends - block.bounds[owners]]
+    origins = block.bounds[owners_of(limits)]
+    removed = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     kept = np.delete(block.data, ranges(starts, ends - starts))
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "n_bytes": np.diff(block.bounds),
-            "removed": lists(pa.StructArray.from_arrays(within, ["start", "end"]), limits),
+            "removed": lists(removed, limits),
             "kept": binaries(kept, block.bounds - bounds_of(ends - starts)[limits]),
         }
     )
