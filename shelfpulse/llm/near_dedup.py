@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.arrays import bounds_of, lists, text_slices
@@ -28,8 +28,8 @@ from shelfpulse.operators.graphs import connected_components
 from shelfpulse.operators.joins import join_dimension
 from shelfpulse.sources.workspace import materialize
 
-# About this many shingles are compared in memory at once.
-TILE_SHINGLES = 1 << 21
+# A task compares at most about this many shingles, of this many sets, at once.
+TILE_SHINGLES, TILE_MEMBERS = 1 << 21, 4096
 _SLICE_BYTES = 2 << 20
 
 
@@ -105,7 +105,10 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _circles(nodes: DataFrame) -> DataFrame:
-    """Each ``leader`` with the ``node``, ``key`` and ``size`` of all in its circle, itself too."""
+    """Each ``leader`` with the ``node``, ``key`` and ``size`` of all in its circle, itself too.
+
+    A node's ``company`` is the size of all its buckets, which is highest at the heart of a crowd.
+    """
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     # The same order holds in every band, so like texts tend to get the same leader in all of them.
     precedence = F.shiftleft("size", 32) + F.hash("node")
@@ -114,15 +117,25 @@ def _circles(nodes: DataFrame) -> DataFrame:
         .agg(F.min_by("node", precedence).alias("leader"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    circles = join_dimension(entries, leaders, "bucket").select("leader", "node").distinct()
-    return circles.join(nodes.select("node", "key", "size"), "node")
+    return (
+        join_dimension(entries, leaders, "bucket")
+        .groupBy("node")
+        .agg(F.collect_set("leader").alias("leaders"), F.sum("nodes").alias("company"))
+        .join(nodes, "node")
+        .select(F.explode("leaders").alias("leader"), "node", "key", "size", "company")
+    )
+
+
+def _load(tile_shingles: int) -> Column:
+    """The room that a member takes in a tile. Even the smallest sets fill one at some point."""
+    return F.greatest("size", F.lit(tile_shingles // TILE_MEMBERS))
 
 
 def _tiles(
     members: DataFrame, texts: DataFrame, likeness: Likeness, tile_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
     """The ``node`` and ``text`` of all in each ``tile``, and links that need no further check."""
-    loads = members.groupBy("leader").agg(F.sum("size").alias("load"))
+    loads = members.groupBy("leader").agg(F.sum(_load(tile_shingles)).alias("load"))
     crowded = materialize(loads.where(F.col("load") > tile_shingles).select("leader"))
     members = members.join(without_repeats(texts, "key"), "key").drop("key")
     whole = F.array("leader").alias("tile"), "node", "text"
@@ -136,15 +149,18 @@ def _tiles(
 def _split(members: DataFrame, likeness: Likeness, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Cut crowded circles into tiles, after settling what takes only linear work.
 
-    Members linked to the leader, such as the near copies of one page, need not meet each other.
-    Members with too many shingles that nobody else in the circle has, such as pages that share just
-    a notice, cannot be linked at all. Only the remaining ones meet all others, chunk by chunk.
+    Members linked to the most central one, such as the near copies of a page, need not meet each
+    other. Members with too many shingles that nobody else in the circle has, such as pages that
+    share just a notice, cannot be linked at all. Only the rest meet all others, chunk by chunk.
     """
     member = ["leader", "node"]
     sets = _with_shingles(members, likeness)
-    own = sets.where(F.col("node") == F.col("leader")).select("leader", F.col("shingles").alias("led"))
-    common = F.size(F.array_intersect("shingles", "led")).cast("long")
-    close = (100 + likeness.percent) * common >= likeness.percent * (F.col("size") + F.size("led"))
+    central = F.max_by("node", F.struct("company", "node")).alias("node")
+    centres = _with_shingles(members.join(members.groupBy("leader").agg(central), member), likeness)
+    centres = centres.toDF("leader", "centre", "centre_size", "centre_shingles")
+    common = F.size(F.array_intersect("shingles", "centre_shingles")).cast("long")
+    sizes = F.col("size") + F.col("centre_size")
+    close = (100 + likeness.percent) * common >= likeness.percent * sizes
     private = (
         sets.select(*member, F.explode("shingles").alias("shingle"))
         .groupBy("leader", "shingle")
@@ -155,18 +171,18 @@ def _split(members: DataFrame, likeness: Likeness, tile_shingles: int) -> tuple[
     )
     shared = F.col("size") - F.coalesce("private", F.lit(0))
     hopeful = materialize(
-        sets.join(own, "leader")
-        .select(*member, "size", close.alias("close"))
+        sets.join(centres, "leader")
+        .select(*member, "size", "centre", close.alias("close"))
         .join(private, member, "left")
         .where(100 * shared >= likeness.percent * F.col("size"))
     )
 
-    # Open members go to the chunks 0, 1, ... and those close to the leader to -1, -2, ...
+    # Open members go to the chunks 0, 1, ... and those close to the centre to -1, -2, ...
     chunks = hopeful.groupBy("leader").agg(
         *(
             F.least(
                 F.count_if(chosen),
-                F.ceil(2 * F.sum(F.when(chosen, F.col("size"))) / tile_shingles),
+                F.ceil(2 * F.sum(F.when(chosen, _load(tile_shingles))) / tile_shingles),
             ).alias(name)
             for name, chosen in (("n_close", F.col("close")), ("n_open", ~F.col("close")))
         )
@@ -182,7 +198,7 @@ def _split(members: DataFrame, likeness: Likeness, tile_shingles: int) -> tuple[
         .withColumn("partner", F.explode(partners))
         .select(tile.alias("tile"), "node", "text")
     )
-    return tiles, hopeful.where(is_close).select(*member)
+    return tiles, hopeful.where(is_close).select("centre", "node")
 
 
 def _with_shingles(members: DataFrame, likeness: Likeness) -> DataFrame:

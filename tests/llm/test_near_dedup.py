@@ -72,16 +72,19 @@ def test_one_document_of_each_component_stays(spark):
     assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(expected)
 
 
-def test_crowds_of_copies_and_of_notices_take_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(("starts", "most"), [((), 3000), ((0, 30, 60), 3000 + 3 * 1500)])
+def test_crowds_of_copies_and_of_notices_take_linear_work(spark, monkeypatch, starts, most):
     random = Random(2)
     page, notice = prose(random, 200), prose(random, 100)
     copies = [f"{page} {n}" for n in range(1500)]
     noticed = [f"{notice} {n} {prose(random, 30)}" for n in range(1500)]
-    shipped, links = [], near_dedup._links
+    # Parts of the page lead some of its buckets without being linked to it.
+    parts = [" ".join(page.split()[start : start + 140]) for start in starts]
+    rows, shipped, links = list(enumerate(copies + noticed + parts)), [], near_dedup._links
     monkeypatch.setattr(near_dedup, "_links", lambda t, like: shipped.append(t.count()) or links(t, like))
-    found = find_near_duplicates(corpus(spark, list(enumerate(copies + noticed))), tile_shingles=5000)
-    assert rows_of(found.where("kept").select("doc_id")) == [(n,) for n in (0, *range(1500, 3000))]
-    assert shipped[0] < 3000
+    found = find_near_duplicates(corpus(spark, rows), tile_shingles=5000)
+    assert rows_of(found.where("kept").select("doc_id")) == [(n,) for n in (0, *range(1500, len(rows)))]
+    assert shipped[0] < most
 
 
 def test_a_link_right_at_the_threshold_counts():
