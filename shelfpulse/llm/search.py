@@ -35,7 +35,7 @@ from shelfpulse.llm.corpus import texts_of
 from shelfpulse.llm.prefix_sums import with_total_before
 from shelfpulse.llm.wand import SHARD_SCHEMA, Bm25, Searcher, build_shard
 from shelfpulse.operators.ranking import top_per_group
-from shelfpulse.sources.workspace import materialize, measure
+from shelfpulse.sources.workspace import materialize, measure, no_rows
 
 SHARD_BYTES, SHARD_DOCUMENTS = 12 << 20, 4096
 # A block of queries has about this many bytes of terms, or is one query.
@@ -66,11 +66,10 @@ def build_index(docs: DataFrame) -> SearchIndex:
         for batch in text_slices(batches, SHARD_BYTES):
             for start in range(0, len(batch), SHARD_DOCUMENTS):
                 rows = batch.slice(start, SHARD_DOCUMENTS)
-                shard = build_shard(rows["doc_id"], rows["text"])
-                yield pa.record_batch({"part": rows["part"][:1], **shard})
+                yield pa.record_batch(build_shard(rows["doc_id"], rows["text"]))
 
-    texts = texts_of(docs.dropna(subset=["doc_id"]), F.spark_partition_id().alias("part"))
-    shards = materialize(texts.mapInArrow(index, f"part int, {SHARD_SCHEMA}"), compression="zstd")
+    shards = texts_of(docs).dropna().mapInArrow(index, SHARD_SCHEMA)
+    shards = materialize(shards.withColumn("part", F.spark_partition_id()), compression="zstd")
     terms = materialize(
         shards.select(F.inline(F.arrays_zip("terms", "list_sizes")))
         .groupBy(F.col("terms").alias("term"))
@@ -98,7 +97,6 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
     bm25 = Bm25(k1, b, index.documents, index.words / max(index.documents, 1))
     asked = materialize(_query_terms(queries))
     loads = asked.groupBy("query_id").agg(F.sum(F.octet_length("term") + 4).alias("load"))
@@ -107,7 +105,7 @@ def search(
             "query_id", F.floor(F.col("before") / query_block_bytes).alias("block")
         )
     )
-    results = [spark.createDataFrame([], f"{_HITS}, rank int").limit(0)]
+    results = [no_rows(queries.sparkSession, f"{_HITS}, rank int")]
     for block in range(measure(blocks, F.max("block") + 1)):
         members = blocks.where(F.col("block") == block)
         low, high = members.agg(F.min("query_id"), F.max("query_id")).first()
@@ -122,8 +120,8 @@ def _query_terms(queries: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             words = lower_words(batch["text"])
             pairs, _, _ = group_by(owners_of(words.bounds) << 32 | words.codes)
-            ids, terms = batch["doc_id"].take(pairs >> 32), words.vocabulary.take(pairs & 0xFFFFFFFF)
-            yield pa.record_batch({"query_id": ids, "term": terms})
+            terms = words.vocabulary.take(pairs & 0xFFFFFFFF)
+            yield pa.record_batch({"query_id": batch["doc_id"].take(pairs >> 32), "term": terms})
 
     texts = texts_of(queries.select(F.col("query_id").alias("doc_id"), "text")).dropna()
     return texts.mapInArrow(split, "query_id long, term string")
@@ -138,9 +136,11 @@ def _search_block(
     terms = by_term.join(index.terms, "term").toArrow()
     ids, order, bounds = group_by(flat(terms["askers"]))
     codes = owners_of(bounds_of(pc.list_value_length(terms["askers"])))[order].astype(np.int32)
-    block = share((ids, np.asarray(terms["holders"]), terms["term"].combine_chunks(), codes, bounds))
+    holders = np.asarray(terms["holders"])
+    block = share((ids, holders, terms["term"].combine_chunks(), codes, bounds))
 
-    floors, first, end = np.zeros(len(ids)), 0, _WAVE_GROWTH
+    floors = np.zeros(len(ids))
+    first, end = 0, asked.sparkSession.sparkContext.defaultParallelism
     while first < index.parts and len(ids):
         if first:
             last = best.where(F.col("rank") == k).toArrow()
@@ -158,8 +158,8 @@ def _hits(shards: DataFrame, block: Broadcast, floors: Broadcast, bm25: Bm25, k:
         for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             ids, holders, *coded = block.value
             queries = Coded(*coded)
-            found = Searcher(shard, queries.vocabulary, holders, bm25).search(queries, floors.value, k)
-            for askers, doc_ids, scores in found:
+            searcher = Searcher(shard, queries.vocabulary, holders, bm25)
+            for askers, doc_ids, scores in searcher.search(queries, floors.value, k):
                 yield pa.record_batch({"query_id": ids[askers], "doc_id": doc_ids, "score": scores})
 
     return shards.mapInArrow(run, _HITS)

@@ -150,7 +150,6 @@ def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str)
             cuts = np.append(np.arange(0, len(ids), _BLOCK_TOKENS), len(ids))
             yield pa.record_batch(
                 {
-                    "part": pa.repeat(batch["part"][0], len(cuts) - 1),
                     "start": start + cuts[:-1],
                     "size": np.diff(cuts),
                     "ids": binaries(ids.astype(dtype), cuts),
@@ -158,16 +157,17 @@ def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str)
             )
             start += len(ids)
 
-    texts = docs.select(whole_text().alias("text"), F.spark_partition_id().alias("part"))
-    return texts.mapInArrow(tokenize, "part int, start long, size long, ids binary")
+    texts = docs.select(whole_text().alias("text"))
+    blocks = texts.mapInArrow(tokenize, "start long, size long, ids binary")
+    return blocks.withColumn("part", F.spark_partition_id())
 
 
 def _fragments(blocks: DataFrame, layout: ShardLayout) -> DataFrame:
     """The blocks cut where sequences end, with their ``slot`` and their ``start`` in the stream."""
     # This table has one row for each task that tokenized.
     parts = blocks.groupBy("part").agg(F.sum("size").alias("size"))
-    leads = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - parts.size).alias("lead"))
-    placed = blocks.join(F.broadcast(leads), "part")
+    lead = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    placed = blocks.join(F.broadcast(parts.select("part", lead.alias("lead"))), "part")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress

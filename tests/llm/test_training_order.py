@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from shelfpulse.llm import jobs, training_order
 from shelfpulse.llm.tokenizing import tokenizer_path
 from shelfpulse.llm.training_order import feistel_slots, read_sequences, write_training_shards
+from tests.building import frame
 from tests.llm.samples import corpus, odd_rows, prose, stored_rows
 
 END = 49407
@@ -79,6 +80,12 @@ def test_shards_depend_neither_on_partitions_nor_on_repeated_tasks(spark, tmp_pa
     assert len(one) > 1 and one == five
 
 
+def test_rows_that_the_session_holds_itself_keep_their_order(spark, output_dir):
+    rows = [(n, f"row {n}") for n in range(200)]
+    index = write(frame(spark, "doc_id long, text string", rows), output_dir)
+    assert restored(index, output_dir) == stream_of(text for _, text in rows)
+
+
 def test_an_empty_corpus_gives_a_folder_that_is_not_written_over(spark, output_dir):
     assert restored(write(corpus(spark, []), output_dir), output_dir) == []
     with pytest.raises(FileExistsError):
