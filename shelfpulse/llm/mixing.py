@@ -124,7 +124,8 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         with_total_before(draws, "before", F.col("size"), ["origin"], ["key"])
         .join(sources, "origin")
         .where(F.col("before") + F.col("size") / 2 < budget)
-        .groupBy("origin")
+        # Grouping by a new struct, not by the join's own key, lets Spark split a hot source's join.
+        .groupBy(F.struct("origin.source").alias("origin"))
         .agg(F.max("key").alias("cut"))
     )
     quota = F.struct("source_size", "target", "epochs", "cut").alias("quota")

@@ -67,16 +67,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     columns travel along, so drop ``ids`` first if only the places are wanted. Pieces of one length
     are dealt out in an order given by a hash of id and number. Repeated pieces each get a place.
     """
-    pieces = materialize(pieces)
+    columns = pieces.drop("sequence_id", "offset").columns
+    row, rank, slot = (unused_name(pieces, name) for name in ("row", "rank", "slot"))
+    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     length = F.col("length").cast("long")
     histogram = np.zeros(capacity + 1, np.int64)
-    for size, count in pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect():
+    fitting = F.when(length.between(1, capacity), length)
+    for size, count in pieces.groupBy(fitting).count().collect():
         if size is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         histogram[size] = count
 
-    rank, slot = unused_name(pieces, "rank"), unused_name(pieces, "slot")
-    order = [F.xxhash64("doc_id", "piece"), "doc_id", "piece"]
+    order = [F.xxhash64("doc_id", "piece"), "doc_id", "piece", row]
     ranked = with_total_before(pieces, rank, F.lit(1), ["length"], order)
     # A plan has a few layouts for each length, however many pieces there are.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
@@ -87,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         ranked.join(slots, "length")
         .where((place >= 0) & (F.col(rank) < end_rank))
         .select(
-            *map(verbatim, pieces.drop("sequence_id", "offset").columns),
+            *map(verbatim, columns),
             (first_sequence + F.call_function("div", place, each)).alias("sequence_id"),
             (offset + place % each * length).alias("offset"),
         )
