@@ -14,6 +14,7 @@ gram cut to its depth, in which a 1 and the bits already decided stand in for th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ END = 0xFF
 # Contexts that agree in their last two bytes form a subtree, which one task weighs.
 _SUBTREE_DEPTH = 2
 _DEEPEST = 6
+# A subtree with more grams than this is weighed for one of their eight bits at a time.
+_GRAMS_AT_ONCE = 1 << 16
 
 
 class _Level(NamedTuple):
@@ -42,6 +45,13 @@ class _Level(NamedTuple):
     own_share: np.ndarray | None = None
 
 
+class _Decisions(NamedTuple):
+    """Bits, each with the key of its leaf."""
+
+    keys: np.ndarray
+    bits: np.ndarray
+
+
 def byte_grams(texts: pa.Array, depth: int) -> Coded:
     """A gram for each UTF-8 byte of each text, with A to Z in lower case, and one for its end."""
     data, bounds = bytes_of(pc.ascii_lower(texts))
@@ -68,9 +78,9 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     subtrees = grams.withColumn("subtree", last_bytes).groupBy("subtree")
 
     def roots(table: pa.Table) -> pa.Table:
-        level, _, _ = _weigh_subtree(table, depth)
-        columns = [level.keys & _mask(1), level.zeros, level.ones, level.weighted]
-        return pa.table(columns, names=["key", "zeros", "ones", "weighted"])
+        levels = [level[:4] for level, _, _ in _weigh_subtree(table, depth)]
+        keys, *sums = map(np.concatenate, zip(*levels))
+        return pa.table([keys & _mask(1), *sums], names=["key", "zeros", "ones", "weighted"])
 
     gathered = subtrees.applyInArrow(roots, "key long, zeros double, ones double, weighted double")
     gathered = gathered.groupBy("key").sum("zeros", "ones", "weighted").toArrow()
@@ -79,39 +89,35 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     top = grams.sparkSession.sparkContext.broadcast([tuple(second), tuple(first)])
 
     def finish(table: pa.Table) -> pa.Table:
-        _, decisions, chance = _weigh_subtree(table, depth)
-        for height, level in zip((1, 0), map(_Level._make, top.value)):
-            nodes = np.searchsorted(level.keys, decisions.keys & _mask(height))
-            chance = _mixed(level, nodes, decisions.bits, chance)
-        bits = -np.log2(chance).reshape(-1, 8).sum(axis=1)
+        bits = np.zeros(len(table))
+        for _, decisions, chance in _weigh_subtree(table, depth):
+            for height, level in zip((1, 0), map(_Level._make, top.value)):
+                nodes = np.searchsorted(level.keys, decisions.keys & _mask(height))
+                chance = _mixed(level, nodes, decisions.bits, chance)
+            bits -= np.log2(chance).reshape(len(table), -1).sum(axis=1)
         return table.select(["item", "uses"]).append_column("bits", pa.array(bits))
 
     return subtrees.applyInArrow(finish, "item long, uses long, bits double")
 
 
-class _Decisions(NamedTuple):
-    keys: np.ndarray
-    bits: np.ndarray
-
-
 def _mask(depth: int) -> int:
     return (1 << 8 * (depth + 1)) - 1
 
 
-def _weigh_subtree(table: pa.Table, depth: int) -> tuple[_Level, _Decisions, np.ndarray]:
-    """The subtree's roots, its grams' eight decisions each, and their chance within the subtree."""
+def _weigh_subtree(table: pa.Table, depth: int) -> Iterator[tuple[_Level, _Decisions, np.ndarray]]:
+    """In portions: the subtree's roots, its grams' decisions, and their chance within it."""
     grams, counts = np.asarray(table["item"])[:, None], np.asarray(table["count"])[:, None]
-    undecided = np.arange(8, 0, -1)
-    keys = (grams & ~0xFF) | ((grams & 0xFF | 0x100) >> undecided)
-    bits = (grams >> (undecided - 1) & 1).astype(bool)
-    decisions = _Decisions(keys.ravel(), bits.ravel())
-    level = _Level(decisions.keys, (counts * ~bits).ravel(), (counts * bits).ravel())
-    nodes, chance = np.arange(keys.size), 0.5
-    for height in range(depth, _SUBTREE_DEPTH - 1, -1):
-        level, parent = _parents(level, height)
-        nodes = parent[nodes]
-        chance = _mixed(level, nodes, decisions.bits, chance)
-    return level, decisions, chance
+    for undecided in np.split(np.arange(8, 0, -1), 8 if len(grams) > _GRAMS_AT_ONCE else 1):
+        keys = (grams & ~0xFF) | ((grams & 0xFF | 0x100) >> undecided)
+        bits = (grams >> (undecided - 1) & 1).astype(bool)
+        decisions = _Decisions(keys.ravel(), bits.ravel())
+        level = _Level(decisions.keys, (counts * ~bits).ravel(), (counts * bits).ravel())
+        nodes, chance = np.arange(keys.size), np.zeros(keys.size)
+        for height in range(depth, _SUBTREE_DEPTH - 1, -1):
+            level, parent = _parents(level, height)
+            nodes = parent[nodes]
+            chance = _mixed(level, nodes, decisions.bits, chance)
+        yield level, decisions, chance
 
 
 def _parents(children: _Level, depth: int) -> tuple[_Level, np.ndarray]:

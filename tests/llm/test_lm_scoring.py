@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse.llm import jobs
+from shelfpulse.llm import context_tree, jobs
 from shelfpulse.llm.frequencies import HEAD_ITEMS
 from shelfpulse.llm.lm_scoring import score_texts
 from tests.comparing import rows_of
@@ -71,7 +71,8 @@ def unigram_scorer(texts):
 
 
 @pytest.mark.parametrize(("depth", "head_items"), [(4, HEAD_ITEMS), (2, 50), (3, 0)])
-def test_scores_follow_the_definitions_whatever_is_broadcast(spark, depth, head_items):
+def test_scores_follow_the_definitions_whatever_is_broadcast(spark, monkeypatch, depth, head_items):
+    monkeypatch.setattr(context_tree, "_GRAMS_AT_ONCE", 20)
     random = Random(1)
     rows = [*odd_rows(), *((n, prose(random, n)) for n in range(40))]
     training = [text for doc_id, text in rows if doc_id is None or doc_id % 3]
@@ -81,7 +82,7 @@ def test_scores_follow_the_definitions_whatever_is_broadcast(spark, depth, head_
     found = rows_of(scored.drop("bits_per_byte"))
     in_order = (sorted(side, key=lambda row: (str(row[0]), row[-1])) for side in (found, expected))
     for ours, theirs in zip(*in_order, strict=True):
-        assert ours == pytest.approx(theirs, rel=1e-6)
+        assert ours[:5] == theirs[:5] and ours[5:] == pytest.approx(theirs[5:], rel=1e-6)
 
 
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
