@@ -44,6 +44,7 @@ PADDING = 200
 _SCALE = 1000
 # A subword gets a vector if its G statistic against the label exceeds this, where p is 0.001.
 _LEAST_EVIDENCE = 10.83
+_MOST_USES = 2.5
 _STEPS, _BATCH, _RATE, _DECAY = 600, 128, 0.02, 1e-3
 _BAG_BYTES = 1 << 19
 
@@ -72,8 +73,8 @@ def train_toxicity(
     """Fit a model on the texts whose ``doc_id`` has a value of ``toxic`` in ``labels``.
 
     At most ``examples_per_class`` whole texts of each class are used, chosen by a hash of the id,
-    and both classes weigh the same. Vectors go to the ``max_subwords`` subwords that tell most
-    about the label. These two numbers bound the memory of the fit.
+    and both classes weigh the same. Vectors go to the ``max_subwords`` subwords that mark toxic
+    texts most clearly. These two numbers bound the memory of the fit.
 
     Null ids and labels are passed over. An id or a text that is labelled both ways is toxic, and
     copies of a text count once. Without examples of both classes, the model scores every text 0.5.
@@ -83,7 +84,7 @@ def train_toxicity(
     if not clean or not toxic:
         nothing = np.zeros((0, dimensions))
         return ToxicityModel(np.zeros(0, np.int64), nothing, np.zeros((dimensions, 2)), np.zeros(2))
-    subwords = _telling_subwords(examples, clean, toxic, max_subwords)
+    subwords = _telling_subwords(examples, max_subwords)
     bags = _bags(examples, subwords).toArrow().sort_by("doc_id")
     return ToxicityModel(subwords, *_fit(bags, len(subwords), dimensions, seed))
 
@@ -116,7 +117,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the character n-grams of each ``<word>``, and the bounds of each word's."""
-    marked = pc.binary_join_element_wise("<", pc.utf8_trim(pc.utf8_lower(words), punctuation), ">", "")
+    bare = pc.utf8_trim(pc.utf8_lower(words.cast(pa.string())), punctuation)
+    marked = pc.binary_join_element_wise("<", bare, ">", "")
     bounds = bounds_of(pc.utf8_length(marked).to_numpy())
     joined = "".join(marked.to_pylist()) + " " * LONGEST_GRAM
     characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -171,28 +173,34 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int, seed: int) ->
     )
 
 
-def _telling_subwords(examples: DataFrame, clean: int, toxic: int, limit: int) -> np.ndarray:
-    """The buckets whose presence in a text depends most on its label, by the G-test."""
+def _telling_subwords(examples: DataFrame, limit: int) -> np.ndarray:
+    """The buckets that toxic texts most clearly use more than clean ones, by the G-test.
 
-    def presence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _BAG_BYTES):
-            owners, buckets, _ = _count_subwords(batch["text"])
-            keys, texts = np.unique(
-                2 * buckets + np.asarray(batch["toxic"])[owners], return_counts=True
-            )
-            yield pa.record_batch({"bucket": keys >> 1, "texts": texts, "hits": texts * (keys & 1)})
-
-    def log_likelihood(hits: Column, texts: Column) -> Column:
-        terms = (F.when(n > 0, n * F.log(n / texts)).otherwise(0.0) for n in (hits, texts - hits))
-        return sum(terms)
+    Repeats within a text count less and less, so one text alone cannot make a subword telling.
+    """
 
-    hits, texts, all_hits, all_texts = F.sum("hits"), F.sum("texts"), F.lit(toxic), F.lit(clean + toxic)
-    apart = log_likelihood(hits, texts) + log_likelihood(all_hits - hits, all_texts - texts)
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _BAG_BYTES):
+            owners, buckets, counts = _count_subwords(batch["text"])
+            # Multiples of 1/64 add up alike in any order.
+            damped = np.round(64 * _MOST_USES * counts / (counts + _MOST_USES - 1)) / 64
+            buckets, same = np.unique(buckets, return_inverse=True)
+            hits = np.bincount(same, damped * np.asarray(batch["toxic"])[owners]).astype(float)
+            uses = np.bincount(same, damped).astype(float)
+            yield pa.record_batch({"bucket": buckets, "uses": uses, "hits": hits})
+
+    def log_likelihood(hits: Column, uses: Column) -> Column:
+        return sum(F.when(n > 0, n * F.log(n / uses)).otherwise(0.0) for n in (hits, uses - hits))
+
+    weighed = examples.mapInArrow(weigh, "bucket long, uses double, hits double")
+    totals = F.sum("hits").alias("hits"), F.sum("uses").alias("uses")
+    buckets = materialize(weighed.groupBy("bucket").agg(*totals))
+    hits, uses = F.col("hits"), F.col("uses")
+    all_hits, all_uses = (F.lit(total or 0.0) for total in buckets.agg(*totals).first())
+    apart = log_likelihood(hits, uses) + log_likelihood(all_hits - hits, all_uses - uses)
     best = (
-        examples.mapInArrow(presence, "bucket long, texts long, hits long")
-        .groupBy("bucket")
-        .agg((2 * (apart - log_likelihood(all_hits, all_texts))).alias("evidence"))
-        .where(F.col("evidence") > _LEAST_EVIDENCE)
+        buckets.withColumn("evidence", 2 * (apart - log_likelihood(all_hits, all_uses)))
+        .where((F.col("evidence") > _LEAST_EVIDENCE) & (hits * all_uses > all_hits * uses))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(limit)
     )
