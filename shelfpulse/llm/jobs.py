@@ -134,3 +134,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        source_mix,
+        near_duplicates,
+        toxicity_scores,
+        secret_findings,
+        training_shards,
+        exact_duplicates,
+        language_model_scores,
+        similar_documents,
+        packed_sequences,
+        repeated_passages,
+    )
+}
