@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import verbatim
+from shelfpulse.functions.columns import unused_name, verbatim
 from shelfpulse.sources.tables import CATALOG_PREFIX, Tables
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,14 +39,6 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id:long,version:long>")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the table's own."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def without_repeats(docs: DataFrame, key: str) -> DataFrame:
     """One row for each value of the column ``key``, and the same one on every run.
 

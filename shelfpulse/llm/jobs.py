@@ -1,4 +1,4 @@
-"""Each operator applied to the whole ``documents`` table of a folder, as ``job(spark, data_dir)``."""
+"""Each operator applied to a folder's whole ``documents`` table, as ``job(spark, data_dir)``."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -104,7 +104,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Search all documents by BM25 with the whole text of each one whose id is divisible by 50."""
     docs = _documents(spark, data_dir)
-    queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    queries = docs.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text")
     return search(build_index(docs), queries, k)
 
 
@@ -122,7 +122,7 @@ def packed_sequences(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to earlier ones in passages of 50 bytes, and a digest of the rest."""
+    """What each document loses to earlier ones in 50-byte passages, and a digest of the rest."""
     return remove_repeated_passages(_documents(spark, data_dir), min_length=50).select(
         "doc_id",
         "n_bytes",

@@ -41,7 +41,9 @@ def score_texts(
     ends = texts.where("train").count()
     total, distinct = words.agg(F.coalesce(F.sum(count), F.lit(0)), F.count_if(count > 0)).first()
     train_tokens, vocabulary = total + ends, distinct + bool(ends)
-    words = words.withColumns({"n_known": (count > 0).cast("byte"), "log_counts": F.log10(count + 1)})
+    words = words.withColumns(
+        {"n_known": (count > 0).cast("byte"), "log_counts": F.log10(count + 1)}
+    )
 
     lookups = [
         Lookup(split_grams, grams, "n_bytes", ["bits"]),

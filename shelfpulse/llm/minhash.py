@@ -29,7 +29,7 @@ _ROWS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class Likeness:
-    """Texts are linked if their sets of ``shingle_words`` words have a Jaccard index of ``percent``.
+    """Texts are linked if the Jaccard index of their shingle sets is ``percent`` or more.
 
     Signatures get as many bands of ``band_rows`` coordinates as it takes for two sets right at that
     threshold to share none with probability ``miss_rate`` at most. Closer sets fare better.

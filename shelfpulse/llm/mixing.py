@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.corpus import WORD, row_key, unused_name, whole_text
-from shelfpulse.llm.prefix_sums import with_total_before
+from shelfpulse.functions.columns import unused_name
+from shelfpulse.llm.corpus import WORD, row_key, whole_text
+from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.sources.workspace import materialize, measure
 
 LEAST_QUALITY = 1e-6

@@ -146,7 +146,9 @@ def _tiles(
     return tiles.union(members.join(crowded, "leader", "left_anti").select(*whole)), settled
 
 
-def _split(members: DataFrame, likeness: Likeness, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
+def _split(
+    members: DataFrame, likeness: Likeness, tile_shingles: int
+) -> tuple[DataFrame, DataFrame]:
     """Cut crowded circles into tiles, after settling what takes only linear work.
 
     Members linked to the most central one, such as the near copies of a page, need not meet each

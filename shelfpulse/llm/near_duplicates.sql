@@ -21,4 +21,5 @@ reached(doc_id, other) AS (
     UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM shingled JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+FROM shingled
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL) USING (doc_id)

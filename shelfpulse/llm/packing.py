@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import verbatim
+from shelfpulse.functions.columns import unused_name, verbatim
 from shelfpulse.llm.arrays import binaries, ranges, text_slices
-from shelfpulse.llm.corpus import texts_of, unused_name
+from shelfpulse.llm.corpus import texts_of
 from shelfpulse.llm.patterns import Plan, plan_sequences
-from shelfpulse.llm.prefix_sums import with_total_before
 from shelfpulse.llm.tokenizing import shared_encoder
+from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.sources.workspace import materialize
 
 _SLOT_FIELDS = ("first_rank", "end_rank", "each", "first_sequence", "offset")
@@ -97,7 +97,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``lengths`` in order."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

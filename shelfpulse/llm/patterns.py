@@ -99,7 +99,7 @@ def _descend(
 
 
 def _rounded(patterns: np.ndarray, counts: np.ndarray, left: np.ndarray) -> Plan:
-    """Round down, then up from the largest fraction on. Pieces are taken from ``left``, if there."""
+    """Round down, then up from the largest fraction on, as far as ``left`` has the pieces."""
     taken = np.zeros(len(counts), np.int64)
     layouts = [tuple(Counter(filter(None, pattern)).items()) for pattern in patterns.tolist()]
     fractions = counts % 1

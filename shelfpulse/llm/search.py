@@ -32,8 +32,8 @@ from shelfpulse.llm.arrays import (
     text_slices,
 )
 from shelfpulse.llm.corpus import texts_of
-from shelfpulse.llm.prefix_sums import with_total_before
 from shelfpulse.llm.wand import SHARD_SCHEMA, Bm25, Searcher, build_shard
+from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.workspace import materialize, measure, no_rows
 
@@ -46,7 +46,7 @@ _HITS = "query_id long, doc_id long, score double"
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Stored ``shards``, written by ``parts`` tasks, and the ``holders`` of each of the ``terms``."""
+    """Stored ``shards``, written by ``parts`` tasks, and the corpus's statistics."""
 
     shards: DataFrame
     terms: DataFrame

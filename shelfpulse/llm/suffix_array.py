@@ -24,7 +24,7 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, the bytes its suffix shares with the one sorted before it.
 
     Where the two suffixes also agree on the byte before them, the value is one less than at the
-    previous position. Only the other positions are compared (Kärkkäinen, Manzini and Puglisi, 2009).
+    previous position. Only the other positions are compared (Kärkkäinen et al., 2009).
     """
     size = len(data)
     before = np.empty(size, np.int32)
@@ -58,7 +58,8 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     order = _induce(text, counts, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
     ranked = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
     names = np.empty(len(leftmost), np.int32)
-    names[ranked] = _names(text, leftmost[ranked], np.diff(leftmost, append=leftmost[-1])[ranked] + 1)
+    lengths = np.diff(leftmost, append=leftmost[-1]) + 1
+    names[ranked] = _names(text, leftmost[ranked], lengths[ranked])
     names = names.astype(np.min_scalar_type(names.max()))
     return _induce(text, counts, smaller, leftmost[_sort_suffixes(names)])
 
@@ -80,8 +81,10 @@ def _names(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return bounds_of(differs)
 
 
-def _induce(text: np.ndarray, counts: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From sorted leftmost-smaller suffixes, place the larger suffixes and then the smaller ones."""
+def _induce(
+    text: np.ndarray, counts: np.ndarray, smaller: np.ndarray, seeds: np.ndarray
+) -> np.ndarray:
+    """From sorted leftmost-smaller suffixes, place the larger suffixes, then the smaller."""
     larger_counts = np.bincount(text[~smaller], minlength=len(counts))
     seed_counts = np.bincount(text[seeds], minlength=len(counts))
     # The forward scan meets only larger suffixes and seeds, so it has no slots for the others.

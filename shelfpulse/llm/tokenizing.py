@@ -49,7 +49,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """A function that gives tasks the encoder of their worker process, which outlives them.
 
-    The tokenizer's definition, a few megabytes, is broadcast, so executors need no copy of the file.
+    The tokenizer's definition, a few megabytes, is broadcast, so executors do not need the file.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
@@ -133,6 +133,8 @@ def _treats_words_alone(definition: dict) -> bool:
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and splitter.get("pretokenizers", [splitter])[0] in _WORDWISE_SPLITS
-        and not any(re.search(r"[\s.,;:!?]", added["content"]) for added in definition["added_tokens"])
+        and not any(
+            re.search(r"[\s.,;:!?]", added["content"]) for added in definition["added_tokens"]
+        )
         and not definition["model"].get("dropout")
     )

@@ -55,7 +55,9 @@ class Bm25(NamedTuple):
     documents: int
     mean_length: float
 
-    def impacts(self, holders: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def impacts(
+        self, holders: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """What a term that ``holders`` documents have adds to a document's score."""
         rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
@@ -74,7 +76,8 @@ def build_shard(doc_ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
     column = np.zeros(len(words.vocabulary), np.int8)
     common = np.argsort(-np.bincount(words.codes), kind="stable")[: _SORTING_TERMS - 1]
     column[common] = np.arange(1, len(common) + 1)
-    uses = np.bincount(owners * _SORTING_TERMS + column[words.codes], None, len(texts) * _SORTING_TERMS)
+    cells = owners * _SORTING_TERMS + column[words.codes]
+    uses = np.bincount(cells, minlength=len(texts) * _SORTING_TERMS)
     order = np.lexsort((-lengths, uses.reshape(len(texts), -1)[:, 1:].argmax(axis=1)))
 
     pairs = words.codes.astype(np.int64) << 32
@@ -113,7 +116,9 @@ class Searcher:
             entries = ranges(stored_starts[first:end], sizes)
             self.docs[place] = postings[entries]
             self.impacts[place] = bm25.impacts(
-                np.repeat(holders[first:end], sizes), frequencies[entries], lengths[self.docs[place]]
+                np.repeat(holders[first:end], sizes), frequencies[entries], lengths[
+                    self.docs[place]
+                ]
             )
 
         longest = np.argsort(-self.sizes)[:_LONG_LISTS]

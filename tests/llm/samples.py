@@ -25,7 +25,9 @@ CLASHING = (
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words)
+    )
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
@@ -54,7 +56,9 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def corpus(spark: SparkSession, rows: list, schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in several partitions, beside columns with clashing names."""
-    return frame(spark, schema, rows).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    return frame(spark, schema, rows).repartition(3).withColumns(
+        dict.fromkeys(CLASHING, F.lit("x"))
+    )
 
 
 def lowered(text: str | None) -> str:

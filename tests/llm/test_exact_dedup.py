@@ -19,7 +19,9 @@ def colliding(content):
 
 
 @pytest.mark.parametrize("fingerprint", [md5_bytes, colliding])
-@pytest.mark.parametrize(("keep", "pick", "fold"), [("smallest", min, False), ("largest", max, True)])
+@pytest.mark.parametrize(
+    ("keep", "pick", "fold"), [("smallest", min, False), ("largest", max, True)]
+)
 def test_groups_are_exact_even_if_hashes_collide(spark, fingerprint, keep, pick, fold):
     groups = defaultdict(list)
     for doc_id, text in ROWS:

@@ -28,7 +28,7 @@ def decisions(text, depth):
 
 
 def tree_scorer(texts, depth):
-    """A bit's probability is the factor by which it would change the root's weighted probability."""
+    """A bit's chance is the factor by which it would change the root's weighted probability."""
     counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
     for prefix, context, bit, count in (d for text in texts for d in decisions(text, depth)):
         for size in range(depth + 1):
@@ -77,7 +77,9 @@ def test_scores_follow_the_definitions_whatever_is_broadcast(spark, monkeypatch,
     rows = [*odd_rows(), *((n, prose(random, n)) for n in range(40))]
     training = [text for doc_id, text in rows if doc_id is None or doc_id % 3]
     by_tree, by_word = tree_scorer(training, depth), unigram_scorer(training)
-    expected = [(n, n is not None and n % 3 == 0, *by_word(text), by_tree(text)) for n, text in rows]
+    expected = [
+        (n, n is not None and n % 3 == 0, *by_word(text), by_tree(text)) for n, text in rows
+    ]
     scored = score_texts(corpus(spark, rows), F.col("doc_id") % 3 == 0, depth, head_items)
     found = rows_of(scored.drop("bits_per_byte"))
     in_order = (sorted(side, key=lambda row: (str(row[0]), row[-1])) for side in (found, expected))
@@ -87,7 +89,9 @@ def test_scores_follow_the_definitions_whatever_is_broadcast(spark, monkeypatch,
 
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     scored = score_texts(corpus(spark, [(1, "é b"), (2, None)]), F.lit(True)).drop("score")
-    assert rows_of(scored) == [pytest.approx((n, True, size, 0, 0, 0, 8)) for n, size in ((1, 3), (2, 1))]
+    assert rows_of(scored) == [
+        pytest.approx((n, True, size, 0, 0, 0, 8)) for n, size in ((1, 3), (2, 1))
+    ]
 
 
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters(spark):

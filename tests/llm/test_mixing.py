@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm import jobs
 from shelfpulse.llm.mixing import Recipe, mix_sources, plan_mix, prose_share
-from shelfpulse.llm.prefix_sums import with_total_before
 from tests.comparing import rows_of
 from tests.llm.samples import corpus, odd_rows, prose, stored_rows, words_of
 
@@ -57,7 +56,9 @@ def test_better_documents_are_drawn_more_often(spark):
 def test_odd_rows_are_mixed_as_planned_however_they_are_split(spark):
     random = Random(1)
     rows = [*odd_rows(), *((n, prose(random, n)) for n in range(60))]
-    rows = [(n, text, [None, "", "a"][len(text or "") % 3]) for n, text in rows] + [(9, " ", "void")]
+    rows = [(n, text, [None, "", "a"][len(text or "") % 3]) for n, text in rows] + [
+        (9, " ", "void")
+    ]
     docs, recipe = corpus(spark, rows, SCHEMA), Recipe((5, 2, 1))
     plan = rows_of(plan_mix(docs, recipe, prose_share()).select("doc_id", "size", "copies"))
     assert Counter(row[:2] for row in plan) == Counter((n, len(words_of(t))) for n, t, _ in rows)
@@ -80,14 +81,6 @@ def test_every_source_of_the_job_comes_near_its_target(spark, sample_dir):
     assert not sizes and abs(shortfall) < 1e-6
 
 
-def test_running_totals_carry_over_from_range_to_range(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(900).selectExpr("id", "IF(id < 700, NULL, id % 2) AS cell")
-    totals = with_total_before(rows, "before", F.col("id"), ["cell"], ["id"])
-    expected = [sum(range(n) if n < 700 else range(700 + n % 2, n, 2)) for n in range(900)]
-    assert rows_of(totals.select("id", "before")) == list(enumerate(expected))
-
-
 @pytest.mark.parametrize("weights", [(), (1, -1)])
 def test_a_recipe_needs_weights(weights):
     with pytest.raises(ValueError):

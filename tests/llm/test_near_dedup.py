@@ -52,11 +52,15 @@ def brute_force(rows, width, percent):
     result = []
     for (doc_id, _), shingles, label in zip(rows, sets, group):
         ids = [n for (n, _), other in zip(rows, group) if other == label and n is not None]
-        result.append((doc_id, len(shingles), min(ids, default=None), doc_id == min(ids, default=None)))
+        result.append(
+            (doc_id, len(shingles), min(ids, default=None), doc_id == min(ids, default=None))
+        )
     return result
 
 
-@pytest.mark.parametrize(("width", "percent", "tile"), [(3, 85, TILE_SHINGLES), (3, 85, 900), (5, 80, 150)])
+@pytest.mark.parametrize(
+    ("width", "percent", "tile"), [(3, 85, TILE_SHINGLES), (3, 85, 900), (5, 80, 150)]
+)
 def test_components_are_exact_however_circles_are_cut(spark, width, percent, tile):
     rows = families()
     found = find_near_duplicates(corpus(spark, rows), Likeness(width, percent), tile)
@@ -81,9 +85,13 @@ def test_crowds_of_copies_and_of_notices_take_linear_work(spark, monkeypatch, st
     # Parts of the page lead some of its buckets without being linked to it.
     parts = [" ".join(page.split()[start : start + 140]) for start in starts]
     rows, shipped, links = list(enumerate(copies + noticed + parts)), [], near_dedup._links
-    monkeypatch.setattr(near_dedup, "_links", lambda t, like: shipped.append(t.count()) or links(t, like))
+    monkeypatch.setattr(
+        near_dedup, "_links", lambda t, like: shipped.append(t.count()) or links(t, like)
+    )
     found = find_near_duplicates(corpus(spark, rows), tile_shingles=5000)
-    assert rows_of(found.where("kept").select("doc_id")) == [(n,) for n in (0, *range(1500, len(rows)))]
+    assert rows_of(found.where("kept").select("doc_id")) == [
+        (n,) for n in (0, *range(1500, len(rows)))
+    ]
     assert shipped[0] < most
 
 

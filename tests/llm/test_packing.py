@@ -1,4 +1,4 @@
-"""Tokenizing and packing, against the tokenizer itself and the least possible number of sequences."""
+"""Tokenizing and packing, against the tokenizer itself and the fewest possible sequences."""
 
 import zlib
 from collections import Counter, defaultdict
@@ -35,7 +35,9 @@ def count_sequences(rows, capacity):
     return len(filled)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(jobs.TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(jobs.TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 300)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
@@ -66,7 +68,9 @@ def test_fitted_patterns_beat_plain_best_fit():
     histogram = np.bincount([50, 30, 20, 45, 35, 20, 40, 33, 27, 100], minlength=101) * 600
     patterns, repeats = fit_patterns(histogram)
     assert (patterns.sum(axis=1) == 100).all() and (repeats > 0).all()
-    assert sum(n for _, n in plan_sequences(histogram)) == 2400 < sum(n for _, n in best_fit(histogram))
+    assert sum(n for _, n in plan_sequences(histogram)) == 2400 < sum(
+        n for _, n in best_fit(histogram)
+    )
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
@@ -91,5 +95,7 @@ def test_the_job_needs_hardly_more_sequences_than_the_tokens_fill(spark, sample_
     placed = jobs.packed_sequences(spark, sample_dir).collect()
     pieces = expected_pieces(stored_rows(sample_dir), 2048)
     expected = [(*place, len(ids) // 4, zlib.crc32(ids)) for *place, ids in pieces]
-    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in placed) == sorted(expected)
+    assert sorted(
+        (r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in placed
+    ) == sorted(expected)
     assert count_sequences(placed, 2048) <= sum(row.length for row in placed) / 2048 + 2

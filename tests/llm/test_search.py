@@ -32,9 +32,13 @@ def brute_force(rows, queries, k):
     for query_id in sorted(asked.keys() - {None}):
         parts = defaultdict(list)
         for word in asked[query_id]:
-            rarity = math.log(1 + (len(docs) - len(postings[word]) + 0.5) / (len(postings[word]) + 0.5))
+            rarity = math.log(
+                1 + (len(docs) - len(postings[word]) + 0.5) / (len(postings[word]) + 0.5)
+            )
             for n, count in postings[word]:
-                parts[n].append(rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * lengths[n] / mean)))
+                parts[n].append(
+                    rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * lengths[n] / mean))
+                )
         best = sorted((-math.fsum(scores), docs[n][0]) for n, scores in parts.items())[:k]
         result += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
     return result

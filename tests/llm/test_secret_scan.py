@@ -31,8 +31,8 @@ def spans_of(result):
 
 
 def test_the_prefilter_loses_no_match(spark):
-    parts = "token ToKen toKen ſecret passwd password api_key APIKEY AKIA akia = = : \" ' x İ 😀".split()
-    parts += [" ", " ", "\n", "ABCDEFGH", "0123456789ab", "abc"]
+    parts = "token ToKen to\u212aen ſecret passwd password api_key APIKEY AKIA akia".split()
+    parts += [*"==:\"'xİ😀  \n", "ABCDEFGH", "0123456789ab", "abc"]
     random = Random(1)
     rows = [(n, "".join(random.choices(parts, k=60))) for n in range(1000)] + odd_rows()
     expected = [(doc_id, brute_force(text)) for doc_id, text in rows]

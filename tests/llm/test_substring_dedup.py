@@ -50,7 +50,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text):
     assert permuted_lcp(data, order)[order].tolist() == shared
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(50, SHARD_BYTES), (50, 9000), (7, 20_000), (2, 50_000)])
+@pytest.mark.parametrize(
+    ("length", "shard_bytes"), [(50, SHARD_BYTES), (50, 9000), (7, 20_000), (2, 50_000)]
+)
 def test_removal_is_exact_however_the_corpus_is_sharded(spark, length, shard_bytes):
     random = Random(length)
     passages = [prose(random, 30) for _ in range(12)]
@@ -66,7 +68,9 @@ def test_removal_is_exact_however_the_corpus_is_sharded(spark, length, shard_byt
 
 
 def test_matches_need_their_full_length_inside_one_earlier_document(spark):
-    rows = [(1, "abcde"), (2, "fghij"), (3, "cdefgh"), (4, "xabcx"), (5, "ababababab"), (6, "defg-bcde")]
+    rows = [
+        (1, "abcde"), (2, "fghij"), (3, "cdefgh"), (4, "xabcx"), (5, "ababababab"), (6, "defg-bcde")
+    ]
     found = remove_repeated_passages(corpus(spark, rows).coalesce(1).sort("doc_id"), 4)
     assert rows_of(found.where("size(removed) > 0").select("doc_id", "kept")) == [(6, b"-")]
 
@@ -79,7 +83,10 @@ def test_a_phrase_in_every_document_overloads_no_shard(spark, monkeypatch):
 
     monkeypatch.setattr(substring_dedup, "_earliest_holders", bounded)
     random = Random(1)
-    rows = [(n, f"{prose(random, 4)} all rights reserved by the owner {prose(random, 4)}") for n in range(4000)]
+    rows = [
+        (n, f"{prose(random, 4)} all rights reserved by the owner {prose(random, 4)}")
+        for n in range(4000)
+    ]
     found = remove_repeated_passages(corpus(spark, rows), 50, shard_bytes=50_000)
     assert results(found) == Counter(brute_force(rows, 50))
 

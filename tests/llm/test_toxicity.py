@@ -78,4 +78,6 @@ def test_held_out_labels_play_no_part(spark, sample_dir, tmp_path):
     ]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
-    assert rows_of(jobs.toxicity_scores(spark, tmp_path)) == rows_of(jobs.toxicity_scores(spark, sample_dir))
+    assert rows_of(jobs.toxicity_scores(spark, tmp_path)) == rows_of(
+        jobs.toxicity_scores(spark, sample_dir)
+    )

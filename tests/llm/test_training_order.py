@@ -35,7 +35,9 @@ def restored(index, folder):
 
 
 def write(docs, folder, **options):
-    return write_training_shards(docs, str(folder), tokenizer_path(jobs.TOKENIZER), **SMALL, **options)
+    return write_training_shards(
+        docs, str(folder), tokenizer_path(jobs.TOKENIZER), **SMALL, **options
+    )
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -59,10 +61,14 @@ def test_odd_rows_read_back_and_reading_resumes_anywhere(spark, tmp_path):
     assert restored(index, folder) == stream_of(row.text for row in docs.collect())
     everything = np.array(list(read_sequences(folder)))
     for slot in (1, 299, 300, len(everything) - 1, len(everything)):
-        assert np.array_equal(np.reshape(list(read_sequences(folder, slot)), (-1, 100)), everything[slot:])
+        assert np.array_equal(
+            np.reshape(list(read_sequences(folder, slot)), (-1, 100)), everything[slot:]
+        )
     row = index.where("slot = 450").first()
     shard = sorted(Path(folder).glob("*.bin"))[row.shard].read_bytes()
-    assert len(shard) == 300 * 200 and shard[row.byte_offset :].startswith(everything[450].tobytes())
+    assert len(shard) == 300 * 200 and shard[row.byte_offset :].startswith(
+        everything[450].tobytes()
+    )
 
 
 def test_shards_depend_neither_on_partitions_nor_on_repeated_tasks(spark, tmp_path, monkeypatch):
@@ -76,7 +82,9 @@ def test_shards_depend_neither_on_partitions_nor_on_repeated_tasks(spark, tmp_pa
 
     monkeypatch.setattr(training_order, "_write_shards", twice)
     write(docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id"), tmp_path / "five")
-    one, five = ({f.name: f.read_bytes() for f in (tmp_path / d).glob("*.bin")} for d in ("one", "five"))
+    one, five = (
+        {f.name: f.read_bytes() for f in (tmp_path / d).glob("*.bin")} for d in ("one", "five")
+    )
     assert len(one) > 1 and one == five
 
 
