@@ -120,7 +120,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Read an export under a declared or an inferred schema."""
     return decode_documents(read_lines(spark, path), schema, strict=strict)
