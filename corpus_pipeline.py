@@ -29,7 +29,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 or more in five-word shingles, keep the smallest id."""
+    """Of texts linked by a similarity of 0.8 in five-word shingles, keep the smallest id."""
     return drop_near_duplicates(docs)
 
 
