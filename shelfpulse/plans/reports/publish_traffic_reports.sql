@@ -23,6 +23,6 @@ SELECT report, page, 1, CAST(views AS BIGINT) FROM totals
 WHERE report = 'browse' AND contains(lower(page), 'browse') AND contains(page, '?')
     AND NOT contains(lower(page), 'localhost') AND NOT regexp_matches(page, 'amp;|[?&]_x_')
 UNION ALL
-SELECT report, collection, count(*), CAST(sum(views) AS BIGINT)
+SELECT report, string_split(page, '/')[-1], count(*), CAST(sum(views) AS BIGINT)
 FROM totals JOIN collection_names ON page IN ('/c/' || collection, '/collections/' || collection)
 WHERE report = 'collection' GROUP BY ALL
