@@ -114,12 +114,9 @@ class Searcher:
         for first, end in chunks(self.sizes, 1 << 16):
             sizes, place = self.sizes[first:end], slice(self.starts[first], self.starts[end])
             entries = ranges(stored_starts[first:end], sizes)
-            self.docs[place] = postings[entries]
-            self.impacts[place] = bm25.impacts(
-                np.repeat(holders[first:end], sizes), frequencies[entries], lengths[
-                    self.docs[place]
-                ]
-            )
+            self.docs[place] = docs = postings[entries]
+            spread = np.repeat(holders[first:end], sizes)
+            self.impacts[place] = bm25.impacts(spread, frequencies[entries], lengths[docs])
 
         longest = np.argsort(-self.sizes)[:_LONG_LISTS]
         longest = longest[self.sizes[longest] > 2 * self.blocks]
