@@ -1,13 +1,15 @@
 """One shard of an inverted index, searched by block-max WAND (Ding and Suel, 2011).
 
 The shard's documents are visited in order, a block at a time, while each query's threshold, its
-k-th best score so far, rises. A document is a pivot if the bounds of the query's posting lists add
-up to the threshold there. A long list is bounded by its maximum in the block. A short list has
-hardly more than a posting per block, so its postings serve as their own maxima. Blocks without a
-pivot are skipped, and their part of the long lists is never scored.
+k-th best score so far, rises. Every posting list has a maximum in every block.
 
-Queries may have thousands of terms, so the test is made with array operations, for a whole block
-and many queries at once, and not by moving one cursor at a time.
+1. If the maxima of all a query's lists stay below its threshold, it skips the block.
+2. Otherwise a document is a pivot if the maxima of just the lists that hold it reach the threshold.
+3. Only pivots are scored, and only for the queries that have one.
+
+Queries may have thousands of terms, so these tests are made with array operations, for a whole
+block and many queries at once, and not by moving one cursor at a time. A short list has about one
+posting per block at most, so its postings serve as their own maxima.
 """
 
 from __future__ import annotations
@@ -37,10 +39,12 @@ SHARD_SCHEMA = (
     " postings binary, frequencies binary"
 )
 
-BLOCK = 128
+BLOCK = 64
 _LONG_LISTS = 1024
 _CELLS_AT_ONCE = 1 << 22
 _SORTING_TERMS = 32
+# Bounds are added up in single precision, and are raised by more than that can lose.
+_SAFETY = 1 + 2.0**-12
 
 # Every term's contribution is a multiple of this. Sums are then exact in any order, so bounds are
 # safe, equal texts tie, and scores do not depend on how the corpus is sharded.
@@ -96,12 +100,15 @@ def build_shard(doc_ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
 
 
 class Searcher:
-    """A shard's posting lists for the given terms, weighted by the statistics of the corpus."""
+    """A shard's posting lists for the given terms, weighted by the statistics of the corpus.
+
+    ``scored`` counts the pairs of query and document that pruning did not spare.
+    """
 
     def __init__(self, shard: pa.RecordBatch, terms: pa.Array, holders: np.ndarray, bm25: Bm25):
         self.doc_ids, lengths = flat(shard["doc_ids"]), flat(shard["lengths"])
         self.blocks = -(-len(self.doc_ids) // BLOCK)
-        self.visited = self.skipped = 0
+        self.scored = 0
         postings, frequencies = (
             np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("postings", "frequencies")
         )
@@ -119,14 +126,15 @@ class Searcher:
             self.impacts[place] = bm25.impacts(spread, frequencies[entries], lengths[docs])
 
         longest = np.argsort(-self.sizes)[:_LONG_LISTS]
-        longest = longest[self.sizes[longest] > 2 * self.blocks]
+        longest = longest[self.sizes[longest] > self.blocks]
         self.long_list = np.full(len(terms), -1, np.int32)
         self.long_list[longest] = np.arange(len(longest))
         entries = ranges(self.starts[longest], self.sizes[longest])
         dense = np.zeros((self.blocks * BLOCK, len(longest)))
         dense[self.docs[entries], owners_of(bounds_of(self.sizes[longest]))] = self.impacts[entries]
         self.long_impacts = dense.reshape(self.blocks, BLOCK, len(longest))
-        self.block_maxima = self.long_impacts.max(axis=1)
+        self.holds = self.long_impacts > 0
+        self.block_maxima = (self.long_impacts.max(axis=1) * _SAFETY).astype(np.float32)
         self.sizes[longest] = 0
 
     def search(
@@ -152,21 +160,23 @@ class Searcher:
         cells += self.docs[entries]
         short = np.bincount(cells, self.impacts[entries], count * width).reshape(count, -1, BLOCK)
         is_long = self.long_list[terms] >= 0
-        asked = np.zeros((count, self.block_maxima.shape[1]))
+        asked = np.zeros((count, self.block_maxima.shape[1]), np.float32)
         asked[askers[is_long], self.long_list[terms[is_long]]] = 1
-        best_bounds = short.max(axis=2) + asked @ self.block_maxima.T
+        block_bounds = short.max(axis=2) + asked @ self.block_maxima.T
 
+        # Each query's k best scores, the threshold first. A tie may win by its id, so it passes.
         leading = np.repeat(np.maximum(floors, SCORE_UNIT)[:, None], k, axis=1)
         hits = [(askers[:0], askers[:0], floors[:0])]
         for block in range(self.blocks):
-            # A tie may still win by its id, so reaching the threshold is enough.
-            live = np.flatnonzero(best_bounds[:, block] >= leading[:, 0])
-            self.visited, self.skipped = self.visited + len(live), self.skipped + count - len(live)
-            scores = short[live, block] + asked[live] @ self.long_impacts[block].T
-            rising = scores.max(axis=1) >= leading[live, 0]
-            if rising.any():
-                live, scores = live[rising], scores[rising]
+            live = np.flatnonzero(block_bounds[:, block] >= leading[:, 0])
+            maxima = self.holds[block] * self.block_maxima[block]
+            is_pivot = short[live, block] + asked[live] @ maxima.T >= leading[live, :1]
+            live, pivots = live[is_pivot.any(axis=1)], np.flatnonzero(is_pivot.any(axis=0))
+            if len(pivots):
+                scores = asked[live] @ self.long_impacts[block, pivots].T
+                scores += short[live, block][:, pivots]
                 leading[live] = np.sort(np.hstack([leading[live], scores]))[:, -k:]
-                rows, places = np.nonzero(scores >= leading[live, :1])
-                hits.append((live[rows], block * BLOCK + places, scores[rows, places]))
+                rows, columns = np.nonzero(scores >= leading[live, :1])
+                hits.append((live[rows], block * BLOCK + pivots[columns], scores[rows, columns]))
+                self.scored += scores.size
         return [np.concatenate(column) for column in zip(*hits)]

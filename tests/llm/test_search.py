@@ -66,13 +66,13 @@ def test_nothing_is_found_in_texts_without_words(spark):
     assert search(index, frame(spark, QUERIES, [(1, "a"), (2, "")])).isEmpty()
 
 
-def test_blocks_that_cannot_reach_the_threshold_are_skipped():
+def test_documents_that_cannot_reach_the_threshold_are_not_scored():
     texts = ["usual " + "wanted " * (n < 3) + "filler " * (n % 50) for n in range(3000)]
     shard = pa.record_batch(build_shard(pa.array(range(3000)), pa.array(texts)))
     query = lower_words(pa.array(["usual wanted"]))
     searcher = Searcher(shard, query.vocabulary, np.array([3000, 3]), Bm25(1.2, 0.75, 3000, 25.0))
     ((_, doc_ids, _),) = searcher.search(query, np.array([1.0]), 3)
-    assert doc_ids.tolist() == [0, 1, 2] and searcher.visited <= 3 < 20 < searcher.skipped
+    assert doc_ids.tolist() == [0, 1, 2] and searcher.scored == 3
 
 
 def test_the_job_searches_with_every_fiftieth_document(spark, sample_dir):
