@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfpulse.llm.arrays import binaries, scramble, text_slices
-from shelfpulse.llm.corpus import whole_text
+from shelfpulse.llm.arrays import binaries, lists, scramble, text_slices
+from shelfpulse.llm.corpus import texts_of
 from shelfpulse.llm.tokenizing import shared_encoder
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.workspace import materialize, measure
 
-MANIFEST, INDEX = "manifest.json", "index.parquet"
+MANIFEST, INDEX, DOCUMENTS = "manifest.json", "index.parquet", "documents.parquet"
 
 _FEISTEL_ROUNDS = 6
 _BLOCK_TOKENS = 1 << 13
@@ -93,12 +93,12 @@ def write_training_shards(
 
     The index has a ``slot``, the ``sequence`` number in the stream, the ``shard``, the
     ``byte_offset`` in it, ``n_tokens`` without padding and the ``crc32`` of the stored bytes. It is
-    stored beside the shards, and the manifest is written last. Ids are little-endian and take 16
-    bits if the vocabulary allows, else 32.
+    stored beside the shards, as is each ``doc_id``'s ``start`` in the stream, and the manifest is
+    written last. Ids are little-endian and take 16 bits if the vocabulary allows, else 32.
 
-    Only ``text`` is read, in the order of the rows; sort ``docs`` first for a stream that does not
-    depend on how the table is split. Every row ends with ``end_token``, so a null or empty text is
-    that token alone, and a repeated row is written each time. The last sequence is padded with the
+    The stream follows the order of the rows; sort ``docs`` first for one that does not depend on
+    how the table is split. Every row ends with ``end_token``, so a null or empty text is that token
+    alone. Repeated rows and null ids are written like any. The last sequence is padded with the
     same token. An empty table gives a manifest and no shard.
     """
     if sequence_length < 1 or sequences_per_shard < 1:
@@ -110,12 +110,16 @@ def write_training_shards(
     end_id, dtype = vocabulary[end_token], "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
 
     blocks = materialize(_token_blocks(docs, tokenizer_file, end_id, dtype), compression="zstd")
+    blocks = _in_stream(blocks)
     tokens = measure(blocks, F.sum("size"))
     layout = ShardLayout(tokens, dtype, sequence_length, sequences_per_shard, end_id, key)
     shard = F.call_function("div", "slot", F.lit(sequences_per_shard)).cast("int")
     fragments = _fragments(blocks, layout).repartitionById(max(1, layout.shards), shard)
     index = _write_shards(fragments.sortWithinPartitions("slot", "start"), target.uri, layout)
     index.write.parquet((target / INDEX).path)
+    located = blocks.select("lead", F.inline("documents"))
+    located = located.select("doc_id", (F.col("lead") + F.col("start")).alias("start"), "n_tokens")
+    located.write.parquet((target / DOCUMENTS).path)
     (target / MANIFEST).create_text(json.dumps(asdict(layout), indent=2))
     return spark.read.parquet((target / INDEX).path)
 
@@ -146,28 +150,36 @@ def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str)
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in text_slices(batches):
-            ids, _ = encoder().encode(batch["text"], end_id)
+            ids, bounds = encoder().encode(batch["text"], end_id)
             cuts = np.append(np.arange(0, len(ids), _BLOCK_TOKENS), len(ids))
+            documents = pa.StructArray.from_arrays(
+                [batch["doc_id"], start + bounds[:-1], np.diff(bounds)],
+                ["doc_id", "start", "n_tokens"],
+            )
             yield pa.record_batch(
                 {
                     "start": start + cuts[:-1],
                     "size": np.diff(cuts),
                     "ids": binaries(ids.astype(dtype), cuts),
+                    "documents": lists(documents, np.searchsorted(bounds[:-1], cuts)),
                 }
             )
             start += len(ids)
 
-    texts = docs.select(whole_text().alias("text"))
-    blocks = texts.mapInArrow(tokenize, "start long, size long, ids binary")
-    return blocks.withColumn("part", F.spark_partition_id())
+    documents = "array<struct<doc_id:long,start:long,n_tokens:long>>"
+    schema = f"start long, size long, ids binary, documents {documents}"
+    return texts_of(docs).mapInArrow(tokenize, schema).withColumn("part", F.spark_partition_id())
 
 
-def _fragments(blocks: DataFrame, layout: ShardLayout) -> DataFrame:
-    """The blocks cut where sequences end, with their ``slot`` and their ``start`` in the stream."""
-    # This table has one row for each task that tokenized.
+def _in_stream(blocks: DataFrame) -> DataFrame:
+    """Add ``lead``, the tokens of all earlier parts. There is one part per task that tokenized."""
     parts = blocks.groupBy("part").agg(F.sum("size").alias("size"))
     lead = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    placed = blocks.join(F.broadcast(parts.select("part", lead.alias("lead"))), "part")
+    return blocks.join(F.broadcast(materialize(parts.select("part", lead.alias("lead")))), "part")
+
+
+def _fragments(blocks: DataFrame, layout: ShardLayout) -> DataFrame:
+    """The blocks cut where sequences end, with their ``slot`` and their ``start`` in the stream."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -184,7 +196,7 @@ def _fragments(blocks: DataFrame, layout: ShardLayout) -> DataFrame:
             slots = feistel_slots(numbers, layout.sequences, layout.key)
             yield pa.record_batch({"slot": slots, "start": starts, "ids": fragments})
 
-    in_stream = placed.select((F.col("lead") + F.col("start")).alias("start"), "ids")
+    in_stream = blocks.select((F.col("lead") + F.col("start")).alias("start"), "ids")
     return in_stream.mapInArrow(cut, "slot long, start long, ids binary")
 
 

@@ -102,4 +102,9 @@ def test_an_empty_corpus_gives_a_folder_that_is_not_written_over(spark, output_d
 
 def test_the_job_writes_all_documents(spark, sample_dir, output_dir):
     index = jobs.training_shards(spark, sample_dir, output_dir)
-    assert restored(index, output_dir) == stream_of(text for _, text in stored_rows(sample_dir))
+    stream, texts = restored(index, output_dir), dict(stored_rows(sample_dir))
+    assert stream == stream_of(texts.values())
+    for doc_id, start, size in stored_rows(output_dir, "documents", "doc_id", "start", "n_tokens"):
+        text = texts.pop(doc_id)
+        assert doc_id % 200 or stream[start : start + size] == stream_of([text])
+    assert not texts
