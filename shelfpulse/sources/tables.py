@@ -29,6 +29,12 @@ CATALOG_PREFIX = "catalog:"
 ONE_ROW_PER_EVENT = "_ONE_ROW_PER_EVENT"
 
 _NAMED = "_id string, name string"
+_ID_FORMS = (
+    T.StringType(),
+    T.BinaryType(),
+    T.ArrayType(T.StringType()),
+    T.ArrayType(T.BinaryType()),
+)
 
 
 class Tables:
@@ -79,16 +85,15 @@ class Tables:
         """A table with every stored column, and its ids in their declared form."""
         if self._is_split(name):
             return self.lookups(*LOOKUP_TABLES.values())
+        if name in LOOKUP_TABLES and name not in self:
+            return self.lookups(LOOKUP_TABLES[name]).drop("kind")
         form, place = self.locate(name)
         declared = T.StructType.fromDDL(_NAMED if name in LOOKUP_TABLES else SCHEMAS[name])
         if form == "json":
             lines = read_lines(self.spark, place)
-            further = [
-                f for f in infer_schema(lines, declared.names) if f.name not in declared.names
-            ]
-            return decode_documents(
-                lines, T.StructType(declared.fields + further), strict=self.strict
-            )
+            inferred = infer_schema(lines, declared.names)
+            fields = declared.fields + [f for f in inferred if f.name not in declared.names]
+            return decode_documents(lines, T.StructType(fields), strict=self.strict)
         stored = self.spark.table(place) if form == "catalog" else self.spark.read.parquet(place)
         return _with_declared_ids(stored, declared, self.strict)
 
@@ -130,14 +135,8 @@ def read_declared(
     declared = T.StructType.fromDDL(schema)
     ids = set(declared.names).intersection(ID_COLUMNS)
     stored = _stored_types(spark, path) if ids else {}
-    forms = [T.StringType(), T.BinaryType()]
-    forms += [T.ArrayType(form) for form in forms]
-    fields = [
-        T.StructField(
-            f.name, stored[f.name]
-        ) if f.name in ids and stored.get(f.name) in forms else f
-        for f in declared
-    ]
+    forms = {name: stored[name] for name in ids if stored.get(name) in _ID_FORMS}
+    fields = [T.StructField(f.name, forms.get(f.name, f.dataType)) for f in declared]
     rows = reader.schema(T.StructType(fields)).parquet(path)
     return rows if fields == declared.fields else _with_declared_ids(rows, declared, strict)
 

@@ -8,6 +8,7 @@ import pytest
 
 from shelfpulse import streaming
 from shelfpulse.plans.statements import statement_for
+from shelfpulse.sources import store
 from shelfpulse.sources.store import Store
 from shelfpulse.streaming.ratings import QUARANTINE
 from shelfpulse.streaming.runner import file_stream
@@ -32,7 +33,10 @@ def shuffled_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_restarts_lose_nothing_and_count_nothing_twice(spark, shuffled_dir, output_dir, name):
+def test_restarts_lose_nothing_and_count_nothing_twice(
+    spark, shuffled_dir, output_dir, monkeypatch, name
+):
+    monkeypatch.setattr(store, "FOLD", 2)
     job = getattr(streaming, name)
     with stopped_at(Store, "commit", call=1, afterwards=True):
         job(spark, shuffled_dir, output_dir)
