@@ -126,7 +126,7 @@ def write_training_shards(
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences of a finished folder, given by URI or full path, from a slot to the end."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = _open_folder(folder)
     with files.open_input_stream(f"{root}/{MANIFEST}") as manifest:
         layout = ShardLayout(**json.loads(manifest.read()))
     if first_slot >= layout.sequences:
@@ -139,6 +139,11 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(stored, layout.dtype)
 
 
+def _open_folder(folder: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's schemes, but for the one of S3."""
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
@@ -217,7 +222,7 @@ def _write_shards(fragments: DataFrame, folder: str, layout: ShardLayout) -> Dat
             yield slot, number, b"".join(decompress(part["ids"]) for part in parts)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = _open_folder(folder)
         padding = np.full(layout.sequence_length, layout.end_id, layout.dtype)
         per_shard = layout.sequences_per_shard
         for shard, members in groupby(sequences(batches), lambda member: member[0] // per_shard):
