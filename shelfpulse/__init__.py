@@ -6,4 +6,6 @@ The package is layered, and each layer uses only those before it:
 * ``sources``: reading the input tables and storing results;
 * ``operators``: reusable steps from DataFrame to DataFrame;
 * ``plans`` and ``streaming``: the jobs, each called as ``job(spark, data_dir)``.
+
+The optional subpackage for text corpora builds on these layers, and none of them depends on it.
 """
