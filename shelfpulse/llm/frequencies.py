@@ -42,12 +42,12 @@ class Lookup(NamedTuple):
 
 
 def count_items(texts: DataFrame, split: Splitter, item_type: str) -> DataFrame:
-    """Every distinct ``item``, its ``uses`` in all texts and its ``count`` in those that ``train``."""
+    """Each ``item``, its ``uses`` in all texts and its ``count`` in those that ``train``."""
 
     def merged(tables: list[pa.Table]) -> pa.Table:
         groups = pa.concat_tables(tables).group_by("item", use_threads=False)
         totals = groups.aggregate([("uses", "sum"), ("count", "sum")])
-        return totals.select(["item", "uses_sum", "count_sum"]).rename_columns(tables[0].column_names)
+        return totals.rename_columns(["item", "uses", "count"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -62,11 +62,14 @@ def count_items(texts: DataFrame, split: Splitter, item_type: str) -> DataFrame:
         if held:
             yield from merged(held).to_batches()
 
-    partial = texts.select("text", "train").mapInArrow(count, f"item {item_type}, uses long, count long")
+    schema = f"item {item_type}, uses long, count long"
+    partial = texts.select("text", "train").mapInArrow(count, schema)
     return partial.groupBy("item").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
-def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup], head_items: int = HEAD_ITEMS) -> DataFrame:
+def sum_lookups(
+    texts: DataFrame, lookups: Sequence[Lookup], head_items: int = HEAD_ITEMS
+) -> DataFrame:
     """Replace each row's ``text`` with the length and the sums of every lookup."""
     share = texts.sparkSession.sparkContext.broadcast
     readers = [(look.split, share(_head(look, head_items))) for look in lookups]
@@ -104,13 +107,14 @@ def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup], head_items: int = H
 def _head(look: Lookup, limit: int) -> pa.Table:
     """The most used items, ``limit`` at most.
 
-    Uses that add up to N take at most sqrt(2N) distinct values, so one task can sort those.
+    Uses are told apart to a sixteenth of a doubling, which leaves 1,024 levels at most to sort.
     """
     short = look.table.where(F.octet_length(F.col("item").cast("string")) <= HEAD_ITEM_BYTES)
-    so_far = F.sum("count").over(Window.orderBy(F.desc("uses")))
-    levels = short.groupBy("uses").count().withColumn("so_far", so_far)
-    too_rare = measure(levels.where(F.col("so_far") > limit), F.max("uses"))
-    head = short.where(F.col("uses") > too_rare).select("item", *look.values)
+    short = short.withColumn("level", F.floor(16 * F.log2("uses")) + 1)
+    so_far = F.sum("count").over(Window.orderBy(F.desc("level")))
+    levels = short.groupBy("level").count().withColumn("so_far", so_far)
+    too_rare = measure(levels.where(F.col("so_far") > limit), F.max("level"))
+    head = short.where(F.col("level") > too_rare).select("item", *look.values)
     return head.toArrow().combine_chunks()
 
 
