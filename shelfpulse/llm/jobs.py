@@ -46,7 +46,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity ``score``, the verdict, and whether its label was ``held_out``."""
+    """Every document's toxicity ``score``, its class, and whether its label was ``held_out``."""
     score = toxicity_score(toxicity_model(spark, data_dir))
     return (
         texts_of(_documents(spark, data_dir))
