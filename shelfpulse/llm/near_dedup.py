@@ -1,9 +1,10 @@
 """Near duplicates: circulant MinHash, banding, exact Jaccard checks and connected components.
 
 Texts with the same shingle set become one node. Each bucket of a band names its smallest set as
-leader, and the buckets of one leader make up its circle. Two nodes that share a bucket therefore
-share a circle, and a text is shipped once per circle, not once per band or pair. A task compares
-the full sets of a circle and emits one link per node, enough to keep linked nodes connected.
+leader, and buckets whose leaders follow the same leader in turn make up a circle. Two nodes that
+share a bucket therefore share a circle, and a text is shipped once per circle, not once per band or
+pair. A task compares the full sets of a circle and emits one link per node, which is enough to keep
+linked nodes connected.
 
 A circle too large for one task is thinned by exact bounds and then cut into tiles. No candidate is
 ever dropped.
@@ -105,22 +106,30 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _circles(nodes: DataFrame) -> DataFrame:
-    """Each ``leader`` with the ``node``, ``key`` and ``size`` of all in its circle, itself too.
+    """Each circle's ``leader`` with the ``node``, ``key`` and ``size`` of all its members.
 
     A node's ``company`` is the size of all its buckets, which is highest at the heart of a crowd.
     """
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     # The same order holds in every band, so like texts tend to get the same leader in all of them.
-    precedence = F.shiftleft("size", 32) + F.hash("node")
+    order = (F.shiftleft("size", 32) + F.hash("node")).alias("order")
+    entries = nodes.select("node", order, F.explode("buckets").alias("bucket"))
     leaders = (
         entries.groupBy("bucket")
-        .agg(F.min_by("node", precedence).alias("leader"), F.count("*").alias("nodes"))
+        .agg(F.min_by("node", "order"), F.min("order"), F.count("*"))
+        .toDF("bucket", "first", "order", "nodes")
         .where(F.col("nodes") > 1)
     )
+    followers = materialize(
+        join_dimension(entries.drop("order"), leaders, "bucket")
+        .groupBy("node")
+        .agg(F.collect_set("first"), F.min_by("first", "order"), F.sum("nodes"))
+        .toDF("node", "firsts", "leader", "company")
+    )
     return (
-        join_dimension(entries, leaders, "bucket")
+        followers.select("node", "company", F.explode("firsts").alias("first"))
+        .join(followers.select(F.col("node").alias("first"), "leader"), "first")
         .groupBy("node")
-        .agg(F.collect_set("leader").alias("leaders"), F.sum("nodes").alias("company"))
+        .agg(F.collect_set("leader").alias("leaders"), F.max("company").alias("company"))
         .join(nodes, "node")
         .select(F.explode("leaders").alias("leader"), "node", "key", "size", "company")
     )
