@@ -39,15 +39,18 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id:long,version:long>")
 
 
+def any_order(rows: DataFrame, ignored: str) -> Column:
+    """A last tiebreak that is the same on every run: all other columns, of any type, as text."""
+    return F.struct(*map(verbatim, rows.drop(ignored).columns)).cast("string")
+
+
 def without_repeats(docs: DataFrame, key: str) -> DataFrame:
     """One row for each value of the column ``key``, and the same one on every run.
 
     Spark drops repeats before the shuffle too, and a join on ``key`` then needs no second one.
     """
-    others = [verbatim(name) for name in docs.columns if name not in (key, "text")]
-    choice = F.struct(*others).cast("string")
-    number = unused_name(docs, "repeat")
-    numbered = docs.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(choice)))
+    number, order = unused_name(docs, "repeat"), any_order(docs, "text")
+    numbered = docs.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(order)))
     return numbered.where(F.col(number) == 1).drop(number)
 
 

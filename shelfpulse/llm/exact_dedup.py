@@ -10,10 +10,11 @@ from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.corpus import keep_rows, row_key, whole_text
+from shelfpulse.functions.columns import unused_name, verbatim
+from shelfpulse.llm.corpus import any_order, row_key, whole_text
 from shelfpulse.sources.workspace import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -61,24 +62,44 @@ def drop_exact_duplicates(
     docs: DataFrame, keep: Keep = "smallest", fold_case: bool = False
 ) -> DataFrame:
     """The documents that ``find_exact_duplicates`` keeps, a repeated row only once."""
-    return keep_rows(docs, _equal_texts(_hashed(docs, fold_case, md5_bytes), keep).select("keeper"))
+    content, original, place = (unused_name(docs, n) for n in ("content", "original", "place"))
+    # The text is shuffled beside the content only where the two differ.
+    differs = ~F.col("text").eqNullSafe(F.col(content))
+    rows = docs.withColumn(content, _content(fold_case))
+    rows = rows.withColumn(original, F.when(differs, F.struct("text"))).drop("text")
+    by_id = F.desc_nulls_last("doc_id") if _keeps_largest(keep) else F.asc_nulls_last("doc_id")
+    same = Window.partitionBy(md5_bytes(F.col(content)), content)
+    text = F.when(F.col(original).isNull(), F.col(content)).otherwise(F.col(original)["text"])
+    return (
+        rows.withColumn(place, F.row_number().over(same.orderBy(by_id, any_order(rows, content))))
+        .where(F.col(place) == 1)
+        .withColumn("text", text)
+        .select(*map(verbatim, docs.columns))
+    )
+
+
+def _content(fold_case: bool) -> Column:
+    text = whole_text()
+    return F.translate(text, ascii_uppercase, ascii_lowercase) if fold_case else text
+
+
+def _keeps_largest(keep: Keep) -> bool:
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be smallest or largest, not {keep!r}")
+    return keep == "largest"
 
 
 def _hashed(docs: DataFrame, fold_case: bool, fingerprint: Callable[[Column], Column]) -> DataFrame:
-    content = whole_text()
-    if fold_case:
-        content = F.translate(content, ascii_uppercase, ascii_lowercase)
-    rows = docs.select(row_key().alias("key"), content.cast("binary").alias("content"))
+    content = _content(fold_case).cast("binary")
+    rows = docs.select(row_key().alias("key"), content.alias("content"))
     # Were the hash allowed to be null, a join would compute it a second time to filter on it.
     return rows.withColumn("hash", F.coalesce(fingerprint(F.col("content")), F.lit(b"")))
 
 
 def _equal_texts(rows: DataFrame, keep: Keep) -> DataFrame:
     """One row per distinct text. The hash leads the key, so bytes are compared only within it."""
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep must be smallest or largest, not {keep!r}")
     nulls_last = F.struct(F.col("key.doc_id").isNull(), "key")
-    keeper = F.max("key") if keep == "largest" else F.min(nulls_last)["key"]
+    keeper = F.max("key") if _keeps_largest(keep) else F.min(nulls_last)["key"]
     return rows.groupBy("hash", "content").agg(
         keeper.alias("keeper"), F.count("*").alias("group_size")
     )

@@ -35,8 +35,16 @@ def test_groups_are_exact_even_if_hashes_collide(spark, fingerprint, keep, pick,
     assert Counter(rows_of(found)) == expected
 
 
+@pytest.mark.parametrize("options", [("smallest", False), ("largest", True)])
+def test_dropping_keeps_the_rows_that_are_reported_as_kept(spark, options):
+    rows = [(n, text) for n, (_, text) in enumerate(ROWS)]
+    report = find_exact_duplicates(corpus(spark, rows), *options).where("kept")
+    kept = drop_exact_duplicates(corpus(spark, rows * 2), *options).select("doc_id", "text")
+    assert rows_of(kept) == [rows[doc_id] for doc_id, *_ in rows_of(report)]
+
+
 def test_dropping_leaves_each_text_once_with_all_columns(spark):
-    docs = corpus(spark, ROWS)
+    docs = corpus(spark, ROWS).withColumn("notes", F.create_map(F.lit(1), F.lit(2)))
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     rows = rows_of(kept.select("doc_id", "text"))
