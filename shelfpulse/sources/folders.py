@@ -46,6 +46,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
 
+    def first_file(self) -> Location | None:
+        """This file, or the first one under this folder that Spark would read as data."""
+        if not self.is_folder():
+            return self if self._size() else None
+        entries = self._fs.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith((".", "_")) and (file := (self / name).first_file()):
+                return file
+        return None
+
     def move_to(self, target: Location) -> None:
         """Rename this to ``target``, which must not exist yet."""
         if target.exists():
@@ -59,9 +70,18 @@ class Location:
         with closing(self._fs.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_end(self, count: int) -> bytes:
+        """The last bytes of a file."""
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            stream.seek(max(0, self._size() - count))
+            return bytes(stream.readAllBytes())
+
     def create_text(self, text: str) -> None:
         """Make a small new file, which appears complete or not at all."""
         draft = self.parent / f"_draft-{uuid4().hex}"
         with closing(self._fs.create(draft._hadoop_path, False)) as stream:
             stream.write(bytearray(text.encode()))
         draft.move_to(self)
+
+    def _size(self) -> int:
+        return self._fs.getFileStatus(self._hadoop_path).getLen()

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfpulse.functions.object_ids import is_object_id
@@ -29,12 +31,11 @@ CATALOG_PREFIX = "catalog:"
 ONE_ROW_PER_EVENT = "_ONE_ROW_PER_EVENT"
 
 _NAMED = "_id string, name string"
-_ID_FORMS = (
-    T.StringType(),
-    T.BinaryType(),
-    T.ArrayType(T.StringType()),
-    T.ArrayType(T.BinaryType()),
-)
+_ID_FORMS = {
+    form.simpleString(): form
+    for single in (T.StringType(), T.BinaryType())
+    for form in (single, T.ArrayType(single))
+}
 
 
 class Tables:
@@ -133,22 +134,20 @@ def read_declared(
 ) -> DataFrame:
     """Parquet files under a declared schema, in whichever form the first of them stores its ids."""
     declared = T.StructType.fromDDL(schema)
-    ids = set(declared.names).intersection(ID_COLUMNS)
-    stored = _stored_types(spark, path) if ids else {}
-    forms = {name: stored[name] for name in ids if stored.get(name) in _ID_FORMS}
+    forms = {} if set(declared.names).isdisjoint(ID_COLUMNS) else _id_forms(Location(spark, path))
     fields = [T.StructField(f.name, forms.get(f.name, f.dataType)) for f in declared]
     rows = reader.schema(T.StructType(fields)).parquet(path)
     return rows if fields == declared.fields else _with_declared_ids(rows, declared, strict)
 
 
-def _stored_types(spark: SparkSession, path: str) -> dict[str, T.DataType]:
-    """The columns of a Parquet table; none if it has no file yet."""
-    try:
-        return {f.name: f.dataType for f in spark.read.parquet(path).schema}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+def _id_forms(table: Location) -> dict[str, T.DataType]:
+    """The types of a Parquet table's id columns. Reading one footer is quicker than a Spark job."""
+    if not (file := table.first_file()):
         return {}
+    footer_size = int.from_bytes(file.read_end(8)[:4], "little")
+    stored = pq.read_schema(pa.BufferReader(file.read_end(footer_size + 8)))
+    found = {f.name: from_arrow_type(f.type).simpleString() for f in stored if f.name in ID_COLUMNS}
+    return {name: _ID_FORMS[form] for name, form in found.items() if form in _ID_FORMS}
 
 
 def _with_declared_ids(rows: DataFrame, declared: T.StructType, strict: bool) -> DataFrame:
