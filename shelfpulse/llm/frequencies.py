@@ -23,8 +23,8 @@ from shelfpulse.sources.workspace import materialize, measure
 HEAD_ITEMS = 1 << 20
 # Longer items stay out of the head, so that its size in bytes is bounded too.
 HEAD_ITEM_BYTES = 32
-_MERGE_ROWS = 1 << 20
-_SLICE_BYTES = 3 << 20
+_MERGE_ROWS = 1 << 19
+_SLICE_BYTES = 2 << 20
 
 Splitter = Callable[[pa.Array], Coded]
 
