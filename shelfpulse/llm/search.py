@@ -37,7 +37,7 @@ from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sources.workspace import materialize, measure, no_rows
 
-SHARD_BYTES, SHARD_DOCUMENTS = 12 << 20, 4096
+SHARD_BYTES, SHARD_DOCUMENTS = 8 << 20, 4096
 # A block of queries has about this many bytes of terms, or is one query.
 QUERY_BLOCK_BYTES = 24 << 20
 _WAVE_GROWTH = 8
@@ -154,12 +154,16 @@ def _search_block(
 
 
 def _hits(shards: DataFrame, block: Broadcast, floors: Broadcast, bm25: Bm25, k: int) -> DataFrame:
+    def search_shard(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, holders, *coded = block.value
+        queries = Coded(*coded)
+        searcher = Searcher(shard, queries.vocabulary, holders, bm25)
+        for askers, doc_ids, scores in searcher.search(queries, floors.value, k):
+            yield pa.record_batch({"query_id": ids[askers], "doc_id": doc_ids, "score": scores})
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            ids, holders, *coded = block.value
-            queries = Coded(*coded)
-            searcher = Searcher(shard, queries.vocabulary, holders, bm25)
-            for askers, doc_ids, scores in searcher.search(queries, floors.value, k):
-                yield pa.record_batch({"query_id": ids[askers], "doc_id": doc_ids, "score": scores})
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from search_shard(batch.slice(row, 1))
 
     return shards.mapInArrow(run, _HITS)

@@ -41,7 +41,7 @@ SHARD_SCHEMA = (
 
 BLOCK = 64
 _LONG_LISTS = 1024
-_CELLS_AT_ONCE = 1 << 22
+_CELLS_AT_ONCE = 1 << 21
 _SORTING_TERMS = 32
 # Bounds are added up in single precision, and are raised by more than that can lose.
 _SAFETY = 1 + 2.0**-12
