@@ -53,7 +53,8 @@ _BAG_BYTES = 1 << 19
 class ToxicityModel:
     """The ``embeddings`` of the hashed ``subwords``, and the softmax over their average.
 
-    Any other subword has the zero vector.
+    If there are more subwords than vectors, they take the vectors in turn and so share them. Any
+    other subword has the zero vector.
     """
 
     subwords: np.ndarray
@@ -66,27 +67,29 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 5_000,
-    max_subwords: int = 4_096,
+    vectors: int = 4_096,
     dimensions: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model on the texts whose ``doc_id`` has a value of ``toxic`` in ``labels``.
 
     At most ``examples_per_class`` whole texts of each class are used, chosen by a hash of the id,
-    and both classes weigh the same. Vectors go to the ``max_subwords`` subwords that mark toxic
-    texts most clearly. These two numbers bound the memory of the fit.
+    and both classes weigh the same. Every subword that clearly marks toxic texts gets one of the
+    ``vectors``, shared if need be. These two numbers bound the memory of the fit.
 
     Null ids and labels are passed over. An id or a text that is labelled both ways is toxic, and
     copies of a text count once. Without examples of both classes, the model scores every text 0.5.
     """
+    if min(examples_per_class, vectors, dimensions) < 1:
+        raise ValueError("a model needs examples, vectors and dimensions")
     examples = materialize(_examples(docs, labels, examples_per_class, seed))
     clean, toxic = examples.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
     if not clean or not toxic:
         nothing = np.zeros((0, dimensions))
         return ToxicityModel(np.zeros(0, np.int64), nothing, np.zeros((dimensions, 2)), np.zeros(2))
-    subwords = _telling_subwords(examples, max_subwords)
-    bags = _bags(examples, subwords).toArrow().sort_by("doc_id")
-    return ToxicityModel(subwords, *_fit(bags, len(subwords), dimensions, seed))
+    subwords = _telling_subwords(examples)
+    bags = _bags(examples, subwords, vectors).toArrow().sort_by("doc_id")
+    return ToxicityModel(subwords, *_fit(bags, min(len(subwords), vectors), dimensions, seed))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -101,7 +104,7 @@ def toxicity_score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 << BUCKET_BITS, np.float32)
-        table[subwords] = pulls
+        table[subwords] = np.resize(pulls, len(subwords))
         for texts in columns:
             batch = pa.record_batch({"text": texts.fill_null("")})
             margins = [_mean_pull(part["text"], table) for part in text_slices([batch], 2 << 20)]
@@ -173,8 +176,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int, seed: int) ->
     )
 
 
-def _telling_subwords(examples: DataFrame, limit: int) -> np.ndarray:
-    """The buckets that toxic texts most clearly use more than clean ones, by the G-test.
+def _telling_subwords(examples: DataFrame) -> np.ndarray:
+    """Those of the ``2 ** BUCKET_BITS`` buckets that toxic texts use clearly more, by the G-test.
 
     Repeats within a text count less and less, so one text alone cannot make a subword telling.
     """
@@ -198,32 +201,30 @@ def _telling_subwords(examples: DataFrame, limit: int) -> np.ndarray:
     hits, uses = F.col("hits"), F.col("uses")
     all_hits, all_uses = (F.lit(total or 0.0) for total in buckets.agg(*totals).first())
     apart = log_likelihood(hits, uses) + log_likelihood(all_hits - hits, all_uses - uses)
-    best = (
-        buckets.withColumn("evidence", 2 * (apart - log_likelihood(all_hits, all_uses)))
-        .where((F.col("evidence") > _LEAST_EVIDENCE) & (hits * all_uses > all_hits * uses))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(limit)
-    )
-    return np.array(sorted(row.bucket for row in best.collect()), np.int64)
+    evidence = 2 * (apart - log_likelihood(all_hits, all_uses))
+    telling = buckets.where((evidence > _LEAST_EVIDENCE) & (hits * all_uses > all_hits * uses))
+    return np.sort(telling.select("bucket").toArrow()["bucket"])
 
 
-def _bags(examples: DataFrame, subwords: np.ndarray) -> DataFrame:
+def _bags(examples: DataFrame, subwords: np.ndarray, vectors: int) -> DataFrame:
     """Each example's ``rows`` of the embedding table and the ``shares`` they have in its bag."""
 
     def bag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_of = np.full(1 << BUCKET_BITS, -1, np.int32)
-        row_of[subwords] = np.arange(len(subwords))
+        row_of[subwords] = np.arange(len(subwords)) % vectors
         for batch in text_slices(batches, _BAG_BYTES):
             owners, buckets, counts = _count_subwords(batch["text"])
             shares = counts * _SCALE / (np.bincount(owners, counts)[owners] + PADDING)
             known = row_of[buckets] >= 0
-            bounds = np.searchsorted(owners[known], np.arange(len(batch) + 1))
+            cells = owners[known] * vectors + row_of[buckets[known]]
+            cells, same = np.unique(cells, return_inverse=True)
+            bounds = np.searchsorted(cells // vectors, np.arange(len(batch) + 1))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "toxic": batch["toxic"],
-                    "rows": lists(row_of[buckets[known]], bounds),
-                    "shares": lists(shares[known].astype(np.float32), bounds),
+                    "rows": lists((cells % vectors).astype(np.int32), bounds),
+                    "shares": lists(np.bincount(same, shares[known]).astype(np.float32), bounds),
                 }
             )
 

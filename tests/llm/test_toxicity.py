@@ -19,13 +19,18 @@ INSULTS = ["blockhead", "dunderpate", "nincompoop"]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     random = Random(1)
     rude = [f"{prose(random, 30)} {random.choice(INSULTS)}, {prose(random, 9)}" for _ in range(60)]
     rows = [*enumerate(rude + [prose(random, 40) for _ in range(240)]), *odd_rows()]
     labels = [(n, int(n < 60)) for n in range(300)]
     labels += [(0, 0), (None, 1), (1001, 0), (-5, 0), (1007, 0), (1010, 0), (1003, None), (777, 1)]
-    return train_toxicity(corpus(spark, rows), frame(spark, LABELS, labels), examples_per_class=200)
+    return corpus(spark, rows), frame(spark, LABELS, labels)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return train_toxicity(*labelled, examples_per_class=200)
 
 
 def scores(spark, model, texts):
@@ -40,6 +45,14 @@ def test_unseen_misspellings_score_like_their_words(spark, model):
     assert min(misspelt) > 0.7 > 0.3 > harmless
 
 
+def test_subwords_beyond_the_number_of_vectors_share_them(spark, labelled, model):
+    small = train_toxicity(*labelled, examples_per_class=200, vectors=2)
+    assert len(small.embeddings) == 2 and small.subwords.tolist() == model.subwords.tolist()
+    clean = prose(Random(2), 20)
+    *rude, harmless = scores(spark, small, [f"{clean} {word}" for word in (*INSULTS, "window")])
+    assert min(rude) > 0.7 > 0.3 > harmless
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = prose(Random(3), 100_000)
     before, after = scores(spark, model, [clean, clean + " blockhead" * 4000])
