@@ -23,7 +23,7 @@ from shelfpulse.llm.tokenizing import shared_encoder
 from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.sources.workspace import materialize
 
-_SLOT_FIELDS = ("first_rank", "end_rank", "each", "first_sequence", "offset")
+_SLOT_FIELDS = ("first_rank", "end_rank", "sequences", "first_sequence", "offset")
 
 
 def cut_into_pieces(
@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Pieces need a ``doc_id``, a ``piece`` and a ``length`` from 1 to ``capacity``. Their other
     columns travel along, so drop ``ids`` first if only the places are wanted. Pieces of one length
-    are dealt out in an order given by a hash of id and number. Repeated pieces each get a place.
+    are dealt out like cards, in an order given by a hash of id and number. Repeated pieces each get
+    a place, and in different sequences as far as their pattern has enough.
     """
     columns = pieces.drop("sequence_id", "offset").columns
     row, rank, slot = (unused_name(pieces, name) for name in ("row", "rank", "slot"))
@@ -83,15 +84,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     # A plan has a few layouts for each length, however many pieces there are.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
     slots = F.broadcast(slots.select("length", F.struct(*_SLOT_FIELDS).alias(slot)))
-    first_rank, end_rank, each, first_sequence, offset = (F.col(slot)[f] for f in _SLOT_FIELDS)
+    first_rank, end_rank, sequences, first_sequence, offset = (F.col(slot)[f] for f in _SLOT_FIELDS)
     place = F.col(rank) - first_rank
     return (
         ranked.join(slots, "length")
         .where((place >= 0) & (F.col(rank) < end_rank))
         .select(
             *map(verbatim, columns),
-            (first_sequence + F.call_function("div", place, each)).alias("sequence_id"),
-            (offset + place % each * length).alias("offset"),
+            (first_sequence + place % sequences).alias("sequence_id"),
+            (offset + F.call_function("div", place, sequences) * length).alias("offset"),
         )
     )
 
@@ -118,7 +119,7 @@ def _slots(plan: Plan) -> pa.Table:
         offset = 0
         for length, each in layout:
             first_rank, dealt[length] = dealt[length], dealt[length] + each * sequences
-            rows.append((length, first_rank, dealt[length], each, first_sequence, offset))
+            rows.append((length, first_rank, dealt[length], sequences, first_sequence, offset))
             offset += length * each
         first_sequence += sequences
     columns = np.array(rows, np.int64).reshape(-1, 1 + len(_SLOT_FIELDS)).T

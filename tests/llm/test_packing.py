@@ -64,6 +64,13 @@ def test_plans_hold_every_piece_once(capacity):
         assert placed.tolist() == histogram.tolist()
 
 
+def test_copies_of_a_piece_go_to_different_sequences(spark):
+    thrice = [(n, 0, 25) for n in range(40)] * 3
+    rows = pack_pieces(frame(spark, "doc_id long, piece int, length long", thrice), 100).collect()
+    assert count_sequences(rows, 100) == 30
+    assert len({(row.doc_id, row.sequence_id) for row in rows}) == len(thrice)
+
+
 def test_fitted_patterns_beat_plain_best_fit():
     histogram = np.bincount([50, 30, 20, 45, 35, 20, 40, 33, 27, 100], minlength=101) * 600
     patterns, repeats = fit_patterns(histogram)
