@@ -73,17 +73,25 @@ def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) ->
     )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
-    """The documents themselves, each as often as ``plan_mix`` says."""
+def mix_sources(
+    docs: DataFrame, recipe: Recipe, quality: Column | None = None, shuffled: bool = False
+) -> DataFrame:
+    """The documents themselves, each as often as ``plan_mix`` says.
+
+    A document's copies follow each other, unless the mix is ``shuffled``. It is then sorted into a
+    random order that depends only on the rows and the seed, which suits a stream of training text.
+    """
     origin, quota, copy = (unused_name(docs, name) for name in ("origin", "quota", "copy"))
     quotas = _quotas(_sizes(docs, recipe, quality), recipe).toDF(origin, quota)
     copies = _copies(F.col(quota), _key(recipe, quality))
-    return (
+    mix = (
         docs.withColumn(origin, _origin())
         .join(quotas, origin)
-        .withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies)))
-        .drop(origin, quota, copy)
+        .withColumn(copy, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
     )
+    if shuffled:
+        mix = mix.orderBy(F.xxhash64(F.lit(recipe.seed), row_key(), origin, copy), "doc_id")
+    return mix.drop(origin, quota, copy)
 
 
 def _origin() -> Column:

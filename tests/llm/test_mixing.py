@@ -1,6 +1,7 @@
 """Targets, epochs and the weighted draw of a mix."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -68,6 +69,15 @@ def test_odd_rows_are_mixed_as_planned_however_they_are_split(spark):
     assert taken == Counter(row[:2] for row in plan for _ in range(row[2]))
 
 
+def test_a_shuffled_mix_parts_copies_and_has_one_order_however_it_is_split(spark):
+    rows = [*sources_of(a=200, none=200), *((n, text, "a") for n, text in odd_rows())]
+    docs, recipe = corpus(spark, rows, SCHEMA), Recipe([1], volume=3)
+    mixed = mix_sources(docs, recipe, shuffled=True).collect()
+    assert Counter(row[:3] for row in mixed) == Counter(rows * 3)
+    assert sum(a == b for a, b in pairwise(mixed)) < 10
+    assert mixed == mix_sources(docs.coalesce(1), recipe, shuffled=True).collect()
+
+
 def test_every_source_of_the_job_comes_near_its_target(spark, sample_dir):
     sizes = {doc_id: len(words_of(text)) for doc_id, text in stored_rows(sample_dir)}
     sources = defaultdict(list)
