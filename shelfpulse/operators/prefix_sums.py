@@ -20,7 +20,7 @@ def with_total_before(
     is summed by itself, and only one subtotal per range and group meets the others. Finding the
     ranges reads ``rows`` twice, so they should be stored or cheap.
     """
-    cell, lead = unused_name(rows, "cell"), unused_name(rows, "lead")
+    cell, lead = unused_name(rows, f"{name}_cell"), unused_name(rows, f"{name}_lead")
     ranged = materialize(
         rows.repartitionByRange(*groups, *order).withColumn(
             cell, F.struct(*groups, F.spark_partition_id().alias("_range"))
