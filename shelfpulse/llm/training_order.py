@@ -20,13 +20,14 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfpulse.llm.arrays import binaries, lists, scramble, text_slices
 from shelfpulse.llm.corpus import texts_of
 from shelfpulse.llm.tokenizing import shared_encoder
+from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.sources.folders import Location
 from shelfpulse.sources.workspace import materialize, measure
 
@@ -34,6 +35,8 @@ MANIFEST, INDEX, DOCUMENTS = "manifest.json", "index.parquet", "documents.parque
 
 _FEISTEL_ROUNDS = 6
 _BLOCK_TOKENS = 1 << 13
+# The offsets of up to this many parts are broadcast. Beyond it, the blocks are shuffled to them.
+_BROADCAST_PARTS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -178,9 +181,9 @@ def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str)
 
 def _in_stream(blocks: DataFrame) -> DataFrame:
     """Add ``lead``, the tokens of all earlier parts. There is one part per task that tokenized."""
-    parts = blocks.groupBy("part").agg(F.sum("size").alias("size"))
-    lead = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    return blocks.join(F.broadcast(materialize(parts.select("part", lead.alias("lead")))), "part")
+    parts = materialize(blocks.groupBy("part").agg(F.sum("size").alias("size")))
+    leads = materialize(with_total_before(parts, "lead", F.col("size"), [], ["part"]).drop("size"))
+    return blocks.join(F.broadcast(leads) if leads.count() <= _BROADCAST_PARTS else leads, "part")
 
 
 def _fragments(blocks: DataFrame, layout: ShardLayout) -> DataFrame:

@@ -94,6 +94,14 @@ def test_rows_that_the_session_holds_itself_keep_their_order(spark, output_dir):
     assert restored(index, output_dir) == stream_of(text for _, text in rows)
 
 
+def test_parts_too_many_to_broadcast_are_joined(spark, output_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(training_order, "_BROADCAST_PARTS", 2)
+    docs = spark.range(200, numPartitions=7).selectExpr("id AS doc_id", "'row ' || id AS text")
+    expected = stream_of(f"row {n}" for n in range(200))
+    assert restored(write(docs, output_dir), output_dir) == expected
+
+
 def test_an_empty_corpus_gives_a_folder_that_is_not_written_over(spark, output_dir):
     assert restored(write(corpus(spark, []), output_dir), output_dir) == []
     with pytest.raises(FileExistsError):
