@@ -39,5 +39,26 @@ def unpack(column: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.nd
     return data.view(dtype), bounds // width
 
 
+class RankCodec:
+    """Compresses numbers as their ranks in a ``palette``, which lists the commonest first.
+
+    Most ranks are small, so their high bytes take next to no room.
+    """
+
+    def __init__(self, palette: np.ndarray) -> None:
+        self.palette = palette
+        self.ranks = np.zeros(int(palette.max(initial=0)) + 1, palette.dtype)
+        self.ranks[palette] = np.arange(len(palette))
+        self.compress = zstandard.ZstdCompressor(level=1).compress
+        self.decompress = zstandard.ZstdDecompressor().decompress
+
+    def encode(self, numbers: np.ndarray) -> bytes:
+        return self.compress(_transposed(self.ranks.take(numbers), -1, self.palette.itemsize))
+
+    def decode(self, data: bytes) -> np.ndarray:
+        planes = np.frombuffer(self.decompress(data), np.uint8).reshape(self.palette.itemsize, -1)
+        return self.palette.take(np.stack(planes, axis=1).view(self.palette.dtype).ravel())
+
+
 def _transposed(data: bytes, rows: int, columns: int) -> bytes:
     return np.frombuffer(data, np.uint8).reshape(rows, columns).T.tobytes()

@@ -18,14 +18,14 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfpulse.llm.arrays import binaries, lists, scramble, text_slices
+from shelfpulse.llm.arrays import lists, pieces, scramble, text_slices
 from shelfpulse.llm.corpus import texts_of
+from shelfpulse.llm.records import RankCodec
 from shelfpulse.llm.tokenizing import shared_encoder
 from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.sources.folders import Location
@@ -34,7 +34,10 @@ from shelfpulse.sources.workspace import materialize, measure
 MANIFEST, INDEX, DOCUMENTS = "manifest.json", "index.parquet", "documents.parquet"
 
 _FEISTEL_ROUNDS = 6
-_BLOCK_TOKENS = 1 << 13
+_BLOCKS = (
+    "start long, size long, ids binary, palette array<long>, uses array<long>,"
+    " documents array<struct<doc_id:long,start:long,n_tokens:long>>"
+)
 # The offsets of up to this many parts are broadcast. Beyond it, the blocks are shuffled to them.
 _BROADCAST_PARTS = 1 << 21
 
@@ -113,13 +116,13 @@ def write_training_shards(
     end_id, dtype = vocabulary[end_token], "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
 
     blocks = materialize(_token_blocks(docs, tokenizer_file, end_id, dtype), compression="zstd")
+    tokens, palette = measure(blocks, F.sum("size")), _palette(blocks, dtype)
     blocks = _in_stream(blocks)
-    tokens = measure(blocks, F.sum("size"))
     layout = ShardLayout(tokens, dtype, sequence_length, sequences_per_shard, end_id, key)
     shard = F.call_function("div", "slot", F.lit(sequences_per_shard)).cast("int")
-    fragments = _fragments(blocks, layout).repartitionById(max(1, layout.shards), shard)
-    index = _write_shards(fragments.sortWithinPartitions("slot", "start"), target.uri, layout)
-    index.write.parquet((target / INDEX).path)
+    fragments = _fragments(blocks, layout, palette).repartitionById(max(1, layout.shards), shard)
+    fragments = fragments.sortWithinPartitions("slot", "start")
+    _write_shards(fragments, target.uri, layout, palette).write.parquet((target / INDEX).path)
     located = blocks.select("lead", F.inline("documents"))
     located = located.select("doc_id", (F.col("lead") + F.col("start")).alias("start"), "n_tokens")
     located.write.parquet((target / DOCUMENTS).path)
@@ -152,31 +155,42 @@ def _shard_name(shard: int) -> str:
 
 
 def _token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str) -> DataFrame:
-    """Each input partition's tokens, in blocks that know their ``start`` within that ``part``."""
+    """Each input partition's tokens, in blocks that know their ``start`` within that ``part``.
+
+    A block's ``ids`` are compressed with a ``palette`` of its own, whose ``uses`` it counts.
+    """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in text_slices(batches):
             ids, bounds = encoder().encode(batch["text"], end_id)
-            cuts = np.append(np.arange(0, len(ids), _BLOCK_TOKENS), len(ids))
+            uses = np.bincount(ids)
+            palette = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
             documents = pa.StructArray.from_arrays(
                 [batch["doc_id"], start + bounds[:-1], np.diff(bounds)],
                 ["doc_id", "start", "n_tokens"],
             )
             yield pa.record_batch(
                 {
-                    "start": start + cuts[:-1],
-                    "size": np.diff(cuts),
-                    "ids": binaries(ids.astype(dtype), cuts),
-                    "documents": lists(documents, np.searchsorted(bounds[:-1], cuts)),
+                    "start": [start],
+                    "size": [len(ids)],
+                    "ids": [RankCodec(palette.astype(dtype)).encode(ids)],
+                    "palette": lists(palette),
+                    "uses": lists(uses[palette]),
+                    "documents": lists(documents),
                 }
             )
             start += len(ids)
 
-    documents = "array<struct<doc_id:long,start:long,n_tokens:long>>"
-    schema = f"start long, size long, ids binary, documents {documents}"
-    return texts_of(docs).mapInArrow(tokenize, schema).withColumn("part", F.spark_partition_id())
+    return texts_of(docs).mapInArrow(tokenize, _BLOCKS).withColumn("part", F.spark_partition_id())
+
+
+def _palette(blocks: DataFrame, dtype: str) -> np.ndarray:
+    """All ids of the corpus, the commonest first. The tokenizer's vocabulary bounds them."""
+    uses = blocks.select(F.inline(F.arrays_zip("palette", "uses"))).groupBy("palette").sum("uses")
+    ids, totals = map(np.asarray, uses.toArrow().columns)
+    return ids[np.lexsort((ids, -totals))].astype(dtype)
 
 
 def _in_stream(blocks: DataFrame) -> DataFrame:
@@ -186,29 +200,28 @@ def _in_stream(blocks: DataFrame) -> DataFrame:
     return blocks.join(F.broadcast(leads) if leads.count() <= _BROADCAST_PARTS else leads, "part")
 
 
-def _fragments(blocks: DataFrame, layout: ShardLayout) -> DataFrame:
+def _fragments(blocks: DataFrame, layout: ShardLayout, palette: np.ndarray) -> DataFrame:
     """The blocks cut where sequences end, with their ``slot`` and their ``start`` in the stream."""
+    length = layout.sequence_length
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            starts, fragments = [], []
-            for start, block in zip(batch["start"].to_pylist(), batch["ids"]):
-                ids = np.frombuffer(block.as_buffer(), layout.dtype)
-                while len(ids):
-                    room = layout.sequence_length - start % layout.sequence_length
-                    starts.append(start)
-                    fragments.append(compress(ids[:room]))
-                    start, ids = start + room, ids[room:]
-            numbers = np.array(starts) // layout.sequence_length
-            slots = feistel_slots(numbers, layout.sequences, layout.key)
+        codec = RankCodec(palette)
+        for block in (row for batch in batches for row in batch.to_struct_array()):
+            own = RankCodec(np.asarray(block["palette"].values).astype(layout.dtype))
+            start, ids = block["start"].as_py(), own.decode(block["ids"].as_buffer())
+            cuts = np.append(np.arange(-(start % length), len(ids), length).clip(0), len(ids))
+            starts = start + cuts[:-1]
+            slots = feistel_slots(starts // length, layout.sequences, layout.key)
+            fragments = [codec.encode(fragment) for fragment in pieces(ids, cuts)]
             yield pa.record_batch({"slot": slots, "start": starts, "ids": fragments})
 
-    in_stream = blocks.select((F.col("lead") + F.col("start")).alias("start"), "ids")
+    in_stream = blocks.select((F.col("lead") + F.col("start")).alias("start"), "palette", "ids")
     return in_stream.mapInArrow(cut, "slot long, start long, ids binary")
 
 
-def _write_shards(fragments: DataFrame, folder: str, layout: ShardLayout) -> DataFrame:
+def _write_shards(
+    fragments: DataFrame, folder: str, layout: ShardLayout, palette: np.ndarray
+) -> DataFrame:
     """Write sorted fragments to their shards as the returned index is computed.
 
     A shard gets its name only when complete, and any attempt at it writes the same bytes. Tasks
@@ -217,12 +230,12 @@ def _write_shards(fragments: DataFrame, folder: str, layout: ShardLayout) -> Dat
     names = ("slot", "sequence", "shard", "byte_offset", "n_tokens", "crc32")
 
     def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
-        decompress = zstandard.ZstdDecompressor().decompress
+        codec = RankCodec(palette)
         rows = (row for batch in batches for row in batch.to_pylist())
         for (slot, number), parts in groupby(
             rows, lambda row: (row["slot"], row["start"] // layout.sequence_length)
         ):
-            yield slot, number, b"".join(decompress(part["ids"]) for part in parts)
+            yield slot, number, b"".join(codec.decode(part["ids"]) for part in parts)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(folder)

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfpulse.llm import jobs, training_order
+from shelfpulse.llm.records import RankCodec
 from shelfpulse.llm.tokenizing import tokenizer_path
 from shelfpulse.llm.training_order import feistel_slots, read_sequences, write_training_shards
 from tests.building import frame
@@ -54,6 +55,16 @@ def test_each_key_gives_an_unrelated_order():
     assert feistel_slots(numbers, 10**15, "a").max() < 10**15
 
 
+@pytest.mark.parametrize(("dtype", "vocabulary"), [("<u2", 1 << 16), ("<u4", 200_000)])
+def test_ids_coded_by_rank_come_back_and_take_little_room(dtype, vocabulary):
+    random = np.random.default_rng(0)
+    codec = RankCodec(palette := random.permutation(vocabulary).astype(dtype))
+    usual = palette[random.zipf(1.5, 5000) % vocabulary]
+    for ids in (palette, palette[-1:], palette[:0], usual):
+        assert codec.decode(codec.encode(ids)).tobytes() == ids.tobytes()
+    assert len(codec.encode(usual)) < len(usual)
+
+
 def test_odd_rows_read_back_and_reading_resumes_anywhere(spark, tmp_path):
     folder = str(tmp_path / "a folder")
     docs = corpus(spark, odd_rows()).orderBy("doc_id", "text")
