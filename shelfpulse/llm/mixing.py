@@ -81,17 +81,17 @@ def mix_sources(
     A document's copies follow each other, unless the mix is ``shuffled``. It is then sorted into a
     random order that depends only on the rows and the seed, which suits a stream of training text.
     """
-    origin, quota, copy = (unused_name(docs, name) for name in ("origin", "quota", "copy"))
+    origin, quota, copy, mark = (unused_name(docs, n) for n in ("origin", "quota", "copy", "mark"))
     quotas = _quotas(_sizes(docs, recipe, quality), recipe).toDF(origin, quota)
     copies = _copies(F.col(quota), _key(recipe, quality))
     mix = (
         docs.withColumn(origin, _origin())
         .join(quotas, origin)
-        .withColumn(copy, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+        .select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias(copy, mark))
     )
     if shuffled:
         mix = mix.orderBy(F.xxhash64(F.lit(recipe.seed), row_key(), origin, copy), "doc_id")
-    return mix.drop(origin, quota, copy)
+    return mix.drop(origin, quota, copy, mark)
 
 
 def _origin() -> Column:
