@@ -84,6 +84,12 @@ def test_running_totals_carry_over_from_range_to_range(spark, configure):
     assert rows_of(totals.select("id", "before")) == list(enumerate(expected))
 
 
+def test_a_running_total_may_have_any_plain_name(spark):
+    for name in ("lead", "cell"):
+        totals = with_total_before(spark.range(4), name, F.col("id"), [], ["id"])
+        assert rows_of(totals.select("id", name)) == [(0, 0), (1, 0), (2, 1), (3, 3)]
+
+
 def test_top_rows_are_ranked_across_ranges_even_among_ties(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(5000).selectExpr("id", "IF(id < 50, id + 2, 1) AS tally")
