@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import join_dimension
-from shelfpulse.operators.ranking import leader
+from shelfpulse.operators.ranking import numbered
+from shelfpulse.sources.workspace import measure
+
+# A task makes the patterns of about this many characters of terms at most.
+CHARACTERS_PER_TASK = 250_000
 
 
 def commoner_variants(terms: DataFrame, factor: int) -> DataFrame:
@@ -15,49 +19,63 @@ def commoner_variants(terms: DataFrame, factor: int) -> DataFrame:
     Terms are never compared in pairs. Each is filed under itself and under every pattern in which
     one of its characters is a wildcard, and only the commonest term of a pattern is kept. Each
     term then looks up the patterns that one replacement, insertion or deletion would give it.
+
+    Spark takes the patterns to be as small as the terms, though there are three per character. So
+    the terms are spread over tasks here, and no join is left free to broadcast.
     """
     if factor <= 1:
         raise ValueError("factor must exceed 1, or a term would be its own suggestion")
+    ranked = numbered(terms, "_number", F.desc("searches"), "term")
+    tasks = measure(ranked, F.sum(F.length("term"))) // CHARACTERS_PER_TASK + 1
+    tasks = max(tasks, terms.sparkSession.sparkContext.defaultParallelism)
     place = F.col("place")
-    places = terms.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("term"))))
-    head = F.left("term", place)
-    tail, tail_less_one = F.substr("term", place + 1), F.substr("term", place + 2)
-    has_character = place < F.length("term")
+    places = (
+        ranked.repartition(tasks, "_number")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("term"))))
+        .select(
+            "_number",
+            "searches",
+            "place",
+            F.left("term", place).alias("head"),
+            F.substr("term", place + 1).alias("tail"),
+            F.substr("term", place + 2).alias("tail_less_one"),
+        )
+    )
+    has_character = F.octet_length("tail") > 0
 
-    itself = _pattern(F.col("term"))
-    filed_as = F.when(has_character, _pattern(head, tail_less_one)).otherwise(itself)
+    filed_as = F.when(has_character, _wildcard("tail_less_one")).otherwise(_exactly(F.col("head")))
     commonest = (
         places.where(F.col("searches") >= factor)
         .groupBy(filed_as.alias("pattern"))
-        .agg(
-            leader("searches", "term").alias("suggestion"),
-            F.max("searches").alias("suggestion_searches"),
-        )
+        .agg(F.min("_number").alias("_best"), F.max("searches").alias("suggestion_searches"))
     )
     edits = F.array(
-        _pattern(head, tail),
-        F.when(has_character, _pattern(head, tail_less_one)),
-        F.when(has_character, _pattern(F.concat(head, tail_less_one))),
-    )
-    # A digest stands in for the term, so that a long term's rows do not each repeat it.
-    lookups = places.select(
-        itself.alias("digest"),
-        "searches",
-        F.explode(F.array_compact(edits)).alias("pattern"),
+        _wildcard("tail"),
+        F.when(has_character, _wildcard("tail_less_one")),
+        F.when(has_character, _exactly(F.concat("head", "tail_less_one"))),
     )
+    lookups = places.select("_number", "searches", F.explode(edits).alias("pattern"))
     best = (
-        join_dimension(lookups, commonest, "pattern")
+        join_dimension(lookups.hint("merge"), commonest, "pattern")
         .where(F.col("suggestion_searches") >= factor * F.col("searches"))
-        .groupBy("digest")
-        .agg(
-            leader("suggestion_searches", "suggestion").alias("suggestion"),
-            F.max("suggestion_searches").alias("suggestion_searches"),
-        )
+        .groupBy("_number")
+        .agg(F.min("_best").alias("_best"))
     )
-    return terms.withColumn("digest", itself).join(best, "digest").drop("digest")
+    suggestions = ranked.select("_number", "term", "searches")
+    suggestions = suggestions.toDF("_best", "suggestion", "suggestion_searches")
+    chosen = join_dimension(best.hint("merge"), suggestions, "_best")
+    return ranked.join(chosen.hint("merge"), "_number").drop("_number", "_best")
+
+
+def _wildcard(tail: str) -> Column:
+    """The pattern of ``head``, a wildcard at ``place``, and the given column."""
+    return _digest(F.col("place").cast("string"), F.col("head"), F.col(tail))
+
+
+def _exactly(text: Column) -> Column:
+    """The pattern of just this text."""
+    return _digest(F.lit("exact"), text)
 
 
-def _pattern(head: Column, tail: Column | None = None) -> Column:
-    """A 128-bit digest of ``head``, a wildcard and ``tail``, or of exactly ``head``."""
-    parts = [F.lit("exact"), head] if tail is None else [F.length(head).cast("string"), head, tail]
+def _digest(*parts: Column) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", *parts)))

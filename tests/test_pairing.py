@@ -13,6 +13,7 @@ from shelfpulse.operators.cooccurrence import top_partners
 from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.spelling import commoner_variants
+from shelfpulse.sources.workspace import materialize
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -76,6 +77,15 @@ def test_spelling_variants_are_one_edit_away(spark):
     assert dict(rows_of(variants.select("term", "suggestion"))) == expected
 
 
+def test_the_patterns_of_a_small_stored_table_of_terms_are_not_broadcast(spark, capsys):
+    long = "é" * 300
+    counts = [("cipher", 9), ("cypher", 2), ("ciphers", 4), (long, 3), (long + "s", 1), (None, 1)]
+    variants = commoner_variants(materialize(frame(spark, "term string, searches int", counts)), 3)
+    assert rows_of(variants) == [("cypher", 2, "cipher", 9), (long + "s", 1, long, 3)]
+    variants.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(900).selectExpr("id", "IF(id < 700, NULL, id % 2) AS cell")
