@@ -7,6 +7,9 @@ therefore exactly the best overall.
 Queries go to the shards in blocks of bounded size. The shards are searched in waves of growing
 size, and each wave starts from the k-th best scores of those before it. Later shards thus skip more
 and report almost nothing.
+
+A shard is stored as one compressed value, and only the task that works on it opens it. An executor
+thus holds one open shard per core, however many a partition has.
 """
 
 from __future__ import annotations
@@ -32,15 +35,16 @@ from shelfpulse.llm.arrays import (
     text_slices,
 )
 from shelfpulse.llm.corpus import texts_of
-from shelfpulse.llm.wand import SHARD_SCHEMA, Bm25, Searcher, build_shard
+from shelfpulse.llm.wand import Bm25, Searcher, build_shard
 from shelfpulse.operators.prefix_sums import with_total_before
 from shelfpulse.operators.ranking import top_per_group
-from shelfpulse.sources.workspace import materialize, measure, no_rows
+from shelfpulse.sources.workspace import materialize, no_rows
 
 SHARD_BYTES, SHARD_DOCUMENTS = 8 << 20, 4096
 # A block of queries has about this many bytes of terms, or is one query.
 QUERY_BLOCK_BYTES = 24 << 20
 _WAVE_GROWTH = 8
+_SHARDS = "documents long, words long, shard binary"
 _HITS = "query_id long, doc_id long, score double"
 
 
@@ -66,17 +70,23 @@ def build_index(docs: DataFrame) -> SearchIndex:
         for batch in text_slices(batches, SHARD_BYTES):
             for start in range(0, len(batch), SHARD_DOCUMENTS):
                 rows = batch.slice(start, SHARD_DOCUMENTS)
-                yield pa.record_batch(build_shard(rows["doc_id"], rows["text"]))
+                yield _stored(pa.record_batch(build_shard(rows["doc_id"], rows["text"])))
+                pa.default_memory_pool().release_unused()
+
+    def list_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _opened(batches):
+            columns = [shard["terms"].flatten(), shard["list_sizes"].flatten()]
+            yield pa.record_batch(columns, ["term", "holders"])
 
-    shards = texts_of(docs).dropna().mapInArrow(index, SHARD_SCHEMA)
-    shards = materialize(shards.withColumn("part", F.spark_partition_id()), compression="zstd")
+    shards = texts_of(docs).dropna().mapInArrow(index, _SHARDS)
+    shards = shards.withColumn("part", F.spark_partition_id())
+    shards = materialize(shards, compression="none", large_rows=True)
     terms = materialize(
-        shards.select(F.inline(F.arrays_zip("terms", "list_sizes")))
-        .groupBy(F.col("terms").alias("term"))
-        .agg(F.sum("list_sizes").alias("holders"))
+        shards.mapInArrow(list_sizes, "term string, holders int")
+        .groupBy("term")
+        .agg(F.sum("holders").alias("holders"))
     )
-    lengths = shards.select("part", F.explode("lengths").alias("length"))
-    totals = lengths.agg(F.max("part") + 1, F.count("*"), F.sum("length")).first()
+    totals = shards.agg(F.max("part") + 1, F.sum("documents"), F.sum("words")).first()
     return SearchIndex(shards, terms, *(total or 0 for total in totals))
 
 
@@ -105,16 +115,35 @@ def search(
             "query_id", F.floor(F.col("before") / query_block_bytes).alias("block")
         )
     )
+    by_term = asked.join(blocks, "query_id").groupBy("block", "term")
+    by_term = by_term.agg(F.collect_set("query_id").alias("askers"))
+    terms = materialize(by_term.join(index.terms, "term").sortWithinPartitions("block"))
     results = [no_rows(queries.sparkSession, f"{_HITS}, rank int")]
-    for block in range(measure(blocks, F.max("block") + 1)):
-        members = blocks.where(F.col("block") == block)
-        low, high = members.agg(F.min("query_id"), F.max("query_id")).first()
-        if low is not None:
-            own = asked.where(F.col("query_id").between(low, high))
-            results.append(_search_block(index, own, bm25, k, results[0]))
+    for (block,) in terms.select("block").distinct().collect():
+        own = terms.where(F.col("block") == block).drop("block")
+        results.append(_search_block(index, own, bm25, k, results[0]))
     return reduce(DataFrame.union, results).select("query_id", "rank", "doc_id", "score")
 
 
+def _stored(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """A shard as one row of ``_SHARDS``."""
+    sink, lengths = pa.BufferOutputStream(), flat(shard["lengths"])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, shard.schema, options=options) as stream:
+        stream.write_batch(shard)
+    row = [len(lengths)], [lengths.sum()], [sink.getvalue().to_pybytes()]
+    return pa.record_batch(list(row), ["documents", "words", "shard"])
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stored shards, decompressed one at a time."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for stored in batch["shard"]:
+            yield from pa.ipc.open_stream(stored.as_buffer(), options=options)
+    pa.default_memory_pool().release_unused()
+
+
 def _query_terms(queries: DataFrame) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -130,10 +159,12 @@ def _query_terms(queries: DataFrame) -> DataFrame:
 def _search_block(
     index: SearchIndex, asked: DataFrame, bm25: Bm25, k: int, best: DataFrame
 ) -> DataFrame:
-    """Run one block of queries over all shards, wave by wave, and add their hits to ``best``."""
+    """Run one block of queries over all shards, wave by wave, and add their hits to ``best``.
+
+    ``asked`` has each of the block's terms with its ``askers`` and its number of ``holders``.
+    """
     share = asked.sparkSession.sparkContext.broadcast
-    by_term = asked.groupBy("term").agg(F.collect_set("query_id").alias("askers"))
-    terms = by_term.join(index.terms, "term").toArrow()
+    terms = asked.toArrow()
     ids, order, bounds = group_by(flat(terms["askers"]))
     codes = owners_of(bounds_of(pc.list_value_length(terms["askers"])))[order].astype(np.int32)
     holders = np.asarray(terms["holders"])
@@ -141,7 +172,7 @@ def _search_block(
 
     floors = np.zeros(len(ids))
     first, end = 0, asked.sparkSession.sparkContext.defaultParallelism
-    while first < index.parts and len(ids):
+    while first < index.parts:
         if first:
             last = best.where(F.col("rank") == k).toArrow()
             floors[np.searchsorted(ids, last["query_id"])] = last["score"]
@@ -162,8 +193,7 @@ def _hits(shards: DataFrame, block: Broadcast, floors: Broadcast, bm25: Bm25, k:
             yield pa.record_batch({"query_id": ids[askers], "doc_id": doc_ids, "score": scores})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield from search_shard(batch.slice(row, 1))
+        for shard in _opened(batches):
+            yield from search_shard(shard)
 
     return shards.mapInArrow(run, _HITS)

@@ -29,19 +29,17 @@ from shelfpulse.llm.arrays import (
     lists,
     lower_words,
     owners_of,
+    pieces,
     ranges,
     run_bounds,
     sums,
 )
 
-SHARD_SCHEMA = (
-    "doc_ids array<long>, lengths array<long>, terms array<string>, list_sizes array<int>,"
-    " postings binary, frequencies binary"
-)
-
 BLOCK = 64
 _LONG_LISTS = 1024
 _CELLS_AT_ONCE = 1 << 21
+# Short lists are padded to rows of this many postings, which are quicker to gather than single ones.
+_ROW = 8
 _SORTING_TERMS = 32
 # Bounds are added up in single precision, and are raised by more than that can lose.
 _SAFETY = 1 + 2.0**-12
@@ -70,7 +68,7 @@ class Bm25(NamedTuple):
 
 
 def build_shard(doc_ids: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
-    """Index some documents as one row of ``SHARD_SCHEMA``.
+    """Index some documents as one row: their ids and lengths, and the terms with their lists.
 
     They are numbered by the common word they use most, a cheap sign of their language, and then by
     length. Like documents thus share blocks, which keeps the block maxima tight.
@@ -114,53 +112,65 @@ class Searcher:
         )
         stored_sizes = np.append(flat(shard["list_sizes"]), 0)
         stored = np.asarray(pc.index_in(terms, value_set=shard["terms"].flatten()).fill_null(-1))
-        self.sizes = stored_sizes[stored]
-        self.starts = bounds_of(self.sizes)
-        self.docs, self.impacts = np.empty(self.starts[-1], np.int32), np.empty(self.starts[-1])
-        stored_starts = bounds_of(stored_sizes)[stored]
-        for first, end in chunks(self.sizes, 1 << 16):
-            sizes, place = self.sizes[first:end], slice(self.starts[first], self.starts[end])
-            entries = ranges(stored_starts[first:end], sizes)
-            self.docs[place] = docs = postings[entries]
-            spread = np.repeat(holders[first:end], sizes)
-            self.impacts[place] = bm25.impacts(spread, frequencies[entries], lengths[docs])
-
-        longest = np.argsort(-self.sizes)[:_LONG_LISTS]
-        longest = longest[self.sizes[longest] > self.blocks]
+        sizes, starts = stored_sizes[stored], bounds_of(stored_sizes)[stored]
+
+        def weighted(wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for first, end in chunks(sizes[wanted], 1 << 16):
+                some = wanted[first:end]
+                entries = ranges(starts[some], sizes[some])
+                docs, spread = postings[entries], np.repeat(holders[some], sizes[some])
+                yield some, docs, bm25.impacts(spread, frequencies[entries], lengths[docs])
+
+        longest = np.flatnonzero(sizes > self.blocks)
+        longest = longest[np.argsort(-sizes[longest])[:_LONG_LISTS]]
         self.long_list = np.full(len(terms), -1, np.int32)
         self.long_list[longest] = np.arange(len(longest))
-        entries = ranges(self.starts[longest], self.sizes[longest])
         dense = np.zeros((self.blocks * BLOCK, len(longest)))
-        dense[self.docs[entries], owners_of(bounds_of(self.sizes[longest]))] = self.impacts[entries]
+        for some, docs, impacts in weighted(longest):
+            dense[docs, np.repeat(self.long_list[some], sizes[some])] = impacts
         self.long_impacts = dense.reshape(self.blocks, BLOCK, len(longest))
-        self.holds = self.long_impacts > 0
         self.block_maxima = (self.long_impacts.max(axis=1) * _SAFETY).astype(np.float32)
-        self.sizes[longest] = 0
+        self.held_maxima = (self.long_impacts > 0) * self.block_maxima[:, None]
+
+        self.rows = np.where(self.long_list < 0, -(-sizes // _ROW), 0)
+        self.first_rows = bounds_of(self.rows)
+        self.short_docs = np.zeros((self.first_rows[-1], _ROW), np.int32)
+        self.short_impacts = np.zeros(self.short_docs.shape)
+        for some, docs, impacts in weighted(np.flatnonzero(self.rows)):
+            places = ranges(self.first_rows[some] * _ROW, sizes[some])
+            self.short_docs.put(places, docs)
+            self.short_impacts.put(places, impacts)
 
     def search(
         self, queries: Coded, floors: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The query's number, id and score of the ``k`` best documents that reach its floor."""
-        work = sums(self.sizes[queries.codes], queries.bounds) + self.blocks * BLOCK + _LONG_LISTS
+        work = sums(self.rows[queries.codes], queries.bounds) + self.blocks * BLOCK + _LONG_LISTS
         for first, end in chunks(work, _CELLS_AT_ONCE):
             bounds = queries.bounds[first : end + 1]
             terms = queries.codes[bounds[0] : bounds[-1]]
-            askers, docs, scores = self._traverse(owners_of(bounds), terms, floors[first:end], k)
+            askers, docs, scores = self._traverse(terms, bounds - bounds[0], floors[first:end], k)
             order = np.lexsort((self.doc_ids[docs], -scores, askers))
             best = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
             yield first + askers[best], self.doc_ids[docs[best]], scores[best]
 
+    def _short_scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """What the short lists give each document, by query and block."""
+        scores = np.empty((len(bounds) - 1, self.blocks * BLOCK))
+        counts = self.rows[terms]
+        rows = ranges(self.first_rows[terms], counts)
+        for query, own in enumerate(pieces(rows, bounds_of(counts)[bounds])):
+            docs, impacts = self.short_docs.take(own, 0), self.short_impacts.take(own, 0)
+            scores[query] = np.bincount(docs.ravel(), impacts.ravel(), scores.shape[1])
+        return scores.reshape(len(scores), self.blocks, BLOCK)
+
     def _traverse(
-        self, askers: np.ndarray, terms: np.ndarray, floors: np.ndarray, k: int
+        self, terms: np.ndarray, bounds: np.ndarray, floors: np.ndarray, k: int
     ) -> list[np.ndarray]:
         """The documents that reached their query's threshold when their block was visited."""
-        count, width = len(floors), self.blocks * BLOCK
-        entries = ranges(self.starts[terms], self.sizes[terms])
-        cells = np.repeat(askers * width, self.sizes[terms])
-        cells += self.docs[entries]
-        short = np.bincount(cells, self.impacts[entries], count * width).reshape(count, -1, BLOCK)
+        askers, short = owners_of(bounds), self._short_scores(terms, bounds)
         is_long = self.long_list[terms] >= 0
-        asked = np.zeros((count, self.block_maxima.shape[1]), np.float32)
+        asked = np.zeros((len(floors), self.block_maxima.shape[1]), np.float32)
         asked[askers[is_long], self.long_list[terms[is_long]]] = 1
         block_bounds = short.max(axis=2) + asked @ self.block_maxima.T
 
@@ -169,7 +179,7 @@ class Searcher:
         hits = [(askers[:0], askers[:0], floors[:0])]
         for block in range(self.blocks):
             live = np.flatnonzero(block_bounds[:, block] >= leading[:, 0])
-            maxima = self.holds[block] * self.block_maxima[block]
+            maxima = self.held_maxima[block]
             is_pivot = short[live, block] + asked[live] @ maxima.T >= leading[live, :1]
             live, pivots = live[is_pivot.any(axis=1)], np.flatnonzero(is_pivot.any(axis=0))
             if len(pivots):

@@ -1,11 +1,13 @@
 """Top-k search, against scoring every document."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.llm import jobs
@@ -75,6 +77,27 @@ def test_documents_that_cannot_reach_the_threshold_are_not_scored():
     assert doc_ids.tolist() == [0, 1, 2] and searcher.scored == 3
 
 
+def test_the_shards_of_one_task_are_stored_to_be_read_one_at_a_time(spark):
+    docs = spark.range(20_000, numPartitions=1).selectExpr("id AS doc_id", "'word ' || id AS text")
+    index = build_index(docs)
+    (stored,) = map(pq.read_metadata, index.shards.inputFiles())
+    assert stored.num_row_groups == stored.num_rows > 4
+    assert (index.documents, index.words, index.terms.count()) == (20_000, 40_000, 20_001)
+
+
+def test_postings_are_not_gathered_for_many_queries_at_once():
+    texts = pa.array([" ".join(map(str, range(3000)))] * 64)
+    shard = pa.record_batch(build_shard(pa.array(range(64)), texts))
+    queries = lower_words(texts[:16])
+    searcher = Searcher(shard, queries.vocabulary, np.full(3000, 64), Bm25(1.2, 0.75, 64, 3000.0))
+    tracemalloc.start()
+    hits = list(searcher.search(queries, np.zeros(16), 2))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.concatenate([doc_ids for _, doc_ids, _ in hits]).tolist() == [0, 1] * 16
+    assert peak < 16 << 20
+
+
 def test_the_job_searches_with_every_fiftieth_document(spark, sample_dir):
     rows = stored_rows(sample_dir)
     expected = brute_force(rows, [row for row in rows if row[0] % 50 == 0], 10)
