@@ -11,9 +11,9 @@ from shelfpulse.functions.columns import computed_once
 from shelfpulse.functions.dates import midnight
 from shelfpulse.operators.catalog import download_baskets
 from shelfpulse.operators.prefix_sums import with_total_before
-from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.operators.ranking import numbered, top_per_group, top_rows
 from shelfpulse.sources.tables import Tables
-from shelfpulse.sources.workspace import materialize
+from shelfpulse.sources.workspace import materialize, measure
 
 # Each taste counts as if it had this many more users of every object.
 SMOOTHING = 0.5
@@ -44,26 +44,36 @@ def recommend_objects(
     downloads = Tables(spark, data_dir).read("downloads")
     if train_before:
         downloads = downloads.where(F.col("timestamp") < midnight(train_before))
-    taken = materialize(download_baskets(downloads))
-    users = materialize(_fit_tastes(taken, tastes, rounds))
-    ranking = materialize(_rankings(taken, users, tastes))
+    named = materialize(download_baskets(downloads).toDF("user_id", "cuid"))
+    user_ids = numbered(named.select("user_id").distinct(), "basket", "user_id")
+    cuids = numbered(named.select("cuid").distinct(), "item", "cuid")
+    taken = _attach(_attach(named, user_ids, "user_id"), cuids, "cuid")
+    taken = materialize(taken.select("basket", "item").sortWithinPartitions("item", "basket"))
+    users = materialize(_fit_tastes(taken, user_ids, tastes, rounds))
+    depth = measure(users, F.max("size")) + top
+    ranking = materialize(_attach(_rankings(taken, users, tastes, depth), cuids, "item"))
 
     # However many of the best objects a user has already, this many places hold enough new ones.
     needed = users.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("size") + top - 1)))
     key, is_shared = ["taste", "place"], F.col("place") < SHARED_PLACES
     candidates = needed.join(F.broadcast(ranking.where(is_shared)), key).union(
-        needed.where(~is_shared).join(ranking, key)
+        _attach(needed.where(~is_shared), ranking, key)
     )
-    new = candidates.join(taken, ["basket", "item"], "left_anti").select(
-        F.col("basket").alias("user_id"), F.col("item").alias("cuid"), "score"
-    )
-    return top_per_group(new, ["user_id"], "score", "cuid", top)
+    new = candidates.join(taken.hint("merge"), ["basket", "item"], "left_anti")
+    best = top_per_group(new, ["basket"], "score", "cuid", top)
+    return _attach(best, user_ids, "basket").select("user_id", "cuid", "score", "rank")
+
+
+def _attach(rows: DataFrame, details: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join a table of one row per key, with no sort that could spill and no broadcast."""
+    return rows.join(details.hint("shuffle_hash"), key)
 
 
-def _fit_tastes(taken: DataFrame, tastes: int, rounds: int) -> DataFrame:
+def _fit_tastes(taken: DataFrame, user_ids: DataFrame, tastes: int, rounds: int) -> DataFrame:
     """Each ``basket`` with its ``size`` and likeliest ``taste``, by expectation-maximization.
 
     A user's own part is left out of an object's counts, or rare objects would pin them in place.
+    The counts travel to the users, so a user's fit is summed where their shares already are.
     """
 
     def summed(column: str) -> Column:
@@ -78,22 +88,25 @@ def _fit_tastes(taken: DataFrame, tastes: int, rounds: int) -> DataFrame:
     shares = F.transform("odds", lambda own: F.floor(_UNITS * own / F.col("all_odds")))
     sum_of_shares, sum_of_weights, sum_of_fits = summed("shares"), summed("weights"), summed("fit")
     guess = F.transform(
-        F.lit(list(range(tastes))), lambda n: F.xxhash64("basket", n) % (2 * _UNITS)
+        F.lit(list(range(tastes))), lambda n: F.xxhash64("user_id", n) % (2 * _UNITS)
     )
-    users = taken.groupBy("basket").agg(F.count("*").alias("size"), guess.alias("fit"))
+    sizes = taken.groupBy("basket").agg(F.count("*").alias("size"))
+    users = _attach(sizes, user_ids, "basket").withColumn("fit", guess)
     for _ in range(rounds):
-        beliefs = (
+        beliefs = materialize(
             users.withColumn("best", computed_once(F.array_max("fit")))
             .withColumn("odds", odds)
             .withColumn("all_odds", computed_once(all_odds))
-            .select("basket", shares.alias("shares"))
+            .select("basket", shares.cast("array<int>").alias("shares"))
         )
-        votes = taken.join(materialize(beliefs), "basket")
+        votes = _attach(taken, beliefs, "basket")
         items = materialize(votes.groupBy("item").agg(sum_of_shares.alias("weights")))
         weights, count = items.agg(sum_of_weights, F.count("*")).first()
         totals = F.lit([(weight or 0) + SMOOTHING * _UNITS * count for weight in weights])
+        # A merge join leaves the copies of an object's counts side by side, where they compress.
+        offers = taken.join(items.hint("merge"), "item").drop("item")
         users = (
-            votes.join(items, "item")
+            _attach(offers, beliefs, "basket")
             .withColumn("totals", totals)
             .select("basket", computed_once(F.transform("weights", log_chance)).alias("fit"))
             .groupBy("basket")
@@ -104,19 +117,30 @@ def _fit_tastes(taken: DataFrame, tastes: int, rounds: int) -> DataFrame:
     )
 
 
-def _rankings(taken: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
-    """Every ``item`` with its ``score`` and its ``place`` from 0, in each ``taste``."""
+def _rankings(taken: DataFrame, users: DataFrame, tastes: int, depth: int) -> DataFrame:
+    """The ``item`` and ``score`` at each ``place`` from 0 and below ``depth``, in each ``taste``.
+
+    An object that no user of a taste has scores by popularity alone, so it can reach these places
+    only if it is one of the ``depth`` most popular.
+    """
     totals = users.groupBy("taste").agg(F.sum("size").alias("total"))
-    within = taken.join(users, "basket").groupBy("item", "taste").agg(F.count("*").alias("own"))
-    score = F.coalesce(F.col("own") / F.col("total"), F.lit(0.0))
+    counts = materialize(taken.groupBy("item").count())
+    every_taste = F.explode(F.sequence(F.lit(1), F.lit(tastes).cast("long")))
+    popular = top_rows(counts, "count", "item", depth).select("item", every_taste, F.lit(0))
+    within = (
+        _attach(taken, users, "basket")
+        .select("item", "taste", F.lit(1).alias("own"))
+        .union(popular)
+        .groupBy("item", "taste")
+        .agg(F.sum("own").alias("own"))
+    )
+    score = F.col("own") / F.col("total")
     score += POPULARITY_WEIGHT * F.col("count") / max(taken.count(), 1)
     scores = (
-        taken.groupBy("item")
-        .count()
-        .withColumn("taste", F.explode(F.sequence(F.lit(1), F.lit(tastes).cast("long"))))
+        _attach(within, counts, "item")
         .join(F.broadcast(totals), "taste")
-        .join(within, ["item", "taste"], "left")
         .select("taste", "item", score.alias("score"))
     )
     order = [F.desc("score"), "item"]
-    return with_total_before(materialize(scores), "place", F.lit(1), ["taste"], order)
+    placed = with_total_before(materialize(scores), "place", F.lit(1), ["taste"], order)
+    return placed.where(F.col("place") < depth)

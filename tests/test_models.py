@@ -13,6 +13,7 @@ import pytest
 
 from shelfpulse.plans import half_year, models
 from shelfpulse.plans.models import intents, recommendations
+from shelfpulse.sources.workspace import materialize
 from tests.building import after, at, download, oid, version, view
 from tests.comparing import ask, assert_same, rows_of
 
@@ -80,6 +81,27 @@ def test_objects_that_share_a_single_user_inform_recommendations(spark, tables):
     assert all(row.cuid[0] == pairs[int(row.user_id[8:], 16)][0][0] for row in lists)
 
 
+def test_recommending_stores_no_table_of_every_object_in_every_taste(spark, tables, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(recommendations, "materialize", recorded)
+    rows = [download(f"c{n:03}", oid(n // 2)) for n in range(400)]
+    assert models.recommend_objects(spark, tables(downloads=rows), rounds=0).count() == 2000
+    assert max(table.count() for table in stored) <= 2 * len(rows)
+
+
+def test_the_fits_of_users_are_summed_without_a_shuffle_of_their_own(spark, capsys):
+    taken = materialize(spark.range(60).selectExpr("id % 7 AS basket", "id % 11 AS item"))
+    user_ids = spark.range(7).selectExpr("id AS basket", "string(id) AS user_id")
+    recommendations._fit_tastes(taken, user_ids, tastes=2, rounds=1).explain()
+    above_the_joins, _ = capsys.readouterr().out.split("Join", 1)
+    assert "HashAggregate" in above_the_joins and "Exchange" not in above_the_joins
+
+
 def test_recommendations_ignore_later_downloads(spark, sample_dir, tmp_path):
     earlier = cut_off(sample_dir, tmp_path, at("2024-12-01"))
     whole = half_year.recommend_objects(spark, sample_dir)
