@@ -144,6 +144,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     A score is what arrives along edges plus a base that is equal for all nodes. The base covers
     both the random jump and the nodes without edges, and follows from scores adding up to 1.
+
+    Scores are shuffled to the edges. A broadcast would gather them in one process in every pass.
     """
     nodes = materialize(nodes)
     node_count = nodes.count()
@@ -152,7 +154,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
     edges = materialize(
-        join_dimension(edges, outgoing, "src").select(
+        join_dimension(edges, outgoing.hint("shuffle_hash"), "src").select(
             F.col("src").alias("node"), "dst", share.alias("share")
         )
     )
@@ -165,6 +167,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             .agg(F.sum(F.col("share") * (along_edges + base)).alias("arrived"))
         )
         base = (1 - measure(arrived, F.sum("arrived"))) / node_count
+        arrived = arrived.hint("shuffle_hash")
     return nodes.join(arrived, "node", "left").select("node", (along_edges + base).alias("score"))
 
 

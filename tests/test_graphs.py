@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from shelfpulse.operators import graphs
+from shelfpulse.sources.workspace import materialize
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -93,6 +94,19 @@ def test_page_rank_without_edges_is_even(spark):
     assert rows_of(scores) == [(1, 0.5), (2, 0.5)]
 
 
+def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", explained)
+    nodes = frame(spark, "node int", [(1,), (2,)])
+    edges = frame(spark, "src int, dst int, weight int", [(1, 2, 3)])
+    scores = explained(graphs.page_rank(nodes, edges, 2, 0.5))
+    assert rows_of(scores) == [(1, 13 / 32), (2, 19 / 32)]
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_totals_count_each_descendant_once(spark):
     edges = sorted({*tangled(nodes=80, extra_edges=70, chain=25), (2, 90), (2, 91), (3, 91)})
     edges += [edge for twin in (95, 96) for edge in ((94, twin), (twin, 97))] + [(97, 94)]
