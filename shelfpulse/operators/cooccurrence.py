Stop reshuffling every pair of objects in co_downloaded_objects

Symptom: co_downloaded_objects shuffled 150 MB for 8 MB of downloads.
Evidence: 37 MB were pairs of cuid strings, and 84 MB the same pairs sent again in both directions, although nine in ten share one user and never make a list.
Fix: Pairs are made of object numbers, in as many tasks as there are shuffle partitions, and those that cannot reach two shared users are dropped right after they are counted, before they are joined, mirrored or ranked.
Effect: at 1 GB of input CPU 493 -> 371 s, shuffle 2.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 673 -> 215 MB; at 6 GB of input CPU 1802 -> 935 s, shuffle 12.67 -> 4.07 GB, spill 2.82 -> 0.00 GB, read 1.71 -> 1.89 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 876 -> 485 MB; with hot keys, at 1 GB of input CPU 481 -> 359 s, shuffle 2.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.31 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 673 -> 215 MB.

@@ -43,28 +43,25 @@ def top_partners(
     """
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > small_basket))
-    small = _lists(filter_by_key(memberships, large, "basket", "left_anti"))
-    pairs = pairs_in_lists(small.select("items"), "items", "low", "high")
-    if large_count := large.count():
-        biggest_first = [F.desc("size"), "basket"]
-        bit = F.row_number().over(Window.orderBy(*biggest_first)) - 1
-        giants = F.broadcast(
-            large.orderBy(*biggest_first).limit(giant_baskets).withColumn("bit", bit)
-        )
-        if large_count > giant_baskets:
-            middling = memberships.join(large.join(giants, "basket", "left_anti"), "basket")
-            pairs = pairs.union(_pairs_by_chunk(middling, small_basket))
-        profiles = _Profiles(memberships.join(giants, "basket"), min(large_count, giant_baskets))
-        shared = (
-            profiles.add_shared(_count_both_ways(pairs))
-            .unionByName(profiles.best_partners(count))
-            .groupBy("item", "other")
-            .agg(F.max("shared").alias("shared"))
-        )
-    else:
-        shared = _count_both_ways(pairs)
-    frequent = shared.where(F.col("shared") >= MIN_SHARED)
-    return top_per_group(frequent, ["item"], "shared", "other", count)
+    if not (large_count := large.count()):
+        shared = _count_both_ways(_pairs_in_small(memberships, large))
+        return top_per_group(shared, ["item"], "shared", "other", count)
+
+    biggest_first = [F.desc("size"), "basket"]
+    bit = F.row_number().over(Window.orderBy(*biggest_first)) - 1
+    giants = F.broadcast(large.orderBy(*biggest_first).limit(giant_baskets).withColumn("bit", bit))
+    profiles = _Profiles(memberships.join(giants, "basket"), min(large_count, giant_baskets))
+    marked = profiles.mark(memberships)
+    pairs = _pairs_in_small(marked, large)
+    if large_count > giant_baskets:
+        middling = marked.join(large.join(giants, "basket", "left_anti"), "basket")
+        pairs = pairs.union(_pairs_by_chunk(middling, small_basket))
+    offers = _count_both_ways(pairs, profiles).unionByName(profiles.best_partners(count))
+    # A partner is offered twice at most, so twice the places hold the whole list. Once they are
+    # cut by item, keeping each partner's higher offer needs no shuffle of its own.
+    shortlist = top_per_group(offers, ["item"], "shared", "other", 2 * count)
+    shared = top_per_group(shortlist, ["item", "other"], "shared", "rank", 1)
+    return top_per_group(shared, ["item"], "shared", "other", count)
 
 
 def _lists(memberships: DataFrame, *part: Column) -> DataFrame:
@@ -72,6 +69,14 @@ def _lists(memberships: DataFrame, *part: Column) -> DataFrame:
     return memberships.groupBy("basket", *part).agg(items.alias("items"))
 
 
+def _pairs_in_small(memberships: DataFrame, large: DataFrame) -> DataFrame:
+    small = filter_by_key(memberships, large, "basket", "left_anti")
+    # Baskets are tiny beside their pairs, so Spark must not merge these partitions by their size.
+    partitions = int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = _lists(small.repartition(partitions, "basket"))
+    return pairs_in_lists(lists.select("items"), "items", "low", "high")
+
+
 def _pairs_by_chunk(memberships: DataFrame, chunk_size: int) -> DataFrame:
     """The pairs of large baskets, made in many tasks, two chunks of a basket at a time."""
     chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_size))
@@ -86,13 +91,22 @@ def _pairs_by_chunk(memberships: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
-def _count_both_ways(pairs: DataFrame) -> DataFrame:
+def _count_both_ways(pairs: DataFrame, profiles: _Profiles | None = None) -> DataFrame:
+    """The pairs that share enough baskets, giant ones included if there are ``profiles``."""
     both_ways = F.array(
         F.struct(F.col("low").alias("item"), F.col("high").alias("other")),
         F.struct(F.col("high").alias("item"), F.col("low").alias("other")),
     )
-    counted = pairs.groupBy("low", "high").agg(F.count("*").alias("shared"))
-    return counted.select(F.inline(both_ways), "shared")
+    shared = F.count("*").alias("shared")
+    if profiles is None:
+        counted = pairs.groupBy("low", "high").agg(shared)
+    else:
+        low, high = F.col("low.item").alias("low"), F.col("high.item").alias("high")
+        may_rise = (F.col("low.in_giant") & F.col("high.in_giant")).alias("may_rise")
+        counted = pairs.select(low, high, may_rise).groupBy("low", "high", "may_rise").agg(shared)
+        hopeful = counted.where((F.col("shared") >= MIN_SHARED) | F.col("may_rise"))
+        counted = profiles.add_shared(hopeful)
+    return counted.where(F.col("shared") >= MIN_SHARED).select(F.inline(both_ways), "shared")
 
 
 class _Profiles:
@@ -115,15 +129,25 @@ class _Profiles:
             )
         )
 
+    def mark(self, memberships: DataFrame) -> DataFrame:
+        """Make each ``item`` a struct that also tells whether it is in a giant basket.
+
+        Most pairs occur once, and this lets them be dropped without a join to the profiles.
+        """
+        held = self._items.select("item", F.lit(True).alias("held"))
+        item = F.struct("item", F.col("held").isNotNull().alias("in_giant"))
+        known = memberships.dropna(subset=["item"])
+        return known.join(held, "item", "left").select("basket", item.alias("item"))
+
     def add_shared(self, pairs: DataFrame) -> DataFrame:
         """Raise ``shared`` of the given pairs by the giant baskets that hold both items."""
         profiles = self._items.select("item", "profile")
         common = F.zip_with("profile", "peer", lambda a, b: F.bit_count(a.bitwiseAND(b)))
         overlap = F.coalesce(F.aggregate(common, F.lit(0), lambda a, b: a + b), F.lit(0))
         return (
-            pairs.join(profiles, "item", "left")
-            .join(profiles.toDF("other", "peer"), "other", "left")
-            .select("item", "other", (F.col("shared") + overlap).alias("shared"))
+            pairs.join(profiles.toDF("low", "profile"), "low", "left")
+            .join(profiles.toDF("high", "peer"), "high", "left")
+            .select("low", "high", (F.col("shared") + overlap).alias("shared"))
         )
 
     def best_partners(self, count: int) -> DataFrame:
@@ -154,7 +178,7 @@ class _Profiles:
         # Two items meet in each basket that they share. A dense rank lets those repeats tie.
         standing = Window.partitionBy("profile").orderBy(F.desc("shared"), "other")
         ranked = offers.withColumn("place", F.dense_rank().over(standing))
-        best = ranked.where(F.col("place") <= places).distinct()
+        best = ranked.where((F.col("place") <= places) & (F.col("shared") >= MIN_SHARED)).distinct()
         return (
             join_dimension(self._items, best, "profile")
             .where(F.col("item") != F.col("other"))

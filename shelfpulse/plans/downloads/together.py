@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import catalog
-from shelfpulse.operators.cooccurrence import top_partners
+from shelfpulse.operators.cooccurrence import MIN_SHARED, top_partners
 from shelfpulse.operators.joins import join_dimension
+from shelfpulse.operators.ranking import numbered
 from shelfpulse.sources.tables import Tables
 from shelfpulse.sources.workspace import materialize
 
@@ -18,12 +19,16 @@ def co_downloaded_objects(spark: SparkSession, data_dir: str, *, top: int = 5) -
     The counts are exact and include the most active users; see ``operators.cooccurrence``.
     """
     taken = materialize(catalog.download_baskets(Tables(spark, data_dir).read("downloads")))
-    audiences = taken.groupBy("item").count()
-    partners = top_partners(taken, top).join(audiences.toDF("item", "users"), "item")
+    audiences = taken.groupBy("item").count().toDF("cuid", "users")
+    # Pairs far outnumber downloads, so they are made of numbers, which rise with the cuid.
+    objects = numbered(audiences.where(F.col("users") >= MIN_SHARED), "item", "cuid")
+    baskets = join_dimension(taken.toDF("basket", "cuid"), objects.drop("users"), "cuid")
+    partners = top_partners(materialize(baskets.drop("cuid")), top).join(objects, "item")
+    others = objects.toDF("other_cuid", "other_users", "other")
     either = F.col("users") + F.col("other_users") - F.col("shared")
-    return join_dimension(partners, audiences.toDF("other", "other_users"), "other").select(
-        F.col("item").alias("cuid"),
-        F.col("other").alias("other_cuid"),
+    return join_dimension(partners, others, "other").select(
+        "cuid",
+        "other_cuid",
         F.col("shared").alias("shared_users"),
         (F.col("shared") / either).alias("jaccard"),
         "rank",
