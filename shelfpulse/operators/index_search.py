Keep text and single matches out of the shuffles of browse_result_counts

Symptom: browse_result_counts shuffled 122 MB for 61 MB of input.
Evidence: 34 MB were index rows sent as text under each of their words, topics and tags, 28 MB were two million matches sent to be counted by cuid, and requests passed through three joins to pick a condition.
Fix: Rows and requests meet on numbered terms, each row once, so matches are counted where they are found unless their cuid repeats; one grouping picks a request's condition, and no broadcast is forced.
Effect: at 1 GB of input CPU 728 -> 426 s, shuffle 1.63 -> 0.43 GB, spill 0.02 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 814 -> 151 MB; at 6 GB of input CPU 5615 -> 1716 s, shuffle 13.41 -> 2.41 GB, spill 8.41 -> 0.00 GB, read 1.86 -> 1.78 GB, longest task 184 -> 111 s, peak JVM execution memory of a task 1217 -> 470 MB; with hot keys, at 1 GB of input CPU 598 -> 380 s, shuffle 1.53 -> 0.39 GB, spill 0.01 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 781 -> 151 MB.

@@ -10,6 +10,8 @@ from shelfpulse.operators.joins import join_dimension
 from shelfpulse.sources.workspace import materialize
 
 CONDITIONS = ("words", "topics", "tags")
+# The term for a requested value that no row has.
+_UNKNOWN = -1
 
 
 def count_results(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -19,38 +21,71 @@ def count_results(requests: DataFrame, index: DataFrame) -> DataFrame:
     any of its ``tags``. An empty list sets no condition. A request meets only the rows that pass
     its most selective condition, and is checked in full against those.
     """
-    rows = index.dropna(subset=["cuid"]).withColumn("words", words("name"))
+    named = index.dropna(subset=["cuid"]).withColumn("words", words("name"))
     lists = [
         F.array_distinct(F.coalesce(F.array_compact(c), F.array())).alias(c) for c in CONDITIONS
     ]
-    entries = rows.select("cuid", F.struct(*lists).alias("has")).withColumn("key", _keys("has"))
-    sizes = entries.groupBy("key").count()
-
-    asked = requests.select("request", F.struct(*CONDITIONS).alias("wants"))
-    # Each word is a way in by itself, while topics, like tags, are one way together.
-    way = F.struct("key.condition", F.when(F.col("key.condition") == "words", F.col("key.value")))
-    ways = materialize(
-        join_dimension(asked.select("request", _keys("wants").alias("key")), sizes, "key", "left")
-        .select("request", way.alias("way"), "key", F.coalesce("count", F.lit(0)).alias("rows"))
-    )
-    narrowest = (
-        ways.groupBy("request", "way")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy("request")
-        .agg(F.min_by("way", F.struct("rows", "way")).alias("way"))
+    number = F.monotonically_increasing_id()
+    rows = materialize(named.select(number.alias("row"), "cuid", F.struct(*lists).alias("has")))
+    # A row's lists travel once for each of their values, so every value becomes a number, its term.
+    keys = rows.select("row", _keys("has").alias("key"))
+    terms = materialize(keys.groupBy("key").count().withColumn("term", number))
+    entries = (
+        join_dimension(keys, terms, "key")
+        .groupBy("row")
+        .agg(F.collect_list("term").alias("has"))
+        .join(_repeated_cuids(rows), "row", "left")
+        .select(F.explode("has").alias("term"), "has", "repeated_cuid")
     )
-    probes = ways.join(narrowest, ["request", "way"]).join(asked, "request")
 
     def has_any(condition: str) -> Column:
-        wanted = F.col("wants")[condition]
-        return (F.size(wanted) == 0) | F.arrays_overlap(wanted, F.col("has")[condition])
+        return (F.size(condition) == 0) | F.arrays_overlap(condition, "has")
 
-    has_words = F.size(F.array_except("wants.words", "has.words")) == 0
+    has_words = F.size(F.array_except("words", "has")) == 0
+    met_before = F.arrays_overlap("earlier_terms", "has")
+    # Each row is met once, so matches are counted where they are found unless their cuid repeats.
+    results = F.count_if(F.col("repeated_cuid").isNull()) + F.count_distinct("repeated_cuid")
     return (
-        entries.join(probes, "key")
-        .where(has_words & has_any("topics") & has_any("tags"))
+        entries.join(_probes(requests, terms), "term")
+        .where(has_any("topics") & has_any("tags") & ~met_before & has_words)
         .groupBy("request")
-        .agg(F.count_distinct("cuid").alias("results"))
+        .agg(results.alias("results"))
+    )
+
+
+def _repeated_cuids(rows: DataFrame) -> DataFrame:
+    """Each ``row`` whose cuid another row has too, with that ``repeated_cuid``."""
+    repeated = rows.groupBy("cuid").count().where(F.col("count") > 1)
+    found = join_dimension(rows, repeated, "cuid", "left_semi")
+    return found.select("row", F.col("cuid").alias("repeated_cuid"))
+
+
+def _probes(requests: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each request's lists as terms, once for each ``term`` of its most selective condition.
+
+    A row that has one of that condition's ``earlier_terms`` is met under that term already.
+    """
+    asked = requests.select("request", F.struct(*CONDITIONS).alias("wants"))
+    keys = asked.select("request", _keys("wants").alias("key"))
+    sized = join_dimension(keys, terms, "key", "left").fillna({"term": _UNKNOWN, "count": 0})
+    condition = F.col("key.condition")
+
+    def listed(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition == name, F.col("term"))))
+
+    def together(name: str) -> Column:
+        count = F.sum(F.when(condition == name, F.col("count")))
+        return F.when(count.isNotNull(), F.struct(count.alias("count"), listed(name).alias("way")))
+
+    # Each word is a way in by itself, while topics, like tags, are one way together.
+    alone = F.when(condition.isin("words", "none"), F.struct("count", F.array("term").alias("way")))
+    narrowest = F.least(F.min(alone), together("topics"), together("tags"))["way"]
+    return (
+        sized.groupBy("request")
+        .agg(narrowest.alias("way"), *(listed(name).alias(name) for name in CONDITIONS))
+        .select("*", F.posexplode("way").alias("place", "term"))
+        .where(F.col("term") != _UNKNOWN)
+        .select("request", "term", *CONDITIONS, F.slice("way", 1, "place").alias("earlier_terms"))
     )
 
 
