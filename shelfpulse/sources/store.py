@@ -26,6 +26,9 @@ from shelfpulse.sources.workspace import no_rows
 
 FOLD = 8
 
+# Stretches of time, each within one UTC day, as their first and last microsecond since 1970.
+Spans = list[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -80,22 +83,40 @@ class Store:
         rows = self._scan(table, segments)
         return table.combined(rows) if len(segments) > 1 else rows
 
-    def read_near(self, table: Table, rows: DataFrame, reach: timedelta = timedelta()) -> DataFrame:
+    def spans(self, table: Table, rows: DataFrame) -> Spans:
+        """The first and last ``time`` of ``rows`` on each day; none while the table is empty.
+
+        This takes a pass over the rows. Several lookups for the same rows can share its result.
+        """
+        if not self._segments(table):
+            return []
+        micros = F.unix_micros(table.time)
+        days = rows.dropna(subset=[table.time]).groupBy(utc_day(table.time))
+        found = days.agg(F.min(micros), F.max(micros)).collect()
+        return [(first, last) for _, first, last in found]
+
+    def read_near(
+        self,
+        table: Table,
+        rows: DataFrame,
+        reach: timedelta = timedelta(),
+        spans: Spans | None = None,
+    ) -> DataFrame:
         """At least the stored rows within ``reach``, under half a day, of the ``time`` of ``rows``.
 
         Only the newest few segments and the folders of the days in question are opened.
         """
-        if not (segments := self._segments(table)):
-            return self._scan(table, [])
-        time = F.col(table.time)
-        ends = rows.select(F.explode(F.array(time - reach, time + reach)).alias(table.time))
-        micros = F.unix_micros(time)
-        spans = ends.dropna().groupBy(utc_day(time)).agg(F.min(micros), F.max(micros)).collect()
+        if spans is None:
+            spans = self.spans(table, rows)
         if not spans:
             return self._scan(table, [])
-        days, firsts, lasts = zip(*spans)
-        first, last = (F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts)))
-        return self._scan(table, segments, days).where(time.between(first, last))
+        margin = reach // timedelta(microseconds=1)
+        times = [time for first, last in spans for time in (first - margin, first, last + margin)]
+        days = sorted({date(1970, 1, 1) + timedelta(microseconds=time) for time in times})
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (min(times), max(times)))
+        return self._scan(table, self._segments(table), days).where(
+            F.col(table.time).between(first, last)
+        )
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows or, if the table combines them, upsert them. Return them as stored."""
@@ -105,13 +126,16 @@ class Store:
             segments[-FOLD:] = [self._write(table, self._scan(table, segments[-FOLD:]), level + 1)]
         return self._scan(table, [added])
 
-    def add_new(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+    def add_new(
+        self, table: Table, rows: DataFrame, key: str, spans: Spans | None = None
+    ) -> DataFrame:
         """Add, once each, the rows whose key is not stored yet, and return just those.
 
         Rows with the same key must be copies, so that only their own time needs checking.
         """
         fresh = rows.select(*table.columns).distinct()
-        return self.add(table, fresh.join(self.read_near(table, rows), key, "left_anti"))
+        stored = self.read_near(table, rows, spans=spans)
+        return self.add(table, fresh.join(stored, key, "left_anti"))
 
     def unused_folders(self) -> list[str]:
         """The folders that hold no current rows. Their owner may remove them while no job runs."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import traffic
@@ -50,15 +50,39 @@ def live_download_views(log: DataFrame, downloads: DataFrame) -> LiveTable:
 
 def _append_pairs(store: Store, events: DataFrame) -> None:
     """Store the pairs whose later arrival is in this batch, so that each is stored once."""
-    earlier = store.read_near(SEEN, events, DOWNLOAD_WINDOW)
-    fresh = store.add_new(SEEN, events, "id")
-    store.add(PAIRS, _pair(fresh, earlier.union(fresh)).union(_pair(earlier, fresh)))
+    spans = store.spans(SEEN, events)
+    earlier = store.read_near(SEEN, events, DOWNLOAD_WINDOW, spans)
+    fresh = store.add_new(SEEN, events, "id", spans)
+    # Within the batch only one kind waits for the other, or a pair would be found from both ends.
+    if spans:
+        pairs = _pair(earlier.union(fresh.where(~_is_view())), fresh)
+    else:
+        pairs = _pair(fresh.where(_is_view()), fresh.where(~_is_view()))
+    store.add(PAIRS, pairs)
 
 
-def _pair(view_events: DataFrame, download_events: DataFrame) -> DataFrame:
+def _pair(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Waiting views with arrived downloads and the reverse, in one join that reads each side once.
+
+    A view's partners lie in the half hour from its time, a download's in the half hour up to it.
+    """
     keys = ["user_id", "cuid"]
-    views = view_events.select("id.event_id", *keys, F.col("ts").alias("viewed_at"))
-    taken = download_events.select("id.download_id", *keys, F.col("ts").alias("downloaded_at"))
-    return join_following(
-        views.dropna(), taken.dropna(), keys, "viewed_at", "downloaded_at", DOWNLOAD_WINDOW
+    view_waits, since, ts = F.col("view_waits"), F.col("since"), F.col("ts")
+    start = F.when(_is_view(), ts).otherwise(ts - DOWNLOAD_WINDOW)
+    windows = waiting.select("id.*", *keys, _is_view().alias("view_waits"), start.alias("since"))
+    partners = arrived.select("id.*", *keys, (~_is_view()).alias("view_waits"), "ts")
+    partners = partners.withColumnsRenamed({"event_id": "new_view", "download_id": "new_download"})
+    met = join_following(windows, partners, [*keys, "view_waits"], "since", "ts", DOWNLOAD_WINDOW)
+    return met.select(
+        F.coalesce("download_id", "new_download").alias("download_id"),
+        F.coalesce("event_id", "new_view").alias("event_id"),
+        *keys,
+        F.when(view_waits, since).otherwise(ts).alias("viewed_at"),
+        F.when(view_waits, ts).otherwise(since + DOWNLOAD_WINDOW).alias("downloaded_at"),
     )
+
+
+def _is_view() -> Column:
+    """True for a view and false for a download. An event without an id is neither."""
+    is_download = F.col("id.download_id").isNotNull()
+    return F.when(F.col("id.event_id").isNotNull(), True).when(is_download, False)
